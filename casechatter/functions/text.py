@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 # What the feed writes in place of the list when a tweet has no hashtags.
 NO_HASHTAGS = "None"
 
+_TOKEN = r"https?://\S+|&\w+;|([\p{L}\p{M}\p{N}_@#][\p{L}\p{M}\p{N}_']*)"
+
 # No character beyond the first three Unicode planes has a decomposition.
 _END_OF_DECOMPOSABLE = 0x30000
 
@@ -35,6 +37,12 @@ def words() -> Column:
     return F.array_remove(F.split(F.lower("tweet"), " "), "")
 
 
+def distinct_tokens() -> Column:
+    """What models learn from: the distinct words of ``tweet`` without punctuation, links and HTML entities."""
+    text = F.lower(F.coalesce("tweet", F.lit("")))
+    return F.array_remove(F.array_distinct(F.regexp_extract_all(text, F.lit(_TOKEN), 1)), "")
+
+
 def tags() -> Column:
     """The lower-cased tags in ``hashtags``, a list written like ``['One', 'two']``."""
     bare = F.regexp_replace(F.lower("hashtags"), r"^\[|\]\z|'", "")

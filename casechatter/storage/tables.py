@@ -75,15 +75,23 @@ _PLACE = "country string, state string, latitude float, longitude float"
 _VERSION = "day date, updated_at timestamp_ntz, confirmed int, deaths int, recovered int"
 CURRENT_PLACES = TableSpec("current_places", f"{_PLACE}, {_VERSION}, versions bigint", partition_by=("day",))
 UNLOCATED_ROWS = TableSpec("unlocated_rows", f"{_PLACE}, {_VERSION}, batch string", partition_by=("batch",))
-CURVE_SHAPES = TableSpec(
-    "curve_shapes",
-    "cluster int, places bigint, mean_shape array<double>, day date",
-    partition_by=("day",),
+
+# Model results are kept per ``fitted_until``, the last date that the model has seen.
+_FIT = {"partition_by": ("fitted_until",), "dated_by": ("fitted_until",)}
+PLACE_FORECASTS = TableSpec(
+    "place_forecasts", f"{_PLACE}, day date, last_count int, forecast double, fitted_until date", **_FIT
+)
+PLACE_CURVES = TableSpec(
+    "place_curves", f"{_PLACE}, new_cases bigint, cluster int, distance double, fitted_until date", **_FIT
 )
+CURVE_SHAPES = TableSpec("curve_shapes", "cluster int, places bigint, mean_shape array<double>, fitted_until date", **_FIT)
+COUNTRY_GUESSES = TableSpec("country_guesses", "tweet_id bigint, predicted_country string, fitted_until date", **_FIT)
+TAG_SUGGESTIONS = TableSpec("tag_suggestions", "tweet_id bigint, suggestions array<string>, fitted_until date", **_FIT)
 MODEL_SCORES = TableSpec(
     "model_scores",
-    "metric string, held_out_rows bigint, model_score double, baseline_score double, model string, day date",
-    partition_by=("model", "day"),
+    "model string, metric string, held_out_rows bigint, model_score double, baseline_score double, fitted_until date",
+    partition_by=("model", "fitted_until"),
+    dated_by=("fitted_until",),
 )
 
 _RUN = (
