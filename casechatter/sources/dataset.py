@@ -6,6 +6,23 @@ from pyspark.sql import DataFrame, SparkSession
 
 from casechatter.storage.folders import Folder
 
+_LINES = "line_no bigint, line_text string"
+SCHEMAS = {
+    "tweets": "tweet_id bigint, tweet_time bigint, tweet string, country string, followers int, hashtags string, "
+    "folder_year string, folder_month string, folder_day string",
+    "place_stats": "country string, state string, last_update string, latitude float, longitude float, "
+    "confirmed int, deaths int, recovered int, active int, incidence_rate float, case_fatality_ratio float, "
+    "report_month string, report_day string",
+    "tweet_lines": f"file_path string, {_LINES}",
+    "report_lines": f"file_path string, {_LINES}",
+    "report_reissues": f"file_path string, issue_no int, {_LINES}",
+    "countries": "alpha_2 string, alpha_3 string, country_name string, official_name string, common_name string",
+    "country_overrides": "report_name string, country_code string",
+    "run_updates": "update_seq bigint, job_date date, etl int, run_status string, cluster_id string, step_id string, "
+    "submit_time double, app_id string, run_queue string, app_starttime double, app_endtime double, "
+    "app_runtime int, previous_submit double",
+}
+
 # Exported tables prefix their date columns; the plans use the plain names of the jobs' own tables.
 _PLAIN_DATE_COLUMNS = {
     "report_month": "month",
@@ -17,13 +34,13 @@ _PLAIN_DATE_COLUMNS = {
 
 
 def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    return with_plain_date_columns(spark.read.parquet(_path(data_dir, table)))
+    return with_plain_date_columns(spark.read.schema(SCHEMAS[table]).parquet(_path(data_dir, table)))
 
 
 def stream_table(spark: SparkSession, data_dir: str, table: str, max_bytes_per_batch: int = 64 << 30) -> DataFrame:
     """The table as a stream that takes its files in batches of bounded size."""
     path = _path(data_dir, table)
-    reader = spark.readStream.schema(spark.read.parquet(path).schema).option("maxBytesPerTrigger", max_bytes_per_batch)
+    reader = spark.readStream.schema(SCHEMAS[table]).option("maxBytesPerTrigger", max_bytes_per_batch)
     if Folder(spark, path).is_file():
         # A file stream must watch a folder or a pattern, so a single file is named by a pattern.
         path = _path(data_dir, f"{{{table}}}")

@@ -10,6 +10,7 @@ from __future__ import annotations
 import json
 import re
 from collections.abc import Callable, Mapping
+from contextlib import AbstractContextManager
 from dataclasses import dataclass
 from urllib.parse import quote, unquote
 
@@ -17,6 +18,7 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from casechatter.functions.dates import Days, as_days, on_days
+from casechatter.session import settings
 from casechatter.storage.folders import Folder
 from casechatter.storage.scratch import scratch_folder, write_and_scan
 
@@ -40,6 +42,21 @@ def partition_clause(values: Mapping[str, object]) -> str:
     return "PARTITION (" + ", ".join(f"{name} = {sql_text(value)}" for name, value in values.items()) + ")"
 
 
+def _many_partitions(spark: SparkSession) -> AbstractContextManager[None]:
+    """Settings for work whose cost is per folder rather than per byte.
+
+    By default Spark would write hundreds of small partitions from one task, yet list them with one
+    task each.
+    """
+    return settings(
+        spark,
+        {
+            "spark.sql.adaptive.coalescePartitions.minPartitionSize": "4k",
+            "spark.sql.sources.parallelPartitionDiscovery.parallelism": spark.sparkContext.defaultParallelism,
+        },
+    )
+
+
 class Lake:
     """An output folder whose subfolders are the tables of one catalog database.
 
@@ -167,7 +184,8 @@ class Table:
         return rows.hint("rebalance", *self.spec.partition_by).sortWithinPartitions(*order)
 
     def _insert(self, rows: DataFrame, overwrite: bool) -> None:
-        rows.select(*self.spark.table(self.name).columns).write.insertInto(self.name, overwrite)
+        with _many_partitions(rows.sparkSession):
+            rows.select(*self.spark.table(self.name).columns).write.insertInto(self.name, overwrite)
         self.spark.catalog.refreshTable(self.name)
 
     def _partitions_holding(self, days: Days) -> list[Row]:
@@ -176,7 +194,8 @@ class Table:
             return []
         some_file = F.min("_metadata.file_path").alias("some_file")
         stored = self.read_days(days).groupBy(*self.spec.partition_by).agg(some_file)
-        return stored.where(F.col("some_file").isNotNull()).collect()
+        with _many_partitions(self.spark):
+            return stored.where(F.col("some_file").isNotNull()).collect()
 
     def _rows_sharing_partitions(self, days: Days) -> DataFrame:
         """Rows of other dates that a rewrite of ``days`` has to carry over."""
@@ -195,7 +214,8 @@ class Table:
 
     def _rewrite(self, rows: DataFrame, batch_id: str | int | None = None) -> None:
         stage = self._journal.new_subfolder("staged")
-        staged = write_and_scan(rows.select(*self._column_names()), stage)
+        with _many_partitions(rows.sparkSession):
+            staged = write_and_scan(rows.select(*self._column_names()), stage)
         (self._journal / "pending").write_bytes(json.dumps({"stage": stage.name, "batch_id": batch_id}).encode())
         self._publish(staged, batch_id)
         stage.remove()
