@@ -13,7 +13,7 @@ from collections.abc import Iterable, Sequence
 from datetime import UTC, date, datetime, timedelta
 from functools import reduce
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from casechatter.functions.numbers import floor_div
@@ -61,6 +61,16 @@ def folder_date() -> Column:
     return F.concat_ws("-", *FOLDER_DATE).cast("date")
 
 
+def month_of(day: Column) -> Column:
+    """A date's month as ``yyyy-MM``."""
+    return day.cast("string").substr(1, 7)
+
+
+def with_month_and_day(rows: DataFrame, day: Column) -> DataFrame:
+    """Add ``month`` (``yyyy-MM``) and ``day`` (``dd``), the way report tables spell a date."""
+    return rows.withColumns({"month": month_of(day), "day": day.cast("string").substr(9, 2)})
+
+
 def on_days(days: Days, dated_by: Sequence[str]) -> Column:
     """A filter for rows of the given dates, where the columns ``dated_by`` spell the date.
 

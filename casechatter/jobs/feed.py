@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from casechatter.functions.dates import FOLDER_DATE, Days, as_days
 from casechatter.plans.feed import folder_day, parse_lines, parse_records, rejected_lines
-from casechatter.sources.inbox import FEED_FOLDER, Inbox, day_folder
-from casechatter.sources.lines import LINE_END, without_carriage_return
+from casechatter.sources.inbox import FEED_FOLDER, TweetInbox, day_folder
+from casechatter.sources.lines import LINE_END, whole_file, without_carriage_return
 from casechatter.storage.lake import Lake, partition_clause, sql_text
 from casechatter.storage.tables import FOLDER_FIELDS, PARSED_TWEETS, QUARANTINED_LINES
 
@@ -31,7 +31,7 @@ class FeedTable:
 
     def __init__(self, lake: Lake, input_folder: str):
         self._spark = lake.spark
-        self._inbox = Inbox(lake.spark, input_folder)
+        self._inbox = TweetInbox(lake.spark, input_folder)
         self.name = lake.name_of(self.NAME)
         feed = self._inbox.root / FEED_FOLDER
         if not lake.is_registered(self.NAME, feed):
@@ -43,7 +43,7 @@ class FeedTable:
 
     def register(self, days: Days | None = None) -> None:
         """Add the folders of ``days``, or of all days. Those that are registered already are no error."""
-        for folders in batched(self._inbox.feed_folders(days), _PARTITIONS_PER_STATEMENT):
+        for folders in batched(self._inbox.folders(days), _PARTITIONS_PER_STATEMENT):
             partitions = []
             for day, subfolder in folders:
                 values = dict(zip(FOLDER_DATE, day.isoformat().split("-")), subfolder=subfolder or ".")
@@ -67,8 +67,10 @@ class FeedTable:
     def inventory(self) -> DataFrame:
         """Each registered day's ``location``, ``file_count`` and ``line_count``."""
         location = F.concat_ws("/", F.lit(FEED_FOLDER), *FOLDER_DATE, F.lit("")).alias("location")
-        days = self.lines().groupBy(*FOLDER_DATE, location)
-        return days.agg(F.count_distinct("file").alias("file_count"), F.count("*").alias("line_count"))
+        files = self.lines().groupBy(*FOLDER_DATE, "file").count()
+        return files.groupBy(*FOLDER_DATE, location).agg(
+            F.count_distinct(whole_file(F.col("file"))).alias("file_count"), F.sum("count").alias("line_count")
+        )
 
 
 def parse_feed(lake: Lake, days: Days, input_folder: str) -> None:
@@ -77,7 +79,7 @@ def parse_feed(lake: Lake, days: Days, input_folder: str) -> None:
     A rerun replaces the days' rows in both tables.
     """
     days = as_days(days)
-    with Inbox(lake.spark, input_folder).feed_lines(days) as lines:
+    with TweetInbox(lake.spark, input_folder).lines(days) as lines:
         lake.table(PARSED_TWEETS).replace_days(parse_lines(lines), days)
         quarantine_lines(lake, days, lines)
 

@@ -70,6 +70,10 @@ def _store(lake: Lake, spec: TableSpec, rows: DataFrame, until: date) -> DataFra
 
 def _report(lake: Lake, results: TableSpec, metric: str, score: DataFrame, until: date) -> None:
     scores = lake.table(MODEL_SCORES)
-    scores.overwrite_partitions(score.withColumns({"model": F.lit(results.name), "metric": F.lit(metric), "fitted_until": F.lit(until)}))
+    labels = {"model": F.lit(results.name), "metric": F.lit(metric), "fitted_until": F.lit(until)}
+    scores.overwrite_partitions(score.withColumns(labels))
     row = scores.read_days(until).where(F.col("model") == results.name).first()
-    log.info("%s: %s %s against %s for the baseline, on %d rows", row.model, metric, row.model_score, row.baseline_score, row.held_out_rows)
+    log.info(
+        "%(model)s: %(metric)s %(model_score)s against %(baseline_score)s for the baseline, on %(held_out_rows)d rows",
+        row.asDict(),
+    )

@@ -5,11 +5,12 @@ from __future__ import annotations
 import logging
 from collections.abc import Iterator
 from contextlib import contextmanager, nullcontext
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from casechatter.functions.dates import REPORT_DATE, Days, as_days
+from casechatter.functions.dates import REPORT_DATE, Days, as_days, with_month_and_day
 from casechatter.jobs.ledger import Job, Ledger, Status
 from casechatter.plans.cases import COUNTS, sums
 from casechatter.plans.countries import CountryList
@@ -20,10 +21,10 @@ from casechatter.plans.reports import (
     clean_reports,
     file_date,
     is_loadable,
+    newest_issues,
     report_cells,
-    with_month_and_day,
 )
-from casechatter.sources.inbox import Inbox
+from casechatter.sources.inbox import ReportInbox
 from casechatter.storage.lake import Lake
 from casechatter.storage.scratch import materialize, materialized
 from casechatter.storage.tables import CLEANED_REPORTS, COUNTRY_TOTALS, HEADER_ALERTS, REPORT_FILES, STATE_TOTALS
@@ -31,16 +32,24 @@ from casechatter.storage.tables import CLEANED_REPORTS, COUNTRY_TOTALS, HEADER_A
 log = logging.getLogger(__name__)
 
 
-def load_reports(lake: Lake, days: Days, source: str | DataFrame, country_list: CountryList) -> None:
+def load_reports(
+    lake: Lake, days: Days, source: str | DataFrame, country_list: CountryList, search_names: bool = False
+) -> None:
     """Load the report files of ``days`` into ``cleaned_reports`` and sum them into ``country_totals``.
 
     ``source`` is the input folder, or a line archive. A file with an unknown header loads nothing
     and is flagged as failed in ``report_files``; the other files of its date still load. A rerun
     replaces the dates' rows in all three tables. The run is recorded in the ledger.
+
+    A country name without an exact match stays as written, unless ``search_names`` asks for the
+    nearest country instead.
     """
     days = as_days(days)
     with Ledger(lake).run(Job.REPORTS, days), _checked_files(lake, days, source) as (lines, files):
-        lake.table(CLEANED_REPORTS).replace_days(clean_reports(report_cells(lines, files), country_list), days)
+        cells = report_cells(lines, files)
+        if search_names:
+            country_list = country_list.with_proposals(cells, "country")
+        lake.table(CLEANED_REPORTS).replace_days(clean_reports(cells, country_list), days)
         _refresh_totals(lake, days)
         lake.table(REPORT_FILES).replace_days(with_status(files), days)
 
@@ -49,8 +58,8 @@ def load_state_totals(lake: Lake, days: Days, source: str | DataFrame, country_l
     """Sum the report files of ``days`` per state and country into ``state_totals``, replacing those dates."""
     days = as_days(days)
     with _checked_files(lake, days, source) as (lines, files):
-        cleaned = clean_reports(report_cells(lines, files), country_list)
-        lake.table(STATE_TOTALS).replace_days(cleaned.groupBy("state", "country", *REPORT_DATE).agg(*sums(*COUNTS)), days)
+        states = clean_reports(report_cells(lines, files), country_list).groupBy("state", "country", *REPORT_DATE)
+        lake.table(STATE_TOTALS).replace_days(states.agg(*sums(*COUNTS)), days)
 
 
 def merge_reissues(lake: Lake, reissues: DataFrame, country_list: CountryList) -> None:
@@ -66,8 +75,7 @@ def merge_reissues(lake: Lake, reissues: DataFrame, country_list: CountryList) -
         dates = _report_dates(arrived)
         known = known_files.read_days(dates)
         unseen = with_status(arrived).join(known, ISSUE, "anti")
-        files = known.unionByName(unseen)
-        newest = files.where(is_loadable()).groupBy("file_path").agg(F.max("issue_no").alias("issue_no"))
+        newest = newest_issues(known.unionByName(unseen))
         with materialized(unseen.join(newest, ISSUE, "semi")) as replacing:
             if changed := _report_dates(replacing):
                 kept = cleaned.read_days(changed).join(replacing, "file_path", "anti")
@@ -79,7 +87,7 @@ def merge_reissues(lake: Lake, reissues: DataFrame, country_list: CountryList) -
 
 def audit_headers(lake: Lake, input_folder: str) -> DataFrame:
     """Check every file among the reports, dated or not, and alert on headers never seen before."""
-    with Inbox(lake.spark, input_folder).report_lines() as lines:
+    with ReportInbox(lake.spark, input_folder).lines() as lines:
         files = materialize(audit_files(lines))
     alert_on_new_headers(lake, files)
     return files.drop("issue_no")
@@ -113,7 +121,7 @@ def _checked_files(lake: Lake, days: Days, source: str | DataFrame) -> Iterator[
     if isinstance(source, DataFrame):
         reading = nullcontext(source.where(file_date(F.col("file_path")).isin(as_days(days))))
     else:
-        reading = Inbox(lake.spark, source).report_lines(days)
+        reading = ReportInbox(lake.spark, source).lines(days)
     with reading as lines, materialized(audit_files(lines)) as files:
         alert_on_new_headers(lake, files)
         yield lines, files
@@ -127,5 +135,5 @@ def _refresh_totals(lake: Lake, days: Days) -> None:
     lake.table(COUNTRY_TOTALS).replace_days(totals, days)
 
 
-def _report_dates(files: DataFrame) -> list:
+def _report_dates(files: DataFrame) -> list[date]:
     return [row.report_date for row in files.select("report_date").distinct().collect()]

@@ -12,7 +12,7 @@ from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import date, timedelta
 
-from pyspark.sql import Row
+from pyspark.sql import DataFrame, Row
 
 from casechatter.functions.dates import WEDNESDAY, date_range, days_before, utc_today
 from casechatter.jobs.feed import FeedTable
@@ -48,15 +48,16 @@ def raise_failures(attempts: list[Attempt]) -> None:
 
 
 class Schedule:
-    """Runs the jobs from one input folder into one lake.
+    """Runs the jobs from a folder of reports and a folder of tweets into one lake.
 
     Each method returns the runs it attempted. A failed job is logged and recorded, but not raised,
     so that it does not stop the other one.
     """
 
-    def __init__(self, lake: Lake, input_folder: str, country_list: CountryList):
+    def __init__(self, lake: Lake, report_folder: str, tweet_folder: str, country_list: CountryList):
         self._lake = lake
-        self._input_folder = input_folder
+        self._report_folder = report_folder
+        self._tweet_folder = tweet_folder
         self._country_list = country_list
         self._ledger = Ledger(lake)
 
@@ -111,15 +112,15 @@ class Schedule:
     def _run(self, job: Job, days: list[date]) -> None:
         lake = self._lake
         if job is Job.REPORTS:
-            load_reports(lake, days, self._input_folder, self._country_list)
+            load_reports(lake, days, self._report_folder, self._country_list)
         elif job is Job.TWEETS:
             summarise_tweets(lake, days, self._registered_tweets(days))
         else:
             join_week(lake, days, lake.read(COUNTRY_TOTALS), lake.read(TWEET_SUMMARY))
 
-    def _registered_tweets(self, days: list[date]):
+    def _registered_tweets(self, days: list[date]) -> DataFrame:
         try:
-            feed = FeedTable(self._lake, self._input_folder)
+            feed = FeedTable(self._lake, self._tweet_folder)
             feed.register(days)
         except Exception:
             self._ledger.record(Job.TWEETS, days, Status.FAILED)

@@ -21,6 +21,8 @@ ROWS_PER_FILE = 100_000
 
 # A compaction task fills about this many files, so at most one file in so many is a partial one.
 _FILES_PER_TASK = 4
+# A task keeps this many sketches (80 MB at most) before it falls back to sorting its words.
+_SKETCHES_PER_TASK = 10_000
 
 
 def summarise_tweets(lake: Lake, days: Days, source: str | DataFrame) -> None:
@@ -37,10 +39,13 @@ def summarise_tweets(lake: Lake, days: Days, source: str | DataFrame) -> None:
 def sketch_words(lake: Lake, days: Days, source: str | DataFrame) -> None:
     """Store one mergeable sketch of the words of each country on ``days`` in ``word_sketches``."""
     days = as_days(days)
-    lake.table(WORD_SKETCHES).replace_days(daily_word_sketches(_tweets_of(lake, days, source)), days)
+    with settings(lake.spark, {"spark.sql.objectHashAggregate.sortBased.fallbackThreshold": _SKETCHES_PER_TASK}):
+        lake.table(WORD_SKETCHES).replace_days(daily_word_sketches(_tweets_of(lake, days, source)), days)
 
 
-def compact_tweets(lake: Lake, source: str | DataFrame, days: Days | None = None, rows_per_file: int = ROWS_PER_FILE) -> None:
+def compact_tweets(
+    lake: Lake, source: str | DataFrame, days: Days | None = None, rows_per_file: int = ROWS_PER_FILE
+) -> None:
     """Rewrite ``days``, or all days, of ``source`` into few files in ``compact_tweets`` and check the counts.
 
     A day is dealt out over as many tasks as its size needs. Each cuts its share into files of

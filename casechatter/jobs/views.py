@@ -1,7 +1,7 @@
 """The named SQL views that dashboards and notebooks read.
 
 A view over a catalog table is stored in the catalog; one over a temporary view is temporary too.
-Each function returns the view it has registered.
+A function that registers a single view also returns it.
 """
 
 from __future__ import annotations
@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from casechatter.plans.attention import cases_with_tweets
 from casechatter.sources.dataset import source_table
+from casechatter.storage.lake import Lake
+from casechatter.storage.tables import CLEANED_REPORTS, COUNTRY_TOTALS, TWEET_SUMMARY
 
 _COUNTRY_STATS = """
 SELECT date, country,
@@ -71,6 +73,13 @@ def register_cases_with_tweets(
     return spark.table(name)
 
 
+def register_dashboard(lake: Lake, today: date | None = None) -> None:
+    """Put the three dashboard views over the lake's own tables into its database."""
+    register_country_stats(lake.spark, lake.table(COUNTRY_TOTALS).name, lake.name_of("country_stats"))
+    register_coordinate_stats(lake.spark, lake.table(CLEANED_REPORTS).name, lake.name_of("coordinate_stats"), today)
+    register_top_hashtags(lake.spark, lake.table(TWEET_SUMMARY).name, lake.name_of("top_hashtags"))
+
+
 def _date_columns(spark: SparkSession, source: str) -> dict[str, str]:
     prefix = "report_" if "report_month" in spark.table(source).columns else ""
     return {"month": f"{prefix}month", "day": f"{prefix}day"}

@@ -34,8 +34,9 @@ class CountryModel:
 
         seen, expected = F.col("together"), F.col("expected")
         significance = 2 * (seen * F.ln(seen / expected) - seen + expected)
-        weights = self._evidence.associations(min_together=2).where(significance >= MIN_SIGNIFICANCE)
-        weights = weights.select("term", "label", "prior", F.ln((seen + SMOOTHING) / (expected + SMOOTHING)).alias("weight"))
+        log_lift = F.ln((seen + SMOOTHING) / (expected + SMOOTHING))
+        significant = self._evidence.associations(min_together=2).where(significance >= MIN_SIGNIFICANCE)
+        weights = significant.select("term", "label", "prior", log_lift.alias("weight"))
         self.weights = materialize(weights.unionByName(self._evidence.fallback(1).withColumn("weight", F.lit(0.0))))
 
     def predict(self, tweets: DataFrame) -> DataFrame:

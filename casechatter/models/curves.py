@@ -51,5 +51,5 @@ def mean_shapes(assigned: DataFrame) -> DataFrame:
 
 def with_distances(assigned: DataFrame, means: DataFrame) -> DataFrame:
     """Each place with the Euclidean ``distance`` from its shape to its cluster's mean."""
-    squares = [F.pow(F.col("shape")[week] - F.col("mean_shape")[week], 2) for week in range(WEEKS)]
-    return assigned.join(means, "cluster").select(*PLACE, "new_cases", "cluster", F.sqrt(sum(squares)).alias("distance"))
+    distance = F.sqrt(sum(F.pow(F.col("shape")[week] - F.col("mean_shape")[week], 2) for week in range(WEEKS)))
+    return assigned.join(means, "cluster").select(*PLACE, "new_cases", "cluster", distance.alias("distance"))

@@ -67,6 +67,6 @@ def best_labels(targets: DataFrame, terms: Column, model: DataFrame, score: Colu
     """
     texts = [name for name in targets.columns if name != "tweet_id"]
     once = targets.groupBy("tweet_id").agg(F.min(F.struct(*texts)).alias("text")).select("tweet_id", "text.*")
-    matches = once.select("tweet_id", F.explode(F.array_append(terms, ANY_TEXT)).alias("term")).join(model, "term", "left")
-    scored = matches.groupBy("tweet_id", "label").agg(score.alias("score"))
+    uses = once.select("tweet_id", F.explode(F.array_append(terms, ANY_TEXT)).alias("term"))
+    scored = uses.join(model, "term", "left").groupBy("tweet_id", "label").agg(score.alias("score"))
     return top_k(scored, ["tweet_id"], [F.col("score").desc_nulls_last(), "label"], count)

@@ -13,7 +13,7 @@ from datetime import date, timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from casechatter.functions.dates import REPORT_DATE, date_range, on_days
+from casechatter.functions.dates import REPORT_DATE, date_range, days_before, on_days
 from casechatter.operators.series import median_of_sorted
 from casechatter.plans.places import PLACE, counts_on, place_counts
 
@@ -30,7 +30,7 @@ def forecast_cases(stats: DataFrame, cutoff: date) -> DataFrame:
     Later rows are never read. A place without history is forecast to stay at its last count.
     """
     counts = F.col("counts")
-    history = counts_on(stats, date_range(cutoff - timedelta(days=2 * WEEK), cutoff)).where(counts[2 * WEEK].isNotNull())
+    history = counts_on(stats, [*days_before(cutoff, 2 * WEEK), cutoff]).where(counts[2 * WEEK].isNotNull())
     rises = F.zip_with(F.slice(counts, 2, 2 * WEEK), F.slice(counts, 1, 2 * WEEK), lambda today, before: today - before)
     ceiling = BACKLOG_FACTOR * F.greatest(median_of_sorted(F.col("sorted_rises")), F.lit(0)) + BACKLOG_MARGIN
     weeks = (

@@ -33,15 +33,17 @@ class TagModel:
 
         probability = (F.col("together") + PRIOR_WEIGHT * F.col("prior")) / (F.col("term_count") + PRIOR_WEIGHT)
         to_beat = min((prior for _, prior in self._commonest), default=0)
-        estimates = evidence.associations(min_together=3).withColumn("weight", probability).where(F.col("weight") > to_beat)
-        best = top_k(estimates, ["term"], [F.col("weight").desc(), "label"], count).select("term", "label", "weight")
+        estimates = evidence.associations(min_together=3).select("term", "label", probability.alias("weight"))
+        useful = estimates.where(F.col("weight") > to_beat)
+        best = top_k(useful, ["term"], [F.col("weight").desc(), "label"], count).drop("rank_no")
         self.weights = materialize(best.unionByName(evidence.fallback(count).withColumnRenamed("prior", "weight")))
 
     def predict(self, tweets: DataFrame) -> DataFrame:
         """``suggestions``, best first, for each ``tweet_id`` after the training days, tagged or not."""
-        targets = tweets.where((folder_date() > self._until) & F.col("tweet_id").isNotNull() & F.col("tweet").isNotNull())
-        best = best_labels(targets.select("tweet_id", "tweet"), distinct_tokens(), self.weights, F.max("weight"), self._count)
-        return best.groupBy("tweet_id").agg(in_rank_order("label", keep=F.col("label").isNotNull()).alias("suggestions"))
+        targets = tweets.where(folder_date() > self._until).select("tweet_id", "tweet").dropna()
+        best = best_labels(targets, distinct_tokens(), self.weights, F.max("weight"), self._count)
+        suggestions = in_rank_order("label", keep=F.col("label").isNotNull())
+        return best.groupBy("tweet_id").agg(suggestions.alias("suggestions"))
 
     def hit_rate(self, predictions: DataFrame, tweets: DataFrame) -> DataFrame:
         """The share of later tagged tweets with a suggested tag, beside that for the commonest tags."""

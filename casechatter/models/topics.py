@@ -56,9 +56,8 @@ def topic_shares(tweets: DataFrame, topics: int = 12, iterations: int = 30, seed
         .agg(F.count("*").alias("tweets"))
     )
     share = F.col("tweets") / F.sum("tweets").over(Window.partitionBy("country", "week_start"))
-    return counts.select(
-        "country", "week_start", "topic", F.lit(labels)[F.col("topic")].alias("top_words"), "tweets", share.alias("share")
-    )
+    top_words = F.lit(labels)[F.col("topic")]
+    return counts.select("country", "week_start", "topic", top_words.alias("top_words"), "tweets", share.alias("share"))
 
 
 def thematic_words(texts: DataFrame) -> list[str]:
@@ -89,7 +88,8 @@ def thematic_words(texts: DataFrame) -> list[str]:
     )
     own = F.try_divide("same_country_pairs", tweets * (tweets - 1))
     skew = (own - 2 * F.col("agreement") / tweets + overall) / overall
-    thematic = words.where(tweets.between(MIN_TWEETS_PER_WORD, MAX_SHARE_OF_TWEETS * total) & (skew <= MAX_COUNTRY_SKEW))
+    is_neither_rare_nor_filler = tweets.between(MIN_TWEETS_PER_WORD, MAX_SHARE_OF_TWEETS * total)
+    thematic = words.where(is_neither_rare_nor_filler & (skew <= MAX_COUNTRY_SKEW))
     return [row.word for row in thematic.orderBy(F.col("tweets").desc(), "word").take(VOCABULARY_SIZE)]
 
 

@@ -36,7 +36,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
         labels = labels.select("vertex", F.coalesce("final_leader", "leader").alias("leader"))
     labels = materialize(labels)
     components = labels.groupBy("leader").agg(F.min("vertex").alias("component"), F.count("*").alias("component_size"))
-    return labels.join(components, "leader").drop("leader")
+    # Stored rather than joined as an aggregate, so that adaptive execution can split a giant component.
+    return labels.join(materialize(components), "leader").drop("leader")
 
 
 def page_rank(

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from casechatter.functions.dates import REPORT_DATE, report_date, week_start
 from casechatter.functions.numbers import increase, is_finite
 from casechatter.operators.series import by_day, calendar_frame, days_between
+from casechatter.storage.scratch import materialize
 
 COUNTS = ("confirmed", "deaths", "recovered")
 PER_HUNDRED_THOUSAND = 100_000.0
@@ -102,11 +103,13 @@ def month_end_rollup(stats: DataFrame) -> DataFrame:
 
     Counts are running totals, so only each country's last report of the month is summed.
     """
-    last_reports = stats.groupBy("country", "month").agg(F.max("day").alias("day"))
-    states = stats.groupBy("country", *REPORT_DATE, "state").agg(*sums(*COUNTS), F.count("*").alias("row_count"))
+    reports = stats.select("country", *REPORT_DATE).distinct()
+    last_reports = materialize(reports.groupBy("country", "month").agg(F.max("day").alias("day")))
     level = F.when(F.grouping("country") == 1, "world").when(F.grouping("state") == 1, "country").otherwise("state")
     return (
-        states.join(last_reports, ["country", *REPORT_DATE], "semi")
+        stats.join(last_reports, ["country", *REPORT_DATE], "semi")
+        .groupBy("month", "country", "state")
+        .agg(*sums(*COUNTS), F.count("*").alias("row_count"))
         .groupingSets([["month", "country", "state"], ["month", "country"], ["month"]], "month", "country", "state")
         .agg(level.alias("level"), *sums(*COUNTS, "row_count"))
         .select("month", "level", "country", "state", *COUNTS, "row_count")

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from casechatter.functions.text import fold_name
+from casechatter.storage.scratch import materialize
 
 CODE_FIELDS = ("alpha_2", "alpha_3")
 NAME_FIELDS = ("country_name", "official_name", "common_name")
@@ -32,7 +33,8 @@ class CountryList:
         'unresolved' and stands in for its code.
         """
         overrides = self.overrides.select(F.col("report_name").alias(name), F.col("country_code").alias("override"))
-        standard = self._spellings(*CODE_FIELDS, *NAME_FIELDS).groupBy("spelling").agg(F.min("alpha_2").alias("standard"))
+        spellings = self._spellings(*CODE_FIELDS, *NAME_FIELDS)
+        standard = spellings.groupBy("spelling").agg(F.min("alpha_2").alias("standard"))
         method = (
             F.when(F.col("override").isNotNull(), "override")
             .when(F.col("standard").isNotNull(), "standard")
@@ -45,6 +47,18 @@ class CountryList:
             .select(*rows.columns, F.coalesce("override", "standard", name).alias("code"), method.alias("method"))
         )
 
+    def unresolved(self, rows: DataFrame, name: str) -> DataFrame:
+        """The distinct values of the column ``name`` that have no code, as ``report_name``."""
+        counts = rows.groupBy(F.col(name).alias("report_name")).agg(F.count(name).alias("uses"))
+        resolved = self.resolve(counts.where(F.col("uses") > 0), "report_name")
+        return materialize(resolved.where(F.col("method") == "unresolved").select("report_name"))
+
+    def with_proposals(self, rows: DataFrame, name: str) -> CountryList:
+        """This list plus an override for each unresolved ``name`` in ``rows`` that ``search`` can place."""
+        found = self.search(self.unresolved(rows, name)).where(F.col("code").isNotNull())
+        accepted = found.select("report_name", F.col("code").alias("country_code"))
+        return CountryList(self.countries, materialize(self.overrides.unionByName(accepted)))
+
     def search(self, names: DataFrame) -> DataFrame:
         """Propose a country for each distinct ``report_name``, as ``code``, ``method`` and ``score``.
 
@@ -80,7 +94,8 @@ def _containing(wanted: DataFrame, spellings: DataFrame) -> DataFrame:
         .withColumn("size", F.explode(F.sequence(F.lit(1), length - F.col("score"))))
         .select(F.substr("spelling", F.col("score") + 1, "size").alias("folded"), "score", "alpha_2")
     )
-    return wanted.join(substrings, "folded").select("report_name", F.lit("contains").alias("method"), "score", "alpha_2")
+    found = wanted.join(substrings, "folded")
+    return found.select("report_name", F.lit("contains").alias("method"), "score", "alpha_2")
 
 
 def _nearly_equal(wanted: DataFrame, spellings: DataFrame) -> DataFrame:

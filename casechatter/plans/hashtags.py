@@ -54,7 +54,8 @@ def trending_tags(tweets: DataFrame, k: int = TOP, prior_days: int = 7) -> DataF
     # Twenty-five decimals tell any two such fractions apart; doubles fail from about 10^8 tweets.
     exact_ratio = now.cast("decimal(38, 25)") / before.cast("decimal(13, 0)")
     ranked = top_k(rises, ["day"], [exact_ratio.desc(), F.col("tweets").desc(), "hashtag"], k)
-    return ranked.select("day", "rank_no", "hashtag", "tweets", "prior_tweets", (prior_days * now / before).alias("score"))
+    score = prior_days * now / before
+    return ranked.select("day", "rank_no", "hashtag", "tweets", "prior_tweets", score.alias("score"))
 
 
 def tag_reach(tweets: DataFrame) -> DataFrame:

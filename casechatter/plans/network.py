@@ -11,12 +11,13 @@ from pyspark.sql import functions as F
 from casechatter.functions.text import is_counted, tags
 from casechatter.operators.graph import connected_components, page_rank
 from casechatter.operators.itemsets import collect_baskets, frequent_sets, item_counts, pair_counts
+from casechatter.storage.scratch import materialize
 
 
 def tag_pairs(tweets: DataFrame, min_together: int = 2) -> DataFrame:
     """Pairs of tags that share tweets, how often each occurs, and their Jaccard similarity."""
     baskets = _tag_baskets(tweets)
-    singles = item_counts(baskets).where(F.col("weight") >= min_together)
+    singles = materialize(item_counts(baskets).where(F.col("weight") >= min_together))
     return (
         pair_counts(baskets)
         .toDF("hashtag_a", "hashtag_b", "together")

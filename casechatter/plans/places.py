@@ -111,10 +111,15 @@ def as_versions(stats: DataFrame) -> DataFrame:
     )
 
 
+def current_version() -> Column:
+    """An aggregate that picks the version updated last, ties to the greatest counts."""
+    return F.max(F.struct("updated_at", *COUNTS))
+
+
 def current_versions(versions: DataFrame) -> DataFrame:
-    """Per place and date the row updated last, ties to the greatest counts, and how many there were."""
-    winner = F.max(F.struct("updated_at", *COUNTS)).alias("row")
-    return versions.groupBy(*PLACE, "day").agg(winner, *sums("versions")).select(*PLACE, "day", "row.*", "versions")
+    """Per place and date the current version, and how many ``versions`` there were."""
+    places = versions.groupBy(*PLACE, "day").agg(current_version().alias("row"), *sums("versions"))
+    return places.select(*PLACE, "day", "row.*", "versions")
 
 
 def spike_alerts(

@@ -7,15 +7,17 @@ from pyspark.sql import functions as F
 
 from casechatter.functions.dates import FOLDER_DATE, REPORT_DATE, epoch_day, folder_date, report_date, update_time
 from casechatter.functions.text import is_counted
+from casechatter.plans.cases import sums
 from casechatter.plans.maps import is_on_map
-from casechatter.plans.places import is_located
+from casechatter.plans.places import PLACE, as_versions, current_version, is_located
 
 RATIO_TOLERANCE = 0.01
 
 
 def delivery_delays(tweets: DataFrame) -> DataFrame:
     """Per folder day, how many tweets were sent how many UTC days earlier, and their ``share`` of the day."""
-    counts = tweets.groupBy(*FOLDER_DATE, epoch_day(F.col("tweet_time")).alias("sent")).agg(F.count("*").alias("tweets"))
+    sent = epoch_day(F.col("tweet_time")).alias("sent")
+    counts = tweets.groupBy(*FOLDER_DATE, sent).agg(F.count("*").alias("tweets"))
     delays = counts.select(
         folder_date().alias("day"), (F.unix_date(folder_date()) - F.col("sent")).alias("days_late"), "tweets"
     )
@@ -27,21 +29,21 @@ def tweet_volume(tweets: DataFrame) -> DataFrame:
 
     A kept tweet without an id cannot be recognised as a repeat and counts as distinct.
     """
-    tweet_id = F.col("tweet_id")
-    days = tweets.groupBy("country", folder_date().alias("day")).agg(
+    kept_ids = F.count_distinct(F.when(is_counted(), F.col("tweet_id")))
+    kept_without_id = F.count_if(is_counted() & F.col("tweet_id").isNull())
+    return tweets.groupBy("country", folder_date().alias("day")).agg(
         F.count("*").alias("delivered"),
         F.count_if(F.col("hashtags").isNull()).alias("unreadable"),
         F.count_if(F.col("hashtags").isNotNull() & ~is_counted()).alias("filtered"),
         F.count_if(is_counted()).alias("kept"),
-        F.count_distinct(F.when(is_counted(), tweet_id)).alias("kept_ids"),
-        F.count_if(is_counted() & tweet_id.isNull()).alias("kept_without_id"),
+        (kept_ids + kept_without_id).alias("distinct_kept"),
     )
-    return days.withColumn("distinct_kept", F.col("kept_ids") + F.col("kept_without_id")).drop("kept_ids", "kept_without_id")
 
 
 def stale_reports(stats: DataFrame, max_age_days: int = 2) -> DataFrame:
     """Per country and report date, the rows last updated more than ``max_age_days`` before it."""
-    rows = stats.select("country", report_date().alias("day"), "confirmed", update_time(F.col("last_update")).alias("updated"))
+    updated = update_time(F.col("last_update")).alias("updated")
+    rows = stats.select("country", report_date().alias("day"), "confirmed", updated)
     is_stale = F.datediff("day", F.col("updated").cast("date")) > max_age_days
     return rows.groupBy("country", "day").agg(
         F.count("*").alias("row_count"),
@@ -52,6 +54,24 @@ def stale_reports(stats: DataFrame, max_age_days: int = 2) -> DataFrame:
     )
 
 
+def rerun_inflation(stats: DataFrame) -> DataFrame:
+    """The countries and dates whose summed cases are too high because places have several rows.
+
+    ``summed_confirmed`` is what a dashboard shows for the places with coordinates, and
+    ``current_confirmed`` what it would show with only each place's current row.
+    """
+    places = as_versions(stats.where(is_located())).groupBy(*PLACE, "day").agg(
+        current_version().getField("confirmed").alias("current"), *sums("confirmed", "versions")
+    )
+    days = places.groupBy("country", "day").agg(
+        F.count("*").alias("places"),
+        F.sum(F.col("versions") - 1).alias("surplus_rows"),
+        F.sum("confirmed").alias("summed_confirmed"),
+        F.sum("current").alias("current_confirmed"),
+    )
+    return days.where(F.col("surplus_rows") > 0)
+
+
 def consistency_rules() -> dict[str, Column]:
     """Each rule's name and the condition under which a row breaks it."""
     confirmed, deaths, recovered = (F.col(count).cast("bigint") for count in ("confirmed", "deaths", "recovered"))
@@ -69,7 +89,8 @@ def consistency_rules() -> dict[str, Column]:
 def rule_violations(stats: DataFrame) -> DataFrame:
     """Per country and broken rule, the number of rows and their first and last report date."""
     rules = consistency_rules()
-    days = stats.groupBy("country", *REPORT_DATE).agg(*[F.count_if(broken).alias(rule) for rule, broken in rules.items()])
+    violations = [F.count_if(broken).alias(rule) for rule, broken in rules.items()]
+    days = stats.groupBy("country", *REPORT_DATE).agg(*violations)
     return (
         days.unpivot(["country", *REPORT_DATE], list(rules), "rule", "violations")
         .where(F.col("violations") > 0)

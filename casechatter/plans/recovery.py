@@ -26,7 +26,9 @@ _GROUP = ["file_path", "first_line"]
 def recover_broken_tweets(lines: DataFrame, lines_per_chunk: int = LINES_PER_CHUNK) -> DataFrame:
     """The recovered records, with ``file_path``, their first ``line_no`` and their ``line_count``."""
     pieces = _lines_of_broken_groups(lines, lines_per_chunk)
-    used = pieces.join(_last_lines(pieces), _GROUP).where(F.col("line_no") <= F.col("last_line"))
+    first_chunk, last_chunk = (floor_div(F.col(line), lines_per_chunk) for line in ("first_line", "last_line"))
+    spans = _last_lines(pieces).withColumn("chunk", F.explode(F.sequence(first_chunk, last_chunk)))
+    used = pieces.join(spans, [*_GROUP, "chunk"]).where(F.col("line_no") <= F.col("last_line"))
     in_order = F.sort_array(F.collect_list(F.struct("line_no", "line_text"))).getField("line_text")
     joined = used.groupBy(*_GROUP).agg(
         F.count("*").cast("int").alias("line_count"), F.array_join(in_order, " ").alias("line_text")

@@ -14,6 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from casechatter.functions.dates import with_month_and_day
 from casechatter.functions.numbers import plain_count, plain_float
 from casechatter.plans.countries import CountryList
 from casechatter.storage.scratch import materialize
@@ -60,6 +61,7 @@ ORIGINAL_ISSUE = 0
 # What the cleaned table holds in place of an empty state, country or update time.
 MISSING_TEXT = "null"
 
+_BYTE_ORDER_MARK = "^\ufeff"
 _DATED_NAME = r"(?:^|/)(\d\d)-(\d\d)-((?!0000)\d{4})\.csv\z"
 _RFC_4180 = {"escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
@@ -75,10 +77,10 @@ def audit_files(lines: DataFrame) -> DataFrame:
 
     The verdict is the first that applies of 'undated', 'unknown_header', 'no_data' and 'ok'.
     """
-    issues = _with_issue_no(lines)
-    line_counts = issues.groupBy(*ISSUE).agg(F.count_if(_is_data_line()).alias("data_lines"))
-    headers = issues.where(F.col("line_no") == 1).select(
-        *ISSUE, F.regexp_replace("line_text", "^﻿", "").alias("header")
+    first_lines = F.collect_set(F.when(F.col("line_no") == 1, F.col("line_text")))
+    issues = _with_issue_no(lines).groupBy(*ISSUE).agg(
+        F.regexp_replace(F.get(first_lines, 0), _BYTE_ORDER_MARK, "").alias("header"),
+        F.count_if(_is_data_line()).alias("data_lines"),
     )
     layout = F.coalesce(*[F.when(F.col("header") == known.header, number) for number, known in LAYOUTS.items()])
     verdict = (
@@ -87,11 +89,10 @@ def audit_files(lines: DataFrame) -> DataFrame:
         .when(F.col("data_lines") == 0, "no_data")
         .otherwise("ok")
     )
-    return (
-        line_counts.join(headers, ISSUE, "left")
-        .select(*ISSUE, file_date(F.col("file_path")).alias("report_date"), "header", layout.alias("layout"), "data_lines")
-        .withColumn("verdict", verdict)
+    dated = issues.select(
+        *ISSUE, file_date(F.col("file_path")).alias("report_date"), "header", layout.alias("layout"), "data_lines"
     )
+    return dated.withColumn("verdict", verdict)
 
 
 def is_loadable() -> Column:
@@ -99,6 +100,11 @@ def is_loadable() -> Column:
     return F.col("verdict").isin("ok", "no_data")
 
 
+def newest_issues(files: DataFrame) -> DataFrame:
+    """The newest loadable ``issue_no`` of each ``file_path`` among the audited ``files``."""
+    return files.where(is_loadable()).groupBy("file_path").agg(F.max("issue_no").alias("issue_no"))
+
+
 def report_cells(lines: DataFrame, files: DataFrame | None = None) -> DataFrame:
     """The data lines of the loadable ones among the audited ``files``, split into ``ALL_FIELDS``.
 
@@ -130,12 +136,6 @@ def clean_reports(cells: DataFrame, country_list: CountryList) -> DataFrame:
     )
 
 
-def with_month_and_day(rows: DataFrame, day: Column) -> DataFrame:
-    """Add ``month`` (``yyyy-MM``) and ``day`` (``dd``), the way report tables spell a date."""
-    iso = day.cast("string")
-    return rows.withColumns({"month": iso.substr(1, 7), "day": iso.substr(9, 2)})
-
-
 def country_names(cells: DataFrame, country_list: CountryList) -> DataFrame:
     """Each country name as written (``report_name``), its ``code``, ``method`` and ``line_count``."""
     counts = cells.groupBy(F.col("country").alias("report_name")).agg(F.count("country").alias("line_count"))

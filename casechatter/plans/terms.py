@@ -46,8 +46,8 @@ def daily_summary(tweets: DataFrame, k: int = TOP, with_words: bool = True) -> D
         {"country": F.col("country"), "day": folder_date()},
         {"tweets": F.array(F.lit("")), **lists},
     )
-    days = most_frequent(counts, ["country", "day", "kind"], k=k).groupBy("country", F.col("day").cast("string").alias("day"))
-    return days.agg(
+    ranked = most_frequent(counts, ["country", "day", "kind"], k=k)
+    return ranked.groupBy("country", F.col("day").cast("string").alias("day")).agg(
         F.max(F.when(F.col("kind") == "tweets", F.col("occurrences"))).alias("tweets"),
         *[in_rank_order("term", keep=F.col("kind") == name).alias(name) for name in lists],
     )
@@ -67,7 +67,8 @@ def weekly_top_terms(tweets: DataFrame, k: int = TOP) -> DataFrame:
 def word_frequencies(tweets: DataFrame) -> DataFrame:
     """Per country and word, its ``occurrences`` and the number of ``tweets`` that use it."""
     split = tweets.where(is_counted() & F.col("country").isNotNull()).select("country", words().alias("words"))
-    uses = _explode_terms(split, {"country": F.col("country")}, {"any": F.col("words"), "first": F.array_distinct("words")})
+    kinds = {"any": F.col("words"), "first": F.array_distinct("words")}
+    uses = _explode_terms(split, {"country": F.col("country")}, kinds)
     return uses.groupBy("country", F.col("term").alias("word")).agg(
         F.count_if(F.col("kind") == "any").alias("occurrences"), F.count_if(F.col("kind") == "first").alias("tweets")
     )
@@ -89,7 +90,8 @@ def distinctive_words(tweets: DataFrame, k: int = TOP) -> DataFrame:
 
 def _explode_terms(tweets: DataFrame, keys: Mapping[str, Column], kinds: Mapping[str, Column]) -> DataFrame:
     lists = tweets.select(*[column.alias(name) for name, column in {**keys, **kinds}.items()])
-    return lists.unpivot(list(keys), list(kinds), "kind", "terms").select(*keys, "kind", F.explode("terms").alias("term"))
+    by_kind = lists.unpivot(list(keys), list(kinds), "kind", "terms")
+    return by_kind.select(*keys, "kind", F.explode("terms").alias("term"))
 
 
 def _tf_idf(occurrences: Column, using: Column, countries: int) -> Column:

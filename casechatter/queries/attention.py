@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from casechatter.functions.dates import days_before
 from casechatter.jobs.views import register_cases_with_tweets
 from casechatter.jobs.weekly import export_week, join_week
 from casechatter.plans import attention
-from casechatter.queries.inputs import RUN_DATE, place_stats, tweets
+from casechatter.queries.inputs import RUN_DATE, place_stats, tweets, with_int_tweets
 from casechatter.storage.database import Database
 from casechatter.storage.lake import Lake
 from casechatter.storage.scratch import runs_in_one_process
@@ -19,12 +20,12 @@ EXPORT_URL_SETTING = "spark.casechatter.export.url"
 EXPORT_TABLE = "weekly_cases_and_tweets"
 
 
-def weekly_case_tweet_join(spark: SparkSession, data_dir: str) -> DataFrame:
+def weekly_case_tweet_join(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
     """Case totals and tweet counts per country over the seven days before the run date."""
-    return _tweets_as_int(_weekly_run(spark, data_dir).read(WEEKLY_JOIN).drop("run_date"))
+    return with_int_tweets(_weekly_run(spark, data_dir, run_date).read(WEEKLY_JOIN).drop("run_date"))
 
 
-def weekly_database_export(spark: SparkSession, data_dir: str) -> DataFrame:
+def weekly_database_export(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
     """The database table after the weekly join's rows have been appended to it.
 
     The JDBC URL is the session's ``spark.casechatter.export.url``. A local session without one
@@ -33,21 +34,21 @@ def weekly_database_export(spark: SparkSession, data_dir: str) -> DataFrame:
     url = spark.conf.get(EXPORT_URL_SETTING, None)
     if not url and not runs_in_one_process(spark):
         raise RuntimeError(f"Set {EXPORT_URL_SETTING} to a database that all executors can reach")
-    lake = _weekly_run(spark, data_dir)
+    lake = _weekly_run(spark, data_dir, run_date)
     database = Database(url or f"jdbc:derby:memory:{lake.database};create=true")
-    export_week(lake, RUN_DATE, database, EXPORT_TABLE)
-    return _tweets_as_int(database.read(spark, EXPORT_TABLE))
+    export_week(lake, run_date, database, EXPORT_TABLE)
+    return with_int_tweets(database.read(spark, EXPORT_TABLE))
 
 
 def top_countries_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's ten countries with most confirmed cases, with their deaths and tweets."""
     joined = register_cases_with_tweets(spark, place_stats(spark, data_dir), tweets(spark, data_dir))
-    return _tweets_as_int(attention.top_countries(joined))
+    return with_int_tweets(attention.top_countries(joined))
 
 
-def top_countries_chart(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_countries_chart(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
     """One week's daily top ten countries as chart lines."""
-    week = days_before(RUN_DATE)
+    week = days_before(run_date)
     joined = attention.cases_with_tweets(place_stats(spark, data_dir), tweets(spark, data_dir), week)
     return attention.chart_lines(attention.top_countries(joined), week)
 
@@ -72,11 +73,7 @@ def hashtags_in_rising_weeks(spark: SparkSession, data_dir: str) -> DataFrame:
     return attention.tags_in_rising_weeks(place_stats(spark, data_dir), tweets(spark, data_dir))
 
 
-def _weekly_run(spark: SparkSession, data_dir: str) -> Lake:
+def _weekly_run(spark: SparkSession, data_dir: str, run_date: date) -> Lake:
     lake = Lake.temporary(spark)
-    join_week(lake, RUN_DATE, place_stats(spark, data_dir), tweets(spark, data_dir))
+    join_week(lake, run_date, place_stats(spark, data_dir), tweets(spark, data_dir))
     return lake
-
-
-def _tweets_as_int(rows: DataFrame) -> DataFrame:
-    return rows.withColumn("tweets", F.col("tweets").cast("int"))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import timedelta
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -10,15 +10,17 @@ from casechatter.jobs.views import register_coordinate_stats, register_country_s
 from casechatter.plans import cases, maps, places, quality
 from casechatter.queries.inputs import FIRST_DAY, LAST_DAY, RUN_DATE, place_stats
 
+SNAPSHOT_DAY = RUN_DATE - timedelta(days=1)
+
 
 def country_stats_view(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dashboard view of totals, increases, active cases and fatality ratio per country."""
     return register_country_stats(spark, _as_view(place_stats(spark, data_dir)))
 
 
-def coordinate_stats_view(spark: SparkSession, data_dir: str) -> DataFrame:
+def coordinate_stats_view(spark: SparkSession, data_dir: str, today: date = RUN_DATE) -> DataFrame:
     """The dashboard's map view: yesterday's totals per country and coordinate."""
-    return register_coordinate_stats(spark, _as_view(place_stats(spark, data_dir)), today=RUN_DATE)
+    return register_coordinate_stats(spark, _as_view(place_stats(spark, data_dir)), today=today)
 
 
 def world_daily_totals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,9 +38,11 @@ def weekly_case_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     return cases.weekly_growth(place_stats(spark, data_dir))
 
 
-def missing_report_days(spark: SparkSession, data_dir: str) -> DataFrame:
+def missing_report_days(
+    spark: SparkSession, data_dir: str, start: date = FIRST_DAY, end: date = LAST_DAY
+) -> DataFrame:
     """The days that still need loading, per country."""
-    return cases.missing_days(place_stats(spark, data_dir), FIRST_DAY, LAST_DAY)
+    return cases.missing_days(place_stats(spark, data_dir), start, end)
 
 
 def month_end_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,9 +65,9 @@ def gap_filled_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return places.gap_filled_totals(place_stats(spark, data_dir))
 
 
-def latest_place_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
+def latest_place_snapshot(spark: SparkSession, data_dir: str, as_of: date = SNAPSHOT_DAY) -> DataFrame:
     """The map without holes: each place's latest known figures."""
-    return places.latest_snapshot(place_stats(spark, data_dir), as_of=RUN_DATE - timedelta(days=1))
+    return places.latest_snapshot(place_stats(spark, data_dir), as_of)
 
 
 def case_spike_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,9 +75,9 @@ def case_spike_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     return places.spike_alerts(place_stats(spark, data_dir))
 
 
-def case_doubling_time(spark: SparkSession, data_dir: str) -> DataFrame:
+def case_doubling_time(spark: SparkSession, data_dir: str, end: date = LAST_DAY) -> DataFrame:
     """Each place's growth rate and doubling time over the last two weeks."""
-    return places.doubling_times(place_stats(spark, data_dir), end=LAST_DAY)
+    return places.doubling_times(place_stats(spark, data_dir), end)
 
 
 def deaths_lag_regression(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,9 +90,9 @@ def map_grid_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return maps.grid_totals(place_stats(spark, data_dir))
 
 
-def outbreak_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+def outbreak_clusters(spark: SparkSession, data_dir: str, end: date = LAST_DAY) -> DataFrame:
     """Regions of touching map cells whose cases grew fast in the last week."""
-    return maps.outbreak_clusters(place_stats(spark, data_dir), end=LAST_DAY)
+    return maps.outbreak_clusters(place_stats(spark, data_dir), end)
 
 
 def stale_report_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -101,6 +105,11 @@ def report_consistency_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.rule_violations(place_stats(spark, data_dir))
 
 
+def rerun_inflation_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the rows that reruns and revisions appended inflate each country's cases."""
+    return quality.rerun_inflation(place_stats(spark, data_dir))
+
+
 def _as_view(stats: DataFrame) -> str:
     stats.createOrReplaceTempView("dataset_place_stats")
     return "dataset_place_stats"

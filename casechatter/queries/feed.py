@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from casechatter.jobs.feed import FeedTable, parse_feed, quarantine_lines
 from casechatter.plans.feed import folder_day
 from casechatter.plans.recovery import recover_broken_tweets
-from casechatter.queries.inputs import restored_inbox
+from casechatter.queries.inputs import archived_days, restored_inbox
 from casechatter.sources.dataset import read_table
-from casechatter.sources.inbox import Inbox
+from casechatter.sources.inbox import TweetInbox
 from casechatter.storage.lake import Lake
 from casechatter.storage.tables import PARSED_TWEETS, QUARANTINED_LINES
 
@@ -25,15 +25,14 @@ def tweet_folder_register(spark: SparkSession, data_dir: str) -> DataFrame:
 def tweet_line_parse(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tweet files of all days, parsed into the typed table."""
     lake, input_folder = Lake.temporary(spark), restored_inbox(_tweet_lines(spark, data_dir))
-    parse_feed(lake, [day for day, _ in Inbox(spark, input_folder).feed_folders()], input_folder)
+    parse_feed(lake, TweetInbox(spark, input_folder).days(), input_folder)
     return lake.read(PARSED_TWEETS)
 
 
 def tweet_line_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quarantine table: every unusable or damaged line with its reason."""
     lake, lines = Lake.temporary(spark), _tweet_lines(spark, data_dir)
-    days = lines.select("file_path").distinct().select(folder_day(F.col("file_path")).alias("day")).dropna().distinct()
-    quarantine_lines(lake, [row.day for row in days.collect()], lines)
+    quarantine_lines(lake, archived_days(lines, folder_day(F.col("file_path"))), lines)
     return lake.read(QUARANTINED_LINES).drop("day")
 
 

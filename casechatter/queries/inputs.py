@@ -1,17 +1,18 @@
-"""What several queries need from a dataset folder, and the dates they are asked for."""
+"""What several queries need from a dataset folder, and the dates they use unless given others."""
 
 from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from casechatter.plans.countries import CountryList
 from casechatter.sources.archive import restore_files
 from casechatter.sources.dataset import read_table
 from casechatter.storage.scratch import scratch_folder
 
-# The eight weeks under study. The jobs and plans take any other dates as arguments.
+# The eight weeks under study.
 FIRST_DAY = date(2020, 11, 25)
 LAST_DAY = date(2021, 1, 19)
 # The Wednesday whose weekly run and dashboard the queries show; its week spans a year end.
@@ -28,6 +29,11 @@ def tweets(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "tweets")
 
 
+def tweet_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The tweets for a query that splits their text, which is worth every core."""
+    return read_table(spark, data_dir, "tweets", spread=True)
+
+
 def country_list(spark: SparkSession, data_dir: str) -> CountryList:
     return CountryList(read_table(spark, data_dir, "countries"), read_table(spark, data_dir, "country_overrides"))
 
@@ -35,3 +41,14 @@ def country_list(spark: SparkSession, data_dir: str) -> CountryList:
 def restored_inbox(archive: DataFrame) -> str:
     """A new input folder in the shared scratch folder that holds the archived files."""
     return restore_files(archive, scratch_folder(archive.sparkSession, "inbox"))
+
+
+def archived_days(archive: DataFrame, day_of_file: Column) -> list[date]:
+    """The dates of the archived files."""
+    days = archive.select("file_path").distinct().select(day_of_file.alias("day"))
+    return [row.day for row in days.distinct().collect() if row.day]
+
+
+def with_int_tweets(rows: DataFrame) -> DataFrame:
+    """Tables count ``tweets`` as a bigint; the dashboards expect an int."""
+    return rows.withColumn("tweets", F.col("tweets").cast("int"))

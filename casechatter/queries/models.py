@@ -2,36 +2,38 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from casechatter.jobs import models as jobs
 from casechatter.models.topics import topic_shares
-from casechatter.queries.inputs import LAST_DAY, LAST_TRAINING_DAY, place_stats, tweets
+from casechatter.queries.inputs import LAST_DAY, LAST_TRAINING_DAY, place_stats, tweet_texts
 from casechatter.sources.dataset import read_table
 from casechatter.storage.lake import Lake
 
 
-def place_case_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+def place_case_forecast(spark: SparkSession, data_dir: str, cutoff: date = LAST_TRAINING_DAY) -> DataFrame:
     """Each place's confirmed cases for the seven days after the cut-off."""
-    return jobs.forecast_places(Lake.temporary(spark), place_stats(spark, data_dir), cutoff=LAST_TRAINING_DAY)
+    return jobs.forecast_places(Lake.temporary(spark), place_stats(spark, data_dir), cutoff)
 
 
-def place_curve_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+def place_curve_clusters(spark: SparkSession, data_dir: str, end: date = LAST_DAY) -> DataFrame:
     """Places in four groups by the shape of their outbreak curve."""
-    return jobs.cluster_curves(Lake.temporary(spark), place_stats(spark, data_dir), end=LAST_DAY)
+    return jobs.cluster_curves(Lake.temporary(spark), place_stats(spark, data_dir), end)
 
 
-def tweet_country_model(spark: SparkSession, data_dir: str) -> DataFrame:
+def tweet_country_model(spark: SparkSession, data_dir: str, until: date = LAST_TRAINING_DAY) -> DataFrame:
     """A guessed country for the tweets without one and for those of the held-out week."""
     countries = read_table(spark, data_dir, "countries")
-    return jobs.guess_countries(Lake.temporary(spark), tweets(spark, data_dir), countries, until=LAST_TRAINING_DAY)
+    return jobs.guess_countries(Lake.temporary(spark), tweet_texts(spark, data_dir), countries, until)
 
 
-def hashtag_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
+def hashtag_suggestions(spark: SparkSession, data_dir: str, until: date = LAST_TRAINING_DAY) -> DataFrame:
     """Three suggested hashtags for each tweet of the held-out week."""
-    return jobs.suggest_tags(Lake.temporary(spark), tweets(spark, data_dir), until=LAST_TRAINING_DAY)
+    return jobs.suggest_tags(Lake.temporary(spark), tweet_texts(spark, data_dir), until)
 
 
 def tweet_topics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The themes of the tweets and their shares per country and week."""
-    return topic_shares(tweets(spark, data_dir))
+    return topic_shares(tweet_texts(spark, data_dir))

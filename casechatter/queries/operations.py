@@ -16,35 +16,49 @@ from casechatter.jobs.tweets import compact_tweets, describe_compacted
 from casechatter.plans.cases import COUNTS
 from casechatter.plans.feed import folder_day
 from casechatter.plans.reports import file_date
-from casechatter.queries.inputs import FIRST_DAY, LAST_DAY, country_list, place_stats, restored_inbox, tweets
+from casechatter.queries.inputs import (
+    FIRST_DAY,
+    LAST_DAY,
+    country_list,
+    place_stats,
+    restored_inbox,
+    tweets,
+    with_int_tweets,
+)
 from casechatter.sources.dataset import read_table
 from casechatter.storage.lake import Lake
 from casechatter.storage.tables import COUNTRY_TOTALS, CURRENT_PLACES, RUN_LEDGER, TWEET_SUMMARY, WEEKLY_JOIN
 
 # The day on which the scheduled run is shown.
 SCHEDULE_TODAY = date(2021, 1, 8)
+# The Wednesday whose weekly run covers the last week under study.
+LAST_RUN_DATE = LAST_DAY + timedelta(days=1)
 
 
-def scheduled_day_run(spark: SparkSession, data_dir: str) -> DataFrame:
+def scheduled_day_run(spark: SparkSession, data_dir: str, today: date = SCHEDULE_TODAY) -> DataFrame:
     """Yesterday's files taken through both daily jobs, with the two results side by side."""
-    lake, yesterday = Lake.temporary(spark), SCHEDULE_TODAY - timedelta(days=1)
-    raise_failures(_schedule(lake, data_dir, only=yesterday).run_day(today=SCHEDULE_TODAY))
+    lake = Lake.temporary(spark)
+    raise_failures(_schedule(lake, data_dir, only=today - timedelta(days=1)).run_day(today=today))
     both = _stored_totals(lake).join(_stored_summary(lake), ["country", "day"], "full")
     return both.select("country", "day", *COUNTS, "tweets", "top_words", "top_hashtags")
 
 
-def date_range_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
+def date_range_backfill(
+    spark: SparkSession, data_dir: str, start: date = FIRST_DAY, end: date = LAST_RUN_DATE
+) -> DataFrame:
     """The weekly table after a backfill of all eight weeks from the raw files."""
     lake = Lake.temporary(spark)
-    raise_failures(_schedule(lake, data_dir).backfill(FIRST_DAY, LAST_DAY + timedelta(days=1)))
-    return lake.read(WEEKLY_JOIN).withColumn("tweets", F.col("tweets").cast("int"))
+    raise_failures(_schedule(lake, data_dir).backfill(start, end))
+    return with_int_tweets(lake.read(WEEKLY_JOIN))
 
 
-def resume_unfinished_days(spark: SparkSession, data_dir: str) -> DataFrame:
+def resume_unfinished_days(
+    spark: SparkSession, data_dir: str, start: date = FIRST_DAY, end: date = LAST_DAY
+) -> DataFrame:
     """What a restart writes: each daily run that the run log does not show as completed, per country."""
     lake = Lake.temporary(spark)
     Ledger(lake).add_updates(read_table(spark, data_dir, "run_updates"))
-    attempts = _schedule(lake, data_dir).resume(FIRST_DAY, LAST_DAY)
+    attempts = _schedule(lake, data_dir).resume(start, end)
     raise_failures(attempts)
 
     redone = pa.Table.from_pylist(
@@ -85,7 +99,7 @@ def _schedule(lake: Lake, data_dir: str, only: date | None = None) -> Schedule:
     if only:
         reports = reports.where(file_date(F.col("file_path")) == only)
         feed = feed.where(folder_day(F.col("file_path")) == only)
-    return Schedule(lake, restored_inbox(reports.unionByName(feed)), country_list(lake.spark, data_dir))
+    return Schedule(lake, restored_inbox(reports), restored_inbox(feed), country_list(lake.spark, data_dir))
 
 
 def _stored_totals(lake: Lake) -> DataFrame:
@@ -93,4 +107,4 @@ def _stored_totals(lake: Lake) -> DataFrame:
 
 
 def _stored_summary(lake: Lake) -> DataFrame:
-    return lake.read(TWEET_SUMMARY).withColumns({"day": F.col("day").cast("date"), "tweets": F.col("tweets").cast("int")})
+    return with_int_tweets(lake.read(TWEET_SUMMARY)).withColumn("day", F.col("day").cast("date"))

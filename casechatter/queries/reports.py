@@ -2,20 +2,19 @@
 
 from __future__ import annotations
 
-from datetime import date
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from casechatter.functions.dates import report_date
 from casechatter.jobs import reports as jobs
-from casechatter.plans import reports
-from casechatter.plans.cases import COUNTS
-from casechatter.queries.inputs import country_list, restored_inbox
+from casechatter.plans import publishers, reports
+from casechatter.plans.cases import COUNTS, country_totals
+from casechatter.queries.inputs import archived_days, country_list, restored_inbox
 from casechatter.sources.dataset import read_table
-from casechatter.sources.inbox import Inbox
+from casechatter.sources.inbox import ReportInbox
 from casechatter.storage.lake import Lake
-from casechatter.storage.scratch import materialize
 from casechatter.storage.tables import CLEANED_REPORTS, COUNTRY_TOTALS, STATE_TOTALS
 
 
@@ -30,23 +29,40 @@ def daily_country_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def daily_state_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The same totals per state and country."""
+    """Confirmed, deaths and recovered per state, country and day, from the report files."""
     return _load_all(spark, data_dir, jobs.load_state_totals).read(STATE_TOTALS)
 
 
+def searched_country_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Country totals in which misspelt and shortened names count towards the nearest country."""
+    cells = reports.report_cells(_report_lines(spark, data_dir))
+    return country_totals(reports.clean_reports(cells, country_list(spark, data_dir).with_proposals(cells, "country")))
+
+
 def report_reissue_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """The country totals after republished and late files have replaced their earlier issues."""
     lake, originals, countries = Lake.temporary(spark), _report_lines(spark, data_dir), country_list(spark, data_dir)
-    jobs.load_reports(lake, _archived_dates(originals), originals, countries)
+    jobs.load_reports(lake, archived_days(originals, reports.file_date(F.col("file_path"))), originals, countries)
     jobs.merge_reissues(lake, read_table(spark, data_dir, "report_reissues"), countries)
     return lake.read(COUNTRY_TOTALS).select("country", report_date().alias("day"), *COUNTS, "reissued_rows")
 
 
+def report_revision_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """By how much the republished and late files change each country's figures."""
+    reissues = read_table(spark, data_dir, "report_reissues")
+    return publishers.revisions(_report_lines(spark, data_dir), reissues, country_list(spark, data_dir))
+
+
 def report_header_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every report file's header, its layout, and whether it can be loaded."""
     return jobs.audit_headers(Lake.temporary(spark), restored_inbox(_report_lines(spark, data_dir)))
 
 
+def report_layout_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """From when to when each publisher used each header."""
+    return publishers.layout_history(_report_lines(spark, data_dir))
+
+
 def report_value_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many values of each numeric field the tolerant load turns into null, per day."""
     return reports.audit_values(reports.report_cells(_report_lines(spark, data_dir)))
@@ -59,20 +75,15 @@ def country_code_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def country_name_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """A proposed country for each name that the lookup leaves unresolved."""
-    unresolved = country_code_lookup(spark, data_dir).where(F.col("method") == "unresolved")
-    return country_list(spark, data_dir).search(materialize(unresolved.select("report_name")))
+    countries = country_list(spark, data_dir)
+    return countries.search(countries.unresolved(reports.report_cells(_report_lines(spark, data_dir)), "country"))
 
 
 def _report_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "report_lines")
 
 
-def _archived_dates(lines: DataFrame) -> list[date]:
-    dates = lines.select("file_path").distinct().select(reports.file_date(F.col("file_path")).alias("day"))
-    return [row.day for row in dates.dropna().distinct().collect()]
-
-
-def _load_all(spark: SparkSession, data_dir: str, load) -> Lake:
+def _load_all(spark: SparkSession, data_dir: str, load: Callable[..., None]) -> Lake:
     lake, input_folder = Lake.temporary(spark), restored_inbox(_report_lines(spark, data_dir))
-    load(lake, Inbox(spark, input_folder).report_days(), input_folder, country_list(spark, data_dir))
+    load(lake, ReportInbox(spark, input_folder).days(), input_folder, country_list(spark, data_dir))
     return lake

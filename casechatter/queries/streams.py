@@ -3,11 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from casechatter.functions.dates import report_date
 from casechatter.plans.cases import COUNTS
-from casechatter.queries.inputs import country_list, restored_inbox
+from casechatter.queries.inputs import country_list, restored_inbox, with_int_tweets
 from casechatter.sources.dataset import read_table, stream_table
 from casechatter.storage.lake import Lake
 from casechatter.streaming import cases, files, tweets
@@ -65,6 +64,6 @@ def stream_country_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_case_tweet_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """The join of cases and tweets, kept current from two streams."""
-    lake = Lake.temporary(spark)
-    cases.track_cases_with_tweets(lake, stream_table(spark, data_dir, "place_stats"), stream_table(spark, data_dir, "tweets"))
-    return lake.read(cases.LIVE_JOIN).drop("month").withColumn("tweets", F.col("tweets").cast("int"))
+    lake, stats = Lake.temporary(spark), stream_table(spark, data_dir, "place_stats")
+    cases.track_cases_with_tweets(lake, stats, stream_table(spark, data_dir, "tweets"))
+    return with_int_tweets(lake.read(cases.LIVE_JOIN).drop("month"))

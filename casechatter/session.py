@@ -3,17 +3,24 @@
 from __future__ import annotations
 
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import SparkSession
 
+_DEFAULTS = {
+    "spark.sql.session.timeZone": "UTC",
+    "spark.ui.enabled": "false",
+    # Noting the Python call site of every column expression takes longer than building the plans.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 
 def build_session(master: str | None = None, options: Mapping[str, object] | None = None) -> SparkSession:
     """A session in UTC. Without ``master`` the one given to ``spark-submit`` applies."""
-    builder = SparkSession.builder.appName("casechatter").config("spark.sql.session.timeZone", "UTC")
+    builder = SparkSession.builder.appName("casechatter")
     if master:
         builder = builder.master(master)
-    return builder.config(map=dict(options or {})).getOrCreate()
+    return builder.config(map={**_DEFAULTS, **(options or {})}).getOrCreate()
 
 
 @contextmanager
@@ -27,3 +34,18 @@ def settings(spark: SparkSession, values: Mapping[str, object]) -> Iterator[None
     finally:
         for name, value in before.items():
             spark.conf.set(name, value)
+
+
+def many_folders(spark: SparkSession) -> AbstractContextManager[None]:
+    """Settings for work whose cost is per folder rather than per byte.
+
+    By default Spark would write hundreds of small folders from one task, yet list them with one
+    task each.
+    """
+    return settings(
+        spark,
+        {
+            "spark.sql.adaptive.coalescePartitions.minPartitionSize": "4k",
+            "spark.sql.sources.parallelPartitionDiscovery.parallelism": spark.sparkContext.defaultParallelism,
+        },
+    )

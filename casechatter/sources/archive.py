@@ -11,34 +11,39 @@ from urllib.parse import unquote
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from casechatter.sources.lines import LINE_END
+from casechatter.functions.numbers import floor_div
+from casechatter.session import many_folders
+from casechatter.sources.lines import LINE_END, SEGMENT_MARK
 from casechatter.storage.folders import Folder
 
+LINES_PER_SEGMENT = 200_000
 
-def restore_files(lines: DataFrame, folder: Folder) -> str:
+
+def restore_files(lines: DataFrame, folder: Folder, lines_per_segment: int = LINES_PER_SEGMENT) -> str:
     """Write each archived file to its ``file_path`` below ``folder`` and return that folder's path.
 
-    Executors sort and stream the lines; only the finished files are moved into place. A line that
-    the archive lacks is restored as an empty one, so the others keep their numbers.
+    A long file is written in segments (see ``sources.lines``), so no task has to sort it whole. A
+    line that the archive lacks within a segment is restored as an empty one, so that the others keep
+    their numbers.
     """
-    in_file = Window.partitionBy("file_path").orderBy("line_no")
-    missing_before = F.col("line_no") - F.lag("line_no", default=0).over(in_file) - 1
-    text = F.concat(F.repeat(F.lit(LINE_END), missing_before.cast("int")), "line_text")
-    work = folder.new_subfolder("_restoring")
-    (
-        lines.repartition(lines.sparkSession.sparkContext.defaultParallelism, "file_path")
-        .select("file_path", "line_no", text.alias("value"))
-        .sortWithinPartitions("file_path", "line_no")
-        .drop("line_no")
-        .write.mode("append")
-        .options(maxRecordsPerFile=0, compression="none")
-        .partitionBy("file_path")
-        .text(str(work))
+    in_segment = Window.partitionBy("file_path", floor_div(F.col("line_no") - 1, lines_per_segment)).orderBy("line_no")
+    first_line = F.min("line_no").over(in_segment)
+    suffix = F.when(first_line > 1, F.concat(F.lit(SEGMENT_MARK), first_line.cast("string")))
+    missing_before = F.zeroifnull(F.col("line_no") - F.lag("line_no").over(in_segment) - 1).cast("int")
+    segments = lines.select(
+        F.concat_ws("", "file_path", suffix).alias("path"),
+        "line_no",
+        F.concat(F.repeat(F.lit(LINE_END), missing_before), "line_text").alias("value"),
     )
-    for part in work.glob("file_path=*/part-*"):
-        file_path = unquote(part.bare_path.split("/")[-2].removeprefix("file_path="))
-        if ".." in file_path.split("/"):
-            raise ValueError(f"The archived path {file_path!r} leads out of {folder}")
-        part.move_to(folder / file_path)
+
+    work = folder.new_subfolder("_restoring")
+    writer = segments.sortWithinPartitions("path", "line_no").drop("line_no").write.mode("append").partitionBy("path")
+    with many_folders(lines.sparkSession):
+        writer.options(maxRecordsPerFile=0, compression="none").text(str(work))
+    for part in work.glob("path=*/part-*"):
+        path = unquote(part.bare_path.split("/")[-2].removeprefix("path="))
+        if ".." in path.split("/"):
+            raise ValueError(f"The archived path {path!r} leads out of {folder}")
+        part.move_to(folder / path)
     work.remove()
     return str(folder)

@@ -32,9 +32,24 @@ _PLAIN_DATE_COLUMNS = {
     "folder_day": "day",
 }
 
+# Spark cuts no split below 4 MB. Below 1 MB a shuffle costs more than the other cores gain.
+_BYTES_PER_LEAST_SPLIT = 4 << 20
+_BYTES_WORTH_SPREADING = 1 << 20
 
-def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    return with_plain_date_columns(spark.read.schema(SCHEMAS[table]).parquet(_path(data_dir, table)))
+
+def read_table(spark: SparkSession, data_dir: str, table: str, spread: bool = False) -> DataFrame:
+    """The table, with its date columns under their plain names.
+
+    Work that is heavy per row asks to ``spread`` it: a table that is too small to give every core a
+    split is then dealt out over the cores. A larger one is never shuffled for that.
+    """
+    path = _path(data_dir, table)
+    rows = with_plain_date_columns(spark.read.schema(SCHEMAS[table]).parquet(path))
+    cores = spark.sparkContext.defaultParallelism
+    if spread and len(rows.inputFiles()) < cores:
+        if _BYTES_WORTH_SPREADING < Folder(spark, path).size() < cores * _BYTES_PER_LEAST_SPLIT:
+            return rows.repartition(cores)
+    return rows
 
 
 def stream_table(spark: SparkSession, data_dir: str, table: str, max_bytes_per_batch: int = 64 << 30) -> DataFrame:

@@ -1,4 +1,7 @@
-"""The input folder: ``daily_reports/<publisher>/MM-dd-yyyy.csv`` and ``feed/yyyy/MM/dd/**``."""
+"""The folders to which report files and tweet files are delivered.
+
+Wherever ``days`` is optional, ``None`` means every file, those without a date included.
+"""
 
 from __future__ import annotations
 
@@ -11,13 +14,12 @@ from urllib.parse import unquote, urlsplit
 from pyspark.sql import DataFrame, SparkSession
 
 from casechatter.functions.dates import Days, as_days
-from casechatter.sources.lines import numbered_lines, scan_text
+from casechatter.sources.lines import SEGMENT_SUFFIX, numbered_lines, scan_text
 from casechatter.storage.folders import Folder
 
-REPORTS_FOLDER = "daily_reports"
 FEED_FOLDER = "feed"
 
-_REPORT_NAME = re.compile(r"(?:.*/)?(?P<month>\d\d)-(?P<day>\d\d)-(?P<year>\d{4})\.csv", re.ASCII)
+_REPORT_PATH = re.compile(r"(?:.*/)?(?P<month>\d\d)-(?P<day>\d\d)-(?P<year>\d{4})\.csv", re.ASCII)
 _FEED_PATH = re.compile(rf"{FEED_FOLDER}/(?P<year>\d{{4}})/(?P<month>\d\d)/(?P<day>\d\d)/(?P<rest>.+)", re.ASCII)
 
 
@@ -29,44 +31,63 @@ def day_folder(day: date) -> str:
     return f"{FEED_FOLDER}/{day.year:04}/{day.month:02}/{day.day:02}"
 
 
-class Inbox:
-    """Finds and reads delivered files. Where ``days`` is optional, ``None`` means every file."""
+class ReportInbox:
+    """A folder with files named ``MM-dd-yyyy.csv`` at any depth, typically one subfolder per publisher."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.root = Folder(spark, folder)
-        if not self.root.exists():
-            raise FileNotFoundError(f"The input folder {self.root} does not exist")
+        self.root = _existing(spark, folder)
+
+    def lines(self, days: Days | None = None) -> AbstractContextManager[DataFrame]:
+        """The numbered lines of the files, for the length of a ``with`` block."""
+        return numbered_lines(self._scan(days), self.root)
+
+    def days(self) -> list[date]:
+        """The dates for which any file exists."""
+        return as_days(day for day, _ in _dated_files(self._scan(None), self.root, _REPORT_PATH))
 
-    def report_lines(self, days: Days | None = None) -> AbstractContextManager[DataFrame]:
-        """The numbered lines of the report files, for the length of a ``with`` block."""
-        return numbered_lines(self._scan_reports(days), self.root)
+    def _scan(self, days: Days | None) -> DataFrame:
+        names = None if days is None else [report_name(day) for day in as_days(days)]
+        return scan_text(self.root.spark, [self.root], names)
 
-    def feed_lines(self, days: Days | None = None) -> AbstractContextManager[DataFrame]:
-        """The numbered lines of the tweet files, for the length of a ``with`` block."""
-        return numbered_lines(self._scan_feed(days), self.root)
 
-    def report_days(self) -> list[date]:
-        """The dates for which any report file exists."""
-        return as_days(day for day, _ in self._dated_files(self._scan_reports(None), _REPORT_NAME))
+class TweetInbox:
+    """A folder with text files at any depth below ``feed/yyyy/MM/dd/``."""
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self.root = _existing(spark, folder)
+
+    def lines(self, days: Days | None = None) -> AbstractContextManager[DataFrame]:
+        """The numbered lines of the files, for the length of a ``with`` block."""
+        return numbered_lines(self._scan(days), self.root)
 
-    def feed_folders(self, days: Days | None = None) -> list[tuple[date, str]]:
-        """Each folder that holds tweet files, as its day and its path below that day's folder."""
-        files = self._dated_files(self._scan_feed(days), _FEED_PATH)
+    def days(self) -> list[date]:
+        """The folder days for which any file exists."""
+        return as_days(day for day, _ in self.folders())
+
+    def folders(self, days: Days | None = None) -> list[tuple[date, str]]:
+        """Each folder that holds files, as its day and its path below that day's folder."""
+        files = _dated_files(self._scan(days), self.root, _FEED_PATH)
         return sorted({(day, match["rest"].rpartition("/")[0]) for day, match in files})
 
-    def _scan_reports(self, days: Days | None) -> DataFrame:
-        names = "*" if days is None else "{" + ",".join(report_name(day) for day in as_days(days)) + "}"
-        return scan_text(self.root, self.root.glob(REPORTS_FOLDER), names)
-
-    def _scan_feed(self, days: Days | None) -> DataFrame:
-        folders = [FEED_FOLDER] if days is None else [day_folder(day) for day in as_days(days)]
-        return scan_text(self.root, [self.root / name for name in folders if (self.root / name).exists()])
-
-    def _dated_files(self, scan: DataFrame, pattern: re.Pattern) -> Iterator[tuple[date, re.Match]]:
-        prefix = self.root.bare_path.rstrip("/") + "/"
-        for uri in scan.inputFiles():
-            if match := pattern.fullmatch(unquote(urlsplit(uri).path).removeprefix(prefix)):
-                try:
-                    yield date(int(match["year"]), int(match["month"]), int(match["day"])), match
-                except ValueError:
-                    continue
+    def _scan(self, days: Days | None) -> DataFrame:
+        folders = [self.root] if days is None else [self.root / day_folder(day) for day in as_days(days)]
+        return scan_text(self.root.spark, [folder for folder in folders if folder.exists()])
+
+
+def _existing(spark: SparkSession, path: str) -> Folder:
+    folder = Folder(spark, path)
+    if not folder.exists():
+        raise FileNotFoundError(f"The input folder {folder} does not exist")
+    return folder
+
+
+def _dated_files(scan: DataFrame, root: Folder, pattern: re.Pattern) -> Iterator[tuple[date, re.Match]]:
+    """The scanned files whose path below ``root`` spells a valid date. Only their names are read."""
+    prefix = root.bare_path.rstrip("/") + "/"
+    for uri in scan.inputFiles():
+        path = re.sub(SEGMENT_SUFFIX, "", unquote(urlsplit(uri).path).removeprefix(prefix))
+        if match := pattern.fullmatch(path):
+            try:
+                yield date(int(match["year"]), int(match["month"]), int(match["day"])), match
+            except ValueError:
+                continue

@@ -3,36 +3,47 @@
 Both raw inputs are line formats in which the position matters: line 1 of a report is its header,
 and a tweet is identified by its file and line. Files are read in ordinary splits, so a huge file is
 shared between tasks like any other input.
+
+A file that several writers produce comes in segments: ``<name>.from-line-<n>`` holds the lines of
+``<name>`` from number n onwards.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from casechatter.session import many_folders
 from casechatter.storage.folders import Folder
 from casechatter.storage.scratch import materialized
 
 # Only a line feed ends a line; the carriage return of a Windows line end is removed afterwards.
 LINE_END = "\n"
 
+SEGMENT_MARK = ".from-line-"
+SEGMENT_SUFFIX = rf"{re.escape(SEGMENT_MARK)}([0-9]+)$"
+
 
-def scan_text(root: Folder, folders: Sequence[Folder], name_pattern: str = "*") -> DataFrame:
-    """The lines of the matching files at any depth below ``folders``, ready for ``numbered_lines``."""
-    if not folders:
-        return root.spark.range(0).selectExpr("'' AS uri", "id AS split_start", "'' AS line_text")
-    reader = root.spark.read.options(recursiveFileLookup=True, pathGlobFilter=name_pattern, lineSep=LINE_END)
-    return _with_origin(reader.text([str(folder) for folder in folders]))
+def scan_text(spark: SparkSession, folders: Sequence[Folder], names: Sequence[str] | None = None) -> DataFrame:
+    """The lines of all files at any depth below ``folders``, or of those called one of ``names``."""
+    if not folders or names == []:
+        return spark.range(0).selectExpr("'' AS uri", "id AS split_start", "'' AS line_text")
+    reader = spark.read.options(recursiveFileLookup=True, lineSep=LINE_END)
+    if names:
+        reader = reader.option("pathGlobFilter", "{" + ",".join(names) + "}{," + SEGMENT_MARK + "*}")
+    with many_folders(spark):
+        return _with_origin(reader.text([str(folder) for folder in folders]))
 
 
-def stream_text(folder: Folder, max_files_per_batch: int) -> DataFrame:
+def stream_text(folder: Folder, max_files_per_batch: int | None = None) -> DataFrame:
     """Like ``scan_text`` for files as they arrive. Each is taken once and whole, however late."""
-    reader = folder.spark.readStream.options(
-        recursiveFileLookup=True, lineSep=LINE_END, maxFilesPerTrigger=max_files_per_batch, maxFileAge="36500d"
-    )
+    reader = folder.spark.readStream.options(recursiveFileLookup=True, lineSep=LINE_END, maxFileAge="36500d")
+    if max_files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
     return _with_origin(reader.text(str(folder)))
 
 
@@ -46,15 +57,16 @@ def numbered_lines(scan: DataFrame, root: Folder) -> Iterator[DataFrame]:
     read again from the same splits and gets the same ids.
     """
     lines = scan.withColumn("line_id", F.monotonically_increasing_id()).persist()
-    earlier_splits = Window.partitionBy("uri").orderBy("split_start")
+    first_line = F.coalesce(F.regexp_extract("uri", SEGMENT_SUFFIX, 1).try_cast("bigint"), F.lit(1))
+    last_line = first_line - 1 + F.sum("line_count").over(Window.partitionBy("uri").orderBy("split_start"))
     splits = (
         lines.groupBy("uri", "split_start")
         .agg(F.max("line_id").alias("last_id"), F.count("*").alias("line_count"))
         .select(
             "uri",
             "split_start",
-            _relative_path(F.col("uri"), root).alias("file_path"),
-            (F.sum("line_count").over(earlier_splits) - F.col("last_id")).alias("offset"),
+            _relative_path(whole_file(F.col("uri")), root).alias("file_path"),
+            (last_line - F.col("last_id")).alias("offset"),
         )
     )
     try:
@@ -66,6 +78,11 @@ def numbered_lines(scan: DataFrame, root: Folder) -> Iterator[DataFrame]:
         lines.unpersist()
 
 
+def whole_file(path: Column) -> Column:
+    """The path of the file that ``path`` is a segment of, or else ``path`` itself."""
+    return F.regexp_replace(path, SEGMENT_SUFFIX, "")
+
+
 def without_carriage_return(line: Column) -> Column:
     return F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
 

@@ -42,6 +42,10 @@ class Folder:
     def is_file(self) -> bool:
         return self._fs.getFileStatus(self._path).isFile()
 
+    def size(self) -> int:
+        """The bytes in all files at or below this path."""
+        return self._fs.getContentSummary(self._path).getLength()
+
     def holds_data(self) -> bool:
         """Whether anything lies here besides the hidden files that Spark's readers skip."""
         return len(self._matches("[^_.]*")) > 0

@@ -9,16 +9,18 @@ from __future__ import annotations
 
 import json
 import re
-from collections.abc import Callable, Mapping
-from contextlib import AbstractContextManager
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import contextmanager
 from dataclasses import dataclass
+from datetime import date
 from urllib.parse import quote, unquote
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from casechatter.functions.dates import Days, as_days, on_days
-from casechatter.session import settings
+from casechatter.session import many_folders
 from casechatter.storage.folders import Folder
 from casechatter.storage.scratch import scratch_folder, write_and_scan
 
@@ -42,21 +44,6 @@ def partition_clause(values: Mapping[str, object]) -> str:
     return "PARTITION (" + ", ".join(f"{name} = {sql_text(value)}" for name, value in values.items()) + ")"
 
 
-def _many_partitions(spark: SparkSession) -> AbstractContextManager[None]:
-    """Settings for work whose cost is per folder rather than per byte.
-
-    By default Spark would write hundreds of small partitions from one task, yet list them with one
-    task each.
-    """
-    return settings(
-        spark,
-        {
-            "spark.sql.adaptive.coalescePartitions.minPartitionSize": "4k",
-            "spark.sql.sources.parallelPartitionDiscovery.parallelism": spark.sparkContext.defaultParallelism,
-        },
-    )
-
-
 class Lake:
     """An output folder whose subfolders are the tables of one catalog database.
 
@@ -108,6 +95,7 @@ class Table:
         self.spec = spec
         self.name = lake.name_of(spec.name)
         self.folder = lake.folder / spec.name
+        self.schema = StructType.fromDDL(spec.columns)
         self._journal = lake.folder / f"_journal/{spec.name}"
         if not lake.is_registered(spec.name, self.folder):
             self._create()
@@ -115,7 +103,7 @@ class Table:
     def read(self) -> DataFrame:
         """The table's rows, with the columns in the order of its spec."""
         self.spark.catalog.refreshTable(self.name)
-        return self.spark.table(self.name).select(*self._column_names())
+        return self.spark.table(self.name).select(*self.schema.names)
 
     def read_days(self, days: Days) -> DataFrame:
         return self.read().where(on_days(days, self.spec.dated_by))
@@ -144,7 +132,7 @@ class Table:
         if set(self.spec.dated_by) <= set(self.spec.partition_by):
             self._insert(rows if already_sized else self._sized(rows), overwrite=True)
         elif stale:
-            self._rewrite(self._rows_sharing_partitions(days).unionByName(rows.select(*self._column_names())))
+            self._rewrite(self._rows_sharing_partitions(days).unionByName(rows.select(*self.schema.names)))
         else:
             self.append(rows)
         for partition in stale:
@@ -154,15 +142,20 @@ class Table:
     def merge(self, batch_id: str | int, rows: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> list:
         """Upsert a batch exactly once and return the partition values that it touches.
 
-        ``combine`` reduces stored rows and batch rows together to one row per key. The table needs
-        a single partition column that follows from the key: only touched partitions are read.
+        ``combine`` reduces rows to one per key, first the batch alone and then together with the
+        stored rows. The table needs a single partition column that follows from the key: only
+        touched partitions are read and rewritten.
         """
         self._finish_interrupted_rewrite()
         (column,) = self.spec.partition_by
-        touched = sorted(row[0] for row in rows.select(column).distinct().collect())
-        if touched and not self._merge_marker(batch_id).exists():
-            stored = self.read().where(F.col(column).isin(touched))
-            self._rewrite(combine(stored.unionByName(rows)), batch_id)
+        with self._staged(combine(rows)) as (stage, delta):
+            touched = sorted(row[0] for row in delta.select(column).distinct().collect())
+            if touched and not self._merge_marker(batch_id).exists():
+                stored = self.read().where(F.col(column).isin(touched))
+                if self.is_empty() or stored.isEmpty():
+                    self._publish(stage, delta, batch_id)
+                else:
+                    self._rewrite(combine(delta.unionByName(stored)), batch_id)
         return touched
 
     def _create(self) -> None:
@@ -175,29 +168,26 @@ class Table:
         if has_files and partitioning:
             self.spark.catalog.recoverPartitions(self.name)
 
-    def _column_names(self) -> list[str]:
-        return [column.split()[0] for column in self.spec.columns.split(", ")]
-
     def _sized(self, rows: DataFrame) -> DataFrame:
         """Bring each partition's rows together; adaptive execution splits the large ones again."""
         order = dict.fromkeys(self.spec.partition_by + self.spec.dated_by)
         return rows.hint("rebalance", *self.spec.partition_by).sortWithinPartitions(*order)
 
     def _insert(self, rows: DataFrame, overwrite: bool) -> None:
-        with _many_partitions(rows.sparkSession):
+        with many_folders(rows.sparkSession):
             rows.select(*self.spark.table(self.name).columns).write.insertInto(self.name, overwrite)
         self.spark.catalog.refreshTable(self.name)
 
-    def _partitions_holding(self, days: Days) -> list[Row]:
+    def _partitions_holding(self, days: list[date]) -> list[Row]:
         """The partitions with rows of ``days``, each with one file that a rewrite will take away."""
         if self.is_empty():
             return []
-        some_file = F.min("_metadata.file_path").alias("some_file")
-        stored = self.read_days(days).groupBy(*self.spec.partition_by).agg(some_file)
-        with _many_partitions(self.spark):
+        files = self.read_days(days).select(*self.spec.partition_by, "_metadata.file_path").distinct()
+        stored = files.groupBy(*self.spec.partition_by).agg(F.min("file_path").alias("some_file"))
+        with many_folders(self.spark):
             return stored.where(F.col("some_file").isNotNull()).collect()
 
-    def _rows_sharing_partitions(self, days: Days) -> DataFrame:
+    def _rows_sharing_partitions(self, days: list[date]) -> DataFrame:
         """Rows of other dates that a rewrite of ``days`` has to carry over."""
         others = self.read().where(~on_days(days, self.spec.dated_by).eqNullSafe(True))
         if "month" in self.spec.partition_by:
@@ -206,28 +196,34 @@ class Table:
 
     def _clear(self, partition: Row) -> None:
         values = {name: partition[name] for name in self.spec.partition_by}
-        nulls = ", ".join("NULL" for name in self._column_names() if name not in values)
+        nulls = ", ".join("NULL" for name in self.schema.names if name not in values)
         self.spark.sql(f"INSERT OVERWRITE {self.name} {partition_clause(values)} SELECT {nulls} LIMIT 0")
 
     def _merge_marker(self, batch_id: str | int) -> Folder:
         return self._journal / f"merged/batch-{quote(str(batch_id), safe='')}"
 
     def _rewrite(self, rows: DataFrame, batch_id: str | int | None = None) -> None:
+        with self._staged(rows) as (stage, staged):
+            self._publish(stage, staged, batch_id)
+
+    @contextmanager
+    def _staged(self, rows: DataFrame) -> Iterator[tuple[Folder, DataFrame]]:
+        """Write ``rows`` beside the table. If the block fails they stay, because the journal may name them."""
         stage = self._journal.new_subfolder("staged")
-        with _many_partitions(rows.sparkSession):
-            staged = write_and_scan(rows.select(*self._column_names()), stage)
-        (self._journal / "pending").write_bytes(json.dumps({"stage": stage.name, "batch_id": batch_id}).encode())
-        self._publish(staged, batch_id)
+        yield stage, write_and_scan(rows.select(*self.schema.names), stage)
         stage.remove()
 
-    def _publish(self, staged: DataFrame, batch_id: str | int | None) -> None:
+    def _publish(self, stage: Folder, staged: DataFrame, batch_id: str | int | None) -> None:
+        pending = self._journal / "pending"
+        pending.write_bytes(json.dumps({"stage": stage.name, "batch_id": batch_id}).encode())
         self.overwrite_partitions(staged)
         if batch_id is not None:
             self._merge_marker(batch_id).write_bytes(b"")
-        (self._journal / "pending").write_bytes(b"")
+        pending.write_bytes(b"")
 
     def _finish_interrupted_rewrite(self) -> None:
         pending = self._journal / "pending"
         if pending.exists() and (entry := pending.read_text()):
             rewrite = json.loads(entry)
-            self._publish(self.spark.read.parquet(str(self._journal / rewrite["stage"])), rewrite["batch_id"])
+            stage = self._journal / rewrite["stage"]
+            self._publish(stage, self.spark.read.parquet(str(stage)), rewrite["batch_id"])

@@ -84,7 +84,9 @@ PLACE_FORECASTS = TableSpec(
 PLACE_CURVES = TableSpec(
     "place_curves", f"{_PLACE}, new_cases bigint, cluster int, distance double, fitted_until date", **_FIT
 )
-CURVE_SHAPES = TableSpec("curve_shapes", "cluster int, places bigint, mean_shape array<double>, fitted_until date", **_FIT)
+CURVE_SHAPES = TableSpec(
+    "curve_shapes", "cluster int, places bigint, mean_shape array<double>, fitted_until date", **_FIT
+)
 COUNTRY_GUESSES = TableSpec("country_guesses", "tweet_id bigint, predicted_country string, fitted_until date", **_FIT)
 TAG_SUGGESTIONS = TableSpec("tag_suggestions", "tweet_id bigint, suggestions array<string>, fitted_until date", **_FIT)
 MODEL_SCORES = TableSpec(

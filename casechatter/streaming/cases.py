@@ -6,10 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from casechatter.functions.dates import REPORT_DATE, folder_date, report_date
+from casechatter.functions.dates import REPORT_DATE, folder_date, month_of, report_date, with_month_and_day
 from casechatter.functions.text import has_country, is_counted
 from casechatter.plans.cases import COUNTS, country_totals, sums, with_increases
-from casechatter.plans.reports import with_month_and_day
 from casechatter.storage.lake import Lake, TableSpec
 from casechatter.storage.tables import TOTAL_FIELDS
 from casechatter.streaming.runner import merge_aggregates, run_stream
@@ -48,13 +47,15 @@ def track_country_changes(lake: Lake, stats: DataFrame, every: str | None = None
 
     def add(batch: DataFrame, batch_id: int) -> None:
         if months := merge_aggregates(totals, batch_id, batch, _KEY, sums(*COUNTS)):
-            series = with_increases(country_totals(totals.read())).withColumn("month", F.col("day").cast("string")[1:7])
+            series = with_increases(country_totals(totals.read())).withColumn("month", month_of(F.col("day")))
             changes.overwrite_partitions(series.where(F.col("month") >= months[0]))
 
     return run_stream(lake, changes.spec.name, stats.select(*_KEY, *COUNTS), add, every)
 
 
-def track_cases_with_tweets(lake: Lake, stats: DataFrame, tweets: DataFrame, every: str | None = None) -> StreamingQuery:
+def track_cases_with_tweets(
+    lake: Lake, stats: DataFrame, tweets: DataFrame, every: str | None = None
+) -> StreamingQuery:
     """Keep the join of case totals and tweet counts current in ``live_join``; either side may come first.
 
     The two streams are united and summed per country and day, so a stream-to-stream join's buffers

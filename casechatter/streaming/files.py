@@ -1,4 +1,4 @@
-"""Streams over the input folder: tweet files and report files as they are delivered.
+"""Streams over the input folders: tweet files and report files as they are delivered.
 
 A file must appear complete, by a move or an upload that is atomic, and must not change afterwards.
 """
@@ -15,7 +15,7 @@ from casechatter.plans.cases import COUNTS, sums
 from casechatter.plans.countries import CountryList
 from casechatter.plans.feed import parse_lines, rejected_lines
 from casechatter.plans.reports import audit_files, clean_reports, is_loadable, report_cells
-from casechatter.sources.inbox import FEED_FOLDER, REPORTS_FOLDER, Inbox
+from casechatter.sources.inbox import ReportInbox, TweetInbox
 from casechatter.sources.lines import numbered_lines, stream_text
 from casechatter.storage.lake import Lake, TableSpec
 from casechatter.storage.scratch import materialized
@@ -53,7 +53,7 @@ def land_tweets(
     A late file lands in its own folder day. Within a day each micro-batch adds a partition of its
     own, which a replay overwrites, so every line is taken exactly once.
     """
-    root = Inbox(lake.spark, input_folder).root
+    root = TweetInbox(lake.spark, input_folder).root
     tweets, rejects = lake.table(LANDED_TWEETS), lake.table(LANDED_REJECTS)
 
     def land(batch: DataFrame, batch_id: int) -> None:
@@ -61,22 +61,18 @@ def land_tweets(
             tweets.overwrite_partitions(parse_lines(lines).withColumn("batch", F.lit(batch_id)))
             rejects.overwrite_partitions(rejected_lines(lines).withColumn("batch", F.lit(batch_id)))
 
-    return run_stream(lake, tweets.spec.name, stream_text(root / FEED_FOLDER, files_per_batch), land, every)
+    return run_stream(lake, tweets.spec.name, stream_text(root, files_per_batch), land, every)
 
 
 def track_report_totals(
-    lake: Lake,
-    input_folder: str,
-    country_list: CountryList,
-    every: str | None = None,
-    files_per_batch: int = FILES_PER_BATCH,
+    lake: Lake, input_folder: str, country_list: CountryList, every: str | None = None
 ) -> StreamingQuery:
     """Add each new report file to the country totals in ``live_report_totals``.
 
     A file that is undated or has an unknown header is listed in ``reports_set_aside``, and the
-    stream goes on.
+    stream goes on. A batch takes all new files, so it never parts a segment from its header.
     """
-    root = Inbox(lake.spark, input_folder).root
+    root = ReportInbox(lake.spark, input_folder).root
     totals, set_aside = lake.table(LIVE_REPORT_TOTALS), lake.table(REPORTS_SET_ASIDE)
     key = ["country", *REPORT_DATE]
 
@@ -88,4 +84,4 @@ def track_report_totals(
             per_file = cleaned.groupBy(*key, "file_path").agg(*sums(*COUNTS), F.lit(1).alias("file_count"))
             merge_aggregates(totals, batch_id, per_file, key, sums(*COUNTS, "file_count"))
 
-    return run_stream(lake, totals.spec.name, stream_text(root / REPORTS_FOLDER, files_per_batch), add_files, every)
+    return run_stream(lake, totals.spec.name, stream_text(root), add_files, every)

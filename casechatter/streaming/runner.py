@@ -14,7 +14,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from casechatter.storage.lake import Lake, Table
-from casechatter.storage.scratch import materialized
 
 
 def run_stream(
@@ -26,21 +25,18 @@ def run_stream(
     processes what is available now and is returned finished.
     """
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    writer = rows.writeStream.queryName(f"{lake.database}_{name}").option("checkpointLocation", lake.checkpoint_of(name))
-    query = writer.trigger(**trigger).foreachBatch(process).start()
+    writer = rows.writeStream.queryName(f"{lake.database}_{name}").trigger(**trigger)
+    query = writer.option("checkpointLocation", lake.checkpoint_of(name)).foreachBatch(process).start()
     if not every:
         query.awaitTermination()
     return query
 
 
-def merge_aggregates(table: Table, batch_id: int, rows: DataFrame, key: Sequence[str], aggregates: Sequence[Column]) -> list:
+def merge_aggregates(
+    table: Table, batch_id: int, rows: DataFrame, key: Sequence[str], aggregates: Sequence[Column]
+) -> list:
     """Merge ``rows`` into ``table`` by ``aggregates`` that can be applied to their own results.
 
-    The batch is read once. Returns the values of the partitions that it touches.
+    Returns the values of the partitions that the rows touch.
     """
-
-    def combine(parts: DataFrame) -> DataFrame:
-        return parts.groupBy(*key).agg(*aggregates)
-
-    with materialized(combine(rows)) as delta:
-        return table.merge(batch_id, delta, combine)
+    return table.merge(batch_id, rows, lambda parts: parts.groupBy(*key).agg(*aggregates))

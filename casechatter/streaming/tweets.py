@@ -81,15 +81,21 @@ def track_top_tags(lake: Lake, tweets: DataFrame, every: str | None = None) -> S
     return run_stream(lake, lists.spec.name, tweets.select("country", "hashtags", *FOLDER_DATE), add, every)
 
 
-def track_unique_tweets(lake: Lake, tweets: DataFrame, every: str | None = None) -> StreamingQuery:
-    """Keep one row per tweet id in ``unique_tweets``, however far apart its deliveries are."""
+def track_unique_tweets(
+    lake: Lake, tweets: DataFrame, every: str | None = None, ids_per_range: int = IDS_PER_RANGE
+) -> StreamingQuery:
+    """Keep one row per tweet id in ``unique_tweets``, however far apart its deliveries are.
+
+    A batch rewrites the ranges of ids that it touches, so a busier feed wants narrower ones.
+    ``ids_per_range`` must stay the same for the life of the table.
+    """
     table = lake.table(UNIQUE_TWEETS)
     rows = tweets.where(F.col("tweet_id").isNotNull()).select(
         "tweet_id",
         folder_date().alias("day"),
         *_DELIVERY_ORDER,
         F.lit(1).alias("deliveries"),
-        _range_of(F.col("tweet_id"), IDS_PER_RANGE).alias("id_range"),
+        _range_of(F.col("tweet_id"), ids_per_range).alias("id_range"),
     )
 
     def add(batch: DataFrame, batch_id: int) -> None:
@@ -101,8 +107,9 @@ def track_unique_tweets(lake: Lake, tweets: DataFrame, every: str | None = None)
 def first_deliveries(rows: DataFrame) -> DataFrame:
     """Per id the delivery with the earliest ``day``, ties to the least values, and the count of all."""
     nulls_last = [part for name in _DELIVERY_ORDER for part in (F.col(name).isNull().alias(f"no_{name}"), name)]
-    ids = rows.groupBy("tweet_id", "id_range").agg(F.min(F.struct("day", *nulls_last)).alias("first"), *sums("deliveries"))
-    return ids.select("tweet_id", "first.day", *[f"first.{name}" for name in _DELIVERY_ORDER], "deliveries", "id_range")
+    first = F.min(F.struct("day", *nulls_last)).alias("first")
+    ids = rows.groupBy("tweet_id", "id_range").agg(first, *sums("deliveries"))
+    return ids.select("tweet_id", *[f"first.{name}" for name in ("day", *_DELIVERY_ORDER)], "deliveries", "id_range")
 
 
 def track_tag_activity(lake: Lake, tweets: DataFrame, every: str | None = None) -> StreamingQuery:
@@ -132,7 +139,8 @@ def tag_bursts(activity: DataFrame, min_tweets: int = 3) -> DataFrame:
     in_order = Window.partitionBy("hashtag").orderBy("slot")
     carries_on = F.try_subtract("first_time", F.lag("last_time").over(in_order)) <= BURST_GAP_SECONDS
     starts = activity.withColumn("starts", F.when(carries_on, 0).otherwise(1))
-    bursts = starts.withColumn("burst", F.sum("starts").over(in_order)).groupBy("hashtag", "burst").agg(*_span_of_uses())
+    numbered = starts.withColumn("burst", F.sum("starts").over(in_order))
+    bursts = numbered.groupBy("hashtag", "burst").agg(*_span_of_uses())
     return bursts.where(F.col("tweets") >= min_tweets).drop("burst")
 
 
