@@ -35,7 +35,7 @@ def weekly_shapes(stats: DataFrame, end: date) -> DataFrame:
 def assign_clusters(shapes: DataFrame, clusters: int = 4, starts: int = 3) -> DataFrame:
     """Add each shape's ``cluster``, from the best of several fits: one start can get stuck on outliers."""
     shapes = materialize(shapes)
-    if shapes.isEmpty():
+    if len(shapes.select("shape").distinct().take(2)) < 2:
         return shapes.withColumn("cluster", F.lit(0))
     points = shapes.withColumn("features", array_to_vector("shape"))
     estimator = KMeans(predictionCol="cluster", k=clusters, maxIter=50, tol=1e-3)

@@ -17,8 +17,13 @@ def stated_queries() -> list[str]:
 
 
 def statement(name: str) -> str:
-    """The whole SQL statement for a query, with the shared subqueries in front."""
-    return f"WITH\n{_text(_SHARED)}SELECT * FROM (\n{_text(name)})"
+    """The whole SQL statement for a query."""
+    return with_shared_terms(_text(name))
+
+
+def with_shared_terms(sql: str) -> str:
+    """``sql`` with the named subqueries that the files share in front of it."""
+    return f"WITH\n{_text(_SHARED)}SELECT * FROM (\n{sql})"
 
 
 def _text(name: str) -> str:

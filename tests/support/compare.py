@@ -3,35 +3,39 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Iterable
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-TABLES = (
-    "tweets", "tweet_lines", "report_lines", "report_reissues",
-    "place_stats", "countries", "country_overrides", "run_updates",
-)
+from casechatter.queries.sql import with_shared_terms
+from casechatter.sources.dataset import SCHEMAS
 
 
 def run_sql(data_dir: str | Path, sql: str) -> pa.Table:
     with duckdb.connect() as connection:
-        for table in TABLES:
+        for table in SCHEMAS:
             path = Path(data_dir) / f"{table}.parquet"
             files = path / "*.parquet" if path.is_dir() else path
             connection.execute(f"CREATE VIEW {table} AS SELECT * FROM read_parquet('{files}')")
         return pa.table(connection.sql(sql))
 
 
+def sql_rows(data_dir: str | Path, sql: str) -> list[tuple]:
+    """The rows of a statement that may use the queries' shared subqueries."""
+    return _rows(run_sql(data_dir, with_shared_terms(sql)))
+
+
 def assert_same_table(actual: DataFrame, expected: pa.Table) -> None:
     """Equal column names, types and rows, in any row order and up to floating-point noise."""
     result = actual.toArrow()
-    assert _columns(result) == _columns(expected)
+    assert _columns(result) == _columns(expected), f"{_columns(result)} != {_columns(expected)}"
     assert_same_rows(_rows(result), _rows(expected))
 
 
-def assert_same_rows(actual, expected) -> None:
+def assert_same_rows(actual: Iterable[tuple], expected: Iterable[tuple]) -> None:
     actual, expected = (sorted(map(tuple, rows), key=_sort_key) for rows in (actual, expected))
     for got, wanted in zip(actual, expected):
         assert len(got) == len(wanted) and all(map(_is_close, got, wanted)), f"{got} != {wanted}"
