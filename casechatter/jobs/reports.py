@@ -102,11 +102,11 @@ def alert_on_new_headers(lake: Lake, files: DataFrame) -> None:
         F.min_by("file_path", F.struct("report_date", "file_path")).alias("first_file"),
         F.min("report_date").alias("first_date"),
     )
-    found = new.toArrow()
-    for alert in found.to_pylist():
-        log.warning("New report header in %s: %s", alert["first_file"], alert["header"])
-    if found.num_rows:
-        alerts.append(lake.spark.createDataFrame(found))
+    if not unknown.isEmpty():
+        with materialized(new) as found:
+            for alert in found.toLocalIterator():
+                log.warning("New report header in %s: %s", alert.first_file, alert.header)
+            alerts.append(found)
 
 
 def with_status(files: DataFrame) -> DataFrame:

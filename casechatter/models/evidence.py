@@ -26,7 +26,8 @@ class Evidence:
         labelled = examples.select(F.array_append("terms", ANY_TEXT).alias("terms"), "labels").select(
             "terms", F.explode(F.array_append("labels", None)).alias("label")
         )
-        pairs = labelled.select(F.explode("terms").alias("term"), "label")
+        # A plain explode would add a filter for non-empty arrays, which splits every text a second time.
+        pairs = labelled.select(F.explode_outer("terms").alias("term"), "label")
         self._counts = materialize(pairs.groupBy("term", "label").agg(F.count("*").alias("together")))
         totals = self._counts.where((F.col("term") == ANY_TEXT) & F.col("label").isNull()).first()
         self.examples = totals.together if totals else 0

@@ -35,14 +35,16 @@ def topic_shares(tweets: DataFrame, topics: int = 12, iterations: int = 30, seed
     A tweet belongs to its strongest topic. Tweets without any thematic word belong to none, so the
     shares of a country and week sum to 1 over those that do.
     """
-    texts = tweets.where(has_country()).select(
-        "country", week_start(folder_date()).alias("week_start"), distinct_tokens().alias("tokens")
-    )
+    texts = tweets.where(has_country()).select("country", week_start(folder_date()).alias("week_start"), "tweet")
     vocabulary = thematic_words(texts)
     if not vocabulary:
         return tweets.sparkSession.createDataFrame([], _RESULT)
-    vectors = CountVectorizerModel.from_vocabulary(vocabulary, "tokens", "features").transform(texts).drop("tokens")
-    corpus = materialize(vectors.where(F.size(F.unwrap_udt("features").getField("indices")) > 0))
+    vectorizer = CountVectorizerModel.from_vocabulary(vocabulary, "tokens", "features")
+    vectors = materialize(vectorizer.transform(texts.withColumn("tokens", distinct_tokens())).drop("tweet", "tokens"))
+    corpus = vectors.where(F.size(F.unwrap_udt("features").getField("indices")) > 0)
+    cores = tweets.sparkSession.sparkContext.defaultParallelism
+    if len(corpus.inputFiles()) < cores:
+        corpus = materialize(corpus.repartition(cores))
 
     model = _lda(topics, iterations, corpus.count(), seed).fit(corpus)
     weights = model.topicsMatrix().toArray()
@@ -61,7 +63,7 @@ def topic_shares(tweets: DataFrame, topics: int = 12, iterations: int = 30, seed
 
 
 def thematic_words(texts: DataFrame) -> list[str]:
-    """The commonest of the ``tokens`` that are neither filler nor bound to a language or country.
+    """The commonest words that are neither filler nor bound to a language or country.
 
     A word's skew is the squared distance between its shares per country and those of all tweets,
     relative to the squared length of the latter. It is estimated from pairs of different tweets,
@@ -75,7 +77,7 @@ def thematic_words(texts: DataFrame) -> list[str]:
 
     uses, tweets = F.col("count").cast("double"), F.col("tweets").cast("double")
     words = (
-        texts.select("country", F.explode("tokens").alias("word"))
+        texts.select("country", F.explode(distinct_tokens()).alias("word"))
         .groupBy("word", "country")
         .count()
         .join(countries, "country")

@@ -21,7 +21,8 @@ LONG_BASKET = 256
 def collect_baskets(rows: DataFrame, items: Column) -> DataFrame:
     """The non-empty baskets of ``rows``, equal ones merged, stored for repeated use."""
     merged = rows.groupBy(F.sort_array(F.array_distinct(items)).alias("items")).agg(F.count("*").alias("weight"))
-    return materialize(merged.where(F.size("items") > 0))
+    # Filtered after storing: before, the filter would be pushed down and compute the items a second time.
+    return materialize(merged).where(F.size("items") > 0)
 
 
 def item_counts(baskets: DataFrame) -> DataFrame:

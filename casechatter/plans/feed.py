@@ -24,7 +24,7 @@ NUMBER_TYPES = {"tweet_time": "bigint", "followers": "int", "tweet_id": "bigint"
 # Lines rejected for these reasons give no record at all.
 UNUSABLE = ("stray_file", "empty", "no_match")
 
-_FOLDER_PATH = rf"^{FEED_FOLDER}/((?!0000)\d{{4}}/\d\d/\d\d)/"
+_FOLDER_PATH = rf"^{FEED_FOLDER}/(?!0000)\d{{4}}/\d\d/\d\d/"
 
 
 def separators_pattern(separators: Sequence[str], closed: bool) -> str:
@@ -42,8 +42,8 @@ RECORD_PATTERN = separators_pattern(SEPARATORS, closed=True)
 
 def folder_day(file_path: Column) -> Column:
     """The valid date that a path's leading ``feed/yyyy/MM/dd/`` spells; null for a stray file."""
-    spelt = F.regexp_extract(file_path, _FOLDER_PATH, 1)
-    return F.when(spelt != "", F.translate(spelt, "/", "-").try_cast("date"))
+    spelt = F.replace(file_path.substr(len(FEED_FOLDER) + 2, len("yyyy/MM/dd")), F.lit("/"), F.lit("-"))
+    return F.when(file_path.rlike(_FOLDER_PATH), spelt.try_cast("date"))
 
 
 def parse_records(lines: DataFrame, *kept: str) -> DataFrame:

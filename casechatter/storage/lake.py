@@ -7,6 +7,7 @@ finished by the next write instead of losing or doubling rows.
 
 from __future__ import annotations
 
+import atexit
 import json
 import re
 from collections.abc import Callable, Iterator, Mapping
@@ -60,7 +61,15 @@ class Lake:
     @classmethod
     def temporary(cls, spark: SparkSession) -> Lake:
         """An empty lake in the shared scratch folder, removed when the application ends."""
-        return cls(spark, str(scratch_folder(spark, "lake")))
+        lake = cls(spark, str(scratch_folder(spark, "lake")))
+
+        def leave_metastore() -> None:
+            if SparkSession.getActiveSession() is spark:
+                spark.sql(f"DROP DATABASE IF EXISTS `{lake.database}` CASCADE")
+
+        if spark.conf.get("spark.sql.catalogImplementation") != "in-memory":
+            atexit.register(leave_metastore)
+        return lake
 
     def name_of(self, table: str) -> str:
         return f"`{self.database}`.{table}"
