@@ -62,5 +62,4 @@ class CountryModel:
 
 
 def _terms() -> Column:
-    marked_tags = F.transform(distinct_tags(), lambda tag: F.concat(F.lit("#"), tag))
-    return F.array_union(distinct_tokens(), F.coalesce(marked_tags, F.array()))
+    return F.array_union(distinct_tokens(), F.coalesce(distinct_tags(), F.array()))

@@ -62,14 +62,15 @@ ORIGINAL_ISSUE = 0
 MISSING_TEXT = "null"
 
 _BYTE_ORDER_MARK = "^\ufeff"
-_DATED_NAME = r"(?:^|/)(\d\d)-(\d\d)-((?!0000)\d{4})\.csv\z"
+_DATED_NAME = r"^\d\d-\d\d-(?!0000)\d{4}\.csv\z"
 _RFC_4180 = {"escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
 
 def file_date(file_path: Column) -> Column:
     """The date in a file name that is exactly ``MM-dd-yyyy.csv``, else null."""
-    month, day, year = (F.regexp_extract(file_path, _DATED_NAME, group) for group in (1, 2, 3))
-    return F.when(year != "", F.concat_ws("-", year, month, day).try_cast("date"))
+    name = F.substring_index(file_path, "/", -1)
+    year, month_and_day = name.substr(7, 4), name.substr(1, 5)
+    return F.when(name.rlike(_DATED_NAME), F.concat_ws("-", year, month_and_day).try_cast("date"))
 
 
 def audit_files(lines: DataFrame) -> DataFrame:

@@ -39,13 +39,14 @@ def settings(spark: SparkSession, values: Mapping[str, object]) -> Iterator[None
 def many_folders(spark: SparkSession) -> AbstractContextManager[None]:
     """Settings for work whose cost is per folder rather than per byte.
 
-    By default Spark would write hundreds of small folders from one task, yet list them with one
-    task each.
+    By default Spark would write hundreds of small folders from one task, list them with one task
+    each, and leave the one large file among them unsplit.
     """
     return settings(
         spark,
         {
             "spark.sql.adaptive.coalescePartitions.minPartitionSize": "4k",
             "spark.sql.sources.parallelPartitionDiscovery.parallelism": spark.sparkContext.defaultParallelism,
+            "spark.sql.files.openCostInBytes": "256k",
         },
     )

@@ -16,16 +16,21 @@ from casechatter.session import many_folders
 from casechatter.sources.lines import LINE_END, SEGMENT_MARK
 from casechatter.storage.folders import Folder
 
-LINES_PER_SEGMENT = 200_000
+# Segments are sized to give each core a few of them, within these bounds.
+_SEGMENTS_PER_CORE = 4
+_FEWEST_LINES, _MOST_LINES = 10_000, 2_000_000
 
 
-def restore_files(lines: DataFrame, folder: Folder, lines_per_segment: int = LINES_PER_SEGMENT) -> str:
+def restore_files(lines: DataFrame, folder: Folder, lines_per_segment: int | None = None) -> str:
     """Write each archived file to its ``file_path`` below ``folder`` and return that folder's path.
 
     A long file is written in segments (see ``sources.lines``), so no task has to sort it whole. A
     line that the archive lacks within a segment is restored as an empty one, so that the others keep
     their numbers.
     """
+    if lines_per_segment is None:
+        wanted_segments = _SEGMENTS_PER_CORE * lines.sparkSession.sparkContext.defaultParallelism
+        lines_per_segment = min(max(lines.count() // wanted_segments, _FEWEST_LINES), _MOST_LINES)
     in_segment = Window.partitionBy("file_path", floor_div(F.col("line_no") - 1, lines_per_segment)).orderBy("line_no")
     first_line = F.min("line_no").over(in_segment)
     suffix = F.when(first_line > 1, F.concat(F.lit(SEGMENT_MARK), first_line.cast("string")))

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -56,26 +56,13 @@ def numbered_lines(scan: DataFrame, root: Folder) -> Iterator[DataFrame]:
     scan is cached for the length of the block, which also fixes its splits: a lost partition is
     read again from the same splits and gets the same ids.
     """
-    lines = scan.withColumn("line_id", F.monotonically_increasing_id()).persist()
-    first_line = F.coalesce(F.regexp_extract("uri", SEGMENT_SUFFIX, 1).try_cast("bigint"), F.lit(1))
-    last_line = first_line - 1 + F.sum("line_count").over(Window.partitionBy("uri").orderBy("split_start"))
-    splits = (
-        lines.groupBy("uri", "split_start")
-        .agg(F.max("line_id").alias("last_id"), F.count("*").alias("line_count"))
-        .select(
-            "uri",
-            "split_start",
-            _relative_path(whole_file(F.col("uri")), root).alias("file_path"),
-            (last_line - F.col("last_id")).alias("offset"),
-        )
-    )
-    try:
-        with materialized(splits) as offsets:
-            yield lines.join(offsets, ["uri", "split_start"]).select(
-                "file_path", (F.col("line_id") + F.col("offset")).alias("line_no"), "line_text"
-            )
-    finally:
-        lines.unpersist()
+    with ExitStack() as cleanup:
+        with many_folders(scan.sparkSession):
+            lines = scan.withColumn("line_id", F.monotonically_increasing_id()).persist()
+            cleanup.callback(lines.unpersist)
+            offsets = cleanup.enter_context(materialized(_split_offsets(lines, root)))
+        line_no = (F.col("line_id") + F.col("offset")).alias("line_no")
+        yield lines.join(offsets, ["uri", "split_start"]).select("file_path", line_no, "line_text")
 
 
 def whole_file(path: Column) -> Column:
@@ -95,6 +82,19 @@ def _with_origin(text: DataFrame) -> DataFrame:
     )
 
 
+def _split_offsets(lines: DataFrame, root: Folder) -> DataFrame:
+    """For each split its ``file_path`` and the ``offset`` from its lines' ids to their numbers."""
+    first_line = F.coalesce(F.regexp_extract("uri", SEGMENT_SUFFIX, 1).try_cast("bigint"), F.lit(1))
+    last_line = first_line - 1 + F.sum("lines").over(Window.partitionBy("uri").orderBy("split_start"))
+    splits = lines.groupBy("uri", "split_start").agg(F.max("line_id").alias("last_id"), F.count("*").alias("lines"))
+    return splits.select(
+        "uri",
+        "split_start",
+        _relative_path(whole_file(F.col("uri")), root).alias("file_path"),
+        (last_line - F.col("last_id")).alias("offset"),
+    )
+
+
 def _relative_path(uri: Column, root: Folder) -> Column:
     encoded = F.regexp_replace(uri, r"^[^:/]+:(//[^/]*)?", "")
     path = F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))

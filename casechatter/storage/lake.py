@@ -219,7 +219,9 @@ class Table:
     def _staged(self, rows: DataFrame) -> Iterator[tuple[Folder, DataFrame]]:
         """Write ``rows`` beside the table. If the block fails they stay, because the journal may name them."""
         stage = self._journal.new_subfolder("staged")
-        yield stage, write_and_scan(rows.select(*self.schema.names), stage)
+        with many_folders(rows.sparkSession):
+            staged = write_and_scan(rows.select(*self.schema.names), stage)
+        yield stage, staged
         stage.remove()
 
     def _publish(self, stage: Folder, staged: DataFrame, batch_id: str | int | None) -> None:
