@@ -9,23 +9,27 @@ from casechatter.jobs.feed import FeedTable, parse_feed, quarantine_lines
 from casechatter.plans.feed import folder_day
 from casechatter.plans.recovery import recover_broken_tweets
 from casechatter.queries.inputs import archived_days, restored_inbox
+from casechatter.sources.archive import restore_files
 from casechatter.sources.dataset import read_table
 from casechatter.sources.inbox import TweetInbox
 from casechatter.storage.lake import Lake
+from casechatter.storage.scratch import scratch_folder
 from casechatter.storage.tables import PARSED_TWEETS, QUARANTINED_LINES
 
 
 def tweet_folder_register(spark: SparkSession, data_dir: str) -> DataFrame:
     """Register every day folder in the catalog, then count its files and lines through the table."""
-    feed = FeedTable(Lake.temporary(spark), restored_inbox(_tweet_lines(spark, data_dir)))
+    input_folder = restore_files(_tweet_lines(spark, data_dir), scratch_folder(spark, "inbox"))
+    feed = FeedTable(Lake.temporary(spark), input_folder)
     feed.register()
     return feed.inventory()
 
 
 def tweet_line_parse(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tweet files of all days, parsed into the typed table."""
-    lake, input_folder = Lake.temporary(spark), restored_inbox(_tweet_lines(spark, data_dir))
-    parse_feed(lake, TweetInbox(spark, input_folder).days(), input_folder)
+    lake = Lake.temporary(spark)
+    with restored_inbox(_tweet_lines(spark, data_dir)) as input_folder:
+        parse_feed(lake, TweetInbox(spark, input_folder).days(), input_folder)
     return lake.read(PARSED_TWEETS)
 
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -10,7 +12,7 @@ from pyspark.sql import functions as F
 from casechatter.plans.countries import CountryList
 from casechatter.sources.archive import restore_files
 from casechatter.sources.dataset import read_table
-from casechatter.storage.scratch import scratch_folder
+from casechatter.storage.scratch import temporary_folder
 
 # The eight weeks under study.
 FIRST_DAY = date(2020, 11, 25)
@@ -38,9 +40,11 @@ def country_list(spark: SparkSession, data_dir: str) -> CountryList:
     return CountryList(read_table(spark, data_dir, "countries"), read_table(spark, data_dir, "country_overrides"))
 
 
-def restored_inbox(archive: DataFrame) -> str:
-    """A new input folder in the shared scratch folder that holds the archived files."""
-    return restore_files(archive, scratch_folder(archive.sparkSession, "inbox"))
+@contextmanager
+def restored_inbox(archive: DataFrame) -> Iterator[str]:
+    """An input folder with the archived files, in the shared scratch folder for the length of a ``with`` block."""
+    with temporary_folder(archive.sparkSession, "inbox") as folder:
+        yield restore_files(archive, folder)
 
 
 def archived_days(archive: DataFrame, day_of_file: Column) -> list[date]:

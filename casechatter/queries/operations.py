@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import date, timedelta
 
 import pyarrow as pa
@@ -38,7 +40,8 @@ LAST_RUN_DATE = LAST_DAY + timedelta(days=1)
 def scheduled_day_run(spark: SparkSession, data_dir: str, today: date = SCHEDULE_TODAY) -> DataFrame:
     """Yesterday's files taken through both daily jobs, with the two results side by side."""
     lake = Lake.temporary(spark)
-    raise_failures(_schedule(lake, data_dir, only=today - timedelta(days=1)).run_day(today=today))
+    with _schedule(lake, data_dir, only=today - timedelta(days=1)) as schedule:
+        raise_failures(schedule.run_day(today=today))
     both = _stored_totals(lake).join(_stored_summary(lake), ["country", "day"], "full")
     return both.select("country", "day", *COUNTS, "tweets", "top_words", "top_hashtags")
 
@@ -48,7 +51,8 @@ def date_range_backfill(
 ) -> DataFrame:
     """The weekly table after a backfill of all eight weeks from the raw files."""
     lake = Lake.temporary(spark)
-    raise_failures(_schedule(lake, data_dir).backfill(start, end))
+    with _schedule(lake, data_dir) as schedule:
+        raise_failures(schedule.backfill(start, end))
     return with_int_tweets(lake.read(WEEKLY_JOIN))
 
 
@@ -58,7 +62,8 @@ def resume_unfinished_days(
     """What a restart writes: each daily run that the run log does not show as completed, per country."""
     lake = Lake.temporary(spark)
     Ledger(lake).add_updates(read_table(spark, data_dir, "run_updates"))
-    attempts = _schedule(lake, data_dir).resume(start, end)
+    with _schedule(lake, data_dir) as schedule:
+        attempts = schedule.resume(start, end)
     raise_failures(attempts)
 
     redone = pa.Table.from_pylist(
@@ -93,13 +98,15 @@ def tweet_table_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     return describe_compacted(lake)
 
 
-def _schedule(lake: Lake, data_dir: str, only: date | None = None) -> Schedule:
+@contextmanager
+def _schedule(lake: Lake, data_dir: str, only: date | None = None) -> Iterator[Schedule]:
     """A schedule over the archived report and tweet files, those of all dates or of ``only`` one."""
     reports, feed = (read_table(lake.spark, data_dir, table) for table in ("report_lines", "tweet_lines"))
     if only:
         reports = reports.where(file_date(F.col("file_path")) == only)
         feed = feed.where(folder_day(F.col("file_path")) == only)
-    return Schedule(lake, restored_inbox(reports), restored_inbox(feed), country_list(lake.spark, data_dir))
+    with restored_inbox(reports) as report_folder, restored_inbox(feed) as tweet_folder:
+        yield Schedule(lake, report_folder, tweet_folder, country_list(lake.spark, data_dir))
 
 
 def _stored_totals(lake: Lake) -> DataFrame:

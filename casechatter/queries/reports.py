@@ -55,7 +55,8 @@ def report_revision_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def report_header_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every report file's header, its layout, and whether it can be loaded."""
-    return jobs.audit_headers(Lake.temporary(spark), restored_inbox(_report_lines(spark, data_dir)))
+    with restored_inbox(_report_lines(spark, data_dir)) as input_folder:
+        return jobs.audit_headers(Lake.temporary(spark), input_folder)
 
 
 def report_layout_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,6 +85,7 @@ def _report_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _load_all(spark: SparkSession, data_dir: str, load: Callable[..., None]) -> Lake:
-    lake, input_folder = Lake.temporary(spark), restored_inbox(_report_lines(spark, data_dir))
-    load(lake, ReportInbox(spark, input_folder).days(), input_folder, country_list(spark, data_dir))
+    lake = Lake.temporary(spark)
+    with restored_inbox(_report_lines(spark, data_dir)) as input_folder:
+        load(lake, ReportInbox(spark, input_folder).days(), input_folder, country_list(spark, data_dir))
     return lake

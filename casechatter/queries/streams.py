@@ -15,14 +15,16 @@ from casechatter.streaming import cases, files, tweets
 def stream_tweet_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tweet files landed in the typed table, each line once."""
     lake = Lake.temporary(spark)
-    files.land_tweets(lake, restored_inbox(read_table(spark, data_dir, "tweet_lines")))
-    return lake.read(files.LANDED_TWEETS).drop("batch")
+    with restored_inbox(read_table(spark, data_dir, "tweet_lines")) as input_folder:
+        files.land_tweets(lake, input_folder)
+    return lake.read(files.LANDED_TWEETS)
 
 
 def stream_report_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Country totals kept current while report files of any layout arrive."""
-    lake, input_folder = Lake.temporary(spark), restored_inbox(read_table(spark, data_dir, "report_lines"))
-    files.track_report_totals(lake, input_folder, country_list(spark, data_dir))
+    lake = Lake.temporary(spark)
+    with restored_inbox(read_table(spark, data_dir, "report_lines")) as input_folder:
+        files.track_report_totals(lake, input_folder, country_list(spark, data_dir))
     return lake.read(files.LIVE_REPORT_TOTALS).select("country", report_date().alias("day"), *COUNTS, "file_count")
 
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 import atexit
 import json
 import re
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import date
@@ -28,7 +28,7 @@ from casechatter.storage.scratch import scratch_folder, write_and_scan
 
 @dataclass(frozen=True)
 class TableSpec:
-    """A table's name, its columns as DDL, its partition columns and those that spell a row's date."""
+    """A table's name, its columns as DDL, its partition columns and those that tell a row's date."""
 
     name: str
     columns: str
@@ -124,6 +124,22 @@ class Table:
     def append(self, rows: DataFrame) -> None:
         self._insert(self._sized(rows), overwrite=False)
 
+    def append_once(self, batch_id: int, rows: DataFrame, key: Sequence[str]) -> None:
+        """Append a stream's batch, whose rows are unique by ``key``.
+
+        A stream replays only its latest batch. Just then are the stored keys of the batch's
+        partitions read, to add whatever the stopped attempt left out.
+        """
+        latest = self._journal / "latest_append"
+        if latest.exists() and latest.read_text() == str(batch_id):
+            stored = self.read()
+            for column in self.spec.partition_by:
+                stored = stored.where(F.col(column).isin(_values_of(rows, column)))
+            rows = rows.join(stored, list(key), "anti")
+        else:
+            latest.write_bytes(str(batch_id).encode())
+        self.append(rows)
+
     def overwrite_partitions(self, rows: DataFrame) -> None:
         """Replace the partitions that ``rows`` fall into and leave all others alone."""
         self._insert(self._sized(rows), overwrite=True)
@@ -158,7 +174,7 @@ class Table:
         self._finish_interrupted_rewrite()
         (column,) = self.spec.partition_by
         with self._staged(combine(rows)) as (stage, delta):
-            touched = sorted(row[0] for row in delta.select(column).distinct().collect())
+            touched = _values_of(delta, column)
             if touched and not self._merge_marker(batch_id).exists():
                 stored = self.read().where(F.col(column).isin(touched))
                 if self.is_empty() or stored.isEmpty():
@@ -238,3 +254,7 @@ class Table:
             rewrite = json.loads(entry)
             stage = self._journal / rewrite["stage"]
             self._publish(stage, self.spark.read.parquet(str(stage)), rewrite["batch_id"])
+
+
+def _values_of(rows: DataFrame, partition_column: str) -> list:
+    return sorted(value for (value,) in rows.select(partition_column).distinct().collect())

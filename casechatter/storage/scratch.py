@@ -34,15 +34,22 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def materialized(rows: DataFrame) -> Iterator[DataFrame]:
-    """Like ``materialize`` for the length of a ``with`` block, so a long stream leaves nothing behind."""
-    folder = scratch_folder(rows.sparkSession, "rows")
+def temporary_folder(spark: SparkSession, label: str) -> Iterator[OwnFolder]:
+    """Like ``scratch_folder`` for the length of a ``with`` block."""
+    folder = scratch_folder(spark, label)
     try:
-        yield write_and_scan(rows, folder)
+        yield folder
     finally:
         folder.remove()
 
 
+@contextmanager
+def materialized(rows: DataFrame) -> Iterator[DataFrame]:
+    """Like ``materialize`` for the length of a ``with`` block, so a long stream leaves nothing behind."""
+    with temporary_folder(rows.sparkSession, "rows") as folder:
+        yield write_and_scan(rows, folder)
+
+
 def write_and_scan(rows: DataFrame, folder: OwnFolder) -> DataFrame:
     rows.write.mode("append").parquet(str(folder))
     return rows.sparkSession.read.schema(rows.schema).parquet(str(folder))

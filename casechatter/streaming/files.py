@@ -5,11 +5,13 @@ A file must appear complete, by a move or an upload that is atomic, and must not
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from casechatter.functions.dates import FOLDER_DATE, REPORT_DATE
+from casechatter.functions.dates import REPORT_DATE
 from casechatter.jobs.reports import alert_on_new_headers
 from casechatter.plans.cases import COUNTS, sums
 from casechatter.plans.countries import CountryList
@@ -24,13 +26,8 @@ from casechatter.streaming.runner import merge_aggregates, run_stream
 
 FILES_PER_BATCH = 10_000
 
-LANDED_TWEETS = TableSpec(
-    "landed_tweets",
-    f"{PARSED_TWEETS.columns}, batch bigint",
-    partition_by=(*FOLDER_DATE, "batch"),
-    dated_by=FOLDER_DATE,
-)
-LANDED_REJECTS = TableSpec("landed_rejects", f"{REJECT_FIELDS}, batch bigint", partition_by=("batch",), dated_by=())
+LANDED_TWEETS = replace(PARSED_TWEETS, name="landed_tweets")
+LANDED_REJECTS = TableSpec("landed_rejects", REJECT_FIELDS, dated_by=("file_path",))
 LIVE_REPORT_TOTALS = TableSpec(
     "live_report_totals",
     f"country string, {TOTAL_FIELDS}, file_count bigint, month string, day string",
@@ -38,10 +35,7 @@ LIVE_REPORT_TOTALS = TableSpec(
     dated_by=REPORT_DATE,
 )
 REPORTS_SET_ASIDE = TableSpec(
-    "reports_set_aside",
-    "file_path string, header string, verdict string, batch bigint",
-    partition_by=("batch",),
-    dated_by=(),
+    "reports_set_aside", "file_path string, report_date date, header string, verdict string", dated_by=("report_date",)
 )
 
 
@@ -50,16 +44,15 @@ def land_tweets(
 ) -> StreamingQuery:
     """Parse new tweet files into ``landed_tweets`` and quarantine damaged lines in ``landed_rejects``.
 
-    A late file lands in its own folder day. Within a day each micro-batch adds a partition of its
-    own, which a replay overwrites, so every line is taken exactly once.
+    A late file lands in its own folder day, and every line is taken exactly once.
     """
     root = TweetInbox(lake.spark, input_folder).root
     tweets, rejects = lake.table(LANDED_TWEETS), lake.table(LANDED_REJECTS)
 
     def land(batch: DataFrame, batch_id: int) -> None:
         with numbered_lines(batch, root) as lines:
-            tweets.overwrite_partitions(parse_lines(lines).withColumn("batch", F.lit(batch_id)))
-            rejects.overwrite_partitions(rejected_lines(lines).withColumn("batch", F.lit(batch_id)))
+            tweets.append_once(batch_id, parse_lines(lines), key=("file_path", "line_no"))
+            rejects.append_once(batch_id, rejected_lines(lines), key=("file_path", "line_no"))
 
     return run_stream(lake, tweets.spec.name, stream_text(root, files_per_batch), land, every)
 
@@ -79,7 +72,7 @@ def track_report_totals(
     def add_files(batch: DataFrame, batch_id: int) -> None:
         with numbered_lines(batch, root) as lines, materialized(audit_files(lines)) as files:
             alert_on_new_headers(lake, files)
-            set_aside.overwrite_partitions(files.where(~is_loadable()).withColumn("batch", F.lit(batch_id)))
+            set_aside.append_once(batch_id, files.where(~is_loadable()), key=("file_path",))
             cleaned = clean_reports(report_cells(lines, files), country_list)
             per_file = cleaned.groupBy(*key, "file_path").agg(*sums(*COUNTS), F.lit(1).alias("file_count"))
             merge_aggregates(totals, batch_id, per_file, key, sums(*COUNTS, "file_count"))

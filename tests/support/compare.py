@@ -28,9 +28,9 @@ def sql_rows(data_dir: str | Path, sql: str) -> list[tuple]:
     return _rows(run_sql(data_dir, with_shared_terms(sql)))
 
 
-def assert_same_table(actual: DataFrame, expected: pa.Table) -> None:
+def assert_same_table(actual: DataFrame | pa.Table, expected: pa.Table) -> None:
     """Equal column names, types and rows, in any row order and up to floating-point noise."""
-    result = actual.toArrow()
+    result = actual.toArrow() if isinstance(actual, DataFrame) else actual
     assert _columns(result) == _columns(expected), f"{_columns(result)} != {_columns(expected)}"
     assert_same_rows(_rows(result), _rows(expected))
 

@@ -1,5 +1,8 @@
 """Every query that SQL can state, against that SQL on DuckDB."""
 
+from collections.abc import Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
+
 import pytest
 
 from casechatter.queries.directory import all_queries
@@ -9,18 +12,29 @@ from tests.support.compare import assert_same_table, run_sql
 UNSTATED = sorted(set(all_queries()) - set(stated_queries()))
 
 
-@pytest.mark.parametrize("name", stated_queries())
-def test_query_matches_its_sql_on_the_sample(spark, small_dataset, name):
-    expected = run_sql(small_dataset, statement(name))
-    assert expected.num_rows > 0
-    assert_same_table(all_queries()[name](spark, small_dataset), expected)
+@pytest.fixture(scope="module", params=["small_dataset", "awkward_dataset"])
+def dataset(request) -> str:
+    return request.getfixturevalue(request.param)
+
+
+@pytest.fixture(scope="module")
+def results(request, spark, dataset) -> Iterator[dict[str, Future]]:
+    """The selected queries' rows. One small query leaves most cores idle, so several run side by side."""
+
+    def run(name: str):
+        return all_queries()[name](spark.newSession(), dataset).toArrow()
+
+    selected = {item.callspec.params["name"] for item in request.session.items if "results" in item.fixturenames}
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        yield {name: pool.submit(run, name) for name in sorted(selected)}
+        pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("name", stated_queries())
-def test_query_matches_its_sql_on_awkward_rows(spark, awkward_dataset, name):
-    expected = run_sql(awkward_dataset, statement(name))
+def test_query_matches_its_sql(dataset, results, name):
+    expected = run_sql(dataset, statement(name))
     assert expected.num_rows > 0
-    assert_same_table(all_queries()[name](spark, awkward_dataset), expected)
+    assert_same_table(results[name].result(), expected)
 
 
 @pytest.mark.parametrize("name", [*UNSTATED, "date_range_backfill", "hashtag_communities", "frequent_hashtag_sets"])
