@@ -33,12 +33,17 @@ def weekly_shapes(stats: DataFrame, end: date) -> DataFrame:
 
 
 def assign_clusters(shapes: DataFrame, clusters: int = 4, starts: int = 3) -> DataFrame:
-    """Add each shape's ``cluster``, from the best of several fits: one start can get stuck on outliers."""
+    """Add each shape's ``cluster``, from the best of several fits: one start can get stuck on outliers.
+
+    Spark's k-means fails if it finds fewer starting points than clusters. So there are no more
+    clusters than distinct shapes, and one step of the search for starting points per cluster.
+    """
     shapes = materialize(shapes)
-    if len(shapes.select("shape").distinct().take(2)) < 2:
+    clusters = len(shapes.select("shape").distinct().take(clusters))
+    if clusters < 2:
         return shapes.withColumn("cluster", F.lit(0))
     points = shapes.withColumn("features", array_to_vector("shape"))
-    estimator = KMeans(predictionCol="cluster", k=clusters, maxIter=50, tol=1e-3)
+    estimator = KMeans(predictionCol="cluster", k=clusters, initSteps=clusters, maxIter=50, tol=1e-3)
     fits = [estimator.setSeed(seed).fit(points) for seed in range(starts)]
     return min(fits, key=lambda fit: fit.summary.trainingCost).transform(points).drop("features")
 

@@ -19,7 +19,7 @@ from casechatter.storage.tables import PARSED_TWEETS, QUARANTINED_LINES
 
 def tweet_folder_register(spark: SparkSession, data_dir: str) -> DataFrame:
     """Register every day folder in the catalog, then count its files and lines through the table."""
-    input_folder = restore_files(_tweet_lines(spark, data_dir), scratch_folder(spark, "inbox"))
+    input_folder = restore_files(_tweet_lines(spark, data_dir), scratch_folder(spark, "inbox"), keep_numbers=False)
     feed = FeedTable(Lake.temporary(spark), input_folder)
     feed.register()
     return feed.inventory()

@@ -21,12 +21,13 @@ _SEGMENTS_PER_CORE = 4
 _FEWEST_LINES, _MOST_LINES = 10_000, 2_000_000
 
 
-def restore_files(lines: DataFrame, folder: Folder, lines_per_segment: int | None = None) -> str:
+def restore_files(
+    lines: DataFrame, folder: Folder, lines_per_segment: int | None = None, keep_numbers: bool = True
+) -> str:
     """Write each archived file to its ``file_path`` below ``folder`` and return that folder's path.
 
-    A long file is written in segments (see ``sources.lines``), so no task has to sort it whole. A
-    line that the archive lacks within a segment is restored as an empty one, so that the others keep
-    their numbers.
+    A long file is written in segments (see ``sources.lines``), so no task has to sort it whole. To
+    ``keep_numbers``, a line that the archive lacks within a segment is restored as an empty one.
     """
     if lines_per_segment is None:
         wanted_segments = _SEGMENTS_PER_CORE * lines.sparkSession.sparkContext.defaultParallelism
@@ -35,11 +36,8 @@ def restore_files(lines: DataFrame, folder: Folder, lines_per_segment: int | Non
     first_line = F.min("line_no").over(in_segment)
     suffix = F.when(first_line > 1, F.concat(F.lit(SEGMENT_MARK), first_line.cast("string")))
     missing_before = F.zeroifnull(F.col("line_no") - F.lag("line_no").over(in_segment) - 1).cast("int")
-    segments = lines.select(
-        F.concat_ws("", "file_path", suffix).alias("path"),
-        "line_no",
-        F.concat(F.repeat(F.lit(LINE_END), missing_before), "line_text").alias("value"),
-    )
+    text = F.concat(F.repeat(F.lit(LINE_END), missing_before), "line_text") if keep_numbers else F.col("line_text")
+    segments = lines.select(F.concat_ws("", "file_path", suffix).alias("path"), "line_no", text.alias("value"))
 
     work = folder.new_subfolder("_restoring")
     writer = segments.sortWithinPartitions("path", "line_no").drop("line_no").write.mode("append").partitionBy("path")

@@ -1,8 +1,8 @@
 """Parquet catalog tables under one output folder, with writes that are safe to repeat.
 
 A table has one writer at a time. Rows of a new date are simply appended. Anything that rewrites
-stored rows is first staged in full and noted in a journal file, so a job that stops half-way is
-finished by the next write instead of losing or doubling rows.
+stored rows is first staged in full. Every write is noted in a journal, so the next one can make up
+for a job that was killed half-way instead of losing or doubling its rows.
 """
 
 from __future__ import annotations
@@ -10,21 +10,26 @@ from __future__ import annotations
 import atexit
 import json
 import re
+import secrets
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import date
-from urllib.parse import quote, unquote
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from casechatter.functions.dates import Days, as_days, on_days
-from casechatter.session import many_folders
+from casechatter.session import many_folders, settings
 from casechatter.storage.folders import Folder
+from casechatter.storage.journal import BatchId, Journal, Write
 from casechatter.storage.scratch import scratch_folder, write_and_scan
 
+# Hadoop publishes all task output below ``_temporary/<this id>``, even what a killed job left there.
+_COMMIT_ID_SETTING = "mapreduce.job.application.attempt.id"
+
 
 @dataclass(frozen=True)
 class TableSpec:
@@ -105,7 +110,7 @@ class Table:
         self.name = lake.name_of(spec.name)
         self.folder = lake.folder / spec.name
         self.schema = StructType.fromDDL(spec.columns)
-        self._journal = lake.folder / f"_journal/{spec.name}"
+        self._journal = Journal(lake.folder / f"_journal/{spec.name}")
         if not lake.is_registered(spec.name, self.folder):
             self._create()
 
@@ -122,26 +127,27 @@ class Table:
         return not self.folder.holds_data()
 
     def append(self, rows: DataFrame) -> None:
+        self._recover()
         self._insert(self._sized(rows), overwrite=False)
 
-    def append_once(self, batch_id: int, rows: DataFrame, key: Sequence[str]) -> None:
-        """Append a stream's batch, whose rows are unique by ``key``.
+    def append_once(self, batch_id: BatchId, rows: DataFrame, key: Sequence[str]) -> None:
+        """Append a stream's batch, whose rows are unique by ``key``, exactly once.
 
-        A stream replays only its latest batch. Just then are the stored keys of the batch's
-        partitions read, to add whatever the stopped attempt left out.
+        Only after an interrupted write are stored keys read, and only from the batch's partitions.
         """
-        latest = self._journal / "latest_append"
-        if latest.exists() and latest.read_text() == str(batch_id):
+        if self._journal.has_applied(batch_id):
+            return
+        if self._journal.interrupted():
+            self._recover()
             stored = self.read()
             for column in self.spec.partition_by:
                 stored = stored.where(F.col(column).isin(_values_of(rows, column)))
             rows = rows.join(stored, list(key), "anti")
-        else:
-            latest.write_bytes(str(batch_id).encode())
-        self.append(rows)
+        self._insert(self._sized(rows), overwrite=False, write=Write(batch_id=batch_id))
 
     def overwrite_partitions(self, rows: DataFrame) -> None:
         """Replace the partitions that ``rows`` fall into and leave all others alone."""
+        self._recover()
         self._insert(self._sized(rows), overwrite=True)
 
     def replace_days(self, rows: DataFrame, days: Days, *, already_sized: bool = False) -> None:
@@ -151,7 +157,7 @@ class Table:
         rewrites those; new dates are appended. With ``already_sized``, a table partitioned by date
         takes ``rows`` as they are spread over tasks.
         """
-        self._finish_interrupted_rewrite()
+        self._recover()
         days = as_days(days)
         stale = self._partitions_holding(days)
         if set(self.spec.dated_by) <= set(self.spec.partition_by):
@@ -159,26 +165,26 @@ class Table:
         elif stale:
             self._rewrite(self._rows_sharing_partitions(days).unionByName(rows.select(*self.schema.names)))
         else:
-            self.append(rows)
+            self._insert(self._sized(rows), overwrite=False)
         for partition in stale:
             if Folder(self.spark, unquote(partition.some_file)).exists():
                 self._clear(partition)
 
-    def merge(self, batch_id: str | int, rows: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> list:
+    def merge(self, batch_id: BatchId, rows: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> list:
         """Upsert a batch exactly once and return the partition values that it touches.
 
         ``combine`` reduces rows to one per key, first the batch alone and then together with the
         stored rows. The table needs a single partition column that follows from the key: only
         touched partitions are read and rewritten.
         """
-        self._finish_interrupted_rewrite()
+        self._recover()
         (column,) = self.spec.partition_by
         with self._staged(combine(rows)) as (stage, delta):
             touched = _values_of(delta, column)
-            if touched and not self._merge_marker(batch_id).exists():
+            if touched and not self._journal.has_applied(batch_id):
                 stored = self.read().where(F.col(column).isin(touched))
                 if self.is_empty() or stored.isEmpty():
-                    self._publish(stage, delta, batch_id)
+                    self._publish(delta, Write(stage, batch_id))
                 else:
                     self._rewrite(combine(delta.unionByName(stored)), batch_id)
         return touched
@@ -198,9 +204,11 @@ class Table:
         order = dict.fromkeys(self.spec.partition_by + self.spec.dated_by)
         return rows.hint("rebalance", *self.spec.partition_by).sortWithinPartitions(*order)
 
-    def _insert(self, rows: DataFrame, overwrite: bool) -> None:
-        with many_folders(rows.sparkSession):
-            rows.select(*self.spark.table(self.name).columns).write.insertInto(self.name, overwrite)
+    def _insert(self, rows: DataFrame, overwrite: bool, write: Write = Write()) -> None:
+        spark, columns = rows.sparkSession, self.spark.table(self.name).columns
+        own_commit = settings(spark, {_COMMIT_ID_SETTING: secrets.randbits(31)})
+        with self._journal.writing(write), many_folders(spark), own_commit:
+            rows.select(*columns).write.insertInto(self.name, overwrite)
         self.spark.catalog.refreshTable(self.name)
 
     def _partitions_holding(self, days: list[date]) -> list[Row]:
@@ -224,36 +232,29 @@ class Table:
         nulls = ", ".join("NULL" for name in self.schema.names if name not in values)
         self.spark.sql(f"INSERT OVERWRITE {self.name} {partition_clause(values)} SELECT {nulls} LIMIT 0")
 
-    def _merge_marker(self, batch_id: str | int) -> Folder:
-        return self._journal / f"merged/batch-{quote(str(batch_id), safe='')}"
-
-    def _rewrite(self, rows: DataFrame, batch_id: str | int | None = None) -> None:
+    def _rewrite(self, rows: DataFrame, batch_id: BatchId | None = None) -> None:
         with self._staged(rows) as (stage, staged):
-            self._publish(stage, staged, batch_id)
+            self._publish(staged, Write(stage, batch_id))
 
     @contextmanager
-    def _staged(self, rows: DataFrame) -> Iterator[tuple[Folder, DataFrame]]:
+    def _staged(self, rows: DataFrame) -> Iterator[tuple[str, DataFrame]]:
         """Write ``rows`` beside the table. If the block fails they stay, because the journal may name them."""
-        stage = self._journal.new_subfolder("staged")
+        stage = self._journal.folder.new_subfolder("staged")
         with many_folders(rows.sparkSession):
             staged = write_and_scan(rows.select(*self.schema.names), stage)
-        yield stage, staged
+        yield stage.name, staged
         stage.remove()
 
-    def _publish(self, stage: Folder, staged: DataFrame, batch_id: str | int | None) -> None:
-        pending = self._journal / "pending"
-        pending.write_bytes(json.dumps({"stage": stage.name, "batch_id": batch_id}).encode())
-        self.overwrite_partitions(staged)
-        if batch_id is not None:
-            self._merge_marker(batch_id).write_bytes(b"")
-        pending.write_bytes(b"")
-
-    def _finish_interrupted_rewrite(self) -> None:
-        pending = self._journal / "pending"
-        if pending.exists() and (entry := pending.read_text()):
-            rewrite = json.loads(entry)
-            stage = self._journal / rewrite["stage"]
-            self._publish(stage, self.spark.read.parquet(str(stage)), rewrite["batch_id"])
+    def _publish(self, staged: DataFrame, write: Write) -> None:
+        self._insert(self._sized(staged), overwrite=True, write=write)
+
+    def _recover(self) -> None:
+        """Finish an interrupted rewrite; after any other interrupted write, register the files it got in place."""
+        write = self._journal.interrupted()
+        if write and write.stage:
+            self._publish(self.spark.read.parquet(str(self._journal.folder / write.stage)), write)
+        elif write and self.spec.partition_by:
+            self.spark.catalog.recoverPartitions(self.name)
 
 
 def _values_of(rows: DataFrame, partition_column: str) -> list:

@@ -22,6 +22,8 @@ from tests.support.rows import archive_rows, arrow_table, stat, tweet
 MAX_INT = 2**31 - 1
 DAYS = date_range(date(2020, 11, 22), date(2021, 1, 21))
 FILE_DAYS = [date(2020, 11, 24), date(2020, 12, 31), date(2021, 1, 1), date(2021, 1, 7), date(2021, 1, 20)]
+# The archive lacks this line of every tweet file.
+LOST_LINE = 15
 
 COUNTRIES = [
     ("RA", "RAA", "Ranbremia", "Republic of Ranbremia", None),
@@ -77,7 +79,7 @@ def tables(seed: int) -> dict[str, list]:
         "country_overrides": OVERRIDES,
         "tweets": list(_tweets(random)),
         "place_stats": list(_place_stats(random)),
-        "tweet_lines": archive_rows(_tweet_files(random)),
+        "tweet_lines": [row for row in archive_rows(_tweet_files(random)) if row["line_no"] != LOST_LINE],
         "report_lines": archive_rows(reports) + archive_rows({"elsewhere/12-30-2020.csv": ["lost", "a,b"]})[1:],
         "report_reissues": [
             row

@@ -7,9 +7,9 @@ from contextlib import contextmanager
 from unittest import mock
 
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, DataFrameWriter
 
-from casechatter.storage.lake import Table, TableSpec
+from casechatter.storage.lake import TableSpec
 
 
 class Stopped(Exception):
@@ -19,14 +19,14 @@ class Stopped(Exception):
 @contextmanager
 def stopped_after_writing(spec: TableSpec) -> Iterator[None]:
     """Stop right after rows reach the table, before anything can note that they did."""
-    insert = Table._insert
+    insert = DataFrameWriter.insertInto
 
-    def insert_and_stop(table: Table, rows: DataFrame, overwrite: bool) -> None:
-        insert(table, rows, overwrite)
-        if table.spec == spec:
+    def insert_and_stop(writer: DataFrameWriter, table: str, overwrite: bool) -> None:
+        insert(writer, table, overwrite)
+        if table.endswith(f".{spec.name}"):
             raise Stopped
 
-    with mock.patch.object(Table, "_insert", insert_and_stop):
+    with mock.patch.object(DataFrameWriter, "insertInto", insert_and_stop):
         yield
 
 

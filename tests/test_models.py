@@ -84,10 +84,16 @@ def test_curve_clusters_are_tight_and_their_means_are_stored(spark, lake, small_
     assert np.array([shape for _, _, shape, _ in rows_of(lake.read(CURVE_SHAPES))]) == pytest.approx(means)
 
 
-def test_fewer_shapes_than_clusters_are_no_error(spark, lake):
-    rows = [stat(LAST_DAY - timedelta(weeks=back), 80 - 10 * back, state=state) for back in range(8) for state in "ab"]
+@pytest.mark.parametrize("shapes", [1, 3])
+def test_with_fewer_shapes_than_clusters_each_gets_its_own(spark, lake, shapes):
+    rows = [
+        stat(LAST_DAY - timedelta(weeks=7 - week), size * week**power, state=f"{size} {power}")
+        for week in range(8)
+        for size in (1, 2)
+        for power in range(1, shapes + 1)
+    ]
     places = models.cluster_curves(lake, dataset_table(spark, "place_stats", rows), LAST_DAY)
-    assert_same_rows(rows_of(places, "state", "new_cases", "distance"), [("a", 70, 0.0), ("b", 70, 0.0)])
+    assert_same_rows(rows_of(places, "cluster", "distance"), [(cluster, 0.0) for cluster in range(shapes)] * 2)
 
 
 def test_country_guesses_double_the_accuracy_of_the_commonest_country(spark, lake, small_dataset):
