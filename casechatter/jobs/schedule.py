@@ -11,6 +11,7 @@ import time
 from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import date, timedelta
+from itertools import chain
 
 from pyspark.sql import DataFrame, Row
 
@@ -78,11 +79,15 @@ class Schedule:
         return self._catch_up(days, days, (lambda run: True) if redo_completed else _is_due)
 
     def resume(self, start: date, end: date) -> list[Attempt]:
-        """After a full stop, redo the daily runs in the range that failed, got stuck or never started."""
+        """After a full stop, redo the daily runs in the range that failed, got stuck or never started.
+
+        A later ``backfill`` joins the weeks of these days again.
+        """
         return self._catch_up(date_range(start, end), [], lambda run: _status_of(run) != Status.COMPLETED)
 
     def _catch_up(self, days: list[date], run_dates: list[date], is_due: Callable[[Row | None], bool]) -> list[Attempt]:
-        runs = self._ledger.runs(days + run_dates)
+        wednesdays = [day for day in run_dates if day.weekday() == WEDNESDAY]
+        runs = self._ledger.runs(chain(days, wednesdays, *map(days_before, wednesdays)))
         attempts = []
         for job in DAILY_JOBS:
             attempts += self._attempt(job, {day: runs.get((day, job)) for day in days if is_due(runs.get((day, job)))})
@@ -90,11 +95,11 @@ class Schedule:
         failed = {attempt.day for attempt in attempts if attempt.error}
         redone = {attempt.day for attempt in attempts}
         weeks = {}
-        for run_date in (day for day in run_dates if day.weekday() == WEDNESDAY):
-            run, window = runs.get((run_date, Job.WEEKLY)), days_before(run_date)
+        for wednesday in wednesdays:
+            run, window = runs.get((wednesday, Job.WEEKLY)), days_before(wednesday)
             # A week waits for its failed days, and is joined again when one of its days has changed.
-            if failed.isdisjoint(window) and (is_due(run) or not redone.isdisjoint(window)):
-                weeks[run_date] = run
+            if failed.isdisjoint(window) and (is_due(run) or not redone.isdisjoint(window) or _is_outdated(run, runs)):
+                weeks[wednesday] = run
         return attempts + self._attempt(Job.WEEKLY, weeks)
 
     def _attempt(self, job: Job, earlier_attempts: dict[date, Row | None]) -> list[Attempt]:
@@ -138,3 +143,9 @@ def _is_due(run: Row | None) -> bool:
         last_sign_of_life = max(run.submit_time or 0, run.app_starttime or 0)
         return time.time() - last_sign_of_life > STUCK_AFTER.total_seconds()
     return _status_of(run) != Status.COMPLETED
+
+
+def _is_outdated(week: Row, runs: dict[tuple[date, int], Row]) -> bool:
+    """Whether a daily job has run for one of the week's days since the week was joined."""
+    daily_runs = (runs.get((day, job)) for day in days_before(week.job_date) for job in DAILY_JOBS)
+    return any(run.last_seq > week.last_seq for run in daily_runs if run)

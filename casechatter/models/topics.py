@@ -7,7 +7,7 @@ filler. No stop list is needed for any language.
 
 from __future__ import annotations
 
-from pyspark.ml.clustering import LDA
+from pyspark.ml.clustering import LDA, LDAModel
 from pyspark.ml.feature import CountVectorizerModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Window
@@ -26,39 +26,25 @@ MAX_SHARE_OF_TWEETS = 0.1
 # How far a word's spread over countries may lie from that of all tweets; see ``thematic_words``.
 MAX_COUNTRY_SKEW = 0.5
 
-_RESULT = "country string, week_start date, topic int, top_words string, tweets bigint, share double"
-
 
 def topic_shares(tweets: DataFrame, topics: int = 12, iterations: int = 30, seed: int = 1) -> DataFrame:
     """Per country and week: each ``topic``, its ``top_words``, its ``tweets`` and their ``share``.
 
-    A tweet belongs to its strongest topic. Tweets without any thematic word belong to none, so the
-    shares of a country and week sum to 1 over those that do.
+    A tweet belongs to its strongest topic, or to the null topic if it has no thematic word. The
+    shares of a country and week sum to 1.
     """
     texts = tweets.where(has_country()).select("country", week_start(folder_date()).alias("week_start"), "tweet")
-    vocabulary = thematic_words(texts)
-    if not vocabulary:
-        return tweets.sparkSession.createDataFrame([], _RESULT)
-    vectorizer = CountVectorizerModel.from_vocabulary(vocabulary, "tokens", "features")
-    vectors = materialize(vectorizer.transform(texts.withColumn("tokens", distinct_tokens())).drop("tweet", "tokens"))
-    corpus = vectors.where(F.size(F.unwrap_udt("features").getField("indices")) > 0)
-    cores = tweets.sparkSession.sparkContext.defaultParallelism
-    if len(corpus.inputFiles()) < cores:
-        corpus = materialize(corpus.repartition(cores))
-
-    model = _lda(topics, iterations, corpus.count(), seed).fit(corpus)
-    weights = model.topicsMatrix().toArray()
-    labels = [" ".join(vocabulary[word] for word in (-topic).argsort()[:WORDS_PER_LABEL]) for topic in weights.T]
-
-    strongest = F.array_position("mixture", F.array_max("mixture")).cast("int") - 1
-    counts = (
-        model.transform(corpus)
-        .withColumn("mixture", vector_to_array("topicDistribution"))
-        .groupBy("country", "week_start", strongest.alias("topic"))
-        .agg(F.count("*").alias("tweets"))
-    )
+    if vocabulary := thematic_words(texts):
+        vectors = _word_vectors(texts, vocabulary)
+        corpus = vectors.where(F.size(F.unwrap_udt("features").getField("indices")) > 0)
+        model = _lda(topics, iterations, corpus.count(), seed).fit(corpus)
+        assigned, labels = _with_strongest_topic(vectors, model), _labels(model, vocabulary)
+    else:
+        assigned, labels = texts.withColumn("topic", F.lit(None).cast("int")), []
+
+    counts = assigned.groupBy("country", "week_start", "topic").agg(F.count("*").alias("tweets"))
     share = F.col("tweets") / F.sum("tweets").over(Window.partitionBy("country", "week_start"))
-    top_words = F.lit(labels)[F.col("topic")]
+    top_words = F.get(F.lit(labels).cast("array<string>"), "topic")
     return counts.select("country", "week_start", "topic", top_words.alias("top_words"), "tweets", share.alias("share"))
 
 
@@ -95,6 +81,26 @@ def thematic_words(texts: DataFrame) -> list[str]:
     return [row.word for row in thematic.orderBy(F.col("tweets").desc(), "word").take(VOCABULARY_SIZE)]
 
 
+def _word_vectors(texts: DataFrame, vocabulary: list[str]) -> DataFrame:
+    """The texts as stored ``features``, in at least one file per core because fitting is heavy per row."""
+    vectorizer = CountVectorizerModel.from_vocabulary(vocabulary, "tokens", "features")
+    vectors = materialize(vectorizer.transform(texts.withColumn("tokens", distinct_tokens())).drop("tweet", "tokens"))
+    cores = texts.sparkSession.sparkContext.defaultParallelism
+    return materialize(vectors.repartition(cores)) if len(vectors.inputFiles()) < cores else vectors
+
+
+def _with_strongest_topic(vectors: DataFrame, model: LDAModel) -> DataFrame:
+    mixtures = model.transform(vectors).withColumn("mixture", vector_to_array("topicDistribution"))
+    strongest = F.array_position("mixture", F.array_max("mixture")).cast("int") - 1
+    return mixtures.withColumn("topic", F.when(F.array_max("mixture") > 0, strongest))
+
+
+def _labels(model: LDAModel, vocabulary: list[str]) -> list[str]:
+    """Each topic's weightiest words as one text."""
+    topics = model.topicsMatrix().toArray().T
+    return [" ".join(vocabulary[word] for word in (-weights).argsort()[:WORDS_PER_LABEL]) for weights in topics]
+
+
 def _lda(topics: int, iterations: int, corpus_size: int, seed: int) -> LDA:
     """Online LDA. Its mini-batches add up to one pass over a large corpus and to several over a small one."""
     return LDA(

@@ -7,7 +7,7 @@ from contextlib import contextmanager
 from unittest import mock
 
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, DataFrameWriter
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from casechatter.storage.lake import TableSpec
 
@@ -39,3 +39,10 @@ def failing_once(rows: DataFrame) -> DataFrame:
             raise RuntimeError("This task is lost on purpose")
 
     return rows.mapInArrow(pass_on, rows.schema)
+
+
+def lose_cached_blocks(spark: SparkSession) -> None:
+    """Drop every cached partition behind Spark's back, as the loss of their executors would."""
+    context = spark.sparkContext._jsc
+    for rdd_id in context.getPersistentRDDs():
+        context.sc().env().blockManager().master().removeRdd(rdd_id, True)

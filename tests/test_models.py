@@ -162,8 +162,10 @@ def test_topics_recover_planted_themes_rather_than_languages(spark):
             words = [f"{theme}{random.randrange(40)}" for _ in range(5)] + [f"{country}{random.randrange(9)}", "the"]
             rows.append(tweet(CUTOFF, tweet=" ".join(words), country=country))
 
+    result = topic_shares(dataset_table(spark, "tweets", rows), topics=2)
+    assert rows_of(result.where("topic IS NULL"), "country", "top_words", "tweets") == [("RA", None, 1)]
     shares = defaultdict(float)
-    for row in topic_shares(dataset_table(spark, "tweets", rows), topics=2).collect():
+    for row in result.where("topic IS NOT NULL").collect():
         (theme,) = {word.rstrip("0123456789") for word in row.top_words.split()}
         shares[row.country, theme] += row.share
     assert shares == pytest.approx({key: count / 400 for key, count in planted.items()}, abs=0.02)

@@ -9,6 +9,7 @@ from casechatter.session import settings
 from casechatter.sources.archive import restore_files
 from casechatter.sources.inbox import ReportInbox, TweetInbox
 from casechatter.storage.folders import Folder
+from tests.support.faults import lose_cached_blocks
 from tests.support.rows import archive_rows, dataset_table, deliver, rows_of
 
 DAY = date(2021, 1, 7)
@@ -27,6 +28,15 @@ def test_lines_keep_their_numbers_when_a_file_is_read_in_many_splits(spark, tmp_
         assert rows_of(lines) == as_rows(files)
 
 
+def test_lines_keep_their_numbers_when_executors_are_lost_and_splits_would_differ(spark, tmp_path):
+    files = {"01-07-2021.csv": LONG_FILE}
+    inbox = ReportInbox(spark, deliver(tmp_path, files))
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": 300}), inbox.lines() as lines:
+        lose_cached_blocks(spark)
+        with settings(spark, {"spark.sql.files.maxPartitionBytes": 700}):
+            assert rows_of(lines) == as_rows(files)
+
+
 def test_only_the_files_of_the_wanted_days_are_read(spark, tmp_path):
     names = ["a/01-07-2021.csv", "a/b/01-08-2021.csv", "a/01-07-2021.csv.bak", "a/02-30-2021.csv"]
     inbox = ReportInbox(spark, deliver(tmp_path, dict.fromkeys(names, ["x"])))
