@@ -39,7 +39,8 @@ def load_reports(
 
     ``source`` is the input folder, or a line archive. A file with an unknown header loads nothing
     and is flagged as failed in ``report_files``; the other files of its date still load. A rerun
-    replaces the dates' rows in all three tables. The run is recorded in the ledger.
+    replaces the dates' rows in all three tables, merged reissues included. The run is recorded in
+    the ledger.
 
     A country name without an exact match stays as written, unless ``search_names`` asks for the
     nearest country instead.

@@ -1,7 +1,8 @@
 """From raw files to the daily and weekly tables: the scheduled run, backfills and restarts.
 
 All three ask the ledger what is left to do and then run each job once for all of its dates. The
-date is a grouping key like any other, so a year takes the same Spark stages as a day.
+date is a grouping key like any other, so a year takes the same Spark stages as a day. The two daily
+jobs share no table and run side by side.
 """
 
 from __future__ import annotations
@@ -9,10 +10,12 @@ from __future__ import annotations
 import logging
 import time
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from datetime import date, timedelta
 from itertools import chain
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, Row
 
 from casechatter.functions.dates import WEDNESDAY, date_range, days_before, utc_today
@@ -88,9 +91,12 @@ class Schedule:
     def _catch_up(self, days: list[date], run_dates: list[date], is_due: Callable[[Row | None], bool]) -> list[Attempt]:
         wednesdays = [day for day in run_dates if day.weekday() == WEDNESDAY]
         runs = self._ledger.runs(chain(days, wednesdays, *map(days_before, wednesdays)))
-        attempts = []
-        for job in DAILY_JOBS:
-            attempts += self._attempt(job, {day: runs.get((day, job)) for day in days if is_due(runs.get((day, job)))})
+        started = []
+        with ThreadPoolExecutor(len(DAILY_JOBS)) as threads:
+            for job in DAILY_JOBS:
+                due = {day: runs.get((day, job)) for day in days if is_due(runs.get((day, job)))}
+                started.append(threads.submit(inheritable_thread_target(self._lake.spark)(self._attempt), job, due))
+        attempts = [attempt for future in started for attempt in future.result()]
 
         failed = {attempt.day for attempt in attempts if attempt.error}
         redone = {attempt.day for attempt in attempts}

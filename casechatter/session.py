@@ -4,6 +4,9 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Mapping
 from contextlib import AbstractContextManager, contextmanager
+from threading import Lock
+from typing import NamedTuple
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import SparkSession
 
@@ -15,6 +18,17 @@ _DEFAULTS = {
 }
 
 
+class _Held(NamedTuple):
+    """A setting's value outside all ``settings`` blocks, and those that the open blocks have asked for."""
+
+    original: str | None
+    values: list[object]
+
+
+_held_values: WeakKeyDictionary[SparkSession, dict[str, _Held]] = WeakKeyDictionary()
+_settings_lock = Lock()
+
+
 def build_session(master: str | None = None, options: Mapping[str, object] | None = None) -> SparkSession:
     """A session in UTC. Without ``master`` the one given to ``spark-submit`` applies."""
     builder = SparkSession.builder.appName("casechatter")
@@ -25,18 +39,26 @@ def build_session(master: str | None = None, options: Mapping[str, object] | Non
 
 @contextmanager
 def settings(spark: SparkSession, values: Mapping[str, object]) -> Iterator[None]:
-    """Change some of the session's settings for the length of a ``with`` block."""
-    before = {name: spark.conf.get(name, None) for name in values}
-    for name, value in values.items():
-        spark.conf.set(name, value)
+    """Change some of the session's settings for the length of a ``with`` block.
+
+    The blocks of several threads may end in any order; the last one restores the original values.
+    """
+    with _settings_lock:
+        held = _held_values.setdefault(spark, {})
+        for name, value in values.items():
+            held.setdefault(name, _Held(spark.conf.get(name, None), [])).values.append(value)
+            spark.conf.set(name, value)
     try:
         yield
     finally:
-        for name, value in before.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)
+        with _settings_lock:
+            for name, value in values.items():
+                held[name].values.remove(value)
+                remaining = held[name].values[-1] if held[name].values else held.pop(name).original
+                if remaining is None:
+                    spark.conf.unset(name)
+                else:
+                    spark.conf.set(name, remaining)
 
 
 def many_folders(spark: SparkSession) -> AbstractContextManager[None]:
