@@ -142,6 +142,18 @@ def stream_tweets(lake: Lake, tweet_folder, every=None) -> None:
     file_streams.land_tweets(lake, tweet_folder, every).awaitTermination()
 
 
+@command
+def stream_summaries(lake: Lake, every=None) -> None:
+    """Keep hourly_tweet_counts, live_top_tags, tag_activity and unique_tweets current from landed_tweets."""
+    landed = lake.table(file_streams.LANDED_TWEETS).stream()
+    tweet_streams.track_hourly_counts(lake, landed, every)
+    tweet_streams.track_top_tags(lake, landed, every)
+    tweet_streams.track_tag_activity(lake, landed, every)
+    tweet_streams.track_unique_tweets(lake, landed, every)
+    if every:
+        lake.spark.streams.awaitAnyTermination()
+
+
 @command
 def stream_reports(lake: Lake, report_folder, every=None, countries=None) -> None:
     """Add new report files to live_report_totals."""

@@ -122,6 +122,10 @@ class Table:
     def read_days(self, days: Days) -> DataFrame:
         return self.read().where(on_days(days, self.spec.dated_by))
 
+    def stream(self) -> DataFrame:
+        """The rows as they arrive, for a table that is only ever appended to."""
+        return self.spark.readStream.table(self.name)
+
     def is_empty(self) -> bool:
         """Whether nothing has been written yet, judged by the folder alone."""
         return not self.folder.holds_data()

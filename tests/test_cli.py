@@ -58,6 +58,24 @@ def test_single_jobs_hand_their_tables_on(run, report_folder, tweet_folder, tmp_
     assert run("sql", statement="SELECT country, tweets, confirmed FROM weekly_join") == [["DE", "1", "210"]]
 
 
+def test_the_live_summaries_follow_the_landed_tweets(run, tweet_folder, tmp_path):
+    for late_files in ({}, {"feed/2021/01/04/late.txt": ["1;'Bleibt gesund';DE;2;3;['Masken']"]}):
+        deliver(tmp_path / "tweets", late_files)
+        run("stream-tweets", tweet_folder=tweet_folder)
+        run("stream-summaries")
+    tables = "unique_tweets NATURAL JOIN live_top_tags NATURAL JOIN tag_activity"
+    shown = run("sql", statement=f"SELECT day, deliveries, hashtag, tweets FROM {tables}")
+    assert shown == [["2021-01-04", "2", "masken", "2"]]
+
+
+def test_the_other_loads_fill_their_tables(run, report_folder, tweet_folder):
+    run("load-states", report_folder=report_folder, start="2021-01-05")
+    run("stream-reports", report_folder=report_folder)
+    run("parse-tweets", tweet_folder=tweet_folder, start="2021-01-05")
+    tables = "state_totals NATURAL JOIN live_report_totals JOIN parsed_tweets USING (country)"
+    assert run("sql", statement=f"SELECT country, confirmed, tweet FROM {tables}") == [["DE", "200", "Bleibt gesund"]]
+
+
 def test_a_failed_job_fails_the_command(run, tweet_folder, tmp_path):
     with pytest.raises(ExceptionGroup):
         run("run-day", report_folder=tmp_path / "absent", tweet_folder=tweet_folder, day="2021-01-05")
