@@ -17,6 +17,7 @@ from casechatter.functions.numbers import whole_number
 from casechatter.sources.inbox import FEED_FOLDER
 
 # A record's fields and the separators between them, in order; a closing bracket ends the line.
+# As a plain pattern that is ^(.*?);'(.*?)';(.*?);(.*?);(.*?);\[(.*?)\]$
 FIELDS = ("tweet_time", "tweet", "country", "followers", "tweet_id", "hashtags")
 SEPARATORS = (";'", "';", ";", ";", ";[")
 NUMBER_TYPES = {"tweet_time": "bigint", "followers": "int", "tweet_id": "bigint"}

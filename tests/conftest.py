@@ -24,6 +24,8 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
             "spark.sql.shuffle.partitions": 8,
             "spark.driver.memory": "3g",
             "spark.buffer.pageSize": "2m",
+            "spark.sql.codegen.cache.maxEntries": 1000,
+            "spark.sql.ui.explainMode": "simple",
             "spark.ui.showConsoleProgress": "false",
             "spark.sql.warehouse.dir": str(folder / "warehouse"),
         },
