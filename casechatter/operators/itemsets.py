@@ -30,6 +30,19 @@ def item_counts(baskets: DataFrame) -> DataFrame:
     return baskets.select(F.explode("items").alias("item"), "weight").groupBy("item").agg(_total_weight())
 
 
+def prune_long_baskets(baskets: DataFrame, frequent: DataFrame) -> DataFrame:
+    """Cut each long basket down to the ``frequent`` table's values of ``item``.
+
+    No frequent set holds a rare item, so this loses none, and a basket stuffed with thousands of
+    one-off items gives no pairs at all. Short baskets are not worth the shuffle.
+    """
+    is_long = F.size("items") > LONG_BASKET
+    named = baskets.where(is_long).withColumn("basket", F.sha2(F.to_json("items"), 256))
+    kept = named.select("basket", "weight", F.explode("items").alias("item")).join(frequent, "item", "semi")
+    pruned = kept.groupBy("basket", "weight").agg(F.sort_array(F.collect_list("item")).alias("items"))
+    return baskets.where(~is_long).unionByName(pruned.drop("basket"))
+
+
 def pair_counts(baskets: DataFrame) -> DataFrame:
     """``item_1`` < ``item_2`` and the ``weight`` of the baskets that hold both."""
     pairs = _first_items(baskets).select("item_1", F.explode("items").alias("item_2"), "weight")
@@ -44,7 +57,8 @@ def frequent_sets(baskets: DataFrame, min_weight: int, max_size: int) -> DataFra
     would list all 2^n subsets of a long basket that is repeated a few times.
     """
     frequent = materialize(item_counts(baskets).where(F.col("weight") >= min_weight))
-    prefixes = _first_items(baskets).join(frequent.select(F.col("item").alias("item_1")), "item_1", "semi")
+    starts = _first_items(prune_long_baskets(baskets, frequent))
+    prefixes = starts.join(frequent.select(F.col("item").alias("item_1")), "item_1", "semi")
     allowed_endings, found = frequent.select("item"), []
     for size in range(2, max_size + 1):
         key = [f"item_{position}" for position in range(1, size + 1)]

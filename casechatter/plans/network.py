@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from casechatter.functions.text import is_counted, tags
 from casechatter.operators.graph import connected_components, page_rank
-from casechatter.operators.itemsets import collect_baskets, frequent_sets, item_counts, pair_counts
+from casechatter.operators.itemsets import collect_baskets, frequent_sets, item_counts, pair_counts, prune_long_baskets
 from casechatter.storage.scratch import materialize
 
 
@@ -19,7 +19,7 @@ def tag_pairs(tweets: DataFrame, min_together: int = 2) -> DataFrame:
     baskets = _tag_baskets(tweets)
     singles = materialize(item_counts(baskets).where(F.col("weight") >= min_together))
     return (
-        pair_counts(baskets)
+        pair_counts(prune_long_baskets(baskets, singles))
         .toDF("hashtag_a", "hashtag_b", "together")
         .where(F.col("together") >= min_together)
         .join(singles.toDF("hashtag_a", "tweets_a"), "hashtag_a")

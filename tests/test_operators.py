@@ -1,6 +1,7 @@
 """The general operators, against brute-force versions."""
 
 from collections import Counter, defaultdict
+from datetime import date
 from itertools import combinations, pairwise
 from random import Random
 
@@ -9,8 +10,9 @@ from pyspark.sql import functions as F
 from casechatter.operators import itemsets
 from casechatter.operators.graph import connected_components, page_rank
 from casechatter.operators.ranking import in_rank_order, top_k
+from casechatter.plans.network import frequent_tag_sets, tag_pairs
 from tests.support.compare import assert_same_rows
-from tests.support.rows import frame, rows_of
+from tests.support.rows import dataset_table, frame, rows_of, tweet
 
 
 def test_top_k_lists_each_group_best_first(spark):
@@ -57,3 +59,11 @@ def test_pairs_and_frequent_sets_are_exact_when_long_baskets_are_shared(spark, m
     frequent = [(list(subset), count) for subset, count in counts.items() if count >= 6]
     assert rows_of(itemsets.pair_counts(baskets)) == sorted(pairs)
     assert rows_of(itemsets.frequent_sets(baskets, min_weight=6, max_size=4)) == sorted(frequent)
+
+
+def test_a_tweet_stuffed_with_one_off_tags_is_not_expanded_into_their_pairs(spark):
+    day, stuffing = date(2021, 1, 7), ", ".join(f"'x{number}'" for number in range(100_000))
+    rows = [tweet(day, hashtags="'a', 'z'")] * 2 + [tweet(day, hashtags=f"'a', 'z', {stuffing}")]
+    tweets = dataset_table(spark, "tweets", rows)
+    assert rows_of(tag_pairs(tweets)) == [("a", "z", 3, 3, 3, 1.0)]
+    assert rows_of(frequent_tag_sets(tweets)) == [("a, z", 2, 3, 1.0)]
