@@ -21,7 +21,8 @@ def daily_tweet_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_hashtags_view(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dashboard view of each country's top ten hashtags per day."""
-    terms.daily_summary(tweets(spark, data_dir), with_words=False).createOrReplaceTempView("dataset_tweet_summary")
+    summary = terms.daily_summary(tweet_texts(spark, data_dir), with_words=False)
+    summary.createOrReplaceTempView("dataset_tweet_summary")
     return register_top_hashtags(spark, "dataset_tweet_summary")
 
 
