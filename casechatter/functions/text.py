@@ -15,6 +15,7 @@ _TOKEN = r"https?://\S+|&\w+;|([\p{L}\p{M}\p{N}_@#][\p{L}\p{M}\p{N}_']*)"
 
 # No character beyond the first three Unicode planes has a decomposition.
 _END_OF_DECOMPOSABLE = 0x30000
+_HANGUL_SYLLABLE = "[\uac00-\ud7a3]"
 
 
 def is_counted() -> Column:
@@ -55,11 +56,27 @@ def distinct_tags() -> Column:
 
 
 def fold_name(name: Column) -> Column:
-    """A name without outer spaces, accents and case, for comparing spellings."""
+    """A name decomposed (NFD) and without outer spaces, accents and case, for comparing spellings."""
     trimmed = F.trim(name)
     is_ascii = F.octet_length(name) == F.length(name)
     unaccented = F.regexp_replace(F.translate(trimmed, *_accented_and_base_letters()), r"\p{M}", "")
-    return F.lower(F.when(is_ascii, trimmed).otherwise(unaccented))
+    folded = F.when(is_ascii, trimmed).when(name.rlike(_HANGUL_SYLLABLE), _hangul_as_letters(unaccented))
+    return F.lower(folded.otherwise(unaccented))
+
+
+def _hangul_as_letters(text: Column) -> Column:
+    """Unicode decomposes a Hangul syllable by arithmetic into a leading letter, a vowel and maybe a final one."""
+
+    def letter(first: int, count: int, number: Column) -> Column:
+        return F.substr(F.lit("".join(map(chr, range(first, first + count)))), number.cast("int") + 1, F.lit(1))
+
+    def letters(character: Column) -> Column:
+        number = F.ascii(character) - 0xAC00
+        final = F.when(number % 28 > 0, letter(0x11A7, 28, number % 28))
+        parts = F.concat_ws("", letter(0x1100, 19, number / 588), letter(0x1161, 21, number % 588 / 28), final)
+        return F.when(character.rlike(_HANGUL_SYLLABLE), parts).otherwise(character)
+
+    return F.array_join(F.transform(F.split(text, ""), letters), "")
 
 
 @cache

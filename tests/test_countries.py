@@ -1,7 +1,11 @@
 """Resolving and searching country names."""
 
 from random import Random
+from unicodedata import normalize
 
+from pyspark.sql import functions as F
+
+from casechatter.functions.text import fold_name
 from casechatter.plans.countries import CountryList
 from casechatter.sources.standard_countries import standard_countries, standard_overrides
 from tests.support.rows import dataset_table, frame
@@ -71,3 +75,12 @@ def test_the_built_in_list_knows_the_names_that_real_reports_use(spark):
     built_in = CountryList(standard_countries(spark), standard_overrides(spark))
     resolved = built_in.resolve(names_of(spark, expected), "report_name")
     assert dict(resolved.select("report_name", "code").collect()) == expected
+
+
+def test_hangul_is_compared_letter_by_letter(spark):
+    korea = dataset_table(spark, "countries", [("KR", "KOR", "한국")])
+    country_list = CountryList(korea, dataset_table(spark, "country_overrides", []))
+    assert country_list.resolve(names_of(spark, [normalize("NFD", "한국")]), "report_name").first().code == "KR"
+    assert country_list.search(names_of(spark, ["국"])).collect() == [("국", "KR", "contains", 3)]
+    syllables = "😷" + "".join(map(chr, range(0xAC00, 0xD7A4)))
+    assert spark.range(1).select(fold_name(F.lit(f" É{syllables}"))).first()[0] == normalize("NFD", f"e{syllables}")

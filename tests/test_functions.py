@@ -94,5 +94,5 @@ def test_folding_agrees_with_unicode_decomposition(spark):
         parts = unicodedata.normalize("NFD", name.strip(" "))
         return "".join(part for part in parts if not unicodedata.category(part).startswith("M")).lower()
 
-    names = [" Côte d'Ivoire ", "ÅLAND", "Việt Nam", "Curaçao", "İzmir", "Føroyar", "Йемен", "\tRA", ""]
+    names = [" Côte d'Ivoire ", "ÅLAND", "Việt Nam", "Curac\u0327ao", "İzmir", "Føroyar", "Йемен", "\tRA", ""]
     assert applied(spark, "v string", text.fold_name(F.col("v")), names) == {name: folded(name) for name in names}
