@@ -1,82 +1,90 @@
-"""Algorithms on undirected graphs, given as tables with one row per edge: ``src`` and ``dst``."""
+"""Algorithms on undirected graphs, given by their edges or by baskets whose items are all connected."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from contextlib import ExitStack
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from casechatter.storage.scratch import materialize
+from casechatter.operators.itemsets import pair_counts
+from casechatter.storage.scratch import LatestRows, materialize, materialized
 
-# The edges of a vertex with more neighbours than this are spread over several join keys.
-NEIGHBOURS_PER_SHARD = 100_000
-_ITERATIONS_BETWEEN_CUTS = 5
+# The uses of an item that lies in more baskets than this are spread over several join keys.
+BASKETS_PER_SHARD = 100_000
+_ITERATIONS_BETWEEN_CUTS = 4
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """``vertex``, the least vertex of its ``component`` and the ``component_size``.
+    """For edges ``src``, ``dst``: each ``vertex``, the least vertex of its ``component`` and the ``component_size``.
 
     Vertices may have any orderable type. The graph is contracted until no edge is left: in each
     pass every vertex merges into the neighbour with the least hash (randomised contraction, after
     Boegeholz, Brand and Todor, 2020). A pass removes a constant share of the vertices on average,
     so even a long chain takes only logarithmically many passes, each smaller than the last.
     """
-    merges: list[DataFrame] = []
-    remaining = materialize(edges.select("src", "dst"))
-    while True:
-        leaders = _leaders(remaining, seed=len(merges))
-        merges.append(leaders)
-        remaining = materialize(_contract(remaining, leaders))
-        if remaining.isEmpty():
-            break
-
-    labels = merges.pop()
-    while merges:
-        later = labels.toDF("leader", "final_leader")
-        labels = merges.pop().join(later, "leader", "left")
-        labels = labels.select("vertex", F.coalesce("final_leader", "leader").alias("leader"))
-    labels = materialize(labels)
+    with ExitStack() as cleanup, LatestRows() as latest:
+        merges: list[DataFrame] = []
+        remaining = latest.store(edges.select("src", "dst"))
+        while True:
+            merges.append(cleanup.enter_context(materialized(_leaders(remaining, seed=len(merges)))))
+            remaining = latest.store(_contract(remaining, merges[-1]))
+            if remaining.isEmpty():
+                break
+
+        labels = merges.pop()
+        while merges:
+            later = labels.toDF("leader", "final_leader")
+            labels = merges.pop().join(later, "leader", "left")
+            labels = labels.select("vertex", F.coalesce("final_leader", "leader").alias("leader"))
+        labels = materialize(labels)
     components = labels.groupBy("leader").agg(F.min("vertex").alias("component"), F.count("*").alias("component_size"))
     # Stored rather than joined as an aggregate, so that adaptive execution can split a giant component.
     return labels.join(materialize(components), "leader").drop("leader")
 
 
 def page_rank(
-    edges: DataFrame, iterations: int, damping: float = 0.85, neighbours_per_shard: int = NEIGHBOURS_PER_SHARD
+    baskets: DataFrame, iterations: int, damping: float = 0.85, baskets_per_shard: int = BASKETS_PER_SHARD
 ) -> DataFrame:
-    """``vertex``, its number of ``neighbours`` and its PageRank ``score`` under the edges' ``weight``.
+    """Each ``item`` that shares a basket (see ``itemsets``), its number of ``neighbours`` and its PageRank ``score``.
 
-    Scores start equal and sum to 1. Each iteration is one join and one aggregation. A hub's edges
-    are split into shards and its score is sent to each, so no task handles a hub alone.
+    Two items are connected by the summed weight of their common baskets. Scores start equal and sum to 1.
+    An iteration needs no pairs: from each of its baskets, an item receives what all the basket's items
+    send, less its own part. A hub's uses are split into shards and its score is sent to each.
     """
-    arcs = _both_directions(materialize(edges), "weight")
-    degree = [F.count("*").alias("neighbours"), F.sum("weight").alias("total_weight")]
-    vertices = materialize(arcs.groupBy("src").agg(*degree))
-    vertex_count = max(vertices.count(), 1)
-    shard_count = F.ceil(F.col("neighbours") / neighbours_per_shard).cast("int")
-    links = materialize(
-        arcs.join(vertices, "src").select(
-            "src",
-            F.pmod(F.hash("dst"), shard_count).alias("shard"),
-            "dst",
-            (F.col("weight") / F.col("total_weight")).alias("share"),
-        )
-    )
-
-    each_shard = F.explode(F.sequence(F.lit(0), shard_count - 1)).alias("shard")
-    received = F.sum(F.col("score") * F.col("share"))
-    update = [F.count("*").alias("neighbours"), ((1 - damping) / vertex_count + damping * received).alias("score")]
-    scores = vertices.select("src", "neighbours", F.lit(1 / vertex_count).alias("score"))
-    for done in range(iterations):
-        if done and done % _ITERATIONS_BETWEEN_CUTS == 0:
-            scores = materialize(scores)
-        sent = scores.select("src", "score", each_shard).join(links, ["src", "shard"])
-        scores = sent.groupBy(F.col("dst").alias("src")).agg(*update)
-    return scores.withColumnRenamed("src", "vertex")
-
-
-def _both_directions(edges: DataFrame, *carried: str) -> DataFrame:
-    backwards = F.struct(F.col("dst").alias("src"), F.col("src").alias("dst"))
-    return edges.select(F.inline(F.array(F.struct("src", "dst"), backwards)), *carried)
+    shared = baskets.where(F.size("items") > 1).withColumn("basket", F.monotonically_increasing_id())
+    rows = shared.select("basket", "weight", (F.size("items") - 1).alias("others"), F.explode("items").alias("item"))
+    degree = [F.count("*").alias("baskets"), F.sum(F.col("weight") * F.col("others")).alias("total_weight")]
+    shard_count = F.ceil(F.col("baskets") / baskets_per_shard).cast("int")
+    with LatestRows() as stored_uses, LatestRows() as latest:
+        uses = stored_uses.store(rows)
+        items = latest.store(uses.groupBy("item").agg(*degree))
+        item_count = max(items.count(), 1)
+        placing = {"shard": F.pmod(F.hash("basket"), shard_count), "is_one_off": F.col("baskets") == 1}
+        uses = stored_uses.store(uses.join(items, "item").withColumns(placing).drop("baskets", "total_weight"))
+
+        each_shard = F.explode(F.sequence(F.lit(0), shard_count - 1)).alias("shard")
+        from_others = F.col("weight") * (F.sum("part").over(Window.partitionBy("basket")) - F.col("part"))
+        score = ((1 - damping) / item_count + damping * F.sum("received")).alias("score")
+        scores = items.withColumn("score", F.lit(1 / item_count))
+        for done in range(iterations):
+            if done and done % _ITERATIONS_BETWEEN_CUTS == 0:
+                scores = latest.store(scores)
+            parts = scores.select("item", (F.col("score") / F.col("total_weight")).alias("part"), each_shard)
+            received = uses.join(parts, ["item", "shard"]).withColumn("received", from_others)
+            scores = received.groupBy("item").agg(*degree, score)
+        return materialize(_neighbour_counts(uses).join(scores.select("item", "score"), "item"))
+
+
+def _neighbour_counts(uses: DataFrame) -> DataFrame:
+    """Only two items that both lie in several baskets can meet twice, so only those are paired to count once."""
+    one_off = F.col("is_one_off")
+    one_offs = F.count_if(one_off).over(Window.partitionBy("basket"))
+    certain = uses.select("item", F.when(one_off, F.col("others")).otherwise(one_offs).alias("neighbours"))
+    items = F.sort_array(F.collect_list("item")).alias("items")
+    recurring = uses.where(~one_off).groupBy("basket", "weight").agg(items).drop("basket")
+    paired = pair_counts(recurring).select(F.explode(F.array("item_1", "item_2")), F.lit(1))
+    return certain.union(paired).groupBy("item").agg(F.sum("neighbours").alias("neighbours"))
 
 
 def _leaders(edges: DataFrame, seed: int) -> DataFrame:
@@ -85,8 +93,10 @@ def _leaders(edges: DataFrame, seed: int) -> DataFrame:
     def ticket(vertex: str) -> Column:
         return F.struct(F.xxhash64(F.lit(seed), vertex).alias("hash"), F.col(vertex).alias("vertex"))
 
+    backwards = F.struct(F.col("dst").alias("src"), F.col("src").alias("dst"))
+    arcs = edges.select(F.inline(F.array(F.struct("src", "dst"), backwards)))
     least = F.min(F.least(ticket("src"), ticket("dst"))).getField("vertex")
-    return _both_directions(edges).groupBy(F.col("src").alias("vertex")).agg(least.alias("leader"))
+    return arcs.groupBy(F.col("src").alias("vertex")).agg(least.alias("leader"))
 
 
 def _contract(edges: DataFrame, leaders: DataFrame) -> DataFrame:

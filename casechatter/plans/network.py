@@ -38,8 +38,7 @@ def tag_communities(tweets: DataFrame, min_jaccard: float = 0.1) -> DataFrame:
 
 def tag_influence(tweets: DataFrame, iterations: int = 20) -> DataFrame:
     """Each tag's PageRank in the network of co-use, edges weighted by the number of shared tweets."""
-    edges = pair_counts(_tag_baskets(tweets)).toDF("src", "dst", "weight")
-    return page_rank(edges, iterations).withColumnRenamed("vertex", "hashtag")
+    return page_rank(_tag_baskets(tweets), iterations).withColumnRenamed("item", "hashtag")
 
 
 def frequent_tag_sets(

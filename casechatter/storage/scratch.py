@@ -10,7 +10,7 @@ from __future__ import annotations
 import re
 import tempfile
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -50,6 +50,27 @@ def materialized(rows: DataFrame) -> Iterator[DataFrame]:
         yield write_and_scan(rows, folder)
 
 
+class LatestRows(AbstractContextManager):
+    """For a chain of results that each build on the last: storing one removes the one before it.
+
+    The latest is removed at the end of a ``with`` block, or else when the application ends.
+    """
+
+    def __init__(self) -> None:
+        self._folder: OwnFolder | None = None
+
+    def store(self, rows: DataFrame) -> DataFrame:
+        folder = scratch_folder(rows.sparkSession, "rows")
+        stored = write_and_scan(rows, folder)
+        self.__exit__()
+        self._folder = folder
+        return stored
+
+    def __exit__(self, *_) -> None:
+        if self._folder:
+            self._folder.remove()
+
+
 def write_and_scan(rows: DataFrame, folder: OwnFolder) -> DataFrame:
     rows.write.mode("append").parquet(str(folder))
     return rows.sparkSession.read.schema(rows.schema).parquet(str(folder))

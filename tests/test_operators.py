@@ -2,7 +2,8 @@
 
 from collections import Counter, defaultdict
 from datetime import date
-from itertools import combinations, pairwise
+from itertools import combinations, pairwise, permutations
+from pathlib import Path
 from random import Random
 
 from pyspark.sql import functions as F
@@ -10,7 +11,8 @@ from pyspark.sql import functions as F
 from casechatter.operators import itemsets
 from casechatter.operators.graph import connected_components, page_rank
 from casechatter.operators.ranking import in_rank_order, top_k
-from casechatter.plans.network import frequent_tag_sets, tag_pairs
+from casechatter.plans.network import frequent_tag_sets, tag_influence, tag_pairs
+from casechatter.storage.scratch import scratch_folder
 from tests.support.compare import assert_same_rows
 from tests.support.rows import dataset_table, frame, rows_of, tweet
 
@@ -29,21 +31,26 @@ def test_components_follow_long_chains_and_hubs(spark):
     assert rows_of(connected_components(frame(spark, "src int, dst int", edges))) == sorted(expected)
 
 
-def test_page_rank_is_exact_when_a_hub_is_split_into_shards(spark):
-    edges = [(0, leaf, leaf % 3 + 1) for leaf in range(1, 30)] + [(1, 2, 5), (2, 3, 1), (40, 41, 2)]
-    weights = defaultdict(dict)
-    for one, other, weight in edges:
-        weights[one][other] = weights[other][one] = weight
+def test_page_rank_is_exact_when_a_hub_is_split_into_shards_and_leaves_only_its_result(spark):
+    baskets = [([0, leaf], leaf % 3 + 1) for leaf in range(1, 30)]
+    baskets += [([0, 1, 2, 3, 50, 51], 5), ([40, 41], 2), ([60], 9)]
+    weights = defaultdict(Counter)
+    for items, weight in baskets:
+        for one, other in permutations(items, 2):
+            weights[one][other] += weight
     scores = dict.fromkeys(weights, 1 / len(weights))
-    for _ in range(7):
+    for _ in range(9):
         sent = {vertex: score / sum(weights[vertex].values()) for vertex, score in scores.items()}
         scores = {
             vertex: 0.15 / len(weights) + 0.85 * sum(sent[other] * weight for other, weight in neighbours.items())
             for vertex, neighbours in weights.items()
         }
 
-    ranked = page_rank(frame(spark, "src int, dst int, weight bigint", edges), iterations=7, neighbours_per_shard=4)
+    scratch = Path(scratch_folder(spark, "marker").bare_path).parent
+    before = set(scratch.iterdir())
+    ranked = page_rank(frame(spark, "items array<int>, weight bigint", baskets), iterations=9, baskets_per_shard=4)
     assert_same_rows(ranked.collect(), [(vertex, len(weights[vertex]), score) for vertex, score in scores.items()])
+    assert len(set(scratch.iterdir()) - before) == 1
 
 
 def test_pairs_and_frequent_sets_are_exact_when_long_baskets_are_shared(spark, monkeypatch):
@@ -67,3 +74,4 @@ def test_a_tweet_stuffed_with_one_off_tags_is_not_expanded_into_their_pairs(spar
     tweets = dataset_table(spark, "tweets", rows)
     assert rows_of(tag_pairs(tweets)) == [("a", "z", 3, 3, 3, 1.0)]
     assert rows_of(frequent_tag_sets(tweets)) == [("a, z", 2, 3, 1.0)]
+    assert rows_of(tag_influence(tweets, iterations=2).groupBy("neighbours").count()) == [(100_001, 100_002)]
