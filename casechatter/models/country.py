@@ -30,26 +30,27 @@ class CountryModel:
         self._codes = countries.select(F.col("alpha_2").alias("country"))
         self._until = until
         training = self._labelled(tweets).where(folder_date() <= until)
-        self._evidence = Evidence(training.select(_terms().alias("terms"), F.array("country").alias("labels")))
+        evidence = Evidence(training.select(_terms().alias("terms"), F.array("country").alias("labels")))
 
         seen, expected = F.col("together"), F.col("expected")
         significance = 2 * (seen * F.ln(seen / expected) - seen + expected)
         log_lift = F.ln((seen + SMOOTHING) / (expected + SMOOTHING))
-        significant = self._evidence.associations(min_together=2).where(significance >= MIN_SIGNIFICANCE)
-        weights = significant.select("term", "label", "prior", log_lift.alias("weight"))
-        self.weights = materialize(weights.unionByName(self._evidence.fallback(1).withColumn("weight", F.lit(0.0))))
+        significant = evidence.associations(min_together=2).where(significance >= MIN_SIGNIFICANCE)
+        self.weights = materialize(significant.select("term", "label", "prior", log_lift.alias("weight")))
+        self._commonest = evidence.commonest(1)
 
     def predict(self, tweets: DataFrame) -> DataFrame:
         """``predicted_country`` for each ``tweet_id`` that has no country or came after the training days."""
         wanted = (F.col("country") == "") | (folder_date() > self._until)
         targets = tweets.where(wanted & F.col("tweet_id").isNotNull() & F.col("tweet").isNotNull())
         score = F.sum("weight") + F.ln(F.max("prior"))
-        best = best_labels(targets.select("tweet_id", "tweet", "hashtags"), _terms(), self.weights, score, count=1)
+        fallback = [{"label": label, "prior": prior, "weight": 0.0} for label, prior in self._commonest]
+        best = best_labels(targets.select("tweet_id", "tweet", "hashtags"), _terms(), self.weights, fallback, score, 1)
         return best.select("tweet_id", F.col("label").alias("predicted_country"))
 
     def accuracy(self, predictions: DataFrame, tweets: DataFrame) -> DataFrame:
         """The share of later labelled tweets guessed right, beside that of always naming the commonest country."""
-        commonest = [label for label, _ in self._evidence.commonest(1)]
+        commonest = [label for label, _ in self._commonest]
         held_out = self._labelled(tweets).where(folder_date() > self._until).join(predictions, "tweet_id")
         return held_out.agg(
             F.count("*").alias("held_out_rows"),

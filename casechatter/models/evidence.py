@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from casechatter.operators.ranking import top_k
 from casechatter.storage.scratch import materialize
 
-# A term that every text is taken to hold. No real term is empty.
+# For counting only, a term that every text is taken to hold. No real term is empty.
 ANY_TEXT = ""
 # A term speaks for a label only if they meet at least this much more often than by chance.
 MIN_LIFT = 2
@@ -43,31 +43,33 @@ class Evidence:
 
     def associations(self, min_together: int) -> DataFrame:
         """``term`` and ``label`` with their count ``together`` and the one ``expected`` by chance."""
-        terms = self._counts.where(F.col("label").isNull() & (F.col("together") >= min_together))
+        frequent = self._counts.where((F.col("term") != ANY_TEXT) & (F.col("together") >= min_together))
+        terms = frequent.where(F.col("label").isNull())
         return (
-            self._counts.where(F.col("together") >= min_together)
-            .join(self.priors(), "label")
+            frequent.join(self.priors(), "label")
             .join(terms.select("term", F.col("together").alias("term_count")), "term")
             .withColumn("expected", F.col("term_count") * F.col("prior"))
             .where(F.col("together") >= MIN_LIFT * F.col("expected"))
         )
 
-    def fallback(self, count: int) -> DataFrame:
-        """The commonest labels as evidence of ``ANY_TEXT``, so that every text gets an answer."""
-        ranked = self.priors().orderBy(F.col("prior").desc(), "label").limit(count)
-        return ranked.withColumn("term", F.lit(ANY_TEXT))
 
-
-def best_labels(targets: DataFrame, terms: Column, model: DataFrame, score: Column, count: int) -> DataFrame:
+def best_labels(
+    targets: DataFrame, terms: Column, model: DataFrame, fallback: list[dict], score: Column, count: int
+) -> DataFrame:
     """For each ``tweet_id`` of ``targets`` its ``count`` best labels, one per row with ``rank_no``.
 
-    ``score`` aggregates a label's rows of ``model`` that the tweet's ``terms`` match. Where an id has
-    several texts, the least stands for all. That step partitions the tweets by id, so nothing is
-    shuffled again as long as the model is small enough to broadcast. A tweet for which the model has
-    no row at all gets a null label.
+    ``score`` aggregates a label's rows of ``model`` that the tweet's ``terms`` match. The few ``fallback``
+    rows, which have no term, are added to every tweet after that join, so that each gets an answer; without
+    any it is a null label. Where an id has several texts, the least stands for all.
     """
     texts = [name for name in targets.columns if name != "tweet_id"]
     once = targets.groupBy("tweet_id").agg(F.min(F.struct(*texts)).alias("text")).select("tweet_id", "text.*")
-    uses = once.select("tweet_id", F.explode(F.array_append(terms, ANY_TEXT)).alias("term"))
-    scored = uses.join(model, "term", "left").groupBy("tweet_id", "label").agg(score.alias("score"))
+    matched = once.select("tweet_id", F.explode_outer(terms).alias("term")).join(model, "term").drop("term")
+    fields = model.drop("term").schema
+    rows = [
+        F.struct(*(F.lit(row.get(field.name)).cast(field.dataType).alias(field.name) for field in fields))
+        for row in fallback or [{}]
+    ]
+    evidence = matched.unionByName(once.select("tweet_id", F.inline(F.array(*rows))))
+    scored = evidence.groupBy("tweet_id", "label").agg(score.alias("score"))
     return top_k(scored, ["tweet_id"], [F.col("score").desc_nulls_last(), "label"], count)

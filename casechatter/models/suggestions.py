@@ -35,13 +35,13 @@ class TagModel:
         to_beat = min((prior for _, prior in self._commonest), default=0)
         estimates = evidence.associations(min_together=3).select("term", "label", probability.alias("weight"))
         useful = estimates.where(F.col("weight") > to_beat)
-        best = top_k(useful, ["term"], [F.col("weight").desc(), "label"], count).drop("rank_no")
-        self.weights = materialize(best.unionByName(evidence.fallback(count).withColumnRenamed("prior", "weight")))
+        self.weights = materialize(top_k(useful, ["term"], [F.col("weight").desc(), "label"], count).drop("rank_no"))
 
     def predict(self, tweets: DataFrame) -> DataFrame:
         """``suggestions``, best first, for each ``tweet_id`` after the training days, tagged or not."""
         targets = tweets.where(folder_date() > self._until).select("tweet_id", "tweet").dropna()
-        best = best_labels(targets, distinct_tokens(), self.weights, F.max("weight"), self._count)
+        fallback = [{"label": label, "weight": prior} for label, prior in self._commonest]
+        best = best_labels(targets, distinct_tokens(), self.weights, fallback, F.max("weight"), self._count)
         suggestions = in_rank_order("label", keep=F.col("label").isNotNull())
         return best.groupBy("tweet_id").agg(suggestions.alias("suggestions"))
 

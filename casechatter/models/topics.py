@@ -1,114 +1,116 @@
 """Themes in the tweet text, found by latent Dirichlet allocation (LDA).
 
-On a multilingual feed, plain LDA finds the languages, whose shares per country say nothing. So the
-vocabulary keeps only words that countries use at similar rates and that are not so common as to be
-filler. No stop list is needed for any language.
+On a multilingual feed, plain LDA finds the languages, whose shares per country say nothing. So only
+*thematic* words count: those that countries use at similar rates and that are not so common as to be
+filler. No stop list is needed for any language. All thematic words stay, in a table that is joined to the
+tweets; the model sees their hashes, so its size does not depend on their number.
 """
 
 from __future__ import annotations
 
-from pyspark.ml.clustering import LDA, LDAModel
-from pyspark.ml.feature import CountVectorizerModel
+from pyspark.ml.clustering import LDA
+from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from casechatter.functions.dates import folder_date, week_start
 from casechatter.functions.text import distinct_tokens, has_country
-from casechatter.storage.scratch import materialize
+from casechatter.operators.ranking import in_rank_order, top_k
+from casechatter.session import settings
+from casechatter.storage.scratch import LatestRows, materialize
 
 WORDS_PER_LABEL = 5
+HASHED_FEATURES = 1 << 16
 
-# The size of the model. Words beyond it are too rare to define a theme; their tweets still count.
-VOCABULARY_SIZE = 2000
 MIN_TWEETS_PER_WORD = 10
 MAX_SHARE_OF_TWEETS = 0.1
 # How far a word's spread over countries may lie from that of all tweets; see ``thematic_words``.
 MAX_COUNTRY_SKEW = 0.5
 
+_WEEK = ["country", "week_start"]
+# Fitting is heavy per row, so even a few kilobytes are worth a core.
+_SMALL_TASKS = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "32k"}
 
-def topic_shares(tweets: DataFrame, topics: int = 12, iterations: int = 30, seed: int = 1) -> DataFrame:
+
+def topic_shares(
+    tweets: DataFrame, topics: int = 12, passes: int = 15, features: int = HASHED_FEATURES, seed: int = 1
+) -> DataFrame:
     """Per country and week: each ``topic``, its ``top_words``, its ``tweets`` and their ``share``.
 
-    A tweet belongs to its strongest topic, or to the null topic if it has no thematic word. The
-    shares of a country and week sum to 1.
+    The model is fitted in ``passes`` over all tweets, those without a country included. A tweet belongs
+    to its strongest topic, or to the null topic if it has no thematic word. The shares of a country and
+    week sum to 1. A larger vocabulary wants more hashed ``features``, so that fewer words share one.
     """
-    texts = tweets.where(has_country()).select("country", week_start(folder_date()).alias("week_start"), "tweet")
-    if vocabulary := thematic_words(texts):
-        vectors = _word_vectors(texts, vocabulary)
-        corpus = vectors.where(F.size(F.unwrap_udt("features").getField("indices")) > 0)
-        model = _lda(topics, iterations, corpus.count(), seed).fit(corpus)
-        assigned, labels = _with_strongest_topic(vectors, model), _labels(model, vocabulary)
-    else:
-        assigned, labels = texts.withColumn("topic", F.lit(None).cast("int")), []
+    texts = tweets.select("country", week_start(folder_date()).alias("week_start"), distinct_tokens().alias("words"))
+    with LatestRows() as latest, settings(tweets.sparkSession, _SMALL_TASKS):
+        texts = latest.store(texts.withColumn("row", F.monotonically_increasing_id()))
+        # A null word for every tweet keeps those without any thematic one.
+        uses = texts.select("row", *_WEEK, F.explode("words").alias("word")).join(thematic_words(texts), "word", "semi")
+        uses = uses.unionByName(texts.drop("words"), allowMissingColumns=True)
+        texts = latest.store(uses.groupBy("row", *_WEEK).agg(F.collect_list("word").alias("words")))
+        assigned = materialize(_with_topics(texts, topics, passes, features, seed))
 
-    counts = assigned.groupBy("country", "week_start", "topic").agg(F.count("*").alias("tweets"))
-    share = F.col("tweets") / F.sum("tweets").over(Window.partitionBy("country", "week_start"))
-    top_words = F.get(F.lit(labels).cast("array<string>"), "topic")
-    return counts.select("country", "week_start", "topic", top_words.alias("top_words"), "tweets", share.alias("share"))
+    counts = assigned.where(has_country()).groupBy(*_WEEK, "topic").agg(F.count("*").alias("tweets"))
+    share = F.col("tweets") / F.sum("tweets").over(Window.partitionBy(*_WEEK))
+    labelled = counts.join(materialize(_labels(assigned)), "topic", "left")
+    return labelled.select(*_WEEK, "topic", "top_words", "tweets", share.alias("share"))
 
 
-def thematic_words(texts: DataFrame) -> list[str]:
-    """The commonest words that are neither filler nor bound to a language or country.
+def thematic_words(texts: DataFrame) -> DataFrame:
+    """Each ``word`` of the texts' ``words`` that is neither rare, filler nor bound to a language or country.
 
     A word's skew is the squared distance between its shares per country and those of all tweets,
-    relative to the squared length of the latter. It is estimated from pairs of different tweets,
-    which keeps rare words from looking skewed by chance.
+    relative to the squared length of the latter. It is estimated from pairs of different tweets with a
+    country, which keeps rare words from looking skewed by chance.
     """
-    countries = materialize(texts.groupBy("country").agg(F.count("*").alias("country_tweets")))
-    total, sum_of_squares = countries.agg(F.sum("country_tweets"), F.sum(F.pow("country_tweets", 2))).first()
-    if not total:
-        return []
-    overall = sum_of_squares / total**2
+    countries = materialize(texts.where(has_country()).groupBy("country").agg(F.count("*").alias("country_tweets")))
+    located_total, sum_of_squares = countries.agg(F.sum("country_tweets"), F.sum(F.pow("country_tweets", 2))).first()
+    overall = F.lit(sum_of_squares / located_total**2 if located_total else None)
 
-    uses, tweets = F.col("count").cast("double"), F.col("tweets").cast("double")
+    uses = F.when(F.col("country_tweets").isNotNull(), F.col("count").cast("double"))
     words = (
-        texts.select("country", F.explode(distinct_tokens()).alias("word"))
+        texts.select("country", F.explode("words").alias("word"))
         .groupBy("word", "country")
         .count()
-        .join(countries, "country")
+        .join(countries, "country", "left")
         .groupBy("word")
         .agg(
             F.sum("count").alias("tweets"),
+            F.sum(uses).alias("located"),
             F.sum(uses * (uses - 1)).alias("same_country_pairs"),
-            F.sum(uses * F.col("country_tweets") / total).alias("agreement"),
+            F.sum(uses * F.col("country_tweets") / located_total).alias("agreement"),
         )
     )
-    own = F.try_divide("same_country_pairs", tweets * (tweets - 1))
-    skew = (own - 2 * F.col("agreement") / tweets + overall) / overall
-    is_neither_rare_nor_filler = tweets.between(MIN_TWEETS_PER_WORD, MAX_SHARE_OF_TWEETS * total)
-    thematic = words.where(is_neither_rare_nor_filler & (skew <= MAX_COUNTRY_SKEW))
-    return [row.word for row in thematic.orderBy(F.col("tweets").desc(), "word").take(VOCABULARY_SIZE)]
-
-
-def _word_vectors(texts: DataFrame, vocabulary: list[str]) -> DataFrame:
-    """The texts as stored ``features``, in at least one file per core because fitting is heavy per row."""
-    vectorizer = CountVectorizerModel.from_vocabulary(vocabulary, "tokens", "features")
-    vectors = materialize(vectorizer.transform(texts.withColumn("tokens", distinct_tokens())).drop("tweet", "tokens"))
-    cores = texts.sparkSession.sparkContext.defaultParallelism
-    return materialize(vectors.repartition(cores)) if len(vectors.inputFiles()) < cores else vectors
-
-
-def _with_strongest_topic(vectors: DataFrame, model: LDAModel) -> DataFrame:
-    mixtures = model.transform(vectors).withColumn("mixture", vector_to_array("topicDistribution"))
-    strongest = F.array_position("mixture", F.array_max("mixture")).cast("int") - 1
-    return mixtures.withColumn("topic", F.when(F.array_max("mixture") > 0, strongest))
-
-
-def _labels(model: LDAModel, vocabulary: list[str]) -> list[str]:
-    """Each topic's weightiest words as one text."""
-    topics = model.topicsMatrix().toArray().T
-    return [" ".join(vocabulary[word] for word in (-weights).argsort()[:WORDS_PER_LABEL]) for weights in topics]
-
-
-def _lda(topics: int, iterations: int, corpus_size: int, seed: int) -> LDA:
-    """Online LDA. Its mini-batches add up to one pass over a large corpus and to several over a small one."""
-    return LDA(
+    located = F.col("located")
+    own = F.try_divide("same_country_pairs", located * (located - 1))
+    skew = F.zeroifnull((own - 2 * F.col("agreement") / located + overall) / overall)
+    is_neither_rare_nor_filler = F.col("tweets").between(MIN_TWEETS_PER_WORD, MAX_SHARE_OF_TWEETS * texts.count())
+    return materialize(words.where(is_neither_rare_nor_filler & (skew <= MAX_COUNTRY_SKEW)).select("word"))
+
+
+def _with_topics(texts: DataFrame, topics: int, passes: int, features: int, seed: int) -> DataFrame:
+    has_words = F.size("words") > 0
+    if texts.where(has_words).isEmpty():
+        return texts.withColumn("topic", F.lit(None).cast("int"))
+    vectors = HashingTF(inputCol="words", outputCol="features", numFeatures=features).transform(texts)
+    lda = LDA(
         k=topics,
-        maxIter=iterations,
-        subsamplingRate=min(1.0, max(1 / iterations, 5000 / corpus_size)),
-        learningOffset=1.0,
+        maxIter=passes,
+        subsamplingRate=1.0,
+        learningOffset=1e-3,
         docConcentration=[0.05],
         optimizeDocConcentration=False,
         seed=seed,
     )
+    mixtures = lda.fit(vectors.where(has_words)).transform(vectors)
+    strongest = F.array_position("mixture", F.array_max("mixture")).cast("int") - 1
+    mixtures = mixtures.withColumn("mixture", vector_to_array("topicDistribution"))
+    return mixtures.select(*texts.columns, F.when(has_words, strongest).alias("topic"))
+
+
+def _labels(assigned: DataFrame) -> DataFrame:
+    """Each ``topic`` with the commonest words of its tweets as one text, ``top_words``."""
+    counts = assigned.select("topic", F.explode("words").alias("word")).groupBy("topic", "word").count()
+    commonest = top_k(counts, ["topic"], [F.col("count").desc(), "word"], WORDS_PER_LABEL)
+    return commonest.groupBy("topic").agg(F.array_join(in_rank_order("word"), " ").alias("top_words"))

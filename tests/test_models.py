@@ -2,24 +2,29 @@
 
 from collections import Counter, defaultdict
 from datetime import date, timedelta
+from itertools import batched
 from math import isfinite
 from random import Random
 from statistics import fmean
+from unittest import mock
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from casechatter.functions.dates import date_range, reported_until
 from casechatter.jobs import models
 from casechatter.models.country import CountryModel
+from casechatter.models.evidence import best_labels
 from casechatter.models.forecast import forecast_cases
 from casechatter.models.suggestions import TagModel
 from casechatter.models.topics import topic_shares
-from casechatter.queries.inputs import LAST_DAY, place_stats, tweet_texts
+from casechatter.queries.inputs import LAST_DAY, place_stats
+from casechatter.session import settings
 from casechatter.sources.dataset import read_table
 from casechatter.storage.tables import CURVE_SHAPES, MODEL_SCORES
 from tests.support.compare import assert_same_rows, sql_rows
-from tests.support.rows import dataset_table, rows_of, stat, tweet
+from tests.support.rows import dataset_table, frame, rows_of, stat, tweet
 
 CUTOFF = date(2021, 1, 12)
 LATER = CUTOFF + timedelta(days=1)
@@ -104,7 +109,7 @@ def test_country_guesses_double_the_accuracy_of_the_commonest_country(spark, lak
     rows = sql_rows(small_dataset, labelled)
     [(commonest, _)] = Counter(country for _, country, is_later in rows if not is_later).most_common(1)
     codes = read_table(spark, small_dataset, "countries")
-    guesses = dict(models.guess_countries(lake, tweet_texts(spark, small_dataset), codes, CUTOFF).collect())
+    guesses = dict(models.guess_countries(lake, read_table(spark, small_dataset, "tweets"), codes, CUTOFF).collect())
 
     accuracy = fmean(guesses[tweet_id] == country for tweet_id, country, is_later in rows if is_later)
     baseline = fmean(country == commonest for _, country, is_later in rows if is_later)
@@ -131,7 +136,7 @@ def test_suggestions_hit_more_often_than_the_commonest_tags(spark, lake, large_d
     tagged = f"SELECT tweet_id, list_distinct(tags), day > DATE '{CUTOFF}' FROM counted WHERE len(tags) > 0"
     rows = sql_rows(large_dataset, tagged)
     commonest = dict(Counter(tag for _, tags, is_later in rows if not is_later for tag in tags).most_common(3))
-    suggested = dict(models.suggest_tags(lake, tweet_texts(spark, large_dataset), CUTOFF).collect())
+    suggested = dict(models.suggest_tags(lake, read_table(spark, large_dataset, "tweets"), CUTOFF).collect())
     assert all(len(set(tags)) == 3 for tags in suggested.values())
 
     held_out = [(tweet_id, set(tags)) for tweet_id, tags, is_later in rows if is_later and tweet_id in suggested]
@@ -169,3 +174,31 @@ def test_topics_recover_planted_themes_rather_than_languages(spark):
         (theme,) = {word.rstrip("0123456789") for word in row.top_words.split()}
         shares[row.country, theme] += row.share
     assert shares == pytest.approx({key: count / 400 for key, count in planted.items()}, abs=0.02)
+
+
+def test_a_theme_of_rare_words_is_found_mostly_from_tweets_without_a_country(spark):
+    """Each of the theme's words is rarer than 2,400 others, and would be too rare in the tweets with a country."""
+    random = Random(7)
+
+    def tweets_about(theme: str, words: int, uses: int, country: str | None) -> list[dict]:
+        orders = [random.sample(range(words), words) for _ in range(uses)]
+        texts = [" ".join(f"{theme}{n}" for n in ten) for order in orders for ten in batched(order, 10)]
+        return [tweet(CUTOFF, tweet=text, country=country) for text in texts]
+
+    rows = tweets_about("common", 2_400, 20, "RA")
+    rows += tweets_about("rare", 300, 3, "RA") + tweets_about("rare", 300, 15, None)
+    result = topic_shares(dataset_table(spark, "tweets", rows), topics=2).collect()
+    themes = {frozenset(word.rstrip("0123456789") for word in row.top_words.split()): row.tweets for row in result}
+    assert themes == {frozenset({"common"}): 4_800, frozenset({"rare"}): 90}
+
+
+def test_no_join_key_is_shared_by_all_tweets(spark):
+    targets = frame(spark, "tweet_id bigint, tweet string", [(n, f"w{n}" if n else "") for n in range(50)])
+    model = frame(spark, "term string, label string, weight double", [("w1", "known", 1.0)])
+    terms, fallback = F.array_remove(F.split("tweet", " "), ""), [{"label": "common", "weight": 0.5}]
+    join = mock.patch.object(type(targets), "join", autospec=True, side_effect=type(targets).join)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}), join as joins:
+        best = best_labels(targets, terms, model, fallback, F.max("weight"), 1)
+        assert Counter(row.label for row in best.collect()) == {"known": 1, "common": 49}
+    ((uses, *_),) = (call.args for call in joins.call_args_list)
+    assert uses.count() == uses.select("term").distinct().count()
