@@ -1,4 +1,4 @@
-"""Case figures on a grid of map cells."""
+"""Places on the map: case figures on a grid of cells, and each place's nearest neighbour."""
 
 from __future__ import annotations
 
@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 
 from casechatter.functions.dates import REPORT_DATE, report_date
 from casechatter.operators.graph import connected_components
+from casechatter.operators.nearest import nearest_sites, unit_vector
+from casechatter.operators.ranking import in_rank_order, top_k
 from casechatter.plans.cases import sums
 from casechatter.plans.places import counts_on
 from casechatter.storage.scratch import materialize
@@ -17,6 +19,10 @@ from casechatter.storage.scratch import materialize
 # With these four offsets every pair of cells that touch by a side or corner is found once.
 _FORWARD_NEIGHBOURS = ((0, 1), (1, -1), (1, 0), (1, 1))
 
+EARTH_RADIUS_KM = 6371
+# Distances that differ by no more than this are equal.
+SAME_DISTANCE_KM = 1e-6
+
 
 def is_on_map() -> Column:
     """Whether the coordinates are possible and not the (0, 0) that publishers write for unknown."""
@@ -78,3 +84,44 @@ def outbreak_clusters(stats: DataFrame, end: date, cells_per_degree: int = 2, mi
         region.getField("col").alias("cluster_col"),
         F.coalesce("component_size", F.lit(1)).alias("cluster_cells"),
     )
+
+
+def neighbour_check(stats: DataFrame, countries: DataFrame) -> DataFrame:
+    """Each place on the map with the country of, and the distance to, the nearest other place with a country code.
+
+    The ``verdict`` is 'alone' if there is none, 'uncoded' if the place itself has no code, and else whether
+    the neighbour 'agrees' or 'differs'. Of equally near neighbours the first country counts. Places with
+    equal coordinates are searched for once.
+    """
+    place = ["country", "state", "latitude", "longitude"]
+    codes = countries.select(F.col("alpha_2").alias("country"), F.lit(True).alias("is_coded")).distinct()
+    places = stats.where(is_on_map()).select(*place).distinct().join(codes, "country", "left").fillna(False)
+    places = materialize(places.withColumn("point", unit_vector(F.col("latitude"), F.col("longitude"))))
+    # A place is not its own neighbour, so a point needs the countries of its first two places.
+    first_two = top_k(places.where("is_coded"), ["point"], ["country"], 2)
+    sites = materialize(first_two.groupBy("point").agg(in_rank_order("country").alias("countries")))
+
+    found = nearest_sites(places.select("point").distinct(), sites.select("point"), SAME_DISTANCE_KM / EARTH_RADIUS_KM)
+    km, first_country = F.col("angle") * EARTH_RADIUS_KM, F.get("countries", 0)
+    elsewhere = found.join(sites.withColumnRenamed("point", "site"), "site").groupBy(F.col("query").alias("point"))
+    elsewhere = elsewhere.agg(
+        F.min(km).alias("km"),
+        F.min(first_country).alias("far_country"),
+        F.min(F.when(km < SAME_DISTANCE_KM, first_country)).alias("touching_country"),
+    )
+
+    is_first_here = F.col("is_coded") & (F.col("country") == first_country)
+    here = F.least(F.get("countries", is_first_here.cast("int")), "touching_country")
+    nearest = F.coalesce(here, "far_country")
+    verdict = (
+        F.when(nearest.isNull(), "alone")
+        .when(~F.col("is_coded"), "uncoded")
+        .when(nearest == F.col("country"), "agrees")
+        .otherwise("differs")
+    )
+    return places.join(materialize(elsewhere.join(sites, "point", "full")), "point", "left").select(
+        *place,
+        nearest.alias("nearest_country"),
+        F.when(here.isNotNull(), 0.0).otherwise(F.col("km")).alias("distance_km"),
+        verdict.alias("verdict"),
+    )

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from casechatter.jobs.views import register_coordinate_stats, register_country_stats
 from casechatter.plans import cases, maps, places, quality
 from casechatter.queries.inputs import FIRST_DAY, LAST_DAY, RUN_DATE, place_stats
+from casechatter.sources.dataset import read_table
 
 SNAPSHOT_DAY = RUN_DATE - timedelta(days=1)
 
@@ -113,3 +114,8 @@ def rerun_inflation_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def _as_view(stats: DataFrame) -> str:
     stats.createOrReplaceTempView("dataset_place_stats")
     return "dataset_place_stats"
+
+
+def place_neighbour_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each place against its nearest neighbour, which shows misplaced points and suggests missing countries."""
+    return maps.neighbour_check(place_stats(spark, data_dir), read_table(spark, data_dir, "countries"))

@@ -1,17 +1,18 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
 
 from casechatter.plans.countries import CountryList
+from casechatter.queries.directory import all_queries
 from casechatter.session import build_session
 from casechatter.storage.lake import Lake
 from tests.support import awkward
-from tests.support.rows import dataset_table
+from tests.support.rows import dataset_table, rows_of
 
 
 @pytest.fixture(scope="session")
@@ -38,6 +39,8 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
 @pytest.fixture(scope="session")
 def sample_data() -> Path:
     """The folder that holds the sample datasets sf0.001, sf0.01 and sf0.1."""
+    if not os.environ.get("TEST_DATA_DIR"):
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 
@@ -61,6 +64,17 @@ def empty_dataset(spark, tmp_path_factory) -> str:
     return awkward.write_dataset(tmp_path_factory.mktemp("empty"), {})
 
 
+@pytest.fixture
+def answer(spark, tmp_path_factory) -> Callable[..., list[tuple]]:
+    """The sorted rows of a ready-made query over the given tables' rows and the four test countries."""
+
+    def run(query: str, **tables: list) -> list[tuple]:
+        dataset = awkward.write_dataset(tmp_path_factory.mktemp(query), {"countries": awkward.COUNTRIES, **tables})
+        return rows_of(all_queries()[query](spark, dataset))
+
+    return run
+
+
 @pytest.fixture
 def lake(spark) -> Lake:
     return Lake.temporary(spark)

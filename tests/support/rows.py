@@ -12,6 +12,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from casechatter.sources.dataset import SCHEMAS, with_plain_date_columns
+from casechatter.storage.folders import Folder
 
 Files = Mapping[str, Sequence[str]]
 
@@ -30,6 +31,14 @@ def dataset_table(spark: SparkSession, table: str, rows: Iterable[tuple | dict])
     return with_plain_date_columns(frame(spark, SCHEMAS[table], rows))
 
 
+def dec(day: int) -> date:
+    return date(2020, 12, day)
+
+
+def jan(day: int) -> date:
+    return date(2021, 1, day)
+
+
 def tweet(day: date, **fields) -> dict:
     """A row of the ``tweets`` table, delivered on ``day``."""
     year, month, day_of_month = day.isoformat().split("-")
@@ -62,6 +71,11 @@ def deliver(folder: Path, files: Files, line_end: str = "\n") -> str:
     return str(folder)
 
 
+def stored_files(folder: Folder) -> set[Path]:
+    """The Parquet files below a local folder. Each write gives its files new names."""
+    return set(Path(folder.bare_path).rglob("*.parquet"))
+
+
 def rows_of(result: DataFrame, *columns: str) -> list[tuple]:
     """The given columns, or all, as sorted tuples with nulls first."""
     rows = (result.select(*columns) if columns else result).collect()
