@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from casechatter.functions.dates import date_range
 from casechatter.jobs import feed, reports, tweets, views, weekly
+from casechatter.jobs import publishers as publisher_jobs
 from casechatter.jobs.ledger import Ledger
 from casechatter.jobs.schedule import Schedule, raise_failures
 from casechatter.plans.countries import CountryList
@@ -42,6 +43,10 @@ OPTIONS = {
     "end": {"type": date.fromisoformat, "help": "the last date, inclusive (default: the first)"},
     "redo": {"action": "store_true", "help": "also redo the runs that have completed"},
     "search_names": {"action": "store_true", "help": "give unresolved names the code of the nearest country"},
+    "by_country": {"action": "store_true", "help": "from now on also keep the copy reports_by_country"},
+    "publisher": {"help": "the publisher's folder below the report folder"},
+    "publishers": {"help": "pattern for the publishers' folders, such as '*', to spare listing all earlier reports"},
+    "replace": {"action": "store_true", "help": "replace the rows that the database has for these days"},
     "issue_no": {"type": int, "help": "the number of this issue, from 1; greater is newer"},
     "case_table": {"help": "the table of running totals to read"},
     "tweet_table": {"help": "the table of tweets to read"},
@@ -65,9 +70,10 @@ def command(function: Callable[..., None]) -> Callable[..., None]:
 
 
 @command
-def run_day(lake: Lake, report_folder, tweet_folder, day=None, countries=None) -> None:
+def run_day(lake: Lake, report_folder, tweet_folder, day=None, countries=None, publishers=None) -> None:
     """Run both daily jobs for a date, by default yesterday, and on Wednesdays the weekly join."""
-    raise_failures(Schedule(lake, report_folder, tweet_folder, _country_list(lake, countries)).run_day(day))
+    schedule = Schedule(lake, report_folder, tweet_folder, _country_list(lake, countries), publishers)
+    raise_failures(schedule.run_day(day))
 
 
 @command
@@ -79,16 +85,37 @@ def backfill(lake: Lake, report_folder, tweet_folder, start, end=None, redo=Fals
 
 @command
 def resume(lake: Lake, report_folder, tweet_folder, start, end=None, countries=None) -> None:
-    """After a full stop, redo the daily runs that failed, got stuck or never started."""
+    """After a full stop, redo the runs that failed, got stuck or never started."""
     schedule = Schedule(lake, report_folder, tweet_folder, _country_list(lake, countries))
     raise_failures(schedule.resume(start, end or start))
 
 
 @command
-def load_reports(lake: Lake, report_folder, start, end=None, search_names=False, countries=None) -> None:
+def restart(lake: Lake, report_folder, tweet_folder, countries=None) -> None:
+    """After a full stop, redo whatever the ledger shows as begun but not completed, and the weeks that it changes."""
+    raise_failures(Schedule(lake, report_folder, tweet_folder, _country_list(lake, countries)).restart())
+
+
+@command
+def expect_reports(lake: Lake, publisher, start, end=None) -> None:
+    """Enter a publisher's reports of some dates as due in publisher_loads."""
+    names = lake.spark.range(1).select(F.lit(publisher).alias("publisher"))
+    publisher_jobs.expect_reports(lake, names, date_range(start, end or start))
+
+
+@command
+def retry_reports(lake: Lake, report_folder, countries=None) -> None:
+    """Load the reports that publisher_loads shows as due, as far as they have arrived."""
+    publisher_jobs.load_due_reports(lake, report_folder, _country_list(lake, countries))
+
+
+@command
+def load_reports(
+    lake: Lake, report_folder, start, end=None, search_names=False, by_country=False, countries=None
+) -> None:
     """Load report files into cleaned_reports and country_totals."""
     days = date_range(start, end or start)
-    reports.load_reports(lake, days, report_folder, _country_list(lake, countries), search_names)
+    reports.load_reports(lake, days, report_folder, _country_list(lake, countries), search_names, by_country)
 
 
 @command
@@ -131,9 +158,10 @@ def join_week(lake: Lake, day, case_table=tables.COUNTRY_TOTALS.name, tweet_tabl
 
 
 @command
-def export_week(lake: Lake, day, url, table, properties=None) -> None:
+def export_week(lake: Lake, day, url, table, properties=None, replace=False) -> None:
     """Append the joined seven days before a date to a table in a relational database."""
-    weekly.export_week(lake, day, Database(url, json.loads(properties.read_text()) if properties else {}), table)
+    database = Database(url, json.loads(properties.read_text()) if properties else {})
+    weekly.export_week(lake, day, database, table, replace)
 
 
 @command
@@ -170,10 +198,12 @@ def status(lake: Lake, rows=20) -> None:
 
 @command
 def sql(lake: Lake, statement, rows=20) -> None:
-    """Run SQL on the lake's tables and the views country_stats, coordinate_stats and top_hashtags."""
+    """Run SQL on the lake's tables and the views country_stats, coordinate_stats, top_hashtags and unique_tweets."""
     for spec in _stored_specs(lake).values():
         lake.table(spec)
     views.register_dashboard(lake)
+    if lake.has(tweet_streams.TWEET_DELIVERIES):
+        tweet_streams.unique_tweets(lake).createOrReplaceTempView("unique_tweets")
     lake.spark.catalog.setCurrentDatabase(lake.database)
     lake.spark.sql(statement).show(rows, truncate=False)
 
@@ -219,7 +249,7 @@ def _stored_specs(lake: Lake) -> dict[str, TableSpec]:
     """The library's tables that exist in the lake, by name."""
     modules = (tables, case_streams, file_streams, tweet_streams)
     specs = [value for module in modules for value in vars(module).values() if isinstance(value, TableSpec)]
-    return {spec.name: spec for spec in specs if (lake.folder / spec.name).exists()}
+    return {spec.name: spec for spec in specs if lake.has(spec)}
 
 
 def _source(lake: Lake, table: str) -> str:

@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from casechatter.functions.dates import FOLDER_DATE, Days, as_days
-from casechatter.plans.feed import folder_day, parse_lines, parse_records, rejected_lines
-from casechatter.sources.inbox import FEED_FOLDER, TweetInbox, day_folder
+from casechatter.plans.feed import classified_scan, parse_lines, parse_records, rejected_lines
+from casechatter.sources.inbox import FEED_FOLDER, TweetInbox, day_folder, folder_day
 from casechatter.sources.lines import LINE_END, whole_file, without_carriage_return
 from casechatter.storage.lake import Lake, partition_clause, sql_text
 from casechatter.storage.tables import FOLDER_FIELDS, PARSED_TWEETS, QUARANTINED_LINES
@@ -78,8 +78,8 @@ def parse_feed(lake: Lake, days: Days, input_folder: str) -> None:
 
     A rerun replaces the days' rows in both tables.
     """
-    days = as_days(days)
-    with TweetInbox(lake.spark, input_folder).lines(days) as lines:
+    days, inbox = as_days(days), TweetInbox(lake.spark, input_folder)
+    with classified_scan(inbox.scan(days), inbox.root) as lines:
         lake.table(PARSED_TWEETS).replace_days(parse_lines(lines), days)
         quarantine_lines(lake, days, lines)
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Iterator
-from contextlib import contextmanager, nullcontext
+from contextlib import ExitStack, contextmanager
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -18,49 +18,80 @@ from casechatter.plans.reports import (
     ISSUE,
     ORIGINAL_ISSUE,
     audit_files,
+    audited_scan,
     clean_reports,
-    file_date,
     is_loadable,
     newest_issues,
     report_cells,
 )
-from casechatter.sources.inbox import ReportInbox
+from casechatter.sources.inbox import ReportInbox, file_date
 from casechatter.storage.lake import Lake
 from casechatter.storage.scratch import materialize, materialized
-from casechatter.storage.tables import CLEANED_REPORTS, COUNTRY_TOTALS, HEADER_ALERTS, REPORT_FILES, STATE_TOTALS
+from casechatter.storage.tables import (
+    CLEANED_REPORTS,
+    COUNTRY_TOTALS,
+    HEADER_ALERTS,
+    REPORT_FILES,
+    REPORTS_BY_COUNTRY,
+    STATE_TOTALS,
+)
 
 log = logging.getLogger(__name__)
 
+# An input folder, by its path or as an inbox, or a line archive.
+ReportSource = str | ReportInbox | DataFrame
+
 
 def load_reports(
-    lake: Lake, days: Days, source: str | DataFrame, country_list: CountryList, search_names: bool = False
-) -> None:
+    lake: Lake,
+    days: Days,
+    source: ReportSource,
+    country_list: CountryList,
+    search_names: bool = False,
+    by_country: bool = False,
+) -> list[date]:
+    """Run ``store_reports``, record the run in the ledger and return the dates that had a loadable file.
+
+    The other dates are recorded as failed, so they stay due. ``by_country`` starts ``reports_by_country``,
+    a copy for readers who want one country over a long time, which all later loads keep current.
+    """
+    days = as_days(days)
+    with Ledger(lake).run(Job.REPORTS, days) as run:
+        if by_country:
+            lake.table(REPORTS_BY_COUNTRY)
+        run.completed_days = store_reports(lake, days, source, country_list, search_names)
+    return run.completed_days
+
+
+def store_reports(
+    lake: Lake, days: Days, source: ReportSource, country_list: CountryList, search_names: bool = False
+) -> list[date]:
     """Load the report files of ``days`` into ``cleaned_reports`` and sum them into ``country_totals``.
 
-    ``source`` is the input folder, or a line archive. A file with an unknown header loads nothing
-    and is flagged as failed in ``report_files``; the other files of its date still load. A rerun
-    replaces the dates' rows in all three tables, merged reissues included. The run is recorded in
-    the ledger.
+    A file with an unknown header loads nothing and is flagged as failed in ``report_files``; the other
+    files of its date still load. A rerun replaces the dates' rows in all three tables, merged reissues
+    included. Returns the dates that had a loadable file.
 
     A country name without an exact match stays as written, unless ``search_names`` asks for the
     nearest country instead.
     """
     days = as_days(days)
-    with Ledger(lake).run(Job.REPORTS, days), _checked_files(lake, days, source) as (lines, files):
+    with checked_files(lake, days, source) as (lines, files):
         cells = report_cells(lines, files)
         if search_names:
             country_list = country_list.with_proposals(cells, "country")
         lake.table(CLEANED_REPORTS).replace_days(clean_reports(cells, country_list), days)
-        _refresh_totals(lake, days)
+        _refresh_derived_tables(lake, days)
         lake.table(REPORT_FILES).replace_days(with_status(files), days)
+        return _report_dates(files.where(is_loadable()))
 
 
-def load_state_totals(lake: Lake, days: Days, source: str | DataFrame, country_list: CountryList) -> None:
+def load_state_totals(lake: Lake, days: Days, source: ReportSource, country_list: CountryList) -> None:
     """Sum the report files of ``days`` per state and country into ``state_totals``, replacing those dates."""
     days = as_days(days)
-    with _checked_files(lake, days, source) as (lines, files):
+    with checked_files(lake, days, source) as (lines, files):
         states = clean_reports(report_cells(lines, files), country_list).groupBy("state", "country", *REPORT_DATE)
-        lake.table(STATE_TOTALS).replace_days(states.agg(*sums(*COUNTS)), days)
+        lake.table(STATE_TOTALS).replace_days(_in_country_folders(states.agg(*sums(*COUNTS))), days)
 
 
 def merge_reissues(lake: Lake, reissues: DataFrame, country_list: CountryList) -> None:
@@ -70,28 +101,29 @@ def merge_reissues(lake: Lake, reissues: DataFrame, country_list: CountryList) -
     ``report_files`` and the earlier issue stays. Dates without a newer issue are left alone.
     ``report_files`` is written last, so a merge that stops early is simply done again.
     """
-    cleaned, known_files = lake.table(CLEANED_REPORTS), lake.table(REPORT_FILES)
+    known_files = lake.table(REPORT_FILES)
     with materialized(audit_files(reissues).where(F.col("report_date").isNotNull())) as arrived:
         alert_on_new_headers(lake, arrived)
-        dates = _report_dates(arrived)
-        known = known_files.read_days(dates)
+        known = known_files.read_days(_report_dates(arrived))
         unseen = with_status(arrived).join(known, ISSUE, "anti")
         newest = newest_issues(known.unionByName(unseen))
         with materialized(unseen.join(newest, ISSUE, "semi")) as replacing:
-            if changed := _report_dates(replacing):
-                kept = cleaned.read_days(changed).join(replacing, "file_path", "anti")
-                fresh = clean_reports(report_cells(reissues, replacing), country_list)
-                cleaned.replace_days(kept.unionByName(fresh), changed)
-                _refresh_totals(lake, changed)
+            replace_files(lake, reissues, replacing, country_list)
         known_files.append(unseen)
 
 
+def replace_files(lake: Lake, lines: DataFrame, files: DataFrame, country_list: CountryList) -> None:
+    """Put the rows of some loadable ``files`` in place of any from the same paths. Only their dates are rewritten."""
+    if changed := _report_dates(files):
+        cleaned, fresh = lake.table(CLEANED_REPORTS), clean_reports(report_cells(lines, files), country_list)
+        cleaned.revise_days(lambda stored: stored.join(files, "file_path", "anti").unionByName(fresh), changed)
+        _refresh_derived_tables(lake, changed)
+
+
 def audit_headers(lake: Lake, input_folder: str) -> DataFrame:
     """Check every file among the reports, dated or not, and alert on headers never seen before."""
-    with ReportInbox(lake.spark, input_folder).lines() as lines:
-        files = materialize(audit_files(lines))
-    alert_on_new_headers(lake, files)
-    return files.drop("issue_no")
+    with checked_files(lake, None, input_folder) as (_, files):
+        return materialize(files.drop("issue_no"))
 
 
 def alert_on_new_headers(lake: Lake, files: DataFrame) -> None:
@@ -116,24 +148,40 @@ def with_status(files: DataFrame) -> DataFrame:
     return with_month_and_day(files.withColumn("status", status), F.col("report_date"))
 
 
+def with_full_country(rows: DataFrame) -> DataFrame:
+    """The rows of a table that is partitioned by country, with the full text in ``country`` again."""
+    return rows.withColumn("country", F.col("country_name")).drop("country_name")
+
+
 @contextmanager
-def _checked_files(lake: Lake, days: Days, source: str | DataFrame) -> Iterator[tuple[DataFrame, DataFrame]]:
-    """The lines of the files of ``days`` and the audit of those files."""
-    if isinstance(source, DataFrame):
-        reading = nullcontext(source.where(file_date(F.col("file_path")).isin(as_days(days))))
-    else:
-        reading = ReportInbox(lake.spark, source).lines(days)
-    with reading as lines, materialized(audit_files(lines)) as files:
+def checked_files(lake: Lake, days: Days | None, source: ReportSource) -> Iterator[tuple[DataFrame, DataFrame]]:
+    """The lines of the files of ``days``, or of all in a folder, and their audit. New headers raise an alert."""
+    with ExitStack() as cleanup:
+        if isinstance(source, DataFrame):
+            lines = source.where(file_date(F.col("file_path")).isin(as_days(days)))
+            files = cleanup.enter_context(materialized(audit_files(lines)))
+        else:
+            inbox = ReportInbox(lake.spark, source) if isinstance(source, str) else source
+            lines, files = cleanup.enter_context(audited_scan(inbox.scan(days), inbox.root))
         alert_on_new_headers(lake, files)
         yield lines, files
 
 
-def _refresh_totals(lake: Lake, days: Days) -> None:
-    """Sum the stored rows, so that the two tables cannot disagree."""
-    totals = lake.table(CLEANED_REPORTS).read_days(days).groupBy("country", *REPORT_DATE).agg(
+def _in_country_folders(rows: DataFrame) -> DataFrame:
+    country = F.col("country")
+    folder = F.when(country.rlike(r"^[A-Z]{2,3}\z"), country).otherwise("other")
+    return rows.withColumns({"country_name": country, "country": folder})
+
+
+def _refresh_derived_tables(lake: Lake, days: Days) -> None:
+    """Derive them from the stored rows, so that the tables cannot disagree."""
+    cleaned = lake.table(CLEANED_REPORTS).read_days(days)
+    totals = cleaned.groupBy("country", *REPORT_DATE).agg(
         *sums(*COUNTS), F.count_if(F.col("issue_no") != ORIGINAL_ISSUE).alias("reissued_rows")
     )
     lake.table(COUNTRY_TOTALS).replace_days(totals, days)
+    if lake.has(REPORTS_BY_COUNTRY):
+        lake.table(REPORTS_BY_COUNTRY).replace_days(_in_country_folders(cleaned), days)
 
 
 def _report_dates(files: DataFrame) -> list[date]:

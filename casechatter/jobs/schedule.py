@@ -1,6 +1,6 @@
 """From raw files to the daily and weekly tables: the scheduled run, backfills and restarts.
 
-All three ask the ledger what is left to do and then run each job once for all of its dates. The
+All of them ask the ledger what is left to do and then run each job once for all of its dates. The
 date is a grouping key like any other, so a year takes the same Spark stages as a day. The two daily
 jobs share no table and run side by side.
 """
@@ -16,15 +16,16 @@ from datetime import date, timedelta
 from itertools import chain
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Row
 
-from casechatter.functions.dates import WEDNESDAY, date_range, days_before, utc_today
+from casechatter.functions.dates import WEDNESDAY, as_days, date_range, days_before, utc_today
 from casechatter.jobs.feed import FeedTable
 from casechatter.jobs.ledger import Job, Ledger, Status
-from casechatter.jobs.reports import load_reports
-from casechatter.jobs.tweets import summarise_tweets
-from casechatter.jobs.weekly import join_week
+from casechatter.jobs.reports import store_reports
+from casechatter.jobs.tweets import store_summary
+from casechatter.jobs.weekly import store_weeks
 from casechatter.plans.countries import CountryList
+from casechatter.sources.inbox import ReportInbox
 from casechatter.storage.lake import Lake
 from casechatter.storage.tables import COUNTRY_TOTALS, TWEET_SUMMARY
 
@@ -33,16 +34,24 @@ log = logging.getLogger(__name__)
 DAILY_JOBS = (Job.REPORTS, Job.TWEETS)
 # A run that was submitted or started longer ago than this and has not ended is taken to be dead.
 STUCK_AFTER = timedelta(hours=6)
+# How reports and other schedulers' logs spell that a run has no status.
+NEVER = "NEVER"
+
+Runs = dict[tuple[date, int], Row]
 
 
 @dataclass(frozen=True)
 class Attempt:
-    """One date's run of one job: its status before, if it had one, and the error if it failed now."""
+    """One date's run of one job: its status before, if it had one, and the error if it failed now.
+
+    ``written_days`` is empty if the run failed or found no usable input; either way it stays due.
+    """
 
     job: Job
     day: date
     prior_status: str | None
     error: Exception | None = None
+    written_days: tuple[date, ...] = ()
 
 
 def raise_failures(attempts: list[Attempt]) -> None:
@@ -54,15 +63,23 @@ def raise_failures(attempts: list[Attempt]) -> None:
 class Schedule:
     """Runs the jobs from a folder of reports and a folder of tweets into one lake.
 
-    Each method returns the runs it attempted. A failed job is logged and recorded, but not raised,
-    so that it does not stop the other one.
+    A method that consults the ledger returns the runs it attempted. A failed job is logged and recorded,
+    but not raised, so that it does not stop the other one. For ``publishers`` see ``ReportInbox``.
     """
 
-    def __init__(self, lake: Lake, report_folder: str, tweet_folder: str, country_list: CountryList):
+    def __init__(
+        self,
+        lake: Lake,
+        report_folder: str,
+        tweet_folder: str,
+        country_list: CountryList,
+        publishers: str | None = None,
+    ):
         self._lake = lake
         self._report_folder = report_folder
         self._tweet_folder = tweet_folder
         self._country_list = country_list
+        self._publishers = publishers
         self._ledger = Ledger(lake)
 
     def run_day(self, day: date | None = None, today: date | None = None) -> list[Attempt]:
@@ -82,76 +99,126 @@ class Schedule:
         return self._catch_up(days, days, (lambda run: True) if redo_completed else _is_due)
 
     def resume(self, start: date, end: date) -> list[Attempt]:
-        """After a full stop, redo the daily runs in the range that failed, got stuck or never started.
-
-        A later ``backfill`` joins the weeks of these days again.
+        """After a full stop, redo the runs in the range that failed, got stuck or never started."""
+        days = date_range(start, end)
+        return self._catch_up(days, days, _is_unfinished)
+
+    def restart(self) -> list[Attempt]:
+        """Like ``resume``, for the dates on which the ledger shows a run that began but did not complete."""
+        runs = self._ledger.runs().items()
+        days = as_days(day for (day, job), run in runs if _is_scheduled(day, job) and _has_begun(run))
+        return self._catch_up(days, days, _is_unfinished, only_own_changes=True)
+
+    def rebuild(self) -> None:
+        """Write the output of all completed runs again, as after a loss of the tables. The ledger stays as it is."""
+        runs = self._ledger.runs()
+        for job in Job:
+            completed = (day for day, _ in runs if _is_scheduled(day, job) and not _is_unfinished(runs.get((day, job))))
+            if work := {day: days_before(day) if job is Job.WEEKLY else [day] for day in as_days(completed)}:
+                self._store(job, work)
+
+    def _catch_up(
+        self,
+        days: list[date],
+        run_dates: list[date],
+        is_due: Callable[[Row | None], bool],
+        only_own_changes: bool = False,
+    ) -> list[Attempt]:
+        """Do the due daily runs of ``days``, then the due weekly runs of ``run_dates``.
+
+        A completed week is joined again for just those of its days that are redone now or, unless
+        ``only_own_changes`` count, that have been redone since. It is marked as submitted beforehand, so
+        that it stays due if this stops in between.
         """
-        return self._catch_up(date_range(start, end), [], lambda run: _status_of(run) != Status.COMPLETED)
-
-    def _catch_up(self, days: list[date], run_dates: list[date], is_due: Callable[[Row | None], bool]) -> list[Attempt]:
-        wednesdays = [day for day in run_dates if day.weekday() == WEDNESDAY]
+        own_weeks = [day for day in run_dates if _is_scheduled(day, Job.WEEKLY)]
+        wednesdays = as_days(chain(own_weeks, map(_next_wednesday, days)))
         runs = self._ledger.runs(chain(days, wednesdays, *map(days_before, wednesdays)))
-        started = []
+        due = {job: {day: [day] for day in days if is_due(runs.get((day, job)))} for job in DAILY_JOBS}
+        redone = set(chain.from_iterable(due.values()))
+        reopened = [day for day in set(map(_next_wednesday, redone)) if not _is_unfinished(runs.get((day, Job.WEEKLY)))]
+        self._ledger.record(Job.WEEKLY, reopened, Status.SUBMITTED)
         with ThreadPoolExecutor(len(DAILY_JOBS)) as threads:
-            for job in DAILY_JOBS:
-                due = {day: runs.get((day, job)) for day in days if is_due(runs.get((day, job)))}
-                started.append(threads.submit(inheritable_thread_target(self._lake.spark)(self._attempt), job, due))
+            attempt_in_thread = inheritable_thread_target(self._lake.spark)(self._attempt)
+            started = [threads.submit(attempt_in_thread, job, work, runs) for job, work in due.items()]
         attempts = [attempt for future in started for attempt in future.result()]
 
         failed = {attempt.day for attempt in attempts if attempt.error}
-        redone = {attempt.day for attempt in attempts}
         weeks = {}
         for wednesday in wednesdays:
             run, window = runs.get((wednesday, Job.WEEKLY)), days_before(wednesday)
-            # A week waits for its failed days, and is joined again when one of its days has changed.
-            if failed.isdisjoint(window) and (is_due(run) or not redone.isdisjoint(window) or _is_outdated(run, runs)):
-                weeks[wednesday] = run
-        return attempts + self._attempt(Job.WEEKLY, weeks)
-
-    def _attempt(self, job: Job, earlier_attempts: dict[date, Row | None]) -> list[Attempt]:
-        if not earlier_attempts:
+            if is_due(run) and (wednesday in own_weeks or (_has_begun(run) and not redone.isdisjoint(window))):
+                weeks[wednesday] = window
+            elif not _is_unfinished(run):
+                outdated = [] if only_own_changes else [day for day in window if _has_run_since(day, run, runs)]
+                weeks[wednesday] = as_days([*redone.intersection(window), *outdated])
+        # A week waits for its days that raised an error, but not for files that may never come.
+        ready = {wednesday: work for wednesday, work in weeks.items() if work and failed.isdisjoint(work)}
+        self._ledger.record(Job.WEEKLY, reopened - ready.keys(), Status.FAILED)
+        return attempts + self._attempt(Job.WEEKLY, ready, runs)
+
+    def _attempt(self, job: Job, work: dict[date, list[date]], runs: Runs) -> list[Attempt]:
+        """Run ``job`` for the dates in ``work``, each with the days that it is to write."""
+        if not work:
             return []
-        days, error = list(earlier_attempts), None
+        earlier_attempts, error, completed = {day: runs.get((day, job)) for day in work}, None, []
         self._ledger.submit(job, earlier_attempts)
         try:
-            self._run(job, days)
+            with self._ledger.run(job, work) as run:
+                run.completed_days = self._store(job, work)
+            completed = run.completed_days
         except Exception as failure:
-            log.exception("%s failed for %s to %s", job.name, days[0], days[-1])
+            log.exception("%s failed for %s to %s", job.name, min(work), max(work))
             error = failure
-        return [Attempt(job, day, _status_of(run), error) for day, run in earlier_attempts.items()]
-
-    def _run(self, job: Job, days: list[date]) -> None:
-        lake = self._lake
+        if not error and (waiting := sorted(work.keys() - completed)):
+            log.warning("%s found no usable input for %s, which stay due", job.name, ", ".join(map(str, waiting)))
+        return [
+            Attempt(job, day, _status_of(earlier), error, tuple(work[day]) if day in completed else ())
+            for day, earlier in earlier_attempts.items()
+        ]
+
+    def _store(self, job: Job, work: dict[date, list[date]]) -> list[date]:
+        """Write the job's tables and return the dates that had usable input."""
+        lake, days = self._lake, as_days(chain.from_iterable(work.values()))
         if job is Job.REPORTS:
-            load_reports(lake, days, self._report_folder, self._country_list)
-        elif job is Job.TWEETS:
-            summarise_tweets(lake, days, self._registered_tweets(days))
-        else:
-            join_week(lake, days, lake.read(COUNTRY_TOTALS), lake.read(TWEET_SUMMARY))
-
-    def _registered_tweets(self, days: list[date]) -> DataFrame:
-        try:
-            feed = FeedTable(self._lake, self._tweet_folder)
+            inbox = ReportInbox(lake.spark, self._report_folder, self._publishers)
+            return store_reports(lake, days, inbox, self._country_list)
+        if job is Job.TWEETS:
+            feed = FeedTable(lake, self._tweet_folder)
             feed.register(days)
-        except Exception:
-            self._ledger.record(Job.TWEETS, days, Status.FAILED)
-            raise
-        return feed.tweets()
+            return store_summary(lake, days, feed.tweets())
+        store_weeks(lake, work, lake.read(COUNTRY_TOTALS), lake.read(TWEET_SUMMARY), only=days)
+        return list(work)
+
+
+def _is_scheduled(day: date, job: int) -> bool:
+    return job in DAILY_JOBS or day.weekday() == WEDNESDAY
+
+
+def _next_wednesday(day: date) -> date:
+    """The date of the weekly run that covers ``day``."""
+    return day + timedelta(days=7 - (day.weekday() - WEDNESDAY) % 7)
 
 
 def _status_of(run: Row | None) -> str | None:
     return run.run_status if run else None
 
 
+def _is_unfinished(run: Row | None) -> bool:
+    return _status_of(run) != Status.COMPLETED
+
+
+def _has_begun(run: Row | None) -> bool:
+    """Whether a run has begun but not completed."""
+    return _status_of(run) not in (None, NEVER, Status.COMPLETED)
+
+
 def _is_due(run: Row | None) -> bool:
     """Whether a run is neither completed nor, as far as the ledger can tell, still under way."""
     if _status_of(run) in (Status.SUBMITTED, Status.RUNNING):
         last_sign_of_life = max(run.submit_time or 0, run.app_starttime or 0)
         return time.time() - last_sign_of_life > STUCK_AFTER.total_seconds()
-    return _status_of(run) != Status.COMPLETED
+    return _is_unfinished(run)
 
 
-def _is_outdated(week: Row, runs: dict[tuple[date, int], Row]) -> bool:
-    """Whether a daily job has run for one of the week's days since the week was joined."""
-    daily_runs = (runs.get((day, job)) for day in days_before(week.job_date) for job in DAILY_JOBS)
-    return any(run.last_seq > week.last_seq for run in daily_runs if run)
+def _has_run_since(day: date, week: Row, runs: Runs) -> bool:
+    return any(runs[day, job].last_seq > week.last_seq for job in DAILY_JOBS if (day, job) in runs)

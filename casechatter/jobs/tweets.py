@@ -25,15 +25,26 @@ _FILES_PER_TASK = 4
 _SKETCHES_PER_TASK = 10_000
 
 
-def summarise_tweets(lake: Lake, days: Days, source: str | DataFrame) -> None:
-    """Write each country's tweet count, top words and top hashtags of ``days`` to ``tweet_summary``.
+def summarise_tweets(lake: Lake, days: Days, source: str | DataFrame) -> list[date]:
+    """Run ``store_summary``, record the run in the ledger and return the days that had tweets to count.
 
-    Only those days' folders of the ``source`` table are read, and a rerun replaces their rows. The
-    run is recorded in the ledger.
+    The other days are recorded as failed, so they stay due.
     """
     days = as_days(days)
-    with Ledger(lake).run(Job.TWEETS, days):
-        lake.table(TWEET_SUMMARY).replace_days(daily_summary(_tweets_of(lake, days, source)), days)
+    with Ledger(lake).run(Job.TWEETS, days) as run:
+        run.completed_days = store_summary(lake, days, source)
+    return run.completed_days
+
+
+def store_summary(lake: Lake, days: Days, source: str | DataFrame) -> list[date]:
+    """Write each country's tweet count, top words and top hashtags of ``days`` to ``tweet_summary``.
+
+    Only those days' folders of the ``source`` table are read, and a rerun replaces their rows. Returns the
+    days that got any.
+    """
+    days, summary = as_days(days), lake.table(TWEET_SUMMARY)
+    summary.replace_days(daily_summary(_tweets_of(lake, days, source)), days)
+    return as_days(date.fromisoformat(row.day) for row in summary.read_days(days).select("day").distinct().collect())
 
 
 def sketch_words(lake: Lake, days: Days, source: str | DataFrame) -> None:

@@ -8,13 +8,16 @@ from __future__ import annotations
 
 import re
 from collections.abc import Sequence
+from contextlib import AbstractContextManager
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from casechatter.functions.dates import FOLDER_DATE
 from casechatter.functions.numbers import whole_number
-from casechatter.sources.inbox import FEED_FOLDER
+from casechatter.sources.inbox import folder_day
+from casechatter.sources.lines import encoded_path, numbered_lines
+from casechatter.storage.folders import Folder
 
 # A record's fields and the separators between them, in order; a closing bracket ends the line.
 # As a plain pattern that is ^(.*?);'(.*?)';(.*?);(.*?);(.*?);\[(.*?)\]$
@@ -25,8 +28,6 @@ NUMBER_TYPES = {"tweet_time": "bigint", "followers": "int", "tweet_id": "bigint"
 # Lines rejected for these reasons give no record at all.
 UNUSABLE = ("stray_file", "empty", "no_match")
 
-_FOLDER_PATH = rf"^{FEED_FOLDER}/(?!0000)\d{{4}}/\d\d/\d\d/"
-
 
 def separators_pattern(separators: Sequence[str], closed: bool) -> str:
     """A pattern for text with these separators in order, ending in a bracket if ``closed``.
@@ -41,25 +42,38 @@ def separators_pattern(separators: Sequence[str], closed: bool) -> str:
 RECORD_PATTERN = separators_pattern(SEPARATORS, closed=True)
 
 
-def folder_day(file_path: Column) -> Column:
-    """The valid date that a path's leading ``feed/yyyy/MM/dd/`` spells; null for a stray file."""
-    spelt = F.replace(file_path.substr(len(FEED_FOLDER) + 2, len("yyyy/MM/dd")), F.lit("/"), F.lit("-"))
-    return F.when(file_path.rlike(_FOLDER_PATH), spelt.try_cast("date"))
-
-
 def parse_records(lines: DataFrame, *kept: str) -> DataFrame:
     """The lines that are whole records, as the columns ``kept`` and ``FIELDS``; bad numbers are null."""
     return _split_fields(lines).where(_is_record()).select(*kept, *[_typed(field).alias(field) for field in FIELDS])
 
 
+def classify_lines(lines: DataFrame, path: Column) -> DataFrame:
+    """Add ``FIELDS``, null unless the line is a record, and the first ``reason`` against the line, if any.
+
+    ``line_text`` stays only where there is a reason, so storing these rows stores each text once.
+    """
+    fields = _split_fields(lines).withColumns({field: F.when(_is_record(), _typed(field)) for field in FIELDS})
+    reason = (
+        F.when(folder_day(path).isNull(), "stray_file")
+        .when(F.col("line_text") == "", "empty")
+        .when(F.col("tweet").isNull(), "no_match")
+        .when(F.col("tweet_time").isNull(), "bad_time")
+        .when(F.col("followers").isNull(), "bad_followers")
+        .when(F.col("tweet_id").isNull(), "bad_id")
+    )
+    judged = fields.drop("fields").withColumn("reason", reason)
+    return judged.withColumn("line_text", F.when(F.col("reason").isNotNull(), F.col("line_text")))
+
+
 def parse_lines(lines: DataFrame) -> DataFrame:
-    """The records in files with a folder day, with their file, line number and that day."""
+    """The records in files with a folder day, with their file, line number and that day.
+
+    Like ``rejected_lines`` it takes plain lines, or classified ones, which are then not matched again.
+    """
     folders = F.split("file_path", "/", 5)
-    dated = lines.where(folder_day(F.col("file_path")).isNotNull()).withColumns(
-        {part: folders[position] for position, part in enumerate(FOLDER_DATE, start=1)}
-    )
-    records = parse_records(dated, "file_path", "line_no", *FOLDER_DATE)
-    return records.select("file_path", "line_no", *FIELDS, *FOLDER_DATE)
+    dated = _classified(lines.where(folder_day(F.col("file_path")).isNotNull()))
+    day = [folders[position].alias(part) for position, part in enumerate(FOLDER_DATE, start=1)]
+    return dated.where(F.col("tweet").isNotNull()).select("file_path", "line_no", *FIELDS, *day)
 
 
 def rejected_lines(lines: DataFrame) -> DataFrame:
@@ -68,16 +82,16 @@ def rejected_lines(lines: DataFrame) -> DataFrame:
     Besides the ``UNUSABLE`` reasons there are 'bad_time', 'bad_followers' and 'bad_id', for lines
     that do give a record but with that number null.
     """
-    reason = (
-        F.when(folder_day(F.col("file_path")).isNull(), "stray_file")
-        .when(F.col("line_text") == "", "empty")
-        .when(~_is_record(), "no_match")
-        .when(_typed("tweet_time").isNull(), "bad_time")
-        .when(_typed("followers").isNull(), "bad_followers")
-        .when(_typed("tweet_id").isNull(), "bad_id")
-    )
-    judged = _split_fields(lines).select("file_path", "line_no", reason.alias("reason"), "line_text")
-    return judged.where(F.col("reason").isNotNull())
+    return _classified(lines).where(F.col("reason").isNotNull()).select("file_path", "line_no", "reason", "line_text")
+
+
+def classified_scan(scan: DataFrame, root: Folder) -> AbstractContextManager[DataFrame]:
+    """The lines of a scan of tweet files, classified and numbered, for the length of a ``with`` block."""
+    return numbered_lines(classify_lines(scan, encoded_path(F.col("uri"), root)), root)
+
+
+def _classified(lines: DataFrame) -> DataFrame:
+    return lines if "reason" in lines.columns else classify_lines(lines, F.col("file_path"))
 
 
 def _split_fields(lines: DataFrame) -> DataFrame:

@@ -9,6 +9,7 @@ from casechatter.functions.dates import report_date
 from casechatter.plans.cases import COUNTS, sums
 from casechatter.plans.countries import CountryList
 from casechatter.plans.reports import ORIGINAL_ISSUE, audit_files, clean_reports, newest_issues, report_cells
+from casechatter.sources.inbox import parent_folder
 from casechatter.storage.scratch import materialize
 
 
@@ -20,7 +21,7 @@ def layout_history(lines: DataFrame) -> DataFrame:
     files = audit_files(lines).where(F.col("report_date").isNotNull())
     in_order = Window.partitionBy("publisher").orderBy("report_date")
     numbered = (
-        files.withColumn("publisher", F.regexp_extract("file_path", "^(.*)/", 1))
+        files.withColumn("publisher", parent_folder(F.col("file_path")))
         .withColumn("changes", ~F.col("header").eqNullSafe(F.lag("header").over(in_order)))
         .withColumn("spell", F.count_if("changes").over(in_order))
     )

@@ -14,7 +14,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from casechatter.functions.numbers import floor_div
-from casechatter.plans.feed import RECORD_PATTERN, SEPARATORS, folder_day, parse_records, separators_pattern
+from casechatter.plans.feed import RECORD_PATTERN, SEPARATORS, parse_records, separators_pattern
+from casechatter.sources.inbox import folder_day
 from casechatter.storage.scratch import materialize
 
 LINES_PER_CHUNK = 50_000

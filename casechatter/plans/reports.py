@@ -9,6 +9,8 @@ Lines come as ``file_path``, ``line_no`` and ``line_text``, plus ``issue_no`` if
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -17,7 +19,11 @@ from pyspark.sql import functions as F
 from casechatter.functions.dates import with_month_and_day
 from casechatter.functions.numbers import plain_count, plain_float
 from casechatter.plans.countries import CountryList
-from casechatter.storage.scratch import materialize
+from casechatter.session import many_folders
+from casechatter.sources.inbox import file_date
+from casechatter.sources.lines import file_heads
+from casechatter.storage.folders import Folder
+from casechatter.storage.scratch import materialize, materialized
 
 
 @dataclass(frozen=True)
@@ -61,39 +67,34 @@ ORIGINAL_ISSUE = 0
 # What the cleaned table holds in place of an empty state, country or update time.
 MISSING_TEXT = "null"
 
-_BYTE_ORDER_MARK = "^\ufeff"
-_DATED_NAME = r"^\d\d-\d\d-(?!0000)\d{4}\.csv\z"
+_BYTE_ORDER_MARK = "\ufeff"
 _RFC_4180 = {"escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
 
-def file_date(file_path: Column) -> Column:
-    """The date in a file name that is exactly ``MM-dd-yyyy.csv``, else null."""
-    name = F.substring_index(file_path, "/", -1)
-    year, month_and_day = name.substr(7, 4), name.substr(1, 5)
-    return F.when(name.rlike(_DATED_NAME), F.concat_ws("-", year, month_and_day).try_cast("date"))
-
-
 def audit_files(lines: DataFrame) -> DataFrame:
     """One row per file issue: ``report_date``, ``header``, ``layout``, ``data_lines`` and a ``verdict``.
 
     The verdict is the first that applies of 'undated', 'unknown_header', 'no_data' and 'ok'.
     """
     first_lines = F.collect_set(F.when(F.col("line_no") == 1, F.col("line_text")))
-    issues = _with_issue_no(lines).groupBy(*ISSUE).agg(
-        F.regexp_replace(F.get(first_lines, 0), _BYTE_ORDER_MARK, "").alias("header"),
-        F.count_if(_is_data_line()).alias("data_lines"),
-    )
-    layout = F.coalesce(*[F.when(F.col("header") == known.header, number) for number, known in LAYOUTS.items()])
-    verdict = (
-        F.when(F.col("report_date").isNull(), "undated")
-        .when(F.col("layout").isNull(), "unknown_header")
-        .when(F.col("data_lines") == 0, "no_data")
-        .otherwise("ok")
-    )
-    dated = issues.select(
-        *ISSUE, file_date(F.col("file_path")).alias("report_date"), "header", layout.alias("layout"), "data_lines"
-    )
-    return dated.withColumn("verdict", verdict)
+    issues = _with_issue_no(lines).groupBy(*ISSUE)
+    later_lines = F.count_if(_is_data_line()).alias("later_lines")
+    return _judged(issues.agg(F.get(first_lines, 0).alias("first_line"), later_lines))
+
+
+@contextmanager
+def audited_scan(scan: DataFrame, root: Folder) -> Iterator[tuple[DataFrame, DataFrame]]:
+    """The data lines of a scan of report files, without numbers, and those files' audit.
+
+    One pass finds the headers, and only that table of files is stored for the length of the block. The
+    lines are read again where they are used. If a header recurs as a data line, line 1 stays as one more
+    repeat of it.
+    """
+    known = [mark + layout.header for layout in LAYOUTS.values() for mark in ("", _BYTE_ORDER_MARK)]
+    with many_folders(scan.sparkSession), materialized(_with_issue_no(file_heads(scan, root, known))) as heads:
+        segments = heads.select(F.explode("uris").alias("uri"), "file_path", "first_line", "first_line_recurs")
+        is_header = (F.col("line_text") == F.col("first_line")) & ~F.col("first_line_recurs")
+        yield scan.join(segments, "uri").where(~is_header).select("file_path", "line_text"), _judged(heads)
 
 
 def is_loadable() -> Column:
@@ -115,7 +116,8 @@ def report_cells(lines: DataFrame, files: DataFrame | None = None) -> DataFrame:
     if files is None:
         files = materialize(audit_files(lines))
     loadable = files.where(is_loadable()).select(*ISSUE, "report_date", "layout")
-    return _parse_by_layout(_with_issue_no(lines).where(_is_data_line()).join(loadable, ISSUE))
+    data_lines = lines.where(_is_data_line() if "line_no" in lines.columns else F.col("line_text") != "")
+    return _parse_by_layout(_with_issue_no(data_lines).join(loadable, ISSUE))
 
 
 def clean_reports(cells: DataFrame, country_list: CountryList) -> DataFrame:
@@ -161,6 +163,26 @@ def audit_values(cells: DataFrame) -> DataFrame:
     return days.select("day", F.inline("fields")).where(F.col("cells") > 0)
 
 
+def _judged(issues: DataFrame) -> DataFrame:
+    header = F.regexp_replace("first_line", f"^{_BYTE_ORDER_MARK}", "")
+    numbers = F.create_map(*[F.lit(item) for number, known in LAYOUTS.items() for item in (known.header, number)])
+    layout = numbers[header]
+    verdict = (
+        F.when(F.col("report_date").isNull(), "undated")
+        .when(F.col("layout").isNull(), "unknown_header")
+        .when(F.col("data_lines") == 0, "no_data")
+        .otherwise("ok")
+    )
+    dated = issues.select(
+        *ISSUE,
+        file_date(F.col("file_path")).alias("report_date"),
+        header.alias("header"),
+        layout.alias("layout"),
+        F.col("later_lines").alias("data_lines"),
+    )
+    return dated.withColumn("verdict", verdict)
+
+
 def _with_issue_no(lines: DataFrame) -> DataFrame:
     return lines if "issue_no" in lines.columns else lines.withColumn("issue_no", F.lit(ORIGINAL_ISSUE))
 

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from casechatter.jobs.tweets import rows_per_day, sketch_words, summarise_tweets
 from casechatter.jobs.views import register_top_hashtags
 from casechatter.plans import hashtags, network, quality, sketches, terms
-from casechatter.queries.inputs import tweet_texts, tweets, with_int_tweets
+from casechatter.queries.inputs import tweets, with_int_tweets
 from casechatter.storage.lake import Lake
 from casechatter.storage.tables import TWEET_SUMMARY, WORD_SKETCHES
 
@@ -15,13 +15,13 @@ from casechatter.storage.tables import TWEET_SUMMARY, WORD_SKETCHES
 def daily_tweet_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each country's number of tweets, top ten words and top ten hashtags per day, as the daily job stores them."""
     lake = Lake.temporary(spark)
-    summarise_tweets(lake, rows_per_day(tweets(spark, data_dir)), tweet_texts(spark, data_dir))
+    summarise_tweets(lake, rows_per_day(tweets(spark, data_dir)), tweets(spark, data_dir))
     return with_int_tweets(lake.read(TWEET_SUMMARY))
 
 
 def top_hashtags_view(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dashboard view of each country's top ten hashtags per day."""
-    summary = terms.daily_summary(tweet_texts(spark, data_dir), with_words=False)
+    summary = terms.daily_summary(tweets(spark, data_dir), with_words=False)
     summary.createOrReplaceTempView("dataset_tweet_summary")
     return register_top_hashtags(spark, "dataset_tweet_summary")
 
@@ -38,17 +38,17 @@ def late_tweet_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def word_frequencies(spark: SparkSession, data_dir: str) -> DataFrame:
     """The full word counts per country."""
-    return terms.word_frequencies(tweet_texts(spark, data_dir))
+    return terms.word_frequencies(tweets(spark, data_dir))
 
 
 def weekly_top_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each country's top ten words and hashtags per week."""
-    return terms.weekly_top_terms(tweet_texts(spark, data_dir))
+    return terms.weekly_top_terms(tweets(spark, data_dir))
 
 
 def distinctive_country_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten words that set each country apart."""
-    return terms.distinctive_words(tweet_texts(spark, data_dir))
+    return terms.distinctive_words(tweets(spark, data_dir))
 
 
 def trending_hashtags(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -95,13 +95,13 @@ def frequent_hashtag_sets(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_distinct_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each country's weekly vocabulary size, estimated from stored daily sketches."""
     lake = Lake.temporary(spark)
-    sketch_words(lake, rows_per_day(tweets(spark, data_dir)), tweet_texts(spark, data_dir))
+    sketch_words(lake, rows_per_day(tweets(spark, data_dir)), tweets(spark, data_dir))
     return sketches.weekly_vocabulary(lake.read(WORD_SKETCHES))
 
 
 def approx_top_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each week's heavy words worldwide, from a sketch of fixed size."""
-    return sketches.weekly_heavy_words(tweet_texts(spark, data_dir))
+    return sketches.weekly_heavy_words(tweets(spark, data_dir))
 
 
 def approx_follower_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,12 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from casechatter.jobs.feed import FeedTable, parse_feed, quarantine_lines
-from casechatter.plans.feed import folder_day
 from casechatter.plans.recovery import recover_broken_tweets
 from casechatter.queries.inputs import archived_days, restored_inbox
 from casechatter.sources.archive import restore_files
 from casechatter.sources.dataset import read_table
-from casechatter.sources.inbox import TweetInbox
+from casechatter.sources.inbox import TweetInbox, folder_day
 from casechatter.storage.lake import Lake
 from casechatter.storage.scratch import scratch_folder
 from casechatter.storage.tables import PARSED_TWEETS, QUARANTINED_LINES
@@ -19,7 +18,7 @@ from casechatter.storage.tables import PARSED_TWEETS, QUARANTINED_LINES
 
 def tweet_folder_register(spark: SparkSession, data_dir: str) -> DataFrame:
     """Register every day folder in the catalog, then count its files and lines through the table."""
-    input_folder = restore_files(_tweet_lines(spark, data_dir), scratch_folder(spark, "inbox"), keep_numbers=False)
+    input_folder = restore_files(_tweet_lines(spark, data_dir), scratch_folder(spark, "inbox"))
     feed = FeedTable(Lake.temporary(spark), input_folder)
     feed.register()
     return feed.inventory()

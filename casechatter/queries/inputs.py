@@ -31,11 +31,6 @@ def tweets(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "tweets")
 
 
-def tweet_texts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The tweets for a query that splits their text, which is worth every core."""
-    return read_table(spark, data_dir, "tweets", spread=True)
-
-
 def country_list(spark: SparkSession, data_dir: str) -> CountryList:
     return CountryList(read_table(spark, data_dir, "countries"), read_table(spark, data_dir, "country_overrides"))
 

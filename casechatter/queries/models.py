@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from casechatter.jobs import models as jobs
 from casechatter.models.topics import topic_shares
-from casechatter.queries.inputs import LAST_DAY, LAST_TRAINING_DAY, place_stats, tweet_texts
+from casechatter.queries.inputs import LAST_DAY, LAST_TRAINING_DAY, place_stats, tweets
 from casechatter.sources.dataset import read_table
 from casechatter.storage.lake import Lake
 
@@ -26,14 +26,14 @@ def place_curve_clusters(spark: SparkSession, data_dir: str, end: date = LAST_DA
 def tweet_country_model(spark: SparkSession, data_dir: str, until: date = LAST_TRAINING_DAY) -> DataFrame:
     """A guessed country for the tweets without one and for those of the held-out week."""
     countries = read_table(spark, data_dir, "countries")
-    return jobs.guess_countries(Lake.temporary(spark), tweet_texts(spark, data_dir), countries, until)
+    return jobs.guess_countries(Lake.temporary(spark), tweets(spark, data_dir), countries, until)
 
 
 def hashtag_suggestions(spark: SparkSession, data_dir: str, until: date = LAST_TRAINING_DAY) -> DataFrame:
     """Three suggested hashtags for each tweet of the held-out week."""
-    return jobs.suggest_tags(Lake.temporary(spark), tweet_texts(spark, data_dir), until)
+    return jobs.suggest_tags(Lake.temporary(spark), tweets(spark, data_dir), until)
 
 
 def tweet_topics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The themes of the tweets and their shares per country and week."""
-    return topic_shares(tweet_texts(spark, data_dir))
+    return topic_shares(tweets(spark, data_dir))

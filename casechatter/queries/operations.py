@@ -13,11 +13,9 @@ from pyspark.sql import functions as F
 from casechatter.functions.dates import report_date
 from casechatter.jobs.ledger import Job, Ledger
 from casechatter.jobs.places import upsert_places
-from casechatter.jobs.schedule import Schedule, raise_failures
+from casechatter.jobs.schedule import NEVER, Attempt, Schedule, raise_failures
 from casechatter.jobs.tweets import compact_tweets, describe_compacted
 from casechatter.plans.cases import COUNTS
-from casechatter.plans.feed import folder_day
-from casechatter.plans.reports import file_date
 from casechatter.queries.inputs import (
     FIRST_DAY,
     LAST_DAY,
@@ -28,6 +26,7 @@ from casechatter.queries.inputs import (
     with_int_tweets,
 )
 from casechatter.sources.dataset import read_table
+from casechatter.sources.inbox import file_date, folder_day
 from casechatter.storage.lake import Lake
 from casechatter.storage.tables import COUNTRY_TOTALS, CURRENT_PLACES, RUN_LEDGER, TWEET_SUMMARY, WEEKLY_JOIN
 
@@ -66,15 +65,24 @@ def resume_unfinished_days(
         attempts = schedule.resume(start, end)
     raise_failures(attempts)
 
-    redone = pa.Table.from_pylist(
-        [{"day": run.day, "etl": run.job, "prior_status": run.prior_status} for run in attempts],
-        pa.schema({"day": pa.date32(), "etl": pa.int32(), "prior_status": pa.string()}),
-    )
     cases = _stored_totals(lake).select("day", F.lit(Job.REPORTS.value).alias("etl"), "country", "confirmed")
     talk = _stored_summary(lake).select("day", F.lit(Job.TWEETS.value).alias("etl"), "country", "tweets")
     written = cases.unionByName(talk, allowMissingColumns=True)
-    runs = spark.createDataFrame(redone).fillna("NEVER", "prior_status")
-    return runs.join(written, ["day", "etl"]).withColumnRenamed("day", "job_date")
+    return _written_days(spark, attempts).join(written, ["day", "etl"]).withColumnRenamed("day", "job_date")
+
+
+def ledger_driven_restart(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows of the weekly table that a restart writes, given only the run log and the completed runs' output."""
+    lake = Lake.temporary(spark)
+    Ledger(lake).add_updates(read_table(spark, data_dir, "run_updates"))
+    with _schedule(lake, data_dir) as schedule:
+        schedule.rebuild()
+        attempts = schedule.restart()
+    raise_failures(attempts)
+
+    rewritten = _written_days(spark, attempts).where(F.col("etl") == Job.WEEKLY.value)
+    rows = with_int_tweets(lake.read(WEEKLY_JOIN)).join(rewritten, "day")
+    return rows.select("run_date", "prior_status", "country", "day", "tweets", *COUNTS)
 
 
 def run_ledger_merge(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -109,6 +117,16 @@ def _schedule(lake: Lake, data_dir: str, only: date | None = None) -> Iterator[S
         yield Schedule(lake, report_folder, tweet_folder, country_list(lake.spark, data_dir))
 
 
+def _written_days(spark: SparkSession, attempts: list[Attempt]) -> DataFrame:
+    rows = [
+        {"day": day, "etl": attempt.job, "prior_status": attempt.prior_status}
+        for attempt in attempts
+        for day in attempt.written_days
+    ]
+    schema = pa.schema({"day": pa.date32(), "etl": pa.int32(), "prior_status": pa.string()})
+    return spark.createDataFrame(pa.Table.from_pylist(rows, schema)).fillna(NEVER, "prior_status")
+
+
 def _stored_totals(lake: Lake) -> DataFrame:
     return lake.read(COUNTRY_TOTALS).withColumn("day", report_date())
 

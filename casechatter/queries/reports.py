@@ -3,24 +3,29 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from casechatter.functions.dates import report_date
+from casechatter.functions.dates import date_range, report_date
 from casechatter.jobs import reports as jobs
+from casechatter.jobs.publishers import describe_loads, expect_reports, load_due_reports
 from casechatter.plans import publishers, reports
 from casechatter.plans.cases import COUNTS, country_totals
-from casechatter.queries.inputs import archived_days, country_list, restored_inbox
+from casechatter.queries.inputs import FIRST_DAY, LAST_DAY, archived_days, country_list, restored_inbox
 from casechatter.sources.dataset import read_table
-from casechatter.sources.inbox import ReportInbox
+from casechatter.sources.inbox import ReportInbox, file_date, parent_folder
 from casechatter.storage.lake import Lake
-from casechatter.storage.tables import CLEANED_REPORTS, COUNTRY_TOTALS, STATE_TOTALS
+from casechatter.storage.scratch import materialize
+from casechatter.storage.tables import COUNTRY_TOTALS, REPORTS_BY_COUNTRY, STATE_TOTALS
 
 
 def daily_report_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The report files of all dates and layouts, loaded into one cleaned and typed table."""
-    return _load_all(spark, data_dir, jobs.load_reports).read(CLEANED_REPORTS).drop(*reports.ISSUE)
+    lake = _load_all(spark, data_dir, partial(jobs.load_reports, by_country=True))
+    return jobs.with_full_country(lake.read(REPORTS_BY_COUNTRY))
 
 
 def daily_country_totals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,7 +35,7 @@ def daily_country_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_state_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Confirmed, deaths and recovered per state, country and day, from the report files."""
-    return _load_all(spark, data_dir, jobs.load_state_totals).read(STATE_TOTALS)
+    return jobs.with_full_country(_load_all(spark, data_dir, jobs.load_state_totals).read(STATE_TOTALS))
 
 
 def searched_country_totals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,11 +47,27 @@ def searched_country_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 def report_reissue_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """The country totals after republished and late files have replaced their earlier issues."""
     lake, originals, countries = Lake.temporary(spark), _report_lines(spark, data_dir), country_list(spark, data_dir)
-    jobs.load_reports(lake, archived_days(originals, reports.file_date(F.col("file_path"))), originals, countries)
+    jobs.load_reports(lake, archived_days(originals, file_date(F.col("file_path"))), originals, countries)
     jobs.merge_reissues(lake, read_table(spark, data_dir, "report_reissues"), countries)
     return lake.read(COUNTRY_TOTALS).select("country", report_date().alias("day"), *COUNTS, "reissued_rows")
 
 
+def late_report_retry(spark: SparkSession, data_dir: str, start: date = FIRST_DAY, end: date = LAST_DAY) -> DataFrame:
+    """Each publisher's days after a load of the original files and a retry once the latest reissues have come."""
+    lake, countries = Lake.temporary(spark), country_list(spark, data_dir)
+    originals, reissues = _report_lines(spark, data_dir), read_table(spark, data_dir, "report_reissues")
+    latest = materialize(reissues.groupBy("file_path").agg(F.max("issue_no").alias("issue_no")))
+    path = F.col("file_path")
+    dated = originals.select(path).union(latest.select(path)).distinct().where(file_date(path).isNotNull())
+    expect_reports(lake, dated.select(parent_folder(path).alias("publisher")), date_range(start, end))
+
+    late = reissues.join(latest, reports.ISSUE, "semi").drop("issue_no")
+    for archive in (originals, originals.join(latest, "file_path", "anti").unionByName(late)):
+        with restored_inbox(archive) as input_folder:
+            load_due_reports(lake, input_folder, countries)
+    return describe_loads(lake)
+
+
 def report_revision_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """By how much the republished and late files change each country's figures."""
     reissues = read_table(spark, data_dir, "report_reissues")
@@ -84,7 +105,7 @@ def _report_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "report_lines")
 
 
-def _load_all(spark: SparkSession, data_dir: str, load: Callable[..., None]) -> Lake:
+def _load_all(spark: SparkSession, data_dir: str, load: Callable) -> Lake:
     lake = Lake.temporary(spark)
     with restored_inbox(_report_lines(spark, data_dir)) as input_folder:
         load(lake, ReportInbox(spark, input_folder).days(), input_folder, country_list(spark, data_dir))

@@ -47,7 +47,7 @@ def stream_tweet_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     lake = Lake.temporary(spark)
     tweets.track_unique_tweets(lake, stream_table(spark, data_dir, "tweets"))
     columns = ("tweet_id", "day", "tweet_time", "tweet", "country", "followers", "hashtags", "deliveries")
-    return lake.read(tweets.UNIQUE_TWEETS).select(*columns)
+    return tweets.unique_tweets(lake).select(*columns)
 
 
 def stream_hashtag_bursts(spark: SparkSession, data_dir: str) -> DataFrame:

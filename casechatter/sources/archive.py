@@ -1,52 +1,81 @@
 """Restore delivered files from a line archive, so that the file jobs can be run on them again.
 
-A line archive is a table of ``file_path``, ``line_no`` and ``line_text``: the compact form in which
-raw deliveries are kept and handed on.
+A line archive is a table of ``file_path``, ``line_no`` and ``line_text`` (without a line feed): the
+compact form in which raw deliveries are kept and handed on.
 """
 
 from __future__ import annotations
 
-from urllib.parse import unquote
+import re
+from collections.abc import Callable, Iterator
+from itertools import groupby
+from urllib.parse import quote
+from uuid import uuid4
 
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from casechatter.functions.numbers import floor_div
-from casechatter.session import many_folders
-from casechatter.sources.lines import LINE_END, SEGMENT_MARK
+from casechatter.sources.lines import ESCAPE, LINE_END, NOTHING, SEGMENT_MARK
 from casechatter.storage.folders import Folder
 
-# Segments are sized to give each core a few of them, within these bounds.
-_SEGMENTS_PER_CORE = 4
-_FEWEST_LINES, _MOST_LINES = 10_000, 2_000_000
+LINES_PER_SEGMENT = 500_000
 
+_BYTE_ORDER_MARK = "\ufeff"
+# Where a name would be empty, hidden, unfinished or a segment's in the eyes of a reader.
+_MISLEADING = re.compile(rf"^(?=[_.]|$)|(?<=_)$|(?={re.escape(SEGMENT_MARK[1:])})")
+_LONGEST_NAME = 200
 
-def restore_files(
-    lines: DataFrame, folder: Folder, lines_per_segment: int | None = None, keep_numbers: bool = True
-) -> str:
-    """Write each archived file to its ``file_path`` below ``folder`` and return that folder's path.
 
-    A long file is written in segments (see ``sources.lines``), so no task has to sort it whole. To
-    ``keep_numbers``, a line that the archive lacks within a segment is restored as an empty one.
+def restore_files(lines: DataFrame, folder: Folder, lines_per_segment: int = LINES_PER_SEGMENT) -> str:
+    """Write the archived files below ``folder`` and return its path. Reading them gives back exactly ``lines``.
+
+    Files are written as segments (see ``sources.lines``), whose names are safe whatever the path. A
+    segment ends where the archive lacks a line and at each multiple of ``lines_per_segment``, so no
+    line is invented and no task has to sort a long file whole. The tasks put the files in place.
     """
-    if lines_per_segment is None:
-        wanted_segments = _SEGMENTS_PER_CORE * lines.sparkSession.sparkContext.defaultParallelism
-        lines_per_segment = min(max(lines.count() // wanted_segments, _FEWEST_LINES), _MOST_LINES)
-    in_segment = Window.partitionBy("file_path", floor_div(F.col("line_no") - 1, lines_per_segment)).orderBy("line_no")
-    first_line = F.min("line_no").over(in_segment)
-    suffix = F.when(first_line > 1, F.concat(F.lit(SEGMENT_MARK), first_line.cast("string")))
-    missing_before = F.zeroifnull(F.col("line_no") - F.lag("line_no").over(in_segment) - 1).cast("int")
-    text = F.concat(F.repeat(F.lit(LINE_END), missing_before), "line_text") if keep_numbers else F.col("line_text")
-    segments = lines.select(F.concat_ws("", "file_path", suffix).alias("path"), "line_no", text.alias("value"))
-
-    work = folder.new_subfolder("_restoring")
-    writer = segments.sortWithinPartitions("path", "line_no").drop("line_no").write.mode("append").partitionBy("path")
-    with many_folders(lines.sparkSession):
-        writer.options(maxRecordsPerFile=0, compression="none").text(str(work))
-    for part in work.glob("path=*/part-*"):
-        path = unquote(part.bare_path.split("/")[-2].removeprefix("path="))
-        if ".." in path.split("/"):
-            raise ValueError(f"The archived path {path!r} leads out of {folder}")
-        part.move_to(folder / path)
-    work.remove()
-    return str(folder)
+    in_block = Window.partitionBy("file_path", floor_div(F.col("line_no") - 1, lines_per_segment)).orderBy("line_no")
+    follows_on = F.lag("line_no").over(in_block).eqNullSafe(F.col("line_no") - 1)
+    starts = lines.withColumn("start", F.when(~follows_on, F.col("line_no")))
+    # Readers drop one byte-order mark before a file and one carriage return after a line, so those are doubled.
+    text = F.col("line_text")
+    before = F.when(F.col("start").isNotNull() & text.startswith(_BYTE_ORDER_MARK), _BYTE_ORDER_MARK)
+    segments = starts.select(
+        F.concat_ws(SEGMENT_MARK, "file_path", F.max("start").over(in_block)).alias("segment"),
+        F.concat_ws("", before, text, F.when(text.endswith("\r"), "\r"), F.lit(LINE_END)).alias("line"),
+    )
+    segments.mapInArrow(_segment_writer(folder.arrow_uri), "unused int").write.format("noop").mode("append").save()
+    return str(folder.create())
+
+
+def _segment_writer(uri: str) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Its helpers are nested so that it travels to the executors whole, without this library."""
+
+    def safe_name(name: str) -> str:
+        escaped = _MISLEADING.sub(NOTHING, quote(name, safe="").replace(ESCAPE, "%7E").replace("%", ESCAPE))
+        pieces = re.findall(rf".{{1,{_LONGEST_NAME}}}(?<!{ESCAPE})", escaped)
+        return f"{NOTHING}+/{NOTHING}".join(pieces)
+
+    def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, pa.Buffer]]:
+        for batch in batches:
+            segments = pc.run_end_encode(batch["segment"])
+            lines = pa.ListArray.from_arrays([0, *segments.run_ends.to_pylist()], batch["line"].cast(pa.binary()))
+            yield from zip(segments.values.to_pylist(), (text.as_buffer() for text in pc.binary_join(lines, b"")))
+
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        files, root = FileSystem.from_uri(uri)
+        for segment, parts in groupby(runs(batches), key=lambda run: run[0]):
+            path, mark, first_line = segment.rpartition(SEGMENT_MARK)
+            target = "/".join([root, *map(safe_name, path.split("/"))]) + mark + first_line
+            parent = target.rpartition("/")[0]
+            files.create_dir(parent)
+            with files.open_output_stream(unfinished := f"{parent}/.{uuid4().hex}", compression=None) as stream:
+                for _, content in parts:
+                    stream.write(content)
+            files.move(unfinished, target)
+        return iter(())
+
+    return write

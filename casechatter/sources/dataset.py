@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from casechatter.storage.folders import Folder
+from casechatter.storage.folders import ANY_FILE_AGE, Folder
 
 _LINES = "line_no bigint, line_text string"
 SCHEMAS = {
@@ -32,30 +32,16 @@ _PLAIN_DATE_COLUMNS = {
     "folder_day": "day",
 }
 
-# Spark cuts no split below 4 MB. Below 1 MB a shuffle costs more than the other cores gain.
-_BYTES_PER_LEAST_SPLIT = 4 << 20
-_BYTES_WORTH_SPREADING = 1 << 20
 
-
-def read_table(spark: SparkSession, data_dir: str, table: str, spread: bool = False) -> DataFrame:
-    """The table, with its date columns under their plain names.
-
-    Work that is heavy per row asks to ``spread`` it: a table that is too small to give every core a
-    split is then dealt out over the cores. A larger one is never shuffled for that.
-    """
-    path = _path(data_dir, table)
-    rows = with_plain_date_columns(spark.read.schema(SCHEMAS[table]).parquet(path))
-    cores = spark.sparkContext.defaultParallelism
-    if spread and len(rows.inputFiles()) < cores:
-        if _BYTES_WORTH_SPREADING < Folder(spark, path).size() < cores * _BYTES_PER_LEAST_SPLIT:
-            return rows.repartition(cores)
-    return rows
+def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+    """The table, with its date columns under their plain names."""
+    return with_plain_date_columns(spark.read.schema(SCHEMAS[table]).parquet(_path(data_dir, table)))
 
 
 def stream_table(spark: SparkSession, data_dir: str, table: str, max_bytes_per_batch: int = 64 << 30) -> DataFrame:
-    """The table as a stream that takes its files in batches of bounded size."""
+    """The table as a stream that takes its files, however old, in batches of bounded size."""
     path = _path(data_dir, table)
-    reader = spark.readStream.schema(SCHEMAS[table]).option("maxBytesPerTrigger", max_bytes_per_batch)
+    reader = spark.readStream.schema(SCHEMAS[table]).options(maxBytesPerTrigger=max_bytes_per_batch, **ANY_FILE_AGE)
     if Folder(spark, path).is_file():
         # A file stream must watch a folder or a pattern, so a single file is named by a pattern.
         path = _path(data_dir, f"{{{table}}}")

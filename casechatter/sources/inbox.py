@@ -1,26 +1,28 @@
 """The folders to which report files and tweet files are delivered.
 
-Wherever ``days`` is optional, ``None`` means every file, those without a date included.
+Wherever ``days`` is optional, ``None`` means every file, those without a date included. As everywhere in
+Spark, names that start with ``_`` or ``.`` mark unfinished work; what is skipped for that is logged.
 """
 
 from __future__ import annotations
 
-import re
-from collections.abc import Iterator
+import logging
 from contextlib import AbstractContextManager
 from datetime import date
-from urllib.parse import unquote, urlsplit
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from casechatter.functions.dates import Days, as_days
-from casechatter.sources.lines import SEGMENT_SUFFIX, numbered_lines, scan_text
+from casechatter.sources.lines import file_path, list_files, numbered_lines, scan_text
 from casechatter.storage.folders import Folder
 
+log = logging.getLogger(__name__)
+
 FEED_FOLDER = "feed"
 
-_REPORT_PATH = re.compile(r"(?:.*/)?(?P<month>\d\d)-(?P<day>\d\d)-(?P<year>\d{4})\.csv", re.ASCII)
-_FEED_PATH = re.compile(rf"{FEED_FOLDER}/(?P<year>\d{{4}})/(?P<month>\d\d)/(?P<day>\d\d)/(?P<rest>.+)", re.ASCII)
+_DATED_NAME = r"^\d\d-\d\d-(?!0000)\d{4}\.csv\z"
+_FOLDER_PATH = rf"^{FEED_FOLDER}/(?!0000)\d{{4}}/\d\d/\d\d/"
 
 
 def report_name(day: date) -> str:
@@ -31,23 +33,51 @@ def day_folder(day: date) -> str:
     return f"{FEED_FOLDER}/{day.year:04}/{day.month:02}/{day.day:02}"
 
 
+def file_date(path: Column) -> Column:
+    """The date in a file name that is exactly ``MM-dd-yyyy.csv``, else null."""
+    name = F.substring_index(path, "/", -1)
+    year, month_and_day = name.substr(7, 4), name.substr(1, 5)
+    return F.when(name.rlike(_DATED_NAME), F.concat_ws("-", year, month_and_day).try_cast("date"))
+
+
+def folder_day(path: Column) -> Column:
+    """The valid date that a path's leading ``feed/yyyy/MM/dd/`` spells; null for a stray file."""
+    spelt = F.replace(path.substr(len(FEED_FOLDER) + 2, len("yyyy/MM/dd")), F.lit("/"), F.lit("-"))
+    return F.when(path.rlike(_FOLDER_PATH), spelt.try_cast("date"))
+
+
+def parent_folder(path: Column) -> Column:
+    """The path before its last slash, or empty if it has none."""
+    return F.regexp_extract(path, "(?s)^(.*)/", 1)
+
+
 class ReportInbox:
-    """A folder with files named ``MM-dd-yyyy.csv`` at any depth, typically one subfolder per publisher."""
+    """A folder with files named ``MM-dd-yyyy.csv`` at any depth, typically one subfolder per publisher.
 
-    def __init__(self, spark: SparkSession, folder: str):
+    Finding a date at any depth means listing all files. Given a glob pattern for the ``publishers``'
+    folders, such as ``*``, each date's name is looked up in just those instead.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, publishers: str | None = None):
         self.root = _existing(spark, folder)
+        self._publishers = publishers
+
+    def scan(self, days: Days | None = None) -> DataFrame:
+        names = None if days is None else [report_name(day) for day in as_days(days)]
+        if self._publishers and names is not None:
+            files = [file for name in names for file in self.root.glob(f"{self._publishers}/{name}")]
+            return scan_text(self.root.spark, files)
+        _log_hidden(self.root, "")
+        return scan_text(self.root.spark, [self.root], names)
 
     def lines(self, days: Days | None = None) -> AbstractContextManager[DataFrame]:
         """The numbered lines of the files, for the length of a ``with`` block."""
-        return numbered_lines(self._scan(days), self.root)
+        return numbered_lines(self.scan(days), self.root)
 
     def days(self) -> list[date]:
         """The dates for which any file exists."""
-        return as_days(day for day, _ in _dated_files(self._scan(None), self.root, _REPORT_PATH))
-
-    def _scan(self, days: Days | None) -> DataFrame:
-        names = None if days is None else [report_name(day) for day in as_days(days)]
-        return scan_text(self.root.spark, [self.root], names)
+        dates = list_files(self.root.spark, [self.root]).select(file_date(file_path(F.col("uri"), self.root)))
+        return as_days(day for (day,) in dates.distinct().collect() if day)
 
 
 class TweetInbox:
@@ -56,22 +86,28 @@ class TweetInbox:
     def __init__(self, spark: SparkSession, folder: str):
         self.root = _existing(spark, folder)
 
-    def lines(self, days: Days | None = None) -> AbstractContextManager[DataFrame]:
-        """The numbered lines of the files, for the length of a ``with`` block."""
-        return numbered_lines(self._scan(days), self.root)
+    def scan(self, days: Days | None = None) -> DataFrame:
+        return scan_text(self.root.spark, self._day_folders(days))
 
     def days(self) -> list[date]:
         """The folder days for which any file exists."""
         return as_days(day for day, _ in self.folders())
 
     def folders(self, days: Days | None = None) -> list[tuple[date, str]]:
-        """Each folder that holds files, as its day and its path below that day's folder."""
-        files = _dated_files(self._scan(days), self.root, _FEED_PATH)
-        return sorted({(day, match["rest"].rpartition("/")[0]) for day, match in files})
-
-    def _scan(self, days: Days | None) -> DataFrame:
-        folders = [self.root] if days is None else [self.root / day_folder(day) for day in as_days(days)]
-        return scan_text(self.root.spark, [folder for folder in folders if folder.exists()])
+        """Each folder that holds files, as its day and its stored path below that day's folder."""
+        folders = list_files(self.root.spark, self._day_folders(days)).select(parent_folder(F.col("uri")).alias("uri"))
+        path = file_path(F.concat("uri", F.lit("/")), self.root)
+        found = folders.select(folder_day(path), parent_folder(F.regexp_replace(path, _FOLDER_PATH, "")))
+        return sorted((day, subfolder) for day, subfolder in found.distinct().collect() if day)
+
+    def _day_folders(self, days: Days | None) -> list[Folder]:
+        if days is None:
+            _log_hidden(self.root, "")
+            return [self.root]
+        existing = [name for name in map(day_folder, as_days(days)) if (self.root / name).exists()]
+        if existing:
+            _log_hidden(self.root, "{" + ",".join(existing) + "}/")
+        return [self.root / name for name in existing]
 
 
 def _existing(spark: SparkSession, path: str) -> Folder:
@@ -81,13 +117,10 @@ def _existing(spark: SparkSession, path: str) -> Folder:
     return folder
 
 
-def _dated_files(scan: DataFrame, root: Folder, pattern: re.Pattern) -> Iterator[tuple[date, re.Match]]:
-    """The scanned files whose path below ``root`` spells a valid date. Only their names are read."""
-    prefix = root.bare_path.rstrip("/") + "/"
-    for uri in scan.inputFiles():
-        path = re.sub(SEGMENT_SUFFIX, "", unquote(urlsplit(uri).path).removeprefix(prefix))
-        if match := pattern.fullmatch(path):
-            try:
-                yield date(int(match["year"]), int(match["month"]), int(match["day"])), match
-            except ValueError:
-                continue
+def _log_hidden(root: Folder, pattern: str) -> None:
+    """Name the hidden paths at any depth below the folders that match ``pattern``."""
+    while root.has_match(f"{pattern}*"):
+        for path in root.glob(f"{pattern}[_.]*"):
+            if path.name != "_SUCCESS":
+                log.warning("Skipped %s, because its name marks it as hidden", path)
+        pattern += "[^_.]*/"

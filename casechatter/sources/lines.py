@@ -2,10 +2,11 @@
 
 Both raw inputs are line formats in which the position matters: line 1 of a report is its header,
 and a tweet is identified by its file and line. Files are read in ordinary splits, so a huge file is
-shared between tasks like any other input.
+shared between tasks like any other input. A *scan* has ``uri``, ``split_start`` and ``line_text``.
 
 A file that several writers produce comes in segments: ``<name>.from-line-<n>`` holds the lines of
-``<name>`` from number n onwards.
+``<name>`` from number n onwards. A segment's path is escaped, so it can stand for any path at all:
+``~3A`` is that byte, ``~-`` is nothing, and ``~-+/`` carries a long name on in a subfolder.
 """
 
 from __future__ import annotations
@@ -18,14 +19,18 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from casechatter.session import many_folders
-from casechatter.storage.folders import Folder
+from casechatter.storage.folders import ANY_FILE_AGE, Folder
 from casechatter.storage.scratch import materialized
 
 # Only a line feed ends a line; the carriage return of a Windows line end is removed afterwards.
 LINE_END = "\n"
 
 SEGMENT_MARK = ".from-line-"
-SEGMENT_SUFFIX = rf"{re.escape(SEGMENT_MARK)}([0-9]+)$"
+SEGMENT_SUFFIX = rf"{re.escape(SEGMENT_MARK)}(-?[0-9]+)$"
+ESCAPE = "~"
+NOTHING = "~-"
+
+_FILE_STATUS = "path string, modificationTime timestamp, length bigint, content binary"
 
 
 def scan_text(spark: SparkSession, folders: Sequence[Folder], names: Sequence[str] | None = None) -> DataFrame:
@@ -39,30 +44,90 @@ def scan_text(spark: SparkSession, folders: Sequence[Folder], names: Sequence[st
         return _with_origin(reader.text([str(folder) for folder in folders]))
 
 
-def stream_text(folder: Folder, max_files_per_batch: int | None = None) -> DataFrame:
+def list_files(spark: SparkSession, folders: Sequence[Folder]) -> DataFrame:
+    """The ``uri`` of each file with any content at any depth below ``folders``. No file is opened."""
+    if not folders:
+        return spark.range(0).selectExpr("'' AS uri")
+    reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
+    with many_folders(spark):
+        return reader.load([str(folder) for folder in folders]).select(_uri())
+
+
+def stream_text(folder: Folder, max_files_per_batch: int) -> DataFrame:
     """Like ``scan_text`` for files as they arrive. Each is taken once and whole, however late."""
-    reader = folder.spark.readStream.options(recursiveFileLookup=True, lineSep=LINE_END, maxFileAge="36500d")
-    if max_files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
-    return _with_origin(reader.text(str(folder)))
+    return _with_origin(_stream_reader(folder, max_files_per_batch).text(str(folder), lineSep=LINE_END))
+
+
+def stream_file_list(folder: Folder, max_files_per_batch: int) -> DataFrame:
+    """Like ``list_files`` for files as they arrive."""
+    return _stream_reader(folder, max_files_per_batch).load(str(folder), "binaryFile", _FILE_STATUS).select(_uri())
+
+
+def scan_whole_files(batch: DataFrame, root: Folder) -> DataFrame:
+    """A scan of all segments of the files whose first segment is in a batch of ``stream_file_list``."""
+    uri = F.col("uri")
+    files = list_files(root.spark, [root]).groupBy(whole_file(uri).alias("file"))
+    starting = files.agg(F.min_by(uri, _first_line_no(uri)).alias("uri")).join(batch, "uri", "semi")
+    return scan_text(root.spark, [root]).where(whole_file(uri).isin([row.file for row in starting.collect()]))
 
 
 @contextmanager
 def numbered_lines(scan: DataFrame, root: Folder) -> Iterator[DataFrame]:
-    """Number the lines of a text scan within their files, with paths relative to ``root``.
+    """Number the rows of a scan within their files, with paths relative to ``root``. Other columns stay.
 
     Rows of one split get consecutive ids, so a line's number is its id plus one offset per split.
-    The offsets come from the splits' line counts, and the lines themselves are never sorted. The
-    scan is cached for the length of the block, which also fixes its splits: a lost partition is
-    read again from the same splits and gets the same ids.
+    The offsets come from the splits' line counts, and the lines themselves are never sorted. The rows
+    are stored in the shared folder for the length of the block, so each is read and worked on once.
     """
     with ExitStack() as cleanup:
         with many_folders(scan.sparkSession):
-            lines = scan.withColumn("line_id", F.monotonically_increasing_id()).persist()
-            cleanup.callback(lines.unpersist)
-            offsets = cleanup.enter_context(materialized(_split_offsets(lines, root)))
+            lines = cleanup.enter_context(materialized(scan.withColumn("line_id", F.monotonically_increasing_id())))
+        offsets = cleanup.enter_context(materialized(_split_offsets(lines, root)))
         line_no = (F.col("line_id") + F.col("offset")).alias("line_no")
-        yield lines.join(offsets, ["uri", "split_start"]).select("file_path", line_no, "line_text")
+        others = scan.drop("uri", "split_start").columns
+        yield lines.join(offsets, ["uri", "split_start"]).select("file_path", line_no, *others)
+
+
+def file_heads(scan: DataFrame, root: Folder, watched: Sequence[str]) -> DataFrame:
+    """Per ``file_path`` its ``uris``, its ``first_line`` and the number of non-empty ``later_lines``.
+
+    If the first line is one of the ``watched`` texts, ``first_line_recurs`` tells whether a later line
+    equals it. So a second scan can leave a header out by its text, and no line has to be numbered or kept.
+    """
+    text, is_watched = F.col("line_text"), F.col("line_text").isin(list(watched))
+    opening = F.when(F.col("split_start") == 0, F.struct(F.monotonically_increasing_id(), text))
+    groups = (
+        scan.withColumns({"watched": F.when(is_watched, text), "opening": opening, "filled": text != ""})
+        .groupBy("uri", "watched")
+        .agg(F.min("opening").alias("opening"), F.count_if("filled").alias("lines"))
+    )
+    files = groups.groupBy(file_path(F.col("uri"), root).alias("file_path")).agg(
+        F.collect_set("uri").alias("uris"),
+        F.min(F.when(_first_line_no(F.col("uri")) == 1, F.col("opening")))["line_text"].alias("first_line"),
+        F.flatten(F.collect_list(F.array_repeat("watched", F.least("lines", F.lit(2)).cast("int")))).alias("watched"),
+        F.sum("lines").alias("lines"),
+    )
+    first_line = F.col("first_line")
+    return files.select(
+        "file_path",
+        "uris",
+        "first_line",
+        (F.size(F.filter("watched", lambda line: line == first_line)) > 1).alias("first_line_recurs"),
+        (F.col("lines") - F.when(first_line != "", 1).otherwise(0)).alias("later_lines"),
+    )
+
+
+def file_path(uri: Column, root: Folder) -> Column:
+    """The path below ``root`` of the file that ``uri`` holds, or holds a segment of."""
+    stored = F.url_decode(F.replace(encoded_path(whole_file(uri), root), F.lit("+"), F.lit("%2B")))
+    unescaped = F.try_url_decode(F.translate(F.regexp_replace(stored, rf"{NOTHING}(\+/)?", ""), ESCAPE, "%"))
+    return F.coalesce(F.when(uri.rlike(SEGMENT_SUFFIX) & stored.contains(ESCAPE), unescaped), stored)
+
+
+def encoded_path(uri: Column, root: Folder) -> Column:
+    """The part of ``uri`` below ``root``. Names of plain letters and digits read the same as in ``file_path``."""
+    depth = root.bare_path.rstrip("/").count("/")
+    return F.regexp_replace(uri, rf"^[^:/]+:(?://[^/]*)?+(?:/[^/]+){{{depth}}}/", "")
 
 
 def whole_file(path: Column) -> Column:
@@ -74,28 +139,34 @@ def without_carriage_return(line: Column) -> Column:
     return F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
 
 
+def _stream_reader(folder: Folder, max_files_per_batch: int):
+    options = {"recursiveFileLookup": True, "maxFilesPerTrigger": max_files_per_batch}
+    return folder.spark.readStream.options(**options, **ANY_FILE_AGE)
+
+
+def _uri() -> Column:
+    return F.col("_metadata.file_path").alias("uri")
+
+
 def _with_origin(text: DataFrame) -> DataFrame:
     return text.select(
-        F.col("_metadata.file_path").alias("uri"),
+        _uri(),
         F.col("_metadata.file_block_start").alias("split_start"),
         without_carriage_return(F.col("value")).alias("line_text"),
     )
 
 
+def _first_line_no(uri: Column) -> Column:
+    return F.coalesce(F.regexp_extract(uri, SEGMENT_SUFFIX, 1).try_cast("bigint"), F.lit(1))
+
+
 def _split_offsets(lines: DataFrame, root: Folder) -> DataFrame:
     """For each split its ``file_path`` and the ``offset`` from its lines' ids to their numbers."""
-    first_line = F.coalesce(F.regexp_extract("uri", SEGMENT_SUFFIX, 1).try_cast("bigint"), F.lit(1))
-    last_line = first_line - 1 + F.sum("lines").over(Window.partitionBy("uri").orderBy("split_start"))
+    last_line = _first_line_no(F.col("uri")) - 1 + F.sum("lines").over(Window.partitionBy("uri").orderBy("split_start"))
     splits = lines.groupBy("uri", "split_start").agg(F.max("line_id").alias("last_id"), F.count("*").alias("lines"))
     return splits.select(
         "uri",
         "split_start",
-        _relative_path(whole_file(F.col("uri")), root).alias("file_path"),
+        file_path(F.col("uri"), root).alias("file_path"),
         (last_line - F.col("last_id")).alias("offset"),
     )
-
-
-def _relative_path(uri: Column, root: Folder) -> Column:
-    encoded = F.regexp_replace(uri, r"^[^:/]+:(//[^/]*)?", "")
-    path = F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
-    return F.substr(path, F.lit(len(root.bare_path.rstrip("/")) + 2))

@@ -3,10 +3,14 @@
 from __future__ import annotations
 
 from contextlib import closing
+from urllib.parse import quote
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
+# By default a file stream ignores files that are a week older than its newest, as moved and restored ones can be.
+ANY_FILE_AGE = {"maxFileAge": "100000d"}
+
 
 class Folder:
     """A path on one of the session's file systems; ``folder / "name"`` gives a path below it."""
@@ -32,6 +36,12 @@ class Folder:
         """The path without scheme and host."""
         return self._path.toUri().getPath()
 
+    @property
+    def arrow_uri(self) -> str:
+        """The URI by which tasks reach this path through ``pyarrow.fs``, which knows ``s3a`` as ``s3``."""
+        scheme, _, rest = quote(str(self), safe=":/@").partition(":")
+        return f"{'s3' if scheme == 's3a' else scheme}:{rest}"
+
     def exists(self) -> bool:
         return self._fs.exists(self._path)
 
@@ -48,7 +58,10 @@ class Folder:
 
     def holds_data(self) -> bool:
         """Whether anything lies here besides the hidden files that Spark's readers skip."""
-        return len(self._matches("[^_.]*")) > 0
+        return self.has_match("[^_.]*")
+
+    def has_match(self, pattern: str) -> bool:
+        return len(self._matches(pattern)) > 0
 
     def glob(self, pattern: str) -> list[Folder]:
         """The existing paths below this folder that match a glob pattern."""

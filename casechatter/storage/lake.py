@@ -23,7 +23,7 @@ from pyspark.sql.types import StructType
 
 from casechatter.functions.dates import Days, as_days, on_days
 from casechatter.session import many_folders, settings
-from casechatter.storage.folders import Folder
+from casechatter.storage.folders import ANY_FILE_AGE, Folder
 from casechatter.storage.journal import BatchId, Journal, Write
 from casechatter.storage.scratch import scratch_folder, write_and_scan
 
@@ -33,12 +33,13 @@ _COMMIT_ID_SETTING = "mapreduce.job.application.attempt.id"
 
 @dataclass(frozen=True)
 class TableSpec:
-    """A table's name, its columns as DDL, its partition columns and those that tell a row's date."""
+    """A table's name, its columns as DDL, its partition columns, those that tell a row's date and its order."""
 
     name: str
     columns: str
     partition_by: tuple[str, ...] = ()
     dated_by: tuple[str, ...] = ("day",)
+    sort_by: tuple[str, ...] = ()
 
 
 def sql_text(value: object) -> str:
@@ -84,6 +85,9 @@ class Lake:
             self._tables[spec] = Table(self, spec)
         return self._tables[spec]
 
+    def has(self, spec: TableSpec) -> bool:
+        return (self.folder / spec.name).exists()
+
     def is_registered(self, table: str, folder: Folder) -> bool:
         """Whether the catalog has ``table``. One of that name over another folder is an error."""
         if not self.spark.catalog.tableExists(self.name_of(table)):
@@ -124,7 +128,7 @@ class Table:
 
     def stream(self) -> DataFrame:
         """The rows as they arrive, for a table that is only ever appended to."""
-        return self.spark.readStream.table(self.name)
+        return self.spark.readStream.options(**ANY_FILE_AGE).table(self.name)
 
     def is_empty(self) -> bool:
         """Whether nothing has been written yet, judged by the folder alone."""
@@ -155,24 +159,25 @@ class Table:
         self._insert(self._sized(rows), overwrite=True)
 
     def replace_days(self, rows: DataFrame, days: Days, *, already_sized: bool = False) -> None:
-        """Make ``rows`` the only rows of ``days``; every other date keeps its rows.
+        """Make ``rows``, which may be empty, the only rows of ``days``; every other date keeps its rows.
 
-        ``rows`` may be empty and may read this table. Where dates share partitions, only a rerun
-        rewrites those; new dates are appended. With ``already_sized``, a table partitioned by date
-        takes ``rows`` as they are spread over tasks.
+        Where dates share partitions, only a rerun rewrites those; new dates are appended. With
+        ``already_sized``, a table partitioned by date takes ``rows`` as they are spread over tasks.
         """
-        self._recover()
         days = as_days(days)
-        stale = self._partitions_holding(days)
-        if set(self.spec.dated_by) <= set(self.spec.partition_by):
-            self._insert(rows if already_sized else self._sized(rows), overwrite=True)
-        elif stale:
-            self._rewrite(self._rows_sharing_partitions(days).unionByName(rows.select(*self.schema.names)))
-        else:
-            self._insert(self._sized(rows), overwrite=False)
-        for partition in stale:
-            if Folder(self.spark, unquote(partition.some_file)).exists():
-                self._clear(partition)
+        with self._replacing(days) as is_rerun:
+            if self._has_date_partitions():
+                self._insert(rows if already_sized else self._sized(rows), overwrite=True)
+            elif is_rerun:
+                self._rewrite(self._with_rows_sharing_partitions(rows, days))
+            else:
+                self._insert(self._sized(rows), overwrite=False)
+
+    def revise_days(self, revise: Callable[[DataFrame], DataFrame], days: Days) -> None:
+        """Replace the rows of ``days`` by what ``revise`` makes of them. That is staged, so no stop can lose them."""
+        days = as_days(days)
+        with self._replacing(days):
+            self._rewrite(self._with_rows_sharing_partitions(revise(self.read_days(days)), days))
 
     def merge(self, batch_id: BatchId, rows: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> list:
         """Upsert a batch exactly once and return the partition values that it touches.
@@ -193,6 +198,13 @@ class Table:
                     self._rewrite(combine(delta.unionByName(stored)), batch_id)
         return touched
 
+    def compact(self, choose: Callable[[DataFrame], DataFrame], combine: Callable[[DataFrame], DataFrame]) -> None:
+        """Replace the rows of some partitions by their ``combine``d form; ``choose`` picks those from all rows."""
+        self._recover()
+        (column,) = self.spec.partition_by
+        if chosen := _values_of(choose(self.read()), column):
+            self._rewrite(combine(self.read().where(F.col(column).isin(chosen))))
+
     def _create(self) -> None:
         has_files = self.folder.exists()
         partitioning = f"PARTITIONED BY ({', '.join(self.spec.partition_by)})" if self.spec.partition_by else ""
@@ -205,7 +217,7 @@ class Table:
 
     def _sized(self, rows: DataFrame) -> DataFrame:
         """Bring each partition's rows together; adaptive execution splits the large ones again."""
-        order = dict.fromkeys(self.spec.partition_by + self.spec.dated_by)
+        order = dict.fromkeys(self.spec.partition_by + self.spec.dated_by + self.spec.sort_by)
         return rows.hint("rebalance", *self.spec.partition_by).sortWithinPartitions(*order)
 
     def _insert(self, rows: DataFrame, overwrite: bool, write: Write = Write()) -> None:
@@ -224,12 +236,27 @@ class Table:
         with many_folders(self.spark):
             return stored.where(F.col("some_file").isNotNull()).collect()
 
-    def _rows_sharing_partitions(self, days: list[date]) -> DataFrame:
-        """Rows of other dates that a rewrite of ``days`` has to carry over."""
+    @contextmanager
+    def _replacing(self, days: list[date]) -> Iterator[bool]:
+        """Tells whether ``days`` have rows yet, and afterwards clears the partitions that got no new ones."""
+        self._recover()
+        stale = self._partitions_holding(days)
+        yield bool(stale)
+        for partition in stale:
+            if Folder(self.spark, unquote(partition.some_file)).exists():
+                self._clear(partition)
+
+    def _has_date_partitions(self) -> bool:
+        return set(self.spec.dated_by) <= set(self.spec.partition_by)
+
+    def _with_rows_sharing_partitions(self, rows: DataFrame, days: list[date]) -> DataFrame:
+        """``rows`` and those of other dates that a rewrite of ``days`` has to carry over."""
+        if self._has_date_partitions():
+            return rows
         others = self.read().where(~on_days(days, self.spec.dated_by).eqNullSafe(True))
         if "month" in self.spec.partition_by:
-            return others.where(F.col("month").isin(sorted({day.isoformat()[:7] for day in days})))
-        return others
+            others = others.where(F.col("month").isin(sorted({day.isoformat()[:7] for day in days})))
+        return others.unionByName(rows.select(*self.schema.names))
 
     def _clear(self, partition: Row) -> None:
         values = {name: partition[name] for name in self.spec.partition_by}

@@ -15,25 +15,37 @@ REPORT_FILES = TableSpec(
     partition_by=("month",),
     dated_by=REPORT_DATE,
 )
+_REPORT_ROW = (
+    "state string, country string, last_update string, latitude float, longitude float, confirmed int, deaths int, "
+    "recovered int, active int, incidence_rate float, case_fatality_ratio float, month string, day string"
+)
 CLEANED_REPORTS = TableSpec(
     "cleaned_reports",
-    "state string, country string, last_update string, latitude float, longitude float, confirmed int, deaths int, "
-    "recovered int, active int, incidence_rate float, case_fatality_ratio float, month string, day string, "
-    "file_path string, issue_no int",
-    partition_by=("country", "month"),
+    f"{_REPORT_ROW}, file_path string, issue_no int",
+    partition_by=REPORT_DATE,
     dated_by=REPORT_DATE,
+    sort_by=("country",),
 )
 COUNTRY_TOTALS = TableSpec(
     "country_totals",
     f"country string, {TOTAL_FIELDS}, month string, day string, reissued_rows bigint",
-    partition_by=("month",),
+    partition_by=REPORT_DATE,
     dated_by=REPORT_DATE,
 )
+
+# A folder name must be short, and junk names must not add folders without end. So in the tables that are
+# partitioned by ``country``, that is a code or 'other', and ``country_name`` is the code or the full name.
+_BY_COUNTRY = {"partition_by": ("country", "month"), "dated_by": REPORT_DATE}
+REPORTS_BY_COUNTRY = TableSpec("reports_by_country", f"{_REPORT_ROW}, country_name string", **_BY_COUNTRY)
 STATE_TOTALS = TableSpec(
     "state_totals",
-    f"state string, country string, {TOTAL_FIELDS}, month string, day string",
-    partition_by=("country", "month"),
-    dated_by=REPORT_DATE,
+    f"state string, country string, {TOTAL_FIELDS}, month string, day string, country_name string",
+    **_BY_COUNTRY,
+)
+PUBLISHER_LOADS = TableSpec(
+    "publisher_loads",
+    "publisher string, day date, attempt int, status string, outcome string, month string",
+    partition_by=("month",),
 )
 HEADER_ALERTS = TableSpec(
     "header_alerts",

@@ -15,16 +15,15 @@ from casechatter.functions.dates import REPORT_DATE
 from casechatter.jobs.reports import alert_on_new_headers
 from casechatter.plans.cases import COUNTS, sums
 from casechatter.plans.countries import CountryList
-from casechatter.plans.feed import parse_lines, rejected_lines
-from casechatter.plans.reports import audit_files, clean_reports, is_loadable, report_cells
+from casechatter.plans.feed import classified_scan, parse_lines, rejected_lines
+from casechatter.plans.reports import audited_scan, clean_reports, is_loadable, report_cells
 from casechatter.sources.inbox import ReportInbox, TweetInbox
-from casechatter.sources.lines import numbered_lines, stream_text
+from casechatter.sources.lines import scan_whole_files, stream_file_list, stream_text
 from casechatter.storage.lake import Lake, TableSpec
-from casechatter.storage.scratch import materialized
 from casechatter.storage.tables import PARSED_TWEETS, REJECT_FIELDS, TOTAL_FIELDS
 from casechatter.streaming.runner import merge_aggregates, run_stream
 
-FILES_PER_BATCH = 10_000
+FILES_PER_BATCH = 2_000
 
 LANDED_TWEETS = replace(PARSED_TWEETS, name="landed_tweets")
 LANDED_REJECTS = TableSpec("landed_rejects", REJECT_FIELDS, dated_by=("file_path",))
@@ -50,7 +49,7 @@ def land_tweets(
     tweets, rejects = lake.table(LANDED_TWEETS), lake.table(LANDED_REJECTS)
 
     def land(batch: DataFrame, batch_id: int) -> None:
-        with numbered_lines(batch, root) as lines:
+        with classified_scan(batch, root) as lines:
             tweets.append_once(batch_id, parse_lines(lines), key=("file_path", "line_no"))
             rejects.append_once(batch_id, rejected_lines(lines), key=("file_path", "line_no"))
 
@@ -58,23 +57,27 @@ def land_tweets(
 
 
 def track_report_totals(
-    lake: Lake, input_folder: str, country_list: CountryList, every: str | None = None
+    lake: Lake,
+    input_folder: str,
+    country_list: CountryList,
+    every: str | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
 ) -> StreamingQuery:
     """Add each new report file to the country totals in ``live_report_totals``.
 
     A file that is undated or has an unknown header is listed in ``reports_set_aside``, and the
-    stream goes on. A batch takes all new files, so it never parts a segment from its header.
+    stream goes on. A file in segments is read whole in the batch that brings its first one.
     """
     root = ReportInbox(lake.spark, input_folder).root
     totals, set_aside = lake.table(LIVE_REPORT_TOTALS), lake.table(REPORTS_SET_ASIDE)
     key = ["country", *REPORT_DATE]
 
     def add_files(batch: DataFrame, batch_id: int) -> None:
-        with numbered_lines(batch, root) as lines, materialized(audit_files(lines)) as files:
+        with audited_scan(scan_whole_files(batch, root), root) as (lines, files):
             alert_on_new_headers(lake, files)
             set_aside.append_once(batch_id, files.where(~is_loadable()), key=("file_path",))
             cleaned = clean_reports(report_cells(lines, files), country_list)
             per_file = cleaned.groupBy(*key, "file_path").agg(*sums(*COUNTS), F.lit(1).alias("file_count"))
             merge_aggregates(totals, batch_id, per_file, key, sums(*COUNTS, "file_count"))
 
-    return run_stream(lake, totals.spec.name, stream_text(root), add_files, every)
+    return run_stream(lake, totals.spec.name, stream_file_list(root, files_per_batch), add_files, every)

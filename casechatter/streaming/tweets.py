@@ -20,6 +20,7 @@ SECONDS_PER_HOUR = 3600
 BURST_GAP_SECONDS = 6 * SECONDS_PER_HOUR
 # Ids rise with time, so a batch of fresh tweets falls into few ranges of this width.
 IDS_PER_RANGE = 1 << 46
+BATCHES_BETWEEN_COMPACTIONS = 100
 
 # Ranges of times and ids share this many partitions in rotation, so wild values cannot add more.
 _PARTITION_RING = 1024
@@ -37,8 +38,10 @@ LIVE_TAG_COUNTS = TableSpec(
 LIVE_TOP_TAGS = TableSpec(
     "live_top_tags", "country string, day date, rank_no int, hashtag string, occurrences bigint", partition_by=("day",)
 )
-UNIQUE_TWEETS = TableSpec(
-    "unique_tweets", f"{TWEET_FIELDS}, day date, deliveries bigint, id_range int", partition_by=("id_range",)
+TWEET_DELIVERIES = TableSpec(
+    "tweet_deliveries",
+    f"{TWEET_FIELDS}, day date, deliveries bigint, batch bigint, id_range int",
+    partition_by=("id_range",),
 )
 TAG_ACTIVITY = TableSpec(
     "tag_activity",
@@ -82,14 +85,19 @@ def track_top_tags(lake: Lake, tweets: DataFrame, every: str | None = None) -> S
 
 
 def track_unique_tweets(
-    lake: Lake, tweets: DataFrame, every: str | None = None, ids_per_range: int = IDS_PER_RANGE
+    lake: Lake,
+    tweets: DataFrame,
+    every: str | None = None,
+    ids_per_range: int = IDS_PER_RANGE,
+    compact_every: int = BATCHES_BETWEEN_COMPACTIONS,
 ) -> StreamingQuery:
-    """Keep one row per tweet id in ``unique_tweets``, however far apart its deliveries are.
+    """Upsert the tweets by id into ``tweet_deliveries``, which ``unique_tweets`` merges on reading.
 
-    A batch rewrites the ranges of ids that it touches, so a busier feed wants narrower ones.
-    ``ids_per_range`` must stay the same for the life of the table.
+    A batch only appends its own row for each id. Every ``compact_every`` batches, the ranges of ids that
+    have doubled since they were last merged, or that hold rows of that many batches, are merged in
+    place. ``ids_per_range`` must stay the same for the life of the table.
     """
-    table = lake.table(UNIQUE_TWEETS)
+    table = lake.table(TWEET_DELIVERIES)
     rows = tweets.where(F.col("tweet_id").isNotNull()).select(
         "tweet_id",
         folder_date().alias("day"),
@@ -98,12 +106,26 @@ def track_unique_tweets(
         _range_of(F.col("tweet_id"), ids_per_range).alias("id_range"),
     )
 
+    def merged(deliveries: DataFrame, batch_id: int | None = None) -> DataFrame:
+        return first_deliveries(deliveries).withColumn("batch", F.lit(batch_id).cast("bigint"))
+
+    def grown_ranges(stored: DataFrame) -> DataFrame:
+        has_grown = (2 * F.count("batch") >= F.count("*")) | (F.count_distinct("batch") >= compact_every)
+        return stored.groupBy("id_range").agg(has_grown.alias("has_grown")).where("has_grown")
+
     def add(batch: DataFrame, batch_id: int) -> None:
-        table.merge(batch_id, batch, first_deliveries)
+        table.append_once(batch_id, merged(batch, batch_id), key=("tweet_id", "batch"))
+        if (batch_id + 1) % compact_every == 0:
+            table.compact(grown_ranges, merged)
 
     return run_stream(lake, table.spec.name, rows, add, every)
 
 
+def unique_tweets(lake: Lake) -> DataFrame:
+    """One row per tweet id, however far apart its deliveries were. A filter on the id reaches the files."""
+    return first_deliveries(lake.read(TWEET_DELIVERIES)).drop("id_range")
+
+
 def first_deliveries(rows: DataFrame) -> DataFrame:
     """Per id the delivery with the earliest ``day``, ties to the least values, and the count of all."""
     nulls_last = [part for name in _DELIVERY_ORDER for part in (F.col(name).isNull().alias(f"no_{name}"), name)]

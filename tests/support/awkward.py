@@ -40,8 +40,9 @@ _ODD_TAG_LISTS = [
 ]
 _TWEET_COUNTRIES = ["RA"] * 6 + ["NA", "QN", "TL", "ra", " RA", "", None, "None", "GBR", "😷😷", "null"]
 _NAMES = [
-    "Ranbremia", "RAA", " ra ", "NAMLAND", "Nämland", "NA", "twin", "Quinter, North", "Thelmiora", "thelmiora",
+    "Ranbremia", "RAA", " ra ", "NAMLAND", "Na\u0308mland", "NA", "twin", "Quinter, North", "Thelmiora", "thelmiora",
     "Cruise Liner", "cruise liner", "Outer Isles", "Ranbr", "Ranbremmia", "Namlnad", "A/B=C: 5%", "", " ", "null",
+    "Junk " * 60,
 ]
 _TEXT_CELLS = {
     "country": _NAMES,
@@ -167,7 +168,7 @@ def _report_file(random: Random) -> list[str]:
 
 def _report_files(random: Random) -> dict[str, list[str]]:
     names = [*map(report_name, FILE_DAYS), "02-30-2021.csv", "01-07-2021.csv.bak", "x01-07-2021.csv"]
-    return {f"daily_reports/{desk}/{name}": _report_file(random) for desk in ("a", "b c+é", "d/e") for name in names}
+    return {f"daily_reports/{desk}/{name}": _report_file(random) for desk in ("a", "_b c+é:", "d/.e") for name in names}
 
 
 def _tweet_files(random: Random) -> dict[str, list[str]]:
@@ -183,14 +184,14 @@ def _tweet_files(random: Random) -> dict[str, list[str]]:
             [record[:first], "", record[first:second], record[second:], "left over]"],
             [record[:first]],
             [record + record],
-            [record + " "],
+            [random.choice([record + " ", record + "\r", "\ufeff" + record])],
             [record.replace(" ", "';", 1)],
             ["", "service notice"],
         ]
         return random.choice([[record]] * 7 + damaged)
 
     folders = [*map(day_folder, FILE_DAYS), "feed/2020/11/31", "feed/2021/1/7", "old/feed/2021/01/07"]
-    paths = [f"{folder}/{name}" for folder in folders for name in ("a.txt", "08/retry/b c.txt")]
+    paths = [f"{folder}/{name}" for folder in folders for name in ("t-10:30.gz", "08/_retry/.b c~41.txt")]
     return {path: [line for _ in range(20) for line in delivery()] for path in paths}
 
 
@@ -206,3 +207,5 @@ def _run_updates(random: Random) -> Iterator[dict]:
             "previous_submit": random.choice([None, None, 100.0 - number]),
         }
         yield from [update] * random.choice([1, 2])
+    yield {"update_seq": 40, "job_date": date(2021, 1, 6), "etl": 3, "run_status": "RUNNING"}
+    yield {"update_seq": -1, "job_date": date(2021, 1, 13), "etl": 3, "run_status": "COMPLETED"}

@@ -40,7 +40,7 @@ def test_a_backfill_feeds_the_views_the_ledger_and_the_export(spark, run, report
     run("backfill", report_folder=report_folder, tweet_folder=tweet_folder, start="2021-01-05", end="2021-01-06")
     dashboard = "SELECT country, active, case_fatality_ratio, hashtag FROM country_stats NATURAL JOIN top_hashtags"
     assert run("sql", statement=dashboard) == [["DE", "147", "1.50", "masken"]]
-    assert [row[2] for row in run("status")] == ["COMPLETED"] * 5
+    assert [row[2] for row in run("status")] == ["FAILED"] * 2 + ["COMPLETED"] * 3
 
     url = f"jdbc:derby:memory:{uuid4().hex};create=true"
     run("export-week", day="2021-01-06", url=url, table="weekly")
@@ -76,6 +76,16 @@ def test_the_other_loads_fill_their_tables(run, report_folder, tweet_folder):
     assert run("sql", statement=f"SELECT country, confirmed, tweet FROM {tables}") == [["DE", "200", "Bleibt gesund"]]
 
 
+def test_late_reports_are_loaded_by_a_retry_and_by_a_restart(run, tweet_folder, tmp_path):
+    folders = {"report_folder": deliver(tmp_path / "reports", {}), "tweet_folder": tweet_folder}
+    run("expect-reports", publisher="desk", start="2021-01-04")
+    run("run-day", day="2021-01-05", **folders)
+    deliver(tmp_path / "reports", {f"desk/01-0{day}-2021.csv": [LAYOUTS[1].header, f",DE,,{day}"] for day in (3, 4, 5)})
+    run("retry-reports", report_folder=folders["report_folder"])
+    run("restart", **folders)
+    assert run("sql", statement="SELECT confirmed FROM country_totals ORDER BY day") == [["4"], ["5"]]
+
+
 def test_a_failed_job_fails_the_command(run, tweet_folder, tmp_path):
     with pytest.raises(ExceptionGroup):
         run("run-day", report_folder=tmp_path / "absent", tweet_folder=tweet_folder, day="2021-01-05")

@@ -14,7 +14,7 @@ from casechatter.plans.feed import parse_lines
 from casechatter.plans.reports import clean_reports, report_cells
 from casechatter.plans.terms import daily_summary
 from casechatter.queries.directory import all_queries
-from casechatter.queries.inputs import country_list, tweet_texts, tweets
+from casechatter.queries.inputs import country_list, tweets
 from casechatter.session import settings
 from casechatter.sources import dataset
 from casechatter.storage.tables import COMPACT_TWEETS, COUNTRY_TOTALS
@@ -84,7 +84,7 @@ def test_the_map_view_prunes_to_yesterday(lake):
     register_dashboard(lake, today=date(2021, 1, 1))
     plan = plan_of(lake.spark.table(lake.name_of("coordinate_stats")))
     assert re.search(r"PartitionFilters: .*month#\d+ = 2020-12", plan)
-    assert re.search(r"PushedFilters: .*EqualTo\(day,31\)", plan)
+    assert re.search(r"PartitionFilters: .*day#\d+ = 31", plan)
 
 
 def test_the_load_shuffles_lines_once_and_broadcasts_only_by_measured_size(spark, small_dataset):
@@ -101,8 +101,5 @@ def test_the_record_pattern_runs_once_per_line(spark, small_dataset):
     assert plan_of(records).count("regexp_replace(line_text") == 1
 
 
-def test_only_a_table_too_small_for_all_cores_is_spread(spark, large_dataset, monkeypatch):
-    monkeypatch.setattr(dataset, "_BYTES_PER_LEAST_SPLIT", 1 << 30)
-    assert count_of("Exchange", plan_of(tweet_texts(spark, large_dataset))) == 1
-    monkeypatch.setattr(dataset, "_BYTES_PER_LEAST_SPLIT", 1 << 10)
-    assert count_of("Exchange", plan_of(tweet_texts(spark, large_dataset))) == 0
+def test_a_table_is_read_by_the_same_plan_at_every_size(spark, small_dataset, large_dataset):
+    assert [count_of("Exchange", plan_of(tweets(spark, folder))) for folder in (small_dataset, large_dataset)] == [0, 0]

@@ -1,15 +1,24 @@
 """Loading report files and merging their reissues. The files are made up for the tests."""
 
 from datetime import date
+from unittest import mock
 
 import pytest
 
 from casechatter.jobs.ledger import Job, Ledger
 from casechatter.jobs.reports import audit_headers, load_reports, load_state_totals, merge_reissues
 from casechatter.plans.reports import LAYOUTS
-from casechatter.storage.tables import CLEANED_REPORTS, COUNTRY_TOTALS, HEADER_ALERTS, REPORT_FILES, STATE_TOTALS
+from casechatter.session import settings
+from casechatter.storage.tables import (
+    CLEANED_REPORTS,
+    COUNTRY_TOTALS,
+    HEADER_ALERTS,
+    REPORT_FILES,
+    REPORTS_BY_COUNTRY,
+    STATE_TOTALS,
+)
 from tests.support.faults import Stopped, stopped_after_writing
-from tests.support.rows import archive_rows, dataset_table, deliver, rows_of
+from tests.support.rows import archive_rows, dataset_table, deliver, rows_of, stored_files
 
 FIRST, SECOND = date(2021, 1, 1), date(2021, 1, 2)
 EARLY = LAYOUTS[1].header
@@ -109,3 +118,36 @@ def test_reissues_may_come_late_twice_unreadable_or_after_a_stop(spark, lake, co
     assert rows_of(lake.read(CLEANED_REPORTS), "confirmed", "issue_no") == [(7, 0), (10, 0), (200, 2)]
     reissued = lake.read(REPORT_FILES).where("issue_no > 0")
     assert rows_of(reissued, "issue_no", "status") == [(1, "COMPLETED"), (2, "COMPLETED"), (3, "FAILED")]
+
+
+def test_a_reissue_or_a_rerun_leaves_the_files_of_other_dates_untouched(spark, lake, countries, tmp_path):
+    def files_of_second() -> set:
+        return {file for file in stored_files(lake.folder) if file.parent.name == "day=02"}
+
+    folder = deliver(tmp_path, {"01-01-2021.csv": [EARLY, ",RA,,1"], "01-02-2021.csv": [EARLY, ",RA,,7"]})
+    load_reports(lake, [FIRST, SECOND], folder, countries)
+    before = files_of_second()
+    load_reports(lake, FIRST, folder, countries)
+    emptied = archive_rows({"01-01-2021.csv": [EARLY]}, issue_no=1)
+    merge_reissues(lake, dataset_table(spark, "report_reissues", emptied), countries)
+    assert totals(lake) == [("02", "RA", 7)]
+    assert len(before) == 2 and files_of_second() == before
+
+
+def test_only_line_one_is_the_header_and_nothing_is_cached(spark, lake, countries, tmp_path):
+    many = [f"{n},RA,,1" for n in range(200)]
+    files = {"a/01-01-2021.csv": [EARLY, *many, EARLY, ""], "b/01-01-2021.csv": ["", EARLY, ",RA,,5"]}
+    never_cached = mock.patch.object(type(countries.countries), "persist", side_effect=AssertionError)
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": 300}), never_cached:
+        load_reports(lake, FIRST, deliver(tmp_path, files), countries)
+    assert totals(lake) == [("01", "Country/Region", None), ("01", "RA", 200)]
+    assert rows_of(lake.read(REPORT_FILES), "header", "data_lines") == [("", 2), (EARLY, 201)]
+
+
+def test_a_country_of_300_characters_loads_and_adds_no_folder_of_its_own(lake, countries, tmp_path):
+    junk = "é" * 300
+    folder = deliver(tmp_path, {"01-01-2021.csv": [EARLY, f",{junk},,1"], "01-02-2021.csv": [EARLY, ",RA,,2"]})
+    load_reports(lake, FIRST, folder, countries, by_country=True)
+    load_reports(lake, SECOND, folder, countries)
+    assert totals(lake) == [("01", junk, 1), ("02", "RA", 2)]
+    assert rows_of(lake.read(REPORTS_BY_COUNTRY), "country", "country_name") == [("RA", "RA"), ("other", junk)]

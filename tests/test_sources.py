@@ -59,23 +59,34 @@ def test_a_missing_input_folder_is_an_error(spark, tmp_path):
         TweetInbox(spark, str(tmp_path / "absent"))
 
 
+def test_known_publisher_folders_are_searched_without_listing_the_others(spark, tmp_path):
+    names = ["a/01-07-2021.csv", "b/01-07-2021.csv", "a/01-08-2021.csv", "a/old/01-07-2021.csv"]
+    with ReportInbox(spark, deliver(tmp_path, dict.fromkeys(names, ["x"])), publishers="*").lines(DAY) as lines:
+        assert rows_of(lines, "file_path") == [(name,) for name in names[:2]]
+
+
+def test_hidden_paths_among_the_delivered_files_are_reported(spark, tmp_path, caplog):
+    paths = ["feed/2021/01/07/08/_retry/b", "feed/2021/01/07/.c", "feed/2021/01/07/_SUCCESS", "feed/2021/01/08/.d"]
+    TweetInbox(spark, deliver(tmp_path, dict.fromkeys(paths, ["x"]))).scan(DAY)
+    assert [record.args[0].name for record in caplog.records if record.name.endswith("inbox")] == [".c", "_retry"]
+
+
 def test_an_archive_survives_the_round_trip_through_segments(spark, tmp_path):
     files = {"a/01-07-2021.csv": LONG_FILE, "b=1 %41/01-07-2021.csv": ['"quoted", é😷', "", ""]}
-    restore_files(dataset_table(spark, "report_lines", archive_rows(files)), Folder(spark, tmp_path), 100)
-    segments = sorted(path.name for path in Path(tmp_path, "a").glob("01-*"))
-    assert segments == ["01-07-2021.csv", "01-07-2021.csv.from-line-101", "01-07-2021.csv.from-line-201"]
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": 70}):
+        restore_files(dataset_table(spark, "report_lines", archive_rows(files)), Folder(spark, tmp_path), 100)
+    segments = sorted(path.name for path in Path(tmp_path, "a").iterdir())
+    assert segments == [f"01-07-2021.csv.from-line-{first}" for first in (1, 101, 201)]
     with ReportInbox(spark, str(tmp_path)).lines(DAY) as lines:
         assert rows_of(lines) == as_rows(files)
 
 
-def test_lines_after_a_gap_in_the_archive_keep_their_numbers(spark, tmp_path):
-    restore_files(dataset_table(spark, "report_lines", [("f", 3, "c"), ("f", 5, "e")]), Folder(spark, tmp_path))
-    with ReportInbox(spark, str(tmp_path)).lines() as lines:
-        assert rows_of(lines) == [("f", 3, "c"), ("f", 4, ""), ("f", 5, "e")]
-
-
-def test_an_archived_path_may_not_leave_the_folder(spark, tmp_path):
-    archive = dataset_table(spark, "report_lines", [("../outside", 1, "x")])
-    with pytest.raises(ValueError, match="leads out"):
-        restore_files(archive, Folder(spark, tmp_path / "inbox"))
-    assert not (tmp_path / "outside").exists()
+def test_any_path_any_line_and_any_gap_survive_the_round_trip_within_the_folder(spark, tmp_path):
+    paths = ["_retry/a", ".hidden", "t-10:30.txt", "a.gz", "../outside", "/a//b/", "", "a", "a/b", "a.from-line-3/b"]
+    paths += ["a.from-line-7", "x._COPYING_/y", "{*?[\\]}+~41~-", "line\nfeed", "é" * 150, "x" * 199 + "é" + "_" * 300]
+    lines = [(3, "\ufeffmarked"), (4, "ends\r"), (5, "\r\r"), (7, ""), (10**12, "far")]
+    rows = [(path, *line) for path in paths for line in lines]
+    folder = restore_files(dataset_table(spark, "report_lines", rows), Folder(spark, tmp_path / "in box"))
+    with ReportInbox(spark, folder).lines() as restored:
+        assert rows_of(restored) == sorted(rows)
+    assert [path.name for path in tmp_path.iterdir()] == ["in box"]
