@@ -35,6 +35,7 @@ _CONTEXT = _WORDS_BEFORE + WINDOW
 _DOCUMENT_EDGE, _ITEM_EDGE = 0, 1
 _HASH_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 _PROBE_SHIFTS = (36, 18, 0)
+_SEEDS_PER_BATCH = 50_000
 
 
 @dataclass(frozen=True)
@@ -116,27 +117,35 @@ def _seeds(texts: DataFrame, edge: int, seed_filter: Broadcast[_SeedFilter] | No
             tape = np.full(len(words.codes) + WINDOW * (len(batch) + 1), edge, np.uint64)
             word_at = np.full(len(tape), -1)
             tape[places], word_at[places] = words.hashes(), np.arange(len(places))
-            for number, mask in enumerate(SEED_MASKS):
-                seeds = np.full(len(tape) - WINDOW, number + 1, np.uint64)
-                for offset in (offset for offset, reads in enumerate(mask) if reads == "1"):
-                    seeds *= _HASH_MULTIPLIER
-                    seeds += tape[offset : offset + len(seeds)]
-                seeds = seeds.view(np.int64)
-                at = seed_filter.value.passing(seeds) if seed_filter else places
-                at = at[(word_at[at] >= 0) & (word_at[at + len(mask) - 1] >= 0)]
-                text = words.text_numbers[word_at[at]]
-                context = np.lib.stride_tricks.sliding_window_view(tape.astype(np.int32), _CONTEXT)[at - _WORDS_BEFORE]
-                yield pa.record_batch(
-                    {
-                        "id": batch["id"].take(text),
-                        "seed": seeds[at],
-                        "position": word_at[at] - words.offsets[text],
-                        "context": pa.ListArray.from_arrays(np.arange(len(at) + 1) * _CONTEXT, context.ravel()),
-                        "words": words.counts[text],
-                    }
-                )
-
-    return map_texts(texts, hash_seeds, after_id(texts, "seed bigint, position bigint, context array<int>, words bigint"))
+            contexts = np.lib.stride_tricks.sliding_window_view(tape.astype(np.int32), _CONTEXT)
+            for mask in SEED_MASKS:
+                seeds = _masked_hashes(tape, mask)
+                starts = seed_filter.value.passing(seeds) if seed_filter else places
+                starts = starts[(word_at[starts] >= 0) & (word_at[starts + len(mask) - 1] >= 0)]
+                for at in np.array_split(starts, len(starts) // _SEEDS_PER_BATCH + 1):
+                    text = words.text_numbers[word_at[at]]
+                    context = contexts[at - _WORDS_BEFORE].ravel()
+                    yield pa.record_batch(
+                        {
+                            "id": batch["id"].take(text),
+                            "seed": seeds[at],
+                            "position": word_at[at] - words.offsets[text],
+                            "context": pa.ListArray.from_arrays(np.arange(len(at) + 1) * _CONTEXT, context),
+                            "words": words.counts[text],
+                        }
+                    )
+
+    schema = after_id(texts, "seed bigint, position bigint, context array<int>, words bigint")
+    return map_texts(texts, hash_seeds, schema)
+
+
+def _masked_hashes(tape: np.ndarray, mask: str) -> np.ndarray:
+    """For each place but the last window's, a hash of the mask and the words that it reads from there."""
+    hashes = np.full(len(tape) - WINDOW, int(mask, 2), np.uint64)
+    for offset in (offset for offset, reads in enumerate(mask) if reads == "1"):
+        hashes *= _HASH_MULTIPLIER
+        hashes += tape[offset : offset + len(hashes)]
+    return hashes.view(np.int64)
 
 
 def _verified(hits: DataFrame) -> DataFrame:
