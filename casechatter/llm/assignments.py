@@ -20,7 +20,8 @@ _TARGET = re.compile(
 )
 _TERM = re.compile(
     r"""[ \t]*+ (?: \( \s*+ )?
-        (?: [bfruBFRU]{0,2} (?P<quote> "{3} | '{3} | ["'`] ) (?P<string> (?: \\. | (?!(?P=quote)) [^\\\n] )*+ ) (?P=quote)
+        (?: [bfruBFRU]{0,2} (?P<quote> "{3} | '{3} | ["'`] )
+            (?P<string> (?: \\. | (?!(?P=quote)) [^\\\n] )*+ ) (?P=quote)
           | (?P<word> (?: \$\{\w++\} | [^\s"'`,;(){}<>\[\]] )++ ) (?P<call> [(\[] )? )""",
     re.VERBOSE,
 )

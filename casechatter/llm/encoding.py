@@ -24,7 +24,7 @@ from casechatter.storage.folders import Folder
 _LARGEST_TOKENIZER_FILE = 64 << 20
 _CACHE_BYTES = 48 << 20
 _SEGMENTS_PER_CALL = 10_000
-_PROBE = "It's  two words,\n\n then\t12 more   　 (¿ÄÖ?) .\r\nEnd "
+_PROBE = "It's  two words,\n\n then\t12 more \u00a0 \u3000 (¿ÄÖ?) .\r\nEnd "
 
 
 class Segments(NamedTuple):

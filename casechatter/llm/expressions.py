@@ -19,5 +19,5 @@ def range_number(key: Column, upper_bounds: Sequence[int]) -> Column:
     bounds = F.from_json(F.lit(json.dumps(list(upper_bounds))), "array<bigint>")
     steps = F.lit([1 << power for power in range(len(upper_bounds).bit_length(), -1, -1)])
     return F.aggregate(
-        steps, F.lit(0), lambda below, step: F.when(F.get(bounds, below + step - 1) < key, below + step).otherwise(below)
+        steps, F.lit(0), lambda below, step: below + F.when(F.get(bounds, below + step - 1) < key, step).otherwise(0)
     )

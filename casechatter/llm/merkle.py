@@ -105,6 +105,7 @@ def _with_changes(nodes: DataFrame, node_hash: Column, *position: str) -> DataFr
     """Marks as ``changed`` the occurrences of a hash that exceed those on the pair's other side."""
     nodes = nodes.withColumn("hash", node_hash)
     equals = Window.partitionBy("pair", "hash")
-    nodes = nodes.withColumn("occurrence", F.dense_rank().over(Window.partitionBy("pair", "hash", "side").orderBy(*position)))
+    on_own_side = Window.partitionBy("pair", "hash", "side").orderBy(*position)
+    nodes = nodes.repartition("pair", "hash").withColumn("occurrence", F.dense_rank().over(on_own_side))
     old, new = (F.max(F.when(F.col("side") == side, F.col("occurrence")).otherwise(0)) for side in ("old", "new"))
     return nodes.withColumn("changed", F.col("occurrence") > F.least(old.over(equals), new.over(equals)))

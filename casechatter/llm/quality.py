@@ -106,14 +106,15 @@ def fit_quality(
     total = sum(matrix[0, 0] for matrix in sums.values())
     shares = {label: matrix[0, 0] / total for label, matrix in sums.items()}
     means = {label: matrix[0, 1:] / matrix[0, 0] for label, matrix in sums.items()}
-    own = {label: matrix[1:, 1:] / matrix[0, 0] - np.outer(means[label], means[label]) for label, matrix in sums.items()}
+    own = {label: sums[label][1:, 1:] / sums[label][0, 0] - np.outer(mean, mean) for label, mean in means.items()}
     pooled = sum(shares[label] * own[label] for label in sums)
 
     def regularised(covariance: np.ndarray) -> np.ndarray:
         blended = (1 - pooling) * covariance + pooling * pooled
         return (1 - shrinkage) * blended + np.diag(shrinkage * pooled.diagonal() + _LEAST_VARIANCE)
 
-    return QualityModel({label: ClassDensity.of(shares[label], means[label], regularised(own[label])) for label in sums})
+    densities = {label: ClassDensity.of(shares[label], means[label], regularised(own[label])) for label in sums}
+    return QualityModel(densities)
 
 
 def score_quality(statistics: DataFrame, model: QualityModel, id_col: str = "doc_id") -> DataFrame:

@@ -88,7 +88,8 @@ def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None
 
 def benchmark_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document and benchmark item that share a passage, and where it stands in the document."""
-    return find_overlaps(read_corpus_table(spark, data_dir, "documents"), read_corpus_table(spark, data_dir, "benchmark"))
+    docs, benchmark = (read_corpus_table(spark, data_dir, table) for table in ("documents", "benchmark"))
+    return find_overlaps(docs, benchmark)
 
 
 def texts_without_boilerplate(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -104,7 +105,7 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.filter("findings", lambda finding: finding["kind"].isin(*kinds))
 
     def listing(findings: str | Column) -> Column:
-        spans = F.transform(findings, lambda finding: F.concat_ws(":", finding["kind"], finding["start"], finding["end"]))
+        spans = F.transform(findings, lambda each: F.concat_ws(":", each["kind"], each["start"], each["end"]))
         return F.array_join(spans, ",")
 
     return scan_secrets(read_corpus_table(spark, data_dir, "documents")).select(

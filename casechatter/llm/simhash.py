@@ -56,7 +56,8 @@ def near_duplicate_groups(
     components = connected_components(link_fingerprints(copies.select("fingerprint"), max_distance))
     members = copies.join(components.withColumnRenamed("vertex", "fingerprint"), "fingerprint", "left")
     members = members.where((F.col("rows") > 1) | F.col("component").isNotNull())
-    members = materialize(members.select("fingerprint", "first_id", F.coalesce("component", "fingerprint").alias("group")))
+    group = F.coalesce("component", "fingerprint").alias("group")
+    members = materialize(members.select("fingerprint", "first_id", group))
     leaders = members.groupBy("group").agg(F.min("first_id").alias("leader"))
     led = lookup(members, leaders, ["group"], spread_by="fingerprint").select("fingerprint", "leader")
     return lookup(hashed, led, ["fingerprint"], "left", spread_by="id").select(

@@ -125,7 +125,8 @@ def apply_edits(counted: DataFrame, tokenizer_file: str, edits_col: str = "edits
     revision = text_function(counted.sparkSession, revise, _REVISION)(text_col, "token_tree", edits_col)
     fields = {text_col: "text", "token_tree": "tree", "reencoded_chars": "reencoded_chars"}
     revised = counted.withColumn(edits_col, revision)
-    return _with_totals(revised.withColumns({to: F.col(edits_col)[name] for to, name in fields.items()}).drop(edits_col))
+    revised = revised.withColumns({column: F.col(edits_col)[name] for column, name in fields.items()})
+    return _with_totals(revised.drop(edits_col))
 
 
 def _with_totals(rows: DataFrame) -> DataFrame:
@@ -158,7 +159,8 @@ def _regions(text: str, tree: SegmentTree, edits: list[dict | None]) -> list[_Re
     """
     if tree.chars[1] != len(text):
         raise ValueError("A token tree does not belong to its row's text")
-    ranges = [(e["start"], max(e["start"], e["end"] or 0), e["replacement"] or "") for e in edits if e and e["start"] is not None]
+    placed = (edit for edit in edits if edit and edit["start"] is not None)
+    ranges = [(edit["start"], max(edit["start"], edit["end"] or 0), edit["replacement"] or "") for edit in placed]
     regions, reached = [], 0
     for start, end, replacement in sorted(ranges, key=lambda edit: edit[:2]):
         start, reached = (min(max(position, reached), len(text)) for position in (start, end))

@@ -117,7 +117,9 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, id_col: str = "doc_id"
     )
 
 
-def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD, text_col: str = "text") -> DataFrame:
+def drop_toxic(
+    docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD, text_col: str = "text"
+) -> DataFrame:
     """The rows, with all their columns, that ``score_toxicity`` would score below ``threshold``."""
     return docs.where(_score(model, _margin(_log_likelihoods(docs.sparkSession, model, text_col))) < threshold)
 
@@ -206,7 +208,8 @@ def _estimate_bigrams(examples: DataFrame, vocabulary: Vocabulary) -> BigramMode
             words = plain_words(batch["text"])
             cells = (*vocabulary.pairs(words), batch["label"].to_numpy()[words.text_numbers])
             keys, counts = np.unique(np.ravel_multi_index(cells, (size, size, 2)), return_counts=True)
-            yield pa.record_batch([*np.unravel_index(keys, (size, size, 2)), counts], ["previous", "token", "label", "n"])
+            previous, token, label = np.unravel_index(keys, (size, size, 2))
+            yield pa.record_batch({"previous": previous, "token": token, "label": label, "n": counts})
 
     def per_token(rows: DataFrame) -> np.ndarray:
         tokens, *columns = (column.to_numpy() for column in rows.toArrow().columns)

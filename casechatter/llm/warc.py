@@ -15,7 +15,6 @@ from datetime import UTC, datetime
 from hashlib import sha256
 from itertools import chain
 from typing import NamedTuple
-from urllib.parse import quote
 from uuid import uuid4
 
 import pyarrow as pa
@@ -88,7 +87,7 @@ def write_warc(
         F.sha2(payload, 256).alias("digest"),
         payload.alias("payload"),
     )
-    uri, date = _arrow_uri(root), captured_at.astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
+    uri, date = root.arrow_uri, captured_at.astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
     manifest_schema = to_arrow_schema(StructType.fromDDL(_MANIFEST))
 
     def write_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -121,7 +120,7 @@ def read_warc(spark: SparkSession, folder: str, payloads: bool = True) -> DataFr
     A revisit has the length and digest of the full payload, the response's page id in ``refers_to`` and a
     null ``payload``. Without ``payloads`` that column is left out; the digests are checked either way.
     """
-    uri = _arrow_uri(Folder(spark, folder))
+    uri = Folder(spark, folder).arrow_uri
     schema = StructType.fromDDL(_RECORDS + ", payload binary" * payloads)
     arrow_schema = to_arrow_schema(schema)
 
@@ -207,9 +206,3 @@ def _write_files(members: Iterator[_Member], uri: str, shard: int, file_bytes: i
             files.delete_file(temporary)
         yield {**entry, "file": name, "sha256": digest.hexdigest()}
         number += 1
-
-
-def _arrow_uri(folder: Folder) -> str:
-    """Arrow wants a percent-encoded URI, and knows Hadoop's ``s3a`` as ``s3``."""
-    scheme, _, rest = quote(str(folder), safe=":/@").partition(":")
-    return f"{'s3' if scheme == 's3a' else scheme}:{rest}"

@@ -88,7 +88,7 @@ def parse_records(stream: BinaryIO) -> Iterator[Record]:
             or (is_response and fields["WARC-Payload-Digest"] != f"sha256:{sha256(payload).hexdigest()}")
         ):
             raise ValueError(f"Record {fields['WARC-Record-ID']} is damaged")
-        page_id, refers_to = (int(fields[name]) if name in fields else None for name in ("Page-ID", "Refers-To-Page-ID"))
+        page_id, refers_to = (int(fields[key]) if key in fields else None for key in ("Page-ID", "Refers-To-Page-ID"))
         yield Record(
             page_id=page_id,
             url=fields["WARC-Target-URI"],

@@ -38,7 +38,7 @@ def odd_rows(long_words: int = 60_000) -> list[tuple[int | None, str | None]]:
         (9002, ""),
         (9003, " \t\r\n\x0b\x0c \n"),
         (9004, "One"),
-        (9005, "ÄÖ İstanbul é ́ ΟΔΟΣ 東京都。 🙂🙂    x\x00y <|endoftext|>  it's\r\n\r\n 12,50"),
+        (9005, "ÄÖ İstanbul e\u0301 \u0301 ΟΔΟΣ 東京都。 🙂🙂\u00a0 \u2003 x\x00y <|endoftext|>  it's\r\n\r\n 12,50"),
         (9006, prose(9006, long_words)),
         (9007, "x" * 5_000),
         (9008, prose(9008)),

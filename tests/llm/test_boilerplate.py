@@ -56,4 +56,5 @@ def test_no_pages_give_no_pages(spark):
 
 def test_hosts_of_urls(spark):
     urls = table(spark, enumerate(["https://WWW.Example.com:8080/a#b", "http://blog.example.com", "no url", None]))
-    assert [row[0] for row in urls.select(url_host("text")).collect()] == ["example.com", "blog.example.com", None, None]
+    hosts = [host for (host,) in urls.select(url_host("text")).collect()]
+    assert hosts == ["example.com", "blog.example.com", None, None]

@@ -17,7 +17,7 @@ from casechatter.llm.words import plain_words
 from casechatter.session import settings as session_settings
 from tests.llm.corpus import bag, table, token_ids
 
-TRICKY_TEXTS = st.lists(st.text(" \n\t\r\x1c\x85   　’aAsΣé́'1.,東🙂", max_size=30), max_size=4)
+TRICKY_TEXTS = st.lists(st.text(" \n\t\r\x1c\x85\u00a0\u1680\u2003\u3000’aAsΣé\u0301'1.,東🙂", max_size=30), max_size=4)
 
 
 @pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
@@ -50,7 +50,7 @@ def test_plain_words_drop_case_and_punctuation():
 def test_python_sees_bounded_slices_of_valid_whole_texts(spark):
     texts = spark.range(9, numPartitions=1).select(F.repeat(F.lit("a"), SLICE_BYTES // 3).alias("text"))
     texts = texts.union(spark.range(1).select(F.unhex(F.lit("61FF")).cast("string")))
-    sizes = text_function(spark, lambda part: pa.array([[len(part), len(t)] for t in part.to_pylist()]), "array<bigint>")
+    sizes = text_function(spark, lambda part: pa.array([[len(part), len(t)] for t in part.to_pylist()]), "array<long>")
     seen = [row[0] for row in texts.select(sizes("text")).collect()]
     assert max(rows for rows, _ in seen) <= 3
     assert [length for _, length in seen] == [SLICE_BYTES // 3] * 9 + [2]

@@ -43,7 +43,8 @@ def test_trees_need_no_python_and_no_shuffle(spark):
 
 
 def test_likeness_is_the_share_of_common_leaves(spark):
-    rows = [(0, "a. b. c. ", "a. b. c. "), (1, "a. b. c. ", "a. b. x. "), (2, "a\nb", "b\na"), (3, "a", "b"), (4, None, "")]
+    rows = [(0, "a. b. c. ", "a. b. c. "), (1, "a. b. c. ", "a. b. x. "), (2, "a\nb", "b\na")]
+    rows += [(3, "a", "b"), (4, None, "")]
     found = tree_pairs(spark, [*rows, (5, "", "a")]).select(likeness(F.col("old"), F.col("new"))).collect()
     assert [row[0] for row in found] == pytest.approx([1, 2 / 4, 2 / 3, 0, 1, 0])
 

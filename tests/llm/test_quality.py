@@ -11,7 +11,8 @@ POINTS = "doc_id bigint, statistics array<double>"
 
 
 def test_statistics_of_a_text_counted_by_hand(spark):
-    (_, values), *empty = document_statistics(table(spark, enumerate(["Go go go go\n42 times! #", "", None, " \n"]))).collect()
+    docs = table(spark, enumerate(["Go go go go\n42 times! #", "", None, " \n"]))
+    (_, values), *empty = document_statistics(docs).collect()
     logs = {"words": 7, "word_length": 17 / 7, "words_per_line": 7 / 2}
     shares = {"capitals": 1 / 17, "digits": 2 / 17, "punctuation": 1 / 17, "symbols": 1 / 17, "short_words": 6 / 7}
     shares |= {"words_without_letters": 2 / 7, "distinct_words": 5 / 7, "distinct_word_pairs": 6 / 7, "stutters": 2 / 7}
@@ -42,7 +43,7 @@ def test_scores_are_the_posteriors_of_two_shrunken_gaussians(spark):
 
 def test_junk_is_told_from_prose_amid_odd_rows_and_labels(spark):
     # The junk is made up for the test.
-    junk = [lambda text: text.replace(" ", " | "), lambda text: " ".join(word for word in text.split() for _ in range(9))]
+    junk = [lambda text: text.replace(" ", " | "), lambda text: "".join(f"{word} " * 9 for word in text.split())]
     texts = [junk[n % 2](prose(n)) if n % 3 == 0 else prose(n, 40 + n) for n in range(120)]
     statistics = document_statistics(with_clashing_columns(table(spark, [*enumerate(texts), *odd_rows()])))
     labels = [(n, int(n % 3 > 0)) for n in range(90)] + [(0, 0), (0, 1), (None, 1), (9001, None), (9002, 5)]

@@ -42,13 +42,15 @@ def test_query_matches_its_sql(spark, large_dataset, query, sql):
     "query, label, rare_class, folds, fold",
     [(queries.toxicity_scores, "toxic", 1, 4, 2), (queries.quality_scores, "quality", 0, 5, 0)],
 )
-def test_classifier_finds_the_rare_class_among_held_out_documents(spark, large_dataset, query, label, rare_class, folds, fold):
+def test_classifier_finds_the_rare_class_in_held_out_rows(spark, large_dataset, query, label, rare_class, folds, fold):
     rows, labels = query(spark, large_dataset).collect(), column_by_id(large_dataset, "labels", label)
     assert sorted(row.doc_id for row in rows) == sorted(column_by_id(large_dataset, "documents", "lang"))
     assert all(row.held_out == (zlib.crc32(str(row.doc_id).encode()) % folds == fold) for row in rows)
     assert all(0 <= row.score <= 1 and row.predicted == (row.score >= 0.3) for row in rows)
     outcomes = Counter(
-        (labels[row.doc_id] == rare_class, row.predicted == rare_class) for row in rows if row.held_out and row.doc_id in labels
+        (labels[row.doc_id] == rare_class, row.predicted == rare_class)
+        for row in rows
+        if row.held_out and row.doc_id in labels
     )
     f1 = 2 * outcomes[True, True] / (2 * outcomes[True, True] + outcomes[True, False] + outcomes[False, True])
     assert f1 > 0.93, outcomes
@@ -86,7 +88,12 @@ def test_secret_spans_list_and_digest_the_base_matches(spark, large_dataset):
     rows = queries.secret_spans(spark, large_dataset).collect()
     assert len(rows) == len(texts) and any(row.spans for row in rows)
     for row in rows:
-        matches = [(m, kind) for kind, (p, least) in patterns.items() for m in re.finditer(p, texts[row.doc_id]) if len(m[1]) >= least]
+        matches = [
+            (match, kind)
+            for kind, (pattern, least) in patterns.items()
+            for match in re.finditer(pattern, texts[row.doc_id])
+            if len(match[1]) >= least
+        ]
         base = [f"{kind}:{m.start()}:{m.end()}" for m, kind in sorted(matches, key=lambda each: each[0].start())]
         assert row.base_sha256 == sha256(",".join(base).encode()).hexdigest()
         assert [row[f"n_{kind}"] for kind in patterns] == [sum(k == kind for _, k in matches) for kind in patterns]

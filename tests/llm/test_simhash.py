@@ -42,7 +42,7 @@ def plain_groups(rows: list[tuple]) -> Counter:
     for (doc_id, _), fingerprint in zip(rows, prints):
         if doc_id is not None:
             least[group[fingerprint]] = min(least.get(group[fingerprint], doc_id), doc_id)
-    return Counter((doc_id, fingerprint, least.get(group[fingerprint])) for (doc_id, _), fingerprint in zip(rows, prints))
+    return Counter((doc_id, bits, least.get(group[bits])) for (doc_id, _), bits in zip(rows, prints))
 
 
 @pytest.mark.parametrize("max_distance, max_cell_rows", [(3, 2048), (3, 40), (5, 2048), (0, 2048)])
@@ -65,7 +65,8 @@ def test_edges_connect_what_all_pairs_connect(spark, max_distance, max_cell_rows
 
 def test_groups_of_copies_and_odd_rows_match_brute_force(spark, either_join):
     near = [(100 + n, prose(n % 5, 900) + " tail" * (n // 5)) for n in range(40)]
-    rows = near + [(200 + n, prose(7)) for n in range(40)] + [(1, "a b c d"), (2, "A\tB  c\nD "), (3, "a b")] + odd_rows()
+    short = [(1, "a b c d"), (2, "A\tB  c\nD "), (3, "a b")]
+    rows = near + [(200 + n, prose(7)) for n in range(40)] + short + odd_rows()
     groups = near_duplicate_groups(with_clashing_columns(table(spark, rows)))
     assert bag(groups) == plain_groups(rows)
 

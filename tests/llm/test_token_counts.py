@@ -37,7 +37,7 @@ def test_counts_of_odd_rows_are_exact_and_other_columns_stay(spark):
 @pytest.mark.parametrize("name", [TOKENIZER, "word_bpe_49k.json"])
 def test_counts_stay_exact_over_successive_revisions(spark, name):
     random, path = Random(0), tokenizer_path(name)
-    snippets = ["", "", " ", "  ", "\n", " ", "'s", "x", "́", "東京🙂", " 12 ", prose(1, 400)]
+    snippets = ["", "", " ", "  ", "\n", "\u00a0", "'s", "x", "\u0301", "東京🙂", " 12 ", prose(1, 400)]
     texts = [prose(n, random.choice([0, 3, 60, 400])) for n in range(150)]
     counted = count_tokens(table(spark, enumerate(texts)), path)
     for _ in range(4):
@@ -49,7 +49,8 @@ def test_counts_stay_exact_over_successive_revisions(spark, name):
             for start, end, replacement in reversed(edits):
                 texts[doc_id] = texts[doc_id][:start] + replacement + texts[doc_id][end:]
             revisions.append((doc_id, edits))
-        counted = materialize(apply_edits(counted.join(table(spark, revisions, f"doc_id bigint, {EDITS}"), "doc_id"), path))
+        with_edits = counted.join(table(spark, revisions, f"doc_id bigint, {EDITS}"), "doc_id")
+        counted = materialize(apply_edits(with_edits, path))
         for row in counted.collect():
             assert row.text == texts[row.doc_id]
             assert_sound(row, name)

@@ -42,7 +42,8 @@ def test_without_telling_counts_both_classes_are_the_textbook_model():
     unigram = (np.maximum(types - 0.75, 0) + 0.75 * (types > 0).sum() * lowest) / types.sum()
     for context, row in enumerate(pooled):
         expected = (np.maximum(row - 0.75, 0) + 0.75 * (row > 0).sum() * unigram) / row.sum()
-        assert np.exp(models.log_probabilities(np.full(6, context), np.arange(6))) == pytest.approx(np.stack([expected] * 2))
+        found = np.exp(models.log_probabilities(np.full(6, context), np.arange(6)))
+        assert found == pytest.approx(np.stack([expected] * 2))
 
 
 def test_each_class_model_is_a_distribution_after_every_token(model):

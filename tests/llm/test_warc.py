@@ -45,12 +45,14 @@ def test_files_are_sorted_rolled_listed_and_independent_of_partitioning(spark, t
     write_warc(table(spark, SITE[::-1], PAGES).repartition(3), str(tmp_path / "b"), **SMALL_FILES)
     files = archive_files(tmp_path / "a")
     assert files == archive_files(tmp_path / "b")
-    assert [(e.file, e.bytes, e.sha256) for e in manifest] == [(n, len(c), sha256(c).hexdigest()) for n, c in files.items()]
+    listed = [(entry.file, entry.bytes, entry.sha256) for entry in manifest]
+    assert listed == [(name, len(content), sha256(content).hexdigest()) for name, content in files.items()]
     assert len(files) > len({name.split("-")[1] for name in files}) > 1
     assert 7_000 < max(map(len, files.values())) <= 8_000
     lines = gzip.decompress(b"".join(files.values())).decode().split("\r\n")
     assert [line for line in lines if line.startswith("Page-ID")] == [f"Page-ID: {n}" for n in range(300)]
-    assert {line for line in lines if line.startswith("WARC-Refers-To:")} == {lines[2].replace("Record-ID", "Refers-To")}
+    first_record = lines[2].replace("Record-ID", "Refers-To")
+    assert {line for line in lines if line.startswith("WARC-Refers-To:")} == {first_record}
     assert not list((tmp_path / "a").glob(".*.tmp"))
 
 
@@ -69,7 +71,9 @@ def test_an_archive_counts_only_once_committed_and_a_rerun_completes_it(spark, t
         write_warc(table(spark, SITE, PAGES), str(tmp_path))
 
 
-@pytest.mark.parametrize("damage, message", [(lambda c: c.replace(b"<p>", b"<b>"), "damaged"), (lambda c: b"", "holds 0")])
+@pytest.mark.parametrize(
+    "damage, message", [(lambda content: content.replace(b"<p>", b"<b>"), "damaged"), (lambda _: b"", "holds 0")]
+)
 def test_a_damaged_file_fails_the_read(spark, tmp_path, damage, message):
     file = tmp_path / write_warc(table(spark, SITE[:2], PAGES), str(tmp_path)).first().file
     # The damage is made up for the test.
