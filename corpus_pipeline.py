@@ -22,7 +22,7 @@ from casechatter.llm.queries import END_OF_DOCUMENT_ID, PACKING_TOKENIZER, toxic
 from casechatter.llm.simhash import drop_near_duplicates
 from casechatter.llm.toxicity import drop_toxic
 from casechatter.session import build_session
-from casechatter.storage.scratch import scratch_folder, write_and_scan
+from casechatter.storage.scratch import LatestRows
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -46,8 +46,9 @@ def remove_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The pieces of every row in sequences of 4,096 tokens, with their ids. A null text is its end id alone."""
-    return pack_documents(docs, tokenizer_path(PACKING_TOKENIZER), END_OF_DOCUMENT_ID)
+    """The pieces of every row in sequences of 4,096 tokens, with ids and checksum. A null text is one end id."""
+    pieces = pack_documents(docs, tokenizer_path(PACKING_TOKENIZER), END_OF_DOCUMENT_ID)
+    return pieces.withColumn("ids_crc32", F.crc32("ids"))
 
 
 STAGES = [
@@ -65,13 +66,9 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     Each stage's result is written as Parquet to the shared scratch folder, so a lost executor costs only
     its own tasks, and is removed once the next stage's result is complete.
     """
-    docs, previous = read_corpus_table(spark, sf_dir, "documents"), None
-    for name, stage in STAGES:
-        folder = scratch_folder(spark, name)
-        docs = write_and_scan(stage(spark, docs, sf_dir), folder)
-        if previous:
-            previous.remove()
-        previous = folder
+    docs, latest = read_corpus_table(spark, sf_dir, "documents"), LatestRows()
+    for _, stage in STAGES:
+        docs = latest.store(stage(spark, docs, sf_dir))
     return docs
 
 
