@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from casechatter.operators.joins import balanced_join
 from casechatter.operators.ranking import top_k
 from casechatter.storage.scratch import materialize
 
@@ -64,7 +65,8 @@ def best_labels(
     """
     texts = [name for name in targets.columns if name != "tweet_id"]
     once = targets.groupBy("tweet_id").agg(F.min(F.struct(*texts)).alias("text")).select("tweet_id", "text.*")
-    matched = once.select("tweet_id", F.explode_outer(terms).alias("term")).join(model, "term").drop("term")
+    uses = once.select("tweet_id", F.explode_outer(terms).alias("term"))
+    matched = balanced_join(uses, model, ["term"], spread_by="tweet_id").drop("term")
     fields = model.drop("term").schema
     rows = [
         F.struct(*(F.lit(row.get(field.name)).cast(field.dataType).alias(field.name) for field in fields))

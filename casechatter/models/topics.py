@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from casechatter.functions.dates import folder_date, week_start
 from casechatter.functions.text import distinct_tokens, has_country
+from casechatter.operators.joins import balanced_join
 from casechatter.operators.ranking import in_rank_order, top_k
 from casechatter.session import settings
 from casechatter.storage.scratch import LatestRows, materialize
@@ -38,15 +39,17 @@ def topic_shares(
 ) -> DataFrame:
     """Per country and week: each ``topic``, its ``top_words``, its ``tweets`` and their ``share``.
 
-    The model is fitted in ``passes`` over all tweets, those without a country included. A tweet belongs
-    to its strongest topic, or to the null topic if it has no thematic word. The shares of a country and
-    week sum to 1. A larger vocabulary wants more hashed ``features``, so that fewer words share one.
+    The model is fitted on all tweets, those without a country included. Each of its ``passes`` draws as
+    many as there are, with replacement as MLlib does. A tweet belongs to its strongest topic, or to the null
+    topic if it has no thematic word. The shares of a country and week sum to 1. A larger vocabulary wants
+    more hashed ``features``, so that fewer words share one.
     """
     texts = tweets.select("country", week_start(folder_date()).alias("week_start"), distinct_tokens().alias("words"))
     with LatestRows() as latest, settings(tweets.sparkSession, _SMALL_TASKS):
         texts = latest.store(texts.withColumn("row", F.monotonically_increasing_id()))
+        uses = texts.select("row", *_WEEK, F.explode("words").alias("word"))
+        uses = balanced_join(uses, thematic_words(texts), ["word"], "row", "semi")
         # A null word for every tweet keeps those without any thematic one.
-        uses = texts.select("row", *_WEEK, F.explode("words").alias("word")).join(thematic_words(texts), "word", "semi")
         uses = uses.unionByName(texts.drop("words"), allowMissingColumns=True)
         texts = latest.store(uses.groupBy("row", *_WEEK).agg(F.collect_list("word").alias("words")))
         assigned = materialize(_with_topics(texts, topics, passes, features, seed))

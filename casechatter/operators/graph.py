@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from casechatter.operators.itemsets import pair_counts
+from casechatter.operators.joins import balanced_join
 from casechatter.storage.scratch import LatestRows, materialize, materialized
 
 # The uses of an item that lies in more baskets than this are spread over several join keys.
@@ -34,13 +35,11 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
         labels = merges.pop()
         while merges:
-            later = labels.toDF("leader", "final_leader")
-            labels = merges.pop().join(later, "leader", "left")
-            labels = labels.select("vertex", F.coalesce("final_leader", "leader").alias("leader"))
-        labels = materialize(labels)
-    components = labels.groupBy("leader").agg(F.min("vertex").alias("component"), F.count("*").alias("component_size"))
-    # Stored rather than joined as an aggregate, so that adaptive execution can split a giant component.
-    return labels.join(materialize(components), "leader").drop("leader")
+            moved = balanced_join(merges.pop(), labels.toDF("leader", "final_leader"), ["leader"], "vertex", "left")
+            labels = latest.store(moved.select("vertex", F.coalesce("final_leader", "leader").alias("leader")))
+        names = [F.min("vertex").alias("component"), F.count("*").alias("component_size")]
+        components = cleanup.enter_context(materialized(labels.groupBy("leader").agg(*names)))
+        return materialize(balanced_join(labels, components, ["leader"], "vertex").drop("leader"))
 
 
 def page_rank(
@@ -61,7 +60,8 @@ def page_rank(
         items = latest.store(uses.groupBy("item").agg(*degree))
         item_count = max(items.count(), 1)
         placing = {"shard": F.pmod(F.hash("basket"), shard_count), "is_one_off": F.col("baskets") == 1}
-        uses = stored_uses.store(uses.join(items, "item").withColumns(placing).drop("baskets", "total_weight"))
+        placed = balanced_join(uses, items, ["item"], spread_by="basket").withColumns(placing)
+        uses = stored_uses.store(placed.drop("baskets", "total_weight"))
 
         each_shard = F.explode(F.sequence(F.lit(0), shard_count - 1)).alias("shard")
         from_others = F.col("weight") * (F.sum("part").over(Window.partitionBy("basket")) - F.col("part"))
@@ -101,6 +101,7 @@ def _leaders(edges: DataFrame, seed: int) -> DataFrame:
 
 def _contract(edges: DataFrame, leaders: DataFrame) -> DataFrame:
     """The distinct edges between different leaders."""
-    moved = edges.join(leaders.toDF("src", "a"), "src").join(leaders.toDF("dst", "b"), "dst")
+    moved = balanced_join(edges, leaders.toDF("src", "a"), ["src"], spread_by="dst")
+    moved = balanced_join(moved, leaders.toDF("dst", "b"), ["dst"], spread_by="src")
     between = moved.where(F.col("a") != F.col("b"))
     return between.select(F.least("a", "b").alias("src"), F.greatest("a", "b").alias("dst")).distinct()

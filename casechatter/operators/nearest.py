@@ -14,6 +14,7 @@ from itertools import count
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from casechatter.operators.joins import balanced_join
 from casechatter.storage.scratch import materialize, materialized
 
 _AXES = "xyz"
@@ -48,7 +49,7 @@ def nearest_sites(queries: DataFrame, sites: DataFrame, slack: float) -> DataFra
     searching, found = queries.toDF("query").withColumn("parent", _cell(0)), []
     for level in count(1):
         with materialized(_cells(sites, level)) as cells:
-            candidates = searching.join(cells, "parent").where((first != query) | (last != query))
+            candidates = balanced_join(searching, cells, ["parent"], "query").where((first != query) | (last != query))
             near = candidates.withColumn("reach", nearest_seen.over(same_query) + 2 * slack)
             near = near.where(_length(gaps) <= F.col("reach"))
             settled = F.bool_and(first == last).over(same_query).alias("settled")

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from casechatter.functions.dates import REPORT_DATE, report_date
 from casechatter.operators.graph import connected_components
+from casechatter.operators.joins import balanced_join
 from casechatter.operators.nearest import nearest_sites, unit_vector
 from casechatter.operators.ranking import in_rank_order, top_k
 from casechatter.plans.cases import sums
@@ -103,8 +104,8 @@ def neighbour_check(stats: DataFrame, countries: DataFrame) -> DataFrame:
 
     found = nearest_sites(places.select("point").distinct(), sites.select("point"), SAME_DISTANCE_KM / EARTH_RADIUS_KM)
     km, first_country = F.col("angle") * EARTH_RADIUS_KM, F.get("countries", 0)
-    elsewhere = found.join(sites.withColumnRenamed("point", "site"), "site").groupBy(F.col("query").alias("point"))
-    elsewhere = elsewhere.agg(
+    elsewhere = balanced_join(found, sites.withColumnRenamed("point", "site"), ["site"], spread_by="query")
+    elsewhere = elsewhere.groupBy(F.col("query").alias("point")).agg(
         F.min(km).alias("km"),
         F.min(first_country).alias("far_country"),
         F.min(F.when(km < SAME_DISTANCE_KM, first_country)).alias("touching_country"),
@@ -119,7 +120,8 @@ def neighbour_check(stats: DataFrame, countries: DataFrame) -> DataFrame:
         .when(nearest == F.col("country"), "agrees")
         .otherwise("differs")
     )
-    return places.join(materialize(elsewhere.join(sites, "point", "full")), "point", "left").select(
+    by_point = materialize(elsewhere.join(sites, "point", "full"))
+    return balanced_join(places, by_point, ["point"], F.struct("country", "state"), "left").select(
         *place,
         nearest.alias("nearest_country"),
         F.when(here.isNotNull(), 0.0).otherwise(F.col("km")).alias("distance_km"),

@@ -193,12 +193,12 @@ def test_a_theme_of_rare_words_is_found_mostly_from_tweets_without_a_country(spa
 
 
 def test_no_join_key_is_shared_by_all_tweets(spark):
-    targets = frame(spark, "tweet_id bigint, tweet string", [(n, f"w{n}" if n else "") for n in range(50)])
+    targets = frame(spark, "tweet_id bigint, tweet string", [(n, f"the w{n}" if n else "") for n in range(50)])
     model = frame(spark, "term string, label string, weight double", [("w1", "known", 1.0)])
     terms, fallback = F.array_remove(F.split("tweet", " "), ""), [{"label": "common", "weight": 0.5}]
     join = mock.patch.object(type(targets), "join", autospec=True, side_effect=type(targets).join)
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}), join as joins:
         best = best_labels(targets, terms, model, fallback, F.max("weight"), 1)
         assert Counter(row.label for row in best.collect()) == {"known": 1, "common": 49}
-    ((uses, *_),) = (call.args for call in joins.call_args_list)
-    assert uses.count() == uses.select("term").distinct().count()
+    uses, _, keys, _ = joins.call_args.args
+    assert uses.groupBy(*keys).count().agg(F.max("count")).first()[0] <= 2

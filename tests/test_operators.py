@@ -10,8 +10,10 @@ from pyspark.sql import functions as F
 
 from casechatter.operators import itemsets
 from casechatter.operators.graph import connected_components, page_rank
+from casechatter.operators.joins import balanced_join
 from casechatter.operators.ranking import in_rank_order, top_k
 from casechatter.plans.network import frequent_tag_sets, tag_influence, tag_pairs
+from casechatter.session import settings
 from casechatter.storage.scratch import scratch_folder
 from tests.support.compare import assert_same_rows
 from tests.support.rows import dataset_table, frame, rows_of, tweet
@@ -31,6 +33,14 @@ def test_components_follow_long_chains_and_hubs(spark):
     assert rows_of(connected_components(frame(spark, "src int, dst int", edges))) == sorted(expected)
 
 
+def test_a_hot_key_is_salted_if_its_table_is_too_large_to_broadcast(spark):
+    rows, table = spark.range(8_000).selectExpr("id", "least(id, 1) AS hot"), spark.range(1, 3).toDF("hot")
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1, "spark.sql.adaptive.enabled": False}):
+        joined = balanced_join(rows, table, ["hot"], spread_by="id")
+        per_task = Counter(task for (task,) in joined.select(F.spark_partition_id()).collect())
+    assert per_task.total() == 7_999 and max(per_task.values()) < 1_500
+
+
 def test_page_rank_is_exact_when_a_hub_is_split_into_shards_and_leaves_only_its_result(spark):
     baskets = [([0, leaf], leaf % 3 + 1) for leaf in range(1, 30)]
     baskets += [([0, 1, 2, 3, 50, 51], 5), ([40, 41], 2), ([60], 9)]
