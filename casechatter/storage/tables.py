@@ -35,7 +35,8 @@ COUNTRY_TOTALS = TableSpec(
 
 # A folder name must be short, and junk names must not add folders without end. So in the tables that are
 # partitioned by ``country``, that is a code or 'other', and ``country_name`` is the code or the full name.
-_BY_COUNTRY = {"partition_by": ("country", "month"), "dated_by": REPORT_DATE}
+# With a day level below country and month, a rerun rewrites only its own date.
+_BY_COUNTRY = {"partition_by": ("country", *REPORT_DATE), "dated_by": REPORT_DATE}
 REPORTS_BY_COUNTRY = TableSpec("reports_by_country", f"{_REPORT_ROW}, country_name string", **_BY_COUNTRY)
 STATE_TOTALS = TableSpec(
     "state_totals",
