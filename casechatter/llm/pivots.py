@@ -15,7 +15,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import reduce
-from itertools import count
+from itertools import batched, count
 from random import Random
 
 import numpy as np
@@ -32,7 +32,7 @@ MAX_CELL_ROWS = 2048
 
 # Beyond this a family has so few bits of its own that dividing a cell gains nothing.
 _GREATEST_DISTANCE = 7
-_LINKS_BETWEEN_MERGES = 1 << 20
+_STEPS_BETWEEN_MERGES = 16
 
 
 def pivot_families(max_distance: int, seed: int) -> list[list[int]]:
@@ -100,38 +100,42 @@ def _whole_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _star_edges(rows: pa.RecordBatch, max_distance: int) -> pa.RecordBatch:
-    fingerprints = rows["fingerprint"].to_numpy()
-    bits = fingerprints.view(np.uint64)
-    roots, links, waiting = np.arange(len(rows)), [], 0
-    for pairs in _surviving_pairs(rows, max_distance):
-        links.append(pairs[:, np.bitwise_count(bits[pairs[0]] ^ bits[pairs[1]]) <= max_distance])
-        waiting += links[-1].shape[1]
-        if waiting > _LINKS_BETWEEN_MERGES:
-            roots, links, waiting = _merged(roots, np.hstack(links)), [], 0
-    roots = _merged(roots, np.hstack(links)) if links else roots
-    linked = roots != np.arange(len(rows))
-    return pa.record_batch({"src": fingerprints[roots[linked]], "dst": fingerprints[linked]})
-
+    """Pairs each row with those 1, 2, 3 ... places further on in its cell, for all cells at once.
 
-def _surviving_pairs(rows: pa.RecordBatch, max_distance: int) -> Iterator[np.ndarray]:
-    """The row numbers of the pairs in a cell whose greatest coordinate difference is within ``max_distance``.
-
-    A cell is sorted by its first coordinate, so each row looks ahead only as far as that one allows.
+    A cell is sorted by its first coordinate, so a row looks ahead only as far as that one allows, and
+    only until everything that far is connected to it anyway.
     """
-    cells = rows["cell"].to_numpy()
+    cells, fingerprints = rows["cell"].to_numpy(), rows["fingerprint"].to_numpy()
     table = rows["distances"].flatten().to_numpy().reshape(len(rows), -1)
     # Pivots of one family tell much the same, so the families take turns.
-    coordinates = table.T[np.argsort(np.arange(table.shape[1]) % PIVOTS_PER_FAMILY, kind="stable")]
-    place = 128 * np.cumsum(np.diff(cells, prepend=cells[0]) != 0) + coordinates[0]
-    reach = np.searchsorted(place, place + max_distance, side="right") - np.arange(len(rows))
-    looking = np.arange(len(rows))
-    for step in range(1, reach.max()):
-        left = looking = looking[reach[looking] > step]
-        for coordinate in coordinates[1:]:
-            left = left[np.abs(coordinate[left] - coordinate[left + step]) <= max_distance]
-            if not len(left):
-                break
-        yield np.stack([left, left + step])
+    first, *others = table.T[np.argsort(np.arange(table.shape[1]) % PIVOTS_PER_FAMILY, kind="stable")]
+    place = 128 * np.cumsum(np.diff(cells, prepend=cells[0]) != 0) + first
+    last_in_reach = np.searchsorted(place, place + max_distance, side="right") - 1
+
+    roots, looking = np.arange(len(rows)), np.arange(len(rows))
+    for steps in batched(count(1), _STEPS_BETWEEN_MERGES):
+        root_changes = np.cumsum(np.diff(roots, prepend=0) != 0)
+        looking = looking[last_in_reach[looking] >= looking + steps[0]]
+        looking = looking[root_changes[last_in_reach[looking]] > root_changes[looking]]
+        if not len(looking):
+            break
+        left, right = np.repeat(looking, len(steps)), np.add.outer(looking, steps).ravel()
+        undecided = (right <= last_in_reach[left]) & (roots[left] != roots.take(right, mode="clip"))
+        left, right = _survivors(left[undecided], right[undecided], others, max_distance)
+        verified = np.bitwise_count((fingerprints[left] ^ fingerprints[right]).view(np.uint64)) <= max_distance
+        roots = _merged(roots, np.stack([left[verified], right[verified]]))
+    linked = roots != np.arange(len(rows))
+    return pa.record_batch({"src": fingerprints[roots[linked]], "dst": fingerprints[linked]})
+
+
+def _survivors(
+    left: np.ndarray, right: np.ndarray, coordinates: list[np.ndarray], max_distance: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """The pairs of rows whose greatest coordinate difference is within ``max_distance``."""
+    for coordinate in coordinates:
+        close = np.flatnonzero(np.abs(coordinate[left] - coordinate[right]) <= max_distance)
+        left, right = left[close], right[close]
+    return left, right
 
 
 def _merged(roots: np.ndarray, links: np.ndarray) -> np.ndarray:
