@@ -94,7 +94,7 @@ def test_secret_spans_list_and_digest_the_base_matches(spark, large_dataset):
             for match in re.finditer(pattern, texts[row.doc_id])
             if len(match[1]) >= least
         ]
-        base = [f"{kind}:{m.start()}:{m.end()}" for m, kind in sorted(matches, key=lambda each: each[0].start())]
+        base = [f"{kind}:{m.start(1)}:{m.end(1)}" for m, kind in sorted(matches, key=lambda each: each[0].start(1))]
         assert row.base_sha256 == sha256(",".join(base).encode()).hexdigest()
         assert [row[f"n_{kind}"] for kind in patterns] == [sum(k == kind for _, k in matches) for kind in patterns]
         assert [span for span in row.spans.split(",") if span.split(":")[0] in patterns] == base
