@@ -1,4 +1,4 @@
-"""Joins that stay balanced when one key holds a large share of the rows."""
+"""Joining what was found out about a corpus back to its rows."""
 
 from __future__ import annotations
 
@@ -7,11 +7,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from casechatter.operators.joins import balanced_join
 from casechatter.storage.scratch import scratch_folder, write_and_scan
 
 BROADCAST_SETTING = "spark.casechatter.llm.broadcastBytes"
 _BROADCAST_BYTES = 24 << 20
-_SALTS = 1024
 
 
 def lookup(
@@ -19,9 +19,8 @@ def lookup(
 ) -> DataFrame:
     """An inner, left, semi or anti join of ``rows`` with ``table``, which is stored and measured first.
 
-    A table within ``BROADCAST_SETTING`` (24 MB uncompressed) is broadcast. A larger one is shuffled:
-    the rows of each key are then dealt over up to 1,024 salts by ``spread_by``, and a table row is
-    copied only to the salts that its key uses. Leave ``spread_by`` out where the keys identify rows.
+    A table within ``BROADCAST_SETTING`` (24 MB uncompressed) is broadcast, which spares shuffling texts.
+    With a larger one, hot keys are salted by ``spread_by``; leave that out where the keys identify rows.
     """
     spark, keys = rows.sparkSession, list(keys)
     limit = int(spark.conf.get(BROADCAST_SETTING, str(_BROADCAST_BYTES)))
@@ -29,11 +28,7 @@ def lookup(
     table = write_and_scan(table, folder)
     if folder.size() <= limit and _uncompressed_bytes(table) <= limit:
         return rows.join(F.broadcast(table), keys, how)
-    if spread_by is None:
-        return rows.join(table, keys, how)
-    salted = rows.withColumn("salt", F.pmod(F.xxhash64(spread_by), F.lit(_SALTS)))
-    copies = table.join(salted.select(*keys, "salt").distinct(), keys)
-    return salted.join(copies, [*keys, "salt"], how).drop("salt")
+    return rows.join(table, keys, how) if spread_by is None else balanced_join(rows, table, keys, spread_by, how)
 
 
 def keyed_rows(docs: DataFrame, id_col: str, text_col: str, *others: str | Column) -> DataFrame:

@@ -118,7 +118,10 @@ def fit_quality(
 
 
 def score_quality(statistics: DataFrame, model: QualityModel, id_col: str = "doc_id") -> DataFrame:
-    """Per row of ``document_statistics``: the id and the ``score``, the probability of label 1."""
+    """Per row of ``document_statistics``: the id and the ``score``, the probability of label 1.
+
+    A text without words is scored like any other point, and equal statistics get equal scores.
+    """
     ship_library(statistics.sparkSession)
 
     @F.arrow_udf("double")

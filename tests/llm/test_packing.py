@@ -6,6 +6,7 @@ import pytest
 from casechatter.llm.encoding import tokenizer_path
 from casechatter.llm.packing import ID_TYPE, assemble_sequences, pack_documents
 from tests.llm.corpus import odd_rows, prose, table, token_ids, with_clashing_columns
+from tests.support.faults import failing_once
 
 TOKENIZER = "word_bpe_49k.json"
 
@@ -15,9 +16,9 @@ def ids_of(row) -> list[int]:
 
 
 @pytest.mark.parametrize("partitions", [1, 7])
-def test_pieces_tile_the_sequences_and_give_back_every_document(spark, partitions):
+def test_pieces_tile_the_sequences_and_give_back_every_document_although_tasks_are_lost(spark, partitions):
     rows = [(n, prose(n, 7 * n)) for n in range(30)] + odd_rows()
-    docs = with_clashing_columns(table(spark, rows)).repartition(partitions)
+    docs = with_clashing_columns(failing_once(table(spark, rows).repartition(partitions)))
     pieces = pack_documents(docs, tokenizer_path(TOKENIZER), end_id=2, sequence_length=64)
 
     position, documents = 0, []

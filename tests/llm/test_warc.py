@@ -9,6 +9,7 @@ from pyspark.errors import AnalysisException, PythonException
 from casechatter.llm.warc import read_warc, write_warc
 from casechatter.storage.folders import Folder
 from tests.llm.corpus import bag, odd_rows, prose, table, with_clashing_columns
+from tests.support.faults import failing_once
 
 PAGES = "page_id bigint, url string, html string"
 SITE = [(n, f"https://example.com/{n}", f"<p>{prose(n if n % 3 else 0)}</p>") for n in range(300)]
@@ -85,3 +86,17 @@ def test_a_damaged_file_fails_the_read(spark, tmp_path, damage, message):
 def test_no_pages_give_an_empty_archive(spark, tmp_path):
     assert write_warc(table(spark, [], PAGES), str(tmp_path)).collect() == []
     assert read_warc(spark, str(tmp_path)).collect() == []
+
+
+def test_tasks_that_are_lost_after_writing_their_files_leave_the_same_archive(spark, tmp_path, monkeypatch):
+    pages = table(spark, SITE, PAGES)
+    manifest = write_warc(pages, str(tmp_path / "a"), **SMALL_FILES)
+    map_in_arrow = type(pages).mapInArrow
+
+    def losing_first_attempts(rows, work, schema):
+        monkeypatch.undo()
+        return failing_once(map_in_arrow(rows, work, schema))
+
+    monkeypatch.setattr(type(pages), "mapInArrow", losing_first_attempts)
+    assert bag(write_warc(pages, str(tmp_path / "b"), **SMALL_FILES)) == bag(manifest)
+    assert archive_files(tmp_path / "b") == archive_files(tmp_path / "a")
