@@ -20,7 +20,7 @@ from pyspark.sql.types import StructType
 import casechatter
 from casechatter.storage.scratch import scratch_folder
 
-# Working arrays take some twenty times the bytes of their texts. A longer text makes a slice of its own.
+# Working arrays take some twenty times the bytes of their texts. A longer text is still taken whole.
 SLICE_BYTES = 6 << 20
 
 _supplied: WeakSet[SparkContext] = WeakSet()

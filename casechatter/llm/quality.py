@@ -93,7 +93,7 @@ def fit_quality(
     pooled variances alone. Labels other than 0 and 1 and null ids are ignored, and an id with both
     labels is bad. With one class only, every text scores as that label; with none, 0.5.
     """
-    usable = labels.select(id_col, F.col(label_col).cast("int").alias("label")).where(F.col("label").isin(0, 1))
+    usable = labels.select(id_col, F.col(label_col).try_cast("int").alias("label")).where(F.col("label").isin(0, 1))
     examples = statistics.select(id_col, "statistics").join(usable.groupBy(id_col).min("label"), id_col)
     # With a leading 1, the outer product holds the count and the sums in its first row.
     points = examples.select(F.col("min(label)").alias("label"), F.array_prepend("statistics", 1.0).alias("point"))

@@ -25,6 +25,7 @@ _TREE = "struct<chars: array<int>, tokens: array<int>>"
 _ARROW_TREE = pa.struct({"chars": pa.list_(pa.int32()), "tokens": pa.list_(pa.int32())})
 _REVISION = f"text string, tree {_TREE}, reencoded_chars bigint"
 _ARROW_REVISION = pa.struct({"text": pa.string(), "tree": _ARROW_TREE, "reencoded_chars": pa.int64()})
+_EMPTY_EDIT = {"start": 0, "end": 0, "replacement": ""}
 
 type _Leaf = tuple[int, int]
 
@@ -106,13 +107,17 @@ def apply_edits(counted: DataFrame, tokenizer_file: str, edits_col: str = "edits
 
     Positions beyond the text are moved to its ends. Edits apply in the order of their ranges, ties in the
     order given, and one that overlaps an earlier one starts where that ends. A null end makes an insertion
-    and a null replacement a deletion; a null array, edit or start changes nothing. A null text is empty.
+    and a null replacement a deletion; a null array, edit or start changes nothing. A null text is empty,
+    and a row with a null tree is encoded whole.
     """
     tokenizer = broadcast_tokenizer(counted.sparkSession, tokenizer_file)
 
     def revise(texts: pa.Array, trees: pa.Array, edits: pa.Array) -> pa.Array:
-        texts, trees = texts.to_pylist(), _trees(trees)
-        regions = [_regions(text, tree, each or []) for text, tree, each in zip(texts, trees, edits.to_pylist())]
+        texts, trees, edits = texts.to_pylist(), _trees(trees), [each or [] for each in edits.to_pylist()]
+        for row in (row for row, tree in enumerate(trees) if tree is None):
+            trees[row] = SegmentTree.over([(len(texts[row]), 0)])
+            edits[row].append(_EMPTY_EDIT)
+        regions = list(map(_regions, texts, trees, edits))
         changed = [_edited(text, r.start, r.end, r.edits) for text, own in zip(texts, regions) for r in own]
         new_leaves = iter(_leaves(worker_encoder(tokenizer.value), pa.array(changed, pa.string())))
         revisions = []
@@ -133,9 +138,9 @@ def _with_totals(rows: DataFrame) -> DataFrame:
     return rows.withColumn("tokens", F.col("token_tree.tokens")[1].cast("bigint"))
 
 
-def _trees(column: pa.StructArray) -> list[SegmentTree]:
-    chars, tokens = (sums.to_numpy(zero_copy_only=False) for sums in column.flatten())
-    return [SegmentTree(own_chars.tolist(), own_tokens.tolist()) for own_chars, own_tokens in zip(chars, tokens)]
+def _trees(column: pa.StructArray) -> list[SegmentTree | None]:
+    rows = zip(*(sums.to_numpy(zero_copy_only=False) for sums in column.flatten()))
+    return [None if chars is None else SegmentTree(chars.tolist(), tokens.tolist()) for chars, tokens in rows]
 
 
 def _leaves(encoder: Encoder, texts: pa.Array) -> list[list[_Leaf]]:

@@ -90,7 +90,7 @@ def fit_toxicity(
     Labels other than 0 and 1 and null ids are ignored; an id with both labels is toxic. Unless both
     classes occur, the model gives every text the label that does, or 0 without any.
     """
-    usable = labels.select(F.col(id_col).alias("id"), F.col(label_col).cast("int").alias("label"))
+    usable = labels.select(F.col(id_col).alias("id"), F.col(label_col).try_cast("int").alias("label"))
     usable = usable.where(F.col("id").isNotNull() & F.col("label").isin(0, 1))
     chosen = usable.groupBy("id").agg(F.max("label").alias("label")).orderBy(F.xxhash64("id"), "id").limit(max_examples)
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))

@@ -87,3 +87,12 @@ def test_a_tree_of_another_text_is_refused(spark):
     counted = count_tokens(table(spark, [("abc", [])], f"text string, {EDITS}"), path)
     with pytest.raises(PythonException, match="does not belong"):
         apply_edits(counted.withColumn("text", F.lit("abcd")), path).collect()
+
+
+def test_a_row_without_a_tree_is_encoded_whole(spark):
+    schema = f"text string, token_tree struct<chars: array<int>, tokens: array<int>>, {EDITS}"
+    rows = table(spark, [(prose(0, 900), None, None), ("ab cd", None, [(0, 1, "x")]), (None, None, None)], schema)
+    revised = apply_edits(rows, tokenizer_path(TOKENIZER)).collect()
+    assert [row.text for row in revised] == [prose(0, 900), "xb cd", ""]
+    for row in revised:
+        assert_sound(row)
