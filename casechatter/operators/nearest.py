@@ -49,9 +49,11 @@ def nearest_sites(queries: DataFrame, sites: DataFrame, slack: float) -> DataFra
     searching, found = queries.toDF("query").withColumn("parent", _cell(0)), []
     for level in count(1):
         with materialized(_cells(sites, level)) as cells:
-            candidates = balanced_join(searching, cells, ["parent"], "query").where((first != query) | (last != query))
-            near = candidates.withColumn("reach", nearest_seen.over(same_query) + 2 * slack)
-            near = near.where(_length(gaps) <= F.col("reach"))
+            # Joining twice is cheaper than shuffling all child cells of each query once.
+            children = balanced_join(searching, cells, ["parent"], spread_by="query")
+            reaches = children.groupBy("query").agg((nearest_seen + 2 * slack).alias("reach"))
+            children = balanced_join(searching.join(reaches, "query"), cells, ["parent"], spread_by="query")
+            near = children.where(((first != query) | (last != query)) & (_length(gaps) <= F.col("reach")))
             settled = F.bool_and(first == last).over(same_query).alias("settled")
             near = materialize(near.select("query", "cell", "first", settled))
         found.append(near.where("settled").select("query", first.alias("site")))
