@@ -55,7 +55,7 @@ class ReportInbox:
     """A folder with files named ``MM-dd-yyyy.csv`` at any depth, typically one subfolder per publisher.
 
     Finding a date at any depth means listing all files. Given a glob pattern for the ``publishers``'
-    folders, such as ``*``, each date's name is looked up in just those instead.
+    folders, such as ``*``, each date's exact name is looked up in just those instead; that finds no segments.
     """
 
     def __init__(self, spark: SparkSession, folder: str, publishers: str | None = None):

@@ -1,9 +1,9 @@
 """Running a stream into the lake.
 
 No row is ever too late for these jobs, so no watermark could bound a state store. They keep their
-state in partitioned tables instead: a micro-batch is reduced to a small delta and merged into the
-partitions it touches. Spark's checkpoint replays a batch after a stop, and ``Table.merge`` applies
-each batch id once, so nothing is lost or doubled.
+state in partitioned tables instead: a micro-batch is reduced to a delta, which is appended or merged
+into the partitions it touches. Spark's checkpoint replays a batch after a stop, and a ``Table``
+applies each batch id once, so nothing is lost or doubled.
 """
 
 from __future__ import annotations

@@ -8,6 +8,7 @@ import pytest
 from casechatter.session import settings
 from casechatter.sources.archive import restore_files
 from casechatter.sources.inbox import ReportInbox, TweetInbox
+from casechatter.sources.lines import list_files, scan_whole_files
 from casechatter.storage.folders import Folder
 from tests.support.faults import lose_cached_blocks
 from tests.support.rows import archive_rows, dataset_table, deliver, rows_of
@@ -90,3 +91,11 @@ def test_any_path_any_line_and_any_gap_survive_the_round_trip_within_the_folder(
     with ReportInbox(spark, folder).lines() as restored:
         assert rows_of(restored) == sorted(rows)
     assert [path.name for path in tmp_path.iterdir()] == ["in box"]
+
+
+def test_a_batch_reads_all_segments_of_the_files_that_it_starts_and_opens_no_other(spark, tmp_path):
+    # The last file is made up to be unreadable: it is not the gzip file that its name promises.
+    names = ["a.from-line-1", "a.from-line-2", "b.from-line-1", "b.from-line-2", "c.gz"]
+    root = Folder(spark, deliver(tmp_path / "in box", {name: [name] for name in names}))
+    batch = list_files(spark, [root]).where("uri RLIKE 'a.from-line-1$|b.from-line-2$'")
+    assert rows_of(scan_whole_files(batch, root), "line_text") == [(name,) for name in names[:2]]
