@@ -63,13 +63,14 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the dataset's documents.
 
-    Each stage's result is written as Parquet to the shared scratch folder, so a lost executor costs only
-    its own tasks, and is removed once the next stage's result is complete.
+    What a stage hands on is written as Parquet to the shared scratch folder, so a lost executor costs
+    only its own tasks, and is removed once the next stage has handed on its own.
     """
     docs, latest = read_corpus_table(spark, sf_dir, "documents"), LatestRows()
-    for _, stage in STAGES:
+    *cleaning, last = (stage for _, stage in STAGES)
+    for stage in cleaning:
         docs = latest.store(stage(spark, docs, sf_dir))
-    return docs
+    return last(spark, docs, sf_dir)
 
 
 def main() -> None:
