@@ -12,7 +12,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from casechatter.llm import queries
-from casechatter.llm.dataset import SCHEMAS
+from casechatter.llm.dataset import SCHEMAS, read_corpus_table
 from tests.llm.corpus import bag, token_ids
 from tests.llm.test_simhash import plain_groups
 from tests.support.compare import assert_same_table
@@ -56,6 +56,17 @@ def test_classifier_finds_the_rare_class_in_held_out_rows(spark, large_dataset,
     assert f1 > 0.93, outcomes
 
 
+@pytest.mark.parametrize("query, folds, fold", [(queries.toxicity_scores, 4, 2), (queries.quality_scores, 5, 0)])
+def test_scores_ignore_held_out_labels_language_and_source(spark, small_dataset, tmp_path, query, folds, fold):
+    docs, labels = (read_corpus_table(spark, small_dataset, table) for table in ("documents", "labels"))
+    flip = f"int(crc32(string(doc_id)) % {folds} = {fold})"
+    flipped = labels.selectExpr("doc_id", f"quality ^ {flip} AS quality", f"toxic ^ {flip} AS toxic")
+    flipped.write.parquet(str(tmp_path / "labels.parquet"))
+    docs.select("doc_id", "text").repartition(3).write.parquet(str(tmp_path / "documents.parquet"))
+    plain, altered = ({row.doc_id: row.score for row in query(spark, d).collect()} for d in (small_dataset, tmp_path))
+    assert altered == pytest.approx(plain)
+
+
 def test_packed_pieces_carry_the_checksums_of_the_tokenizers_ids(spark, small_dataset):
     texts = column_by_id(small_dataset, "documents", "text")
     ids = {doc_id: np.array([*token_ids(queries.PACKING_TOKENIZER, text), 2], "<u4") for doc_id, text in texts.items()}

@@ -77,3 +77,9 @@ def test_odd_rows_are_scored_and_a_long_text_is_read_to_its_end(spark, model):
 def test_fewer_than_two_classes_give_a_constant_score(spark, labels, score):
     docs = table(spark, [(1, prose(1)), (2, None)])
     assert set(bag(score_toxicity(docs, fit_toxicity(docs, table(spark, labels, LABELS))), "score")) == {(score,)}
+
+
+def test_no_more_than_max_examples_are_learnt_from(spark):
+    docs = table(spark, [(1, prose(1)), (2, prose(2))])
+    model = fit_toxicity(docs, table(spark, [(1, 0), (2, 1)], LABELS), max_examples=1)
+    assert set(bag(score_toxicity(docs, model), "score")) in ({(0,)}, {(1,)})
