@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from casechatter.llm.batches import map_texts, text_function
 from casechatter.llm.kneser_ney import BigramModels, PairCounts, TokenCounts
 from casechatter.llm.words import Words, plain_words
+from casechatter.session import settings
 from casechatter.storage.scratch import materialized
 
 MAX_EXAMPLES = 50_000
@@ -38,6 +39,8 @@ _SAME_SHARE = 0.1
 _NEUTRAL_WORDS = 100
 # Margins well beyond this grow only logarithmically on their way into the logistic curve.
 _MARGIN_SCALE = 0.01
+# Every step of the fit stores or collects its result, so its shuffle files need not wait for the garbage collector.
+_FREE_SHUFFLES_AT_ONCE = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": True}
 
 
 @dataclass(frozen=True)
@@ -94,7 +97,8 @@ def fit_toxicity(
     usable = usable.where(F.col("id").isNotNull() & F.col("label").isin(0, 1))
     chosen = usable.groupBy("id").agg(F.max("label").alias("label")).orderBy(F.xxhash64("id"), "id").limit(max_examples)
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    with materialized(texts.join(F.broadcast(chosen), "id").drop("id").hint("rebalance")) as examples:
+    labelled = texts.join(F.broadcast(chosen), "id").drop("id").hint("rebalance")
+    with settings(docs.sparkSession, _FREE_SHUFFLES_AT_ONCE), materialized(labelled) as examples:
         vocabulary = _choose_vocabulary(examples)
         model = ToxicityModel(vocabulary, _estimate_bigrams(examples, vocabulary))
         return _calibrated(model, examples)
