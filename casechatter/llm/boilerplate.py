@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from casechatter.llm.expressions import let
+from casechatter.llm.expressions import let, sorted_contains
 from casechatter.llm.joins import keyed_rows, lookup
 from casechatter.storage.scratch import materialized
 
@@ -32,44 +32,51 @@ def drop_boilerplate(
     A line is boilerplate on a host if the pages that contain it, divided by all of the host's pages,
     exceed ``max_ratio`` and number at least ``min_pages``, which protects small hosts. Lines are
     compared without outer spaces, tabs and carriage returns. ``count_col`` names a column to set to the
-    number of lines removed. Lines are counted as hashes, so a text is shuffled at most once.
+    number of lines removed.
+
+    Lines are counted as hashes, and each page is cleaned against its host's *template*, the hashes of its
+    boilerplate. The templates grow with the hosts, not with their pages. While they are small enough to
+    broadcast no text is shuffled; beyond that each text is shuffled once, by its salted host.
 
     Blank lines stay. Null and empty texts stay as they are but count as pages, and so does each of
     repeated rows; pages without a host are left alone. Ids may be null or repeated. A page of nothing
     but boilerplate becomes empty, as do copies of one page that alone exceed the ratio.
     """
-    rows = keyed_rows(pages, id_col, text_col, host_col)
-    hosted = rows.select("key", F.col("row")[host_col].alias("host"), _line_hashes(F.col("text")).alias("lines"))
-    with materialized(hosted.where(F.col("host").isNotNull())) as outlines:
-        lines = outlines.select("key", "host", F.posexplode("lines").alias("position", "line"))
-        found = lookup(lines, _boilerplate(outlines, max_ratio, min_pages), ["host", "line"], spread_by="key")
-        marked = lookup(rows, found.groupBy("key").agg(F.collect_set("position").alias("dropped")), ["key"], "left")
-
+    if max_ratio <= 0:
+        raise ValueError("max_ratio must be positive")
+    rows = keyed_rows(pages, id_col, text_col).withColumn("host", F.col("row")[host_col])
+    line_hashes = F.array_compact(F.array_distinct(F.transform(F.split("text", "\n"), _line_hash)))
+    outlines = rows.where(F.col("host").isNotNull()).select("host", line_hashes.alias("lines"))
+    with materialized(outlines) as outlines:
+        marked = lookup(rows.drop("text"), _templates(outlines, max_ratio, min_pages), ["host"], "left", "key")
     text = F.col("row")[text_col]
-    cleaned = F.when(F.col("dropped").isNull(), text).otherwise(_without_lines(text, F.col("dropped")))
-    row = F.col("row").withField(text_col, cleaned)
-    if count_col:
-        row = row.withField(count_col, F.coalesce(F.array_size("dropped"), F.lit(0)))
-    return marked.select(F.inline(F.array(row)))
 
+    def cleaned(lines: Column) -> Column:
+        def with_lines(kept: Column) -> Column:
+            dropped = F.zeroifnull(F.array_size(lines) - F.array_size(kept))
+            row = F.col("row").withField(text_col, F.when(dropped > 0, F.array_join(kept, "\n")).otherwise(text))
+            return row.withField(count_col, dropped) if count_col else row
 
-def _line_hashes(text: Column) -> Column:
-    """A hash for each line, null for a blank one."""
-    trimmed = F.transform(F.split(text, "\n"), lambda line: F.btrim(line, F.lit(" \t\r")))
-    return F.transform(trimmed, lambda line: F.when(line != "", F.xxhash64(line)))
+        return let(F.filter(lines, lambda line: ~sorted_contains(F.col("template"), _line_hash(line))), with_lines)
 
+    return marked.select(F.inline(F.array(let(F.when(F.col("template").isNotNull(), F.split(text, "\n")), cleaned))))
 
-def _boilerplate(outlines: DataFrame, max_ratio: float, min_pages: int) -> DataFrame:
-    """``host`` and ``line`` hash. Both counts are summed in each task first, so a huge host is no hot spot."""
-    once_per_page = outlines.select("host", F.explode(F.array_compact(F.array_distinct("lines"))).alias("line"))
-    repeated = once_per_page.groupBy("host", "line").agg(F.count("*").alias("pages")).where(F.col("pages") >= min_pages)
-    hosts = outlines.groupBy("host").agg(F.count("*").alias("host_pages")).where(F.col("host_pages") >= min_pages)
-    with_totals = lookup(repeated, hosts, ["host"], spread_by="line")
-    return with_totals.where(F.col("pages") / F.col("host_pages") > max_ratio).select("host", "line")
 
+def _line_hash(line: Column) -> Column:
+    """Null for a blank line."""
+    trimmed = F.btrim(line, F.lit(" \t\r"))
+    return F.when(trimmed != "", F.xxhash64(trimmed))
 
-def _without_lines(text: Column, positions: Column) -> Column:
-    def kept(lines: Column) -> Column:
-        return F.transform(F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), positions), lambda at: lines[at])
 
-    return F.array_join(let(F.split(text, "\n"), kept), "\n")
+def _templates(outlines: DataFrame, max_ratio: float, min_pages: int) -> DataFrame:
+    """Each ``host`` that has boilerplate, with the sorted hashes of those lines as its ``template``.
+
+    Both counts are summed in each task first, so a huge host is no hot spot. Nor is its template large:
+    as each line in it is on over ``max_ratio`` of the pages, it is shorter than ``1 / max_ratio`` average pages.
+    """
+    once_per_page = outlines.select("host", F.explode("lines").alias("line"))
+    repeated = once_per_page.groupBy("host", "line").agg(F.count("*").alias("pages")).where(F.col("pages") >= min_pages)
+    hosts = outlines.groupBy("host").agg(F.count("*").alias("host_pages")).where(F.col("host_pages") >= min_pages)
+    with_totals = lookup(repeated, hosts, ["host"], spread_by="line")
+    boilerplate = with_totals.where(F.col("pages") / F.col("host_pages") > max_ratio)
+    return boilerplate.groupBy("host").agg(F.sort_array(F.collect_list("line")).alias("template"))

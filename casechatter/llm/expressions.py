@@ -15,9 +15,22 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
 
 
 def range_number(key: Column, upper_bounds: Sequence[int]) -> Column:
-    """How many of the ascending ``upper_bounds`` lie below an integer key, by binary search; 0 for null."""
-    bounds = F.from_json(F.lit(json.dumps(list(upper_bounds))), "array<bigint>")
-    steps = F.lit([1 << power for power in range(len(upper_bounds).bit_length(), -1, -1)])
-    return F.aggregate(
-        steps, F.lit(0), lambda below, step: below + F.when(F.get(bounds, below + step - 1) < key, step).otherwise(0)
-    )
+    """How many of the ascending ``upper_bounds`` lie below an integer key; 0 for null."""
+    return _count_below(F.from_json(F.lit(json.dumps(list(upper_bounds))), "array<bigint>"), key)
+
+
+def sorted_contains(ascending: Column, key: Column) -> Column:
+    """Whether a sorted array holds ``key``, in logarithmic time; false if either is null."""
+    found = let(key, lambda sought: F.get(ascending, _count_below(ascending, sought)) == sought)
+    return F.coalesce(found, F.lit(False))
+
+
+def _count_below(ascending: Column, key: Column) -> Column:
+    """A binary search that settles one bit of the count in each step."""
+
+    def advance(below: Column, bit: Column) -> Column:
+        further = below + F.call_function("shiftleft", F.lit(1), bit)
+        return F.when(F.get(ascending, further - 1) < key, further).otherwise(below)
+
+    highest_bit = F.length(F.bin(F.array_size(ascending))) - 1
+    return F.aggregate(F.sequence(highest_bit, F.lit(0), F.lit(-1)), F.lit(0), advance)

@@ -31,15 +31,14 @@ def lookup(
     return rows.join(table, keys, how) if spread_by is None else balanced_join(rows, table, keys, spread_by, how)
 
 
-def keyed_rows(docs: DataFrame, id_col: str, text_col: str, *others: str | Column) -> DataFrame:
+def keyed_rows(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     """Each document's ``text``, its whole ``row`` as a struct, and a ``key`` to join decisions back on.
 
-    The key sorts by id, nulls last, and holds a hash of the text and of ``others``. So rows with a
-    null or repeated id are still told apart, and no column of ``docs`` can clash with a working column.
+    The key sorts by id, nulls last, and holds a hash of the text. So rows with a null or repeated id
+    are still told apart, and no column of ``docs`` can clash with a working column.
     """
-    key = F.struct(
-        F.col(id_col).isNull().alias("unnamed"), F.col(id_col).alias("id"), F.xxhash64(text_col, *others).alias("hash")
-    )
+    doc_id = F.col(id_col)
+    key = F.struct(doc_id.isNull().alias("unnamed"), doc_id.alias("id"), F.xxhash64(text_col).alias("hash"))
     return docs.select(key.alias("key"), F.col(text_col).alias("text"), F.struct("*").alias("row"))
 
 

@@ -1,7 +1,11 @@
 from collections import Counter
 from random import Random
 
+import pytest
+
 from casechatter.llm.boilerplate import drop_boilerplate, url_host
+from casechatter.llm.joins import BROADCAST_SETTING
+from casechatter.session import settings
 from tests.llm.corpus import CLASHING_NAMES, bag, odd_rows, table, with_clashing_columns
 
 SCHEMA = "doc_id bigint, text string, site string"
@@ -50,6 +54,26 @@ def test_the_ratio_is_per_host_counts_pages_and_must_be_exceeded(spark):
     ]
 
 
+def test_no_text_is_shuffled_however_many_pages_the_few_hosts_have(spark):
+    pages = table(spark, [(n, f"Home\npage {n}", "ab"[n % 2]) for n in range(20_000)], SCHEMA)
+    with settings(spark, {BROADCAST_SETTING: 10_000, "spark.sql.autoBroadcastJoinThreshold": -1}):
+        cleaned = drop_boilerplate(pages, "site")
+        assert "Exchange hashpartitioning" not in cleaned._jdf.queryExecution().executedPlan().toString()
+        assert bag(cleaned, "text") == Counter((f"page {n}",) for n in range(20_000))
+
+
+def test_pages_with_very_many_boilerplate_lines(spark):
+    frame = "\n".join(f"entry {n}" for n in range(50_000))
+    pages = table(spark, [(n, f"{frame}\npage {n}\n{frame}", "a") for n in range(5)], SCHEMA)
+    cleaned = drop_boilerplate(pages, "site", count_col="gone")
+    assert bag(cleaned, "text", "gone") == Counter((f"page {n}", 100_000) for n in range(5))
+
+
+def test_a_ratio_that_bounds_no_template_is_refused(spark):
+    with pytest.raises(ValueError, match="max_ratio"):
+        drop_boilerplate(table(spark, [], SCHEMA), "site", max_ratio=0)
+
+
 def test_no_pages_give_no_pages(spark):
     assert drop_boilerplate(table(spark, [], SCHEMA), "site").collect() == []
 
