@@ -1,9 +1,13 @@
 """A lexer for the assignments of source code and configuration files, wherever they stand in a text.
 
 It reads ``name = "x"``, ``name: str = "x"``, ``name := x``, ``name += x``, ``"name": "x"``, ``name: x``,
-``'name' => 'x'``, ``table["name"] = x``, ``NAME=x``, ``--name=x`` and ``<name>x</name>``. A value is one or
-more terms joined by ``+``: quoted strings, bare words and the names of earlier assignments, also as
-``$name``, ``${name}`` or ``{name}`` inside a string. Lexing takes time linear in the text.
+``'name' => 'x'``, ``table["name"] = x``, ``NAME=x``, ``--name=x`` and ``<name>x</name>``; the directives
+``#define NAME x`` and ``ENV NAME x``; calls such as ``setName("x")`` and ``put("name", "x")``; and a ``value``
+field that follows a ``name`` or ``key`` field, as in XML properties and container manifests.
+
+A value is one or more terms joined by ``+``: quoted strings, bare words and the names of earlier
+assignments, also as ``$name``, ``${name}`` or ``{name}`` inside a string. Triple quotes, backticks and YAML
+blocks may span lines. Lexing takes time linear in the text.
 """
 
 from __future__ import annotations
@@ -13,21 +17,29 @@ from dataclasses import dataclass, field
 from typing import NamedTuple
 
 _TARGET = re.compile(
-    r"""(?<![\w.$-]) [$-]*+ (?P<name>[A-Za-z_][\w.-]*+) ["']? \]?
-        (?: [ \t]*+ : [ \t]*+ [\w.&\[\]]++ (?=[ \t]++=) )?
-        [ \t]*+ (?P<operator> := | => | \+= | =(?!=) | :(?![:/]) | >(?=[^<>\s]++</) )""",
-    re.VERBOSE,
+    r"""(?<![\w.$-]) [.$-]*+ (?P<name>[A-Za-z_][\w.-]*+)
+        (?: ["']? \]? (?: [ \t]*+ : [ \t]*+ [\w.&\[\]]++ (?=[ \t]++=) )?
+            [ \t]*+ (?P<operator> := | => | \+= | =(?!=) | :(?![:/]) | >(?=[^<>\s]++</) )
+          | (?: (?<=\#define) | (?<=^ENV) ) [ \t]++ (?P<declared>\w++) (?=[ \t]++[^\s=])
+          | (?P<call> \( ) (?: \s*+ ["'] (?P<key>[A-Za-z_][\w.-]*+) ["'] \s*+ , \s*+ )? )""",
+    re.VERBOSE | re.MULTILINE,
 )
+_SETTER = re.compile(r"set[A-Z_]")
+# Functions that take a name, and then its value or its default.
+_KEYED_FUNCTIONS = {*"config define get getProperty getenv option put set setProperty setdefault setenv".split()}
+_NAMING_FIELDS = {"name", "key"}
+_BETWEEN_FIELDS = re.compile(r"""[\s,"']*+ (?: </\w++> \s*+ < )?""", re.VERBOSE)
+_BLOCK = re.compile(r"[ \t]*+[|>][+-]?[ \t\r]*+\n(?P<indent> ++)(?P<lines>[^\r\n]++(?:\r?\n(?P=indent)[^\r\n]++)*+)")
 _TERM = re.compile(
     r"""[ \t]*+ (?: \( \s*+ )?
-        (?: [bfruBFRU]{0,2} (?P<quote> "{3} | '{3} | ["'`] )
-            (?P<string> (?: \\. | (?!(?P=quote)) [^\\\n] )*+ ) (?P=quote)
+        (?: [bfruBFRU]{0,2} (?P<quote> (?P<spans_lines> "{3} | '{3} | ` ) | ["'] )
+            (?P<string> (?: \\. | (?!(?P=quote)) (?(spans_lines) [\s\S] | [^\\\n] ) )*+ ) (?P=quote)
           | (?P<word> (?: \$\{\w++\} | [^\s"'`,;(){}<>\[\]] )++ ) (?P<call> [(\[] )? )""",
     re.VERBOSE,
 )
 _JOINER = re.compile(r"""[ \t]*+ \+ \s*+ | (?<=\+) (?=["'`])""", re.VERBOSE)
 _INTERPOLATION = re.compile(r"\$?\{(\w++)\}|\$([A-Za-z_]\w*+)")
-# A value up to this long is also searched for assignments within it, as in a connection string.
+# Values are searched for assignments too, as in a connection string, but not one longer than this within another.
 _LONGEST_NESTING_VALUE = 512
 
 
@@ -50,20 +62,50 @@ def parse_assignments(text: str) -> list[Assignment]:
     """The assignments in the order of the text. A name stands for its latest assignment before its use."""
     assignments: list[Assignment] = []
     constants: dict[str, Assignment] = {}
-    position = 0
+    position = end = long_value_end = 0
     while target := _TARGET.search(text, position):
-        assignment = Assignment(target["name"])
+        name, position = _name_and_value_start(target)
+        if not name:
+            continue
+        if name.lower() == "value" and assignments and _BETWEEN_FIELDS.fullmatch(text, end, target.start()):
+            name = _take_name(text, assignments[-1]) or name
+        assignment = Assignment(name)
         if target["operator"] == "+=" and assignment.name in constants:
             assignment.uses.append(constants[assignment.name])
-        end = _parse_value(text, target.end(), assignment, constants)
-        position = target.end() if end - target.end() <= _LONGEST_NESTING_VALUE else end
+        end = _parse_value(text, position, assignment, constants)
+        if end - position > _LONGEST_NESTING_VALUE:
+            if position < long_value_end:
+                position = end
+            else:
+                long_value_end = end
         constants[assignment.name] = assignment
         assignments.append(assignment)
     return assignments
 
 
+def _name_and_value_start(target: re.Match) -> tuple[str | None, int]:
+    """The name is ``None`` for a call that assigns nothing."""
+    if not target["call"]:
+        return target["declared"] or target["name"], target.end()
+    function = target["name"].rpartition(".")[2]
+    if target["key"] and function in _KEYED_FUNCTIONS:
+        return target["key"], target.end()
+    return function if _SETTER.match(function) else None, target.end("call")
+
+
+def _take_name(text: str, previous: Assignment) -> str | None:
+    """What a ``name`` or ``key`` field calls the value after it. That text is then no literal of its own."""
+    if previous.name.lower() not in _NAMING_FIELDS or len(previous.literals) != 1:
+        return None
+    start, end, _ = previous.literals.pop()
+    return text[start:end]
+
+
 def _parse_value(text: str, position: int, assignment: Assignment, constants: dict[str, Assignment]) -> int:
     """Adds the terms from ``position`` on to the assignment and returns their end. A call is no constant."""
+    if block := _BLOCK.match(text, position):
+        _add_literals(text, *block.span("lines"), True, assignment, constants)
+        return block.end()
     while (term := _TERM.match(text, position)) and not term["call"]:
         names = term["word"].removesuffix("+").split("+") if term["word"] else []
         if names and all(name in constants for name in names):
