@@ -4,11 +4,12 @@ A *pivot* is a fixed fingerprint. By the triangle inequality, two fingerprints w
 pivot differ by more than ``r`` are not within ``r`` of each other. So pairs are discarded by the greatest
 difference between their rows of the table, and only the survivors are compared bit by bit.
 
-The table also says which rows need to meet in a task. Its pivots come in ``r + 1`` *families*, and those
-of a family differ from each other only in the family's own share of the bits. Two fingerprints within
+Pivot distances also say which rows need to meet in a task. For that, pivots come in ``r + 1`` *families*, and
+those of a family differ from each other only in the family's own share of the bits. Two fingerprints within
 ``r`` agree on at least one of the shares, and their distances to that family's pivots then differ by one
 constant. So a family's distances, less the first of them, name a *cell* that holds both. A cell that is
 crowded, by the size of the corpus or by a cloud of near copies, is divided by a fresh set of families.
+Only cells and fingerprints are shuffled; a task computes its table before it compares any pair.
 """
 
 from __future__ import annotations
@@ -20,13 +21,14 @@ from random import Random
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from casechatter.llm.batches import ship_library
 from casechatter.llm.joins import lookup
 from casechatter.storage.scratch import materialize
 
+TABLE_PIVOTS = 32
 PIVOTS_PER_FAMILY = 12
 MAX_CELL_ROWS = 2048
 
@@ -58,12 +60,12 @@ def link_fingerprints(fingerprints: DataFrame, max_distance: int, max_cell_rows:
         raise ValueError(f"max_distance must lie between 0 and {_GREATEST_DISTANCE}")
     settled, crowded_rows = [], fingerprints.select("fingerprint", F.lit(0).alias("cell"))
     for depth in count():
-        table = _distance_table(crowded_rows, pivot_families(max_distance, seed=depth))
-        crowded = materialize(table.groupBy("cell").count().where(F.col("count") > max_cell_rows))
+        placed = _cells(crowded_rows, pivot_families(max_distance, seed=depth))
+        crowded = materialize(placed.groupBy("cell").count().where(F.col("count") > max_cell_rows))
         if crowded.isEmpty():
-            settled.append(table)
+            settled.append(placed)
             break
-        marked = lookup(table, crowded, ["cell"], "left", spread_by="fingerprint")
+        marked = lookup(placed, crowded, ["cell"], "left", spread_by="fingerprint")
         settled.append(marked.where(F.col("count").isNull()).drop("count"))
         crowded_rows = materialize(marked.where(F.col("count").isNotNull()).select("fingerprint", "cell"))
 
@@ -71,19 +73,24 @@ def link_fingerprints(fingerprints: DataFrame, max_distance: int, max_cell_rows:
         return (_star_edges(cells, max_distance) for cells in _whole_cells(batches))
 
     ship_library(fingerprints.sparkSession)
-    cells = reduce(DataFrame.unionByName, settled).repartition("cell")
-    return cells.sortWithinPartitions("cell", F.col("distances")[0]).mapInArrow(link_cells, "src bigint, dst bigint")
+    pivots = np.frombuffer(Random("table").randbytes(8 * TABLE_PIVOTS), "<i8").tolist()
+    table = reduce(DataFrame.unionByName, settled).repartition("cell").withColumn("distances", _distances(pivots))
+    return table.sortWithinPartitions("cell", F.col("distances")[0]).mapInArrow(link_cells, "src bigint, dst bigint")
 
 
-def _distance_table(rows: DataFrame, families: list[list[int]]) -> DataFrame:
-    """Each ``fingerprint`` with its ``distances`` to all pivots, once for each family's ``cell`` below its own."""
-    to_pivots = ", ".join(f"tinyint(bit_count(fingerprint ^ {pivot}L))" for family in families for pivot in family)
+def _distances(pivots: list[int]) -> Column:
+    """The Hamming distance from ``fingerprint`` to each pivot."""
+    return F.expr("array(" + ", ".join(f"tinyint(bit_count(fingerprint ^ {pivot}L))" for pivot in pivots) + ")")
+
+
+def _cells(rows: DataFrame, families: list[list[int]]) -> DataFrame:
+    """Each ``fingerprint`` once for each family's ``cell`` below its own."""
     cells = []
     for first in range(0, len(families) * PIVOTS_PER_FAMILY, PIVOTS_PER_FAMILY):
         relative = ", ".join(f"distances[{first + n}] - distances[{first}]" for n in range(1, PIVOTS_PER_FAMILY))
         cells.append(F.expr(f"xxhash64(cell, {first}, {relative})"))
-    table = rows.withColumn("distances", F.expr(f"array({to_pivots})"))
-    return table.select(F.explode(F.array(*cells)).alias("cell"), "fingerprint", "distances")
+    table = rows.withColumn("distances", _distances([pivot for family in families for pivot in family]))
+    return table.select(F.explode(F.array(*cells)).alias("cell"), "fingerprint")
 
 
 def _whole_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -106,9 +113,7 @@ def _star_edges(rows: pa.RecordBatch, max_distance: int) -> pa.RecordBatch:
     only until everything that far is connected to it anyway.
     """
     cells, fingerprints = rows["cell"].to_numpy(), rows["fingerprint"].to_numpy()
-    table = rows["distances"].flatten().to_numpy().reshape(len(rows), -1)
-    # Pivots of one family tell much the same, so the families take turns.
-    first, *others = table.T[np.argsort(np.arange(table.shape[1]) % PIVOTS_PER_FAMILY, kind="stable")]
+    first, *others = np.ascontiguousarray(rows["distances"].flatten().to_numpy().reshape(len(rows), -1).T)
     place = 128 * np.cumsum(np.diff(cells, prepend=cells[0]) != 0) + first
     last_in_reach = np.searchsorted(place, place + max_distance, side="right") - 1
 
