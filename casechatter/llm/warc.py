@@ -54,6 +54,18 @@ class _Member(NamedTuple):
     compressed: bytes
 
 
+class _DigestingReader:
+    """Passes a stream on and keeps the ``digest`` of what was read."""
+
+    def __init__(self, stream: pa.NativeFile):
+        self._stream, self.digest = stream, sha256()
+
+    def read(self, size: int) -> bytes:
+        content = self._stream.read(size)
+        self.digest.update(content)
+        return content
+
+
 def write_warc(
     pages: DataFrame,
     folder: str,
@@ -115,7 +127,7 @@ def read_manifest(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def read_warc(spark: SparkSession, folder: str, payloads: bool = True) -> DataFrame:
-    """The records of a committed archive, one task per file. A damaged or incomplete file fails the read.
+    """The records of a committed archive, one task per file. A file that differs from the manifest fails the read.
 
     A revisit has the length and digest of the full payload, the response's page id in ``refers_to`` and a
     null ``payload``. Without ``payloads`` that column is left out; the digests are checked either way.
@@ -129,7 +141,8 @@ def read_warc(spark: SparkSession, folder: str, payloads: bool = True) -> DataFr
         for entry in chain.from_iterable(batch.to_pylist() for batch in batches):
             rows, held_bytes, count = [], 0, 0
             with files.open_input_stream(f"{root}/{entry['file']}", compression=None, buffer_size=1 << 20) as stream:
-                for count, record in enumerate(parse_records(gzip.GzipFile(fileobj=stream, mode="rb")), start=1):
+                reader = _DigestingReader(stream)
+                for count, record in enumerate(parse_records(gzip.GzipFile(fileobj=reader, mode="rb")), start=1):
                     rows.append({**record._asdict(), "file": entry["file"]})
                     held_bytes += _HEADER_BYTES + len(record.payload or b"")
                     if held_bytes > SLICE_BYTES:
@@ -137,10 +150,12 @@ def read_warc(spark: SparkSession, folder: str, payloads: bool = True) -> DataFr
                         rows, held_bytes = [], 0
             if count != entry["records"]:
                 raise ValueError(f"{entry['file']} holds {count} of its {entry['records']} records")
+            if reader.digest.hexdigest() != entry["sha256"]:
+                raise ValueError(f"{entry['file']} was changed after it was committed")
             yield pa.RecordBatch.from_pylist(rows, arrow_schema)
 
     ship_library(spark)
-    manifest = read_manifest(spark, folder).select("file", "records")
+    manifest = read_manifest(spark, folder).select("file", "records", "sha256")
     return manifest.repartitionByRange(max(manifest.count(), 1), "file").mapInArrow(read_files, schema)
 
 

@@ -73,7 +73,12 @@ def test_an_archive_counts_only_once_committed_and_a_rerun_completes_it(spark, t
 
 
 @pytest.mark.parametrize(
-    "damage, message", [(lambda content: content.replace(b"<p>", b"<b>"), "damaged"), (lambda _: b"", "holds 0")]
+    "damage, message",
+    [
+        (lambda content: content.replace(b"<p>", b"<b>"), "damaged"),
+        (lambda content: content.replace(b"example.com", b"example.org"), "was changed"),
+        (lambda _: b"", "holds 0"),
+    ],
 )
 def test_a_damaged_file_fails_the_read(spark, tmp_path, damage, message):
     file = tmp_path / write_warc(table(spark, SITE[:2], PAGES), str(tmp_path)).first().file
