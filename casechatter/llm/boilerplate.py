@@ -26,6 +26,7 @@ def drop_boilerplate(
     count_col: str | None = None,
     id_col: str = "doc_id",
     text_col: str = "text",
+    count_copies: bool = True,
 ) -> DataFrame:
     """All rows and columns of ``pages``, with each text's boilerplate lines removed.
 
@@ -40,14 +41,15 @@ def drop_boilerplate(
 
     Blank lines stay. Null and empty texts stay as they are but count as pages, and so does each of
     repeated rows; pages without a host are left alone. Ids may be null or repeated. A page of nothing
-    but boilerplate becomes empty, as do copies of one page that alone exceed the ratio.
+    but boilerplate becomes empty, as do copies of one page that alone exceed the ratio. Without
+    ``count_copies``, a host's pages with the same lines count as one in both numbers, so copies keep their text.
     """
     if max_ratio <= 0:
         raise ValueError("max_ratio must be positive")
     rows = keyed_rows(pages, id_col, text_col).withColumn("host", F.col("row")[host_col])
     line_hashes = F.array_compact(F.array_distinct(F.transform(F.split("text", "\n"), _line_hash)))
     outlines = rows.where(F.col("host").isNotNull()).select("host", line_hashes.alias("lines"))
-    with materialized(outlines) as outlines:
+    with materialized(outlines if count_copies else outlines.distinct()) as outlines:
         marked = lookup(rows.drop("text"), _templates(outlines, max_ratio, min_pages), ["host"], "left", "key")
     text = F.col("row")[text_col]
 

@@ -54,6 +54,13 @@ def test_the_ratio_is_per_host_counts_pages_and_must_be_exceeded(spark):
     ]
 
 
+def test_copies_keep_their_text_if_they_count_once(spark):
+    bodies = [f"page {n}" for n in range(10)] + ["copied"] * 20
+    pages = table(spark, [(n, f"Home\n{body}", "a") for n, body in enumerate(bodies)] + [(None, None, "a")], SCHEMA)
+    assert bag(drop_boilerplate(pages, "site"), "text")[("",)] == 20
+    assert bag(drop_boilerplate(pages, "site", count_copies=False), "text") == Counter(zip([*bodies, None]))
+
+
 def test_no_text_is_shuffled_however_many_pages_the_few_hosts_have(spark):
     pages = table(spark, [(n, f"Home\npage {n}", "ab"[n % 2]) for n in range(20_000)], SCHEMA)
     with settings(spark, {BROADCAST_SETTING: 10_000, "spark.sql.autoBroadcastJoinThreshold": -1}):
