@@ -31,8 +31,12 @@ def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def remove_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the lines that a source repeats and count ``n_chars`` anew, null for a null text. Every row stays."""
-    return drop_boilerplate(docs, host_col="source").withColumn("n_chars", F.length("text").cast("bigint"))
+    """Drop the lines that a source repeats and count ``n_chars`` anew, null for a null text. Every row stays.
+
+    Copies count as one page. Otherwise a much copied text would be emptied before the next stage could keep it once.
+    """
+    cleaned = drop_boilerplate(docs, host_col="source", count_copies=False)
+    return cleaned.withColumn("n_chars", F.length("text").cast("bigint"))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
