@@ -3,16 +3,21 @@
 A document and a benchmark item *overlap* where 13 consecutive words, ignoring case and punctuation,
 agree in all but at most 2 places. A *seed* is the hash of the words that a mask picks from some position
 on. Both sides' seeds are joined, and the words around each hit decide whether it lies in an overlap.
+
+A stock phrase gives many different items the same seed, which would pair them all with every document that
+uses the phrase. Both sides replace such a *crowded* seed by longer ones, whose masks each read a whole overlap.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import reduce
+from functools import cache, reduce
 
 import numpy as np
 import pyarrow as pa
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -20,13 +25,14 @@ from pyspark.sql import functions as F
 from casechatter.llm.batches import after_id, map_texts
 from casechatter.llm.joins import keyed_rows, lookup
 from casechatter.llm.words import plain_words
-from casechatter.storage.scratch import materialized
+from casechatter.storage.scratch import LatestRows, materialize
 
 WINDOW = 13
 MAX_SUBSTITUTIONS = 2
 # A 0 ignores its word. Wherever two substitutions fall in a window, one mask fits in it without reading them.
 SEED_MASKS = ("1111111", "1110010111", "11001110011")
 MIN_ITEM_WORDS = 8
+MAX_PASSAGES_PER_SEED = 256
 
 # A seed carries the words of every window that could contain it.
 _WORDS_BEFORE = WINDOW - min(map(len, SEED_MASKS))
@@ -70,24 +76,30 @@ def find_overlaps(
     text_col: str = "text",
     item_id_col: str = "item_id",
     item_text_col: str = "text",
+    max_passages_per_seed: int = MAX_PASSAGES_PER_SEED,
 ) -> DataFrame:
     """One row per document id and ``item_id`` that overlap. The masks miss no overlap.
 
     ``start_word`` and ``end_word`` (from 0, exclusive) enclose the document's words that agree with the
-    item in overlaps, and ``agreeing_words`` is the most that agree in one window. The texts are read in
-    place and never shuffled; only the hits are, and only if the benchmark is too large to broadcast.
+    item in overlaps, and ``agreeing_words`` is the most that agree in one window. The texts are read once and
+    never shuffled; only the hits are, and only if the benchmark is too large to broadcast. A seed is crowded
+    if more than ``max_passages_per_seed`` different passages have it, which changes the cost but no result.
 
     An item of 8 to 10 words must occur word for word, and a shorter or null one proves nothing and is
     ignored. Null and empty documents overlap nothing. Rows with equal ids, null included, share a result.
     """
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     items = benchmark.select(F.col(item_id_col).alias("id"), F.col(item_text_col).alias("text")).distinct()
-    item_seeds = _seeds(items, _ITEM_EDGE).where(F.col("words") >= MIN_ITEM_WORDS)
-    needed = F.least("words", F.lit(WINDOW - MAX_SUBSTITUTIONS)).alias("needed")
-    item_seeds = item_seeds.select("seed", F.col("id").alias("item_id"), F.col("context").alias("item_context"), needed)
-    with materialized(item_seeds.distinct()) as item_seeds:
-        seed_filter = docs.sparkSession.sparkContext.broadcast(_SeedFilter.of(item_seeds))
-        hits = lookup(_seeds(texts, _DOCUMENT_EDGE, seed_filter), item_seeds, ["seed"], spread_by="id")
+    broadcast = docs.sparkSession.sparkContext.broadcast
+    with LatestRows() as latest:
+        item_seeds, crowded = latest.store(_item_seeds(items)), None
+        passages = item_seeds.select("seed", "item_context").distinct().groupBy("seed").count()
+        crowded_seeds = passages.where(F.col("count") > max_passages_per_seed)
+        if not crowded_seeds.isEmpty():
+            crowded = broadcast(_SeedFilter.of(crowded_seeds))
+            item_seeds = latest.store(_item_seeds(items, crowded))
+        candidates = _seeds(texts, _DOCUMENT_EDGE, crowded, wanted=broadcast(_SeedFilter.of(item_seeds)))
+        hits = lookup(materialize(candidates.drop("words")), item_seeds, ["seed"], spread_by="id")
     overlaps = _verified(hits).groupBy(F.col("id").alias(id_col), "item_id")
     return overlaps.agg(
         F.min("start_word").alias("start_word"),
@@ -106,8 +118,21 @@ def drop_contaminated(
     return lookup(rows, find_overlaps(rows, passages, "key").select("key"), ["key"], "anti").select("row.*")
 
 
-def _seeds(texts: DataFrame, edge: int, seed_filter: Broadcast[_SeedFilter] | None = None) -> DataFrame:
-    """Each ``seed`` with its word ``position``, the word hashes of its ``context`` and its text's ``words``."""
+def _item_seeds(items: DataFrame, crowded: Broadcast[_SeedFilter] | None = None) -> DataFrame:
+    """Each ``seed`` whose ``item_context`` holds the agreeing words ``needed`` for an overlap with ``item_id``."""
+    seeds = _seeds(items, _ITEM_EDGE, crowded).where(F.col("words") >= MIN_ITEM_WORDS)
+    needed = F.least("words", F.lit(WINDOW - MAX_SUBSTITUTIONS)).alias("needed")
+    seeds = seeds.select("seed", F.col("id").alias("item_id"), F.col("context").alias("item_context"), needed)
+    return seeds.where(F.size(F.array_remove("item_context", _ITEM_EDGE)) >= F.col("needed")).distinct()
+
+
+def _seeds(
+    texts: DataFrame, edge: int, crowded: Broadcast[_SeedFilter] | None, wanted: Broadcast[_SeedFilter] | None = None
+) -> DataFrame:
+    """Each ``seed`` with its word ``position``, the word hashes of its ``context`` and its text's ``words``.
+
+    The context of a longer seed holds only the words that it reads, so it is the same in all passages.
+    """
 
     def hash_seeds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -117,18 +142,19 @@ def _seeds(texts: DataFrame, edge: int, seed_filter: Broadcast[_SeedFilter] | No
             tape = np.full(len(words.codes) + WINDOW * (len(batch) + 1), edge, np.uint64)
             word_at = np.full(len(tape), -1)
             tape[places], word_at[places] = words.hashes(), np.arange(len(places))
-            contexts = np.lib.stride_tricks.sliding_window_view(tape.astype(np.int32), _CONTEXT)
-            for mask in SEED_MASKS:
-                seeds = _masked_hashes(tape, mask)
-                starts = seed_filter.value.passing(seeds) if seed_filter else places
-                starts = starts[(word_at[starts] >= 0) & (word_at[starts + len(mask) - 1] >= 0)]
-                for at in np.array_split(starts, len(starts) // _SEEDS_PER_BATCH + 1):
+            contexts = sliding_window_view(tape.astype(np.int32), _CONTEXT)
+            for mask, starts, seeds in _placed_seeds(sliding_window_view(tape, WINDOW), crowded and crowded.value):
+                kept = wanted.value.passing(seeds) if wanted else np.arange(len(seeds))
+                kept = kept[(word_at[starts[kept]] >= 0) & (word_at[starts[kept] + len(mask) - 1] >= 0)]
+                for first in range(0, len(kept), _SEEDS_PER_BATCH):
+                    part = kept[first : first + _SEEDS_PER_BATCH]
+                    at = starts[part]
                     text = words.text_numbers[word_at[at]]
-                    context = contexts[at - _WORDS_BEFORE].ravel()
+                    context = np.where(_shown_places(mask), contexts[at - _WORDS_BEFORE], edge).ravel()
                     yield pa.record_batch(
                         {
                             "id": batch["id"].take(text),
-                            "seed": seeds[at],
+                            "seed": seeds[part],
                             "position": word_at[at] - words.offsets[text],
                             "context": pa.ListArray.from_arrays(np.arange(len(at) + 1) * _CONTEXT, context),
                             "words": words.counts[text],
@@ -139,12 +165,43 @@ def _seeds(texts: DataFrame, edge: int, seed_filter: Broadcast[_SeedFilter] | No
     return map_texts(texts, hash_seeds, schema)
 
 
-def _masked_hashes(tape: np.ndarray, mask: str) -> np.ndarray:
-    """For each place but the last window's, a hash of the mask and the words that it reads from there."""
-    hashes = np.full(len(tape) - WINDOW, int(mask, 2), np.uint64)
+def _placed_seeds(windows: np.ndarray, crowded: _SeedFilter | None) -> Iterator[tuple[str, np.ndarray, np.ndarray]]:
+    """Each mask with the starts of its seeds and the seeds. A false alarm of ``crowded`` strikes both sides alike."""
+    starts = np.arange(len(windows))
+    for mask in SEED_MASKS:
+        seeds = _masked_hashes(windows, mask)
+        if crowded is None:
+            yield mask, starts, seeds
+            continue
+        replaced = crowded.passing(seeds)
+        yield mask, np.delete(starts, replaced), np.delete(seeds, replaced)
+        for longer, shift in _longer_masks()[mask]:
+            yield longer, replaced - shift, _masked_hashes(windows[replaced - shift], longer)
+
+
+@cache
+def _longer_masks() -> dict[str, list[tuple[str, int]]]:
+    """Every pattern of agreeing words that is an overlap, under the first seed mask that fits in it, and where."""
+    patterns = {f"{bits:b}".rstrip("0") for bits in range(2**WINDOW) if bits.bit_count() >= WINDOW - MAX_SUBSTITUTIONS}
+    whole_items = {"1" * words for words in range(MIN_ITEM_WORDS, WINDOW)}
+    longer = {mask: [] for mask in SEED_MASKS}
+    for pattern in sorted(patterns | whole_items):
+        fits = ((mask, re.search(mask.replace("0", "."), pattern)) for mask in SEED_MASKS)
+        mask, shift = next((mask, fit.start()) for mask, fit in fits if fit)
+        longer[mask].append((pattern, shift))
+    return longer
+
+
+def _shown_places(mask: str) -> list[bool]:
+    return [mask in SEED_MASKS or reads == "1" for reads in ("0" * _WORDS_BEFORE + mask).ljust(_CONTEXT, "0")]
+
+
+def _masked_hashes(windows: np.ndarray, mask: str) -> np.ndarray:
+    """For each row of word hashes, a hash of the mask and the words that it reads."""
+    hashes = np.full(len(windows), int(mask, 2), np.uint64)
     for offset in (offset for offset, reads in enumerate(mask) if reads == "1"):
         hashes *= _HASH_MULTIPLIER
-        hashes += tape[offset : offset + len(hashes)]
+        hashes += windows[:, offset]
     return hashes.view(np.int64)
 
 

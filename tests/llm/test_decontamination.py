@@ -3,7 +3,11 @@ from collections import Counter
 from itertools import combinations
 from random import Random
 
+import pytest
+
+from casechatter.llm import decontamination
 from casechatter.llm.decontamination import MAX_SUBSTITUTIONS, SEED_MASKS, WINDOW, drop_contaminated, find_overlaps
+from casechatter.llm.joins import lookup
 from tests.llm.corpus import bag, odd_rows, prose, table, with_clashing_columns
 
 BENCHMARK = "item_id bigint, text string"
@@ -29,7 +33,8 @@ def test_some_mask_avoids_any_two_substitutions():
         )
 
 
-def test_overlaps_with_substitutions_match_brute_force(spark, either_join):
+@pytest.mark.parametrize("per_seed", [256, 1, 0], ids=["no seed crowded", "some crowded", "all crowded"])
+def test_overlaps_with_substitutions_match_brute_force(spark, either_join, per_seed):
     random = Random(0)
     items = [prose(500 + n, words) for n, words in enumerate([7, 8, 10, 11, 12, 13, 20, 40])] + ["ha " * 20]
     texts = ["ha " * 90]
@@ -37,7 +42,9 @@ def test_overlaps_with_substitutions_match_brute_force(spark, either_join):
         rate = random.choice([0, 0.1, 0.2, 0.4])
         passage = [word.upper() if random.random() >= rate else "other" for word in random.choice(items).split()]
         texts.append(" ".join([prose(n, random.choice([0, 1, 15])), *passage[n % 3 :], prose(-n, n % 2 * 9)]))
-    found = find_overlaps(table(spark, enumerate(texts)), table(spark, enumerate(items), BENCHMARK))
+    items += [" ".join(["quoted", *item.split()[:7], prose(600 + n, 6)]) for n, item in enumerate(items)]
+    benchmark = table(spark, enumerate(items), BENCHMARK)
+    found = find_overlaps(table(spark, enumerate(texts)), benchmark, max_passages_per_seed=per_seed)
     overlaps = {(d, i): brute_force(text, item) for d, text in enumerate(texts) for i, item in enumerate(items)}
     expected = Counter((*pair, *overlap) for pair, overlap in overlaps.items() if overlap)
     assert bag(found) == expected and 30 < len(expected) < 120
@@ -50,6 +57,51 @@ def test_a_passage_without_any_seven_words_in_a_row_is_found(spark):
     assert found.collect() == [(1, 5, 0, 29, 11)]
 
 
+@pytest.fixture
+def joined_seeds(monkeypatch) -> list[int]:
+    """The number of rows that each join of seeds gives."""
+    counts = []
+
+    def counting(rows, other, keys, *arguments, **options):
+        joined = lookup(rows, other, keys, *arguments, **options)
+        counts.extend([joined.count()] if keys == ["seed"] else [])
+        return joined
+
+    monkeypatch.setattr(decontamination, "lookup", counting)
+    return counts
+
+
+def test_a_phrase_common_to_items_and_documents_does_not_pair_them_all(spark, joined_seeds):
+    phrase = "which one of the following statements is true"
+    items = [(n, f"{phrase} q{n} {prose(n, n % 3 * 6)}") for n in range(600)]
+    docs = [(n, f"{prose(-n, 9)} {phrase} d{n} {prose(1_000 + n, 9)}") for n in range(300)]
+    found = find_overlaps(table(spark, [*docs, (900, items[3][1]), (901, items[5][1])]), table(spark, items, BENCHMARK))
+    assert sorted(found.collect()) == [(900, 3, 0, 9, 9), (901, 5, 0, 21, 13)]
+    assert joined_seeds[0] < 1_000
+
+
+def test_dropping_costs_no_more_if_all_items_share_the_leaked_instruction(spark, joined_seeds):
+    instruction = prose(1, 14)
+    docs = table(spark, [(n, f"{prose(-n, 9)} {instruction * (n % 2)}") for n in range(40)])
+    for count in (300, 900):
+        benchmark = table(spark, [(n, f"{instruction} q{n} {prose(100 + n, 9)}") for n in range(count)], BENCHMARK)
+        assert bag(drop_contaminated(docs, benchmark), "doc_id") == Counter(zip(range(0, 40, 2)))
+    assert joined_seeds[0] == joined_seeds[1]
+
+
+def test_the_corpus_is_read_once(spark, either_join):
+    read = spark.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            read.add(len(batch))
+            yield batch
+
+    docs = table(spark, [(n, prose(n)) for n in range(50)])
+    found = find_overlaps(docs.mapInArrow(counting, docs.schema), table(spark, [(1, prose(7))], BENCHMARK))
+    assert (found.collect(), read.value) == ([(7, 1, 0, 80, 13)], 50)
+
+
 def test_odd_rows_are_judged_by_their_own_whole_text(spark):
     item = prose(77, 20)
     leaks = [(1, prose(2, 60_000) + " " + item), (9009, item), (None, item), (None, item)]
