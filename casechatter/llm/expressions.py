@@ -14,9 +14,9 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 
-def range_number(key: Column, upper_bounds: Sequence[int]) -> Column:
-    """How many of the ascending ``upper_bounds`` lie below an integer key; 0 for null."""
-    return _count_below(F.from_json(F.lit(json.dumps(list(upper_bounds))), "array<bigint>"), key)
+def range_number(key: Column, upper_bounds: Sequence[int | dict], key_type: str = "bigint") -> Column:
+    """How many of the ascending ``upper_bounds`` lie below a key; 0 for null. Those of a struct are dictionaries."""
+    return _count_below(F.from_json(F.lit(json.dumps(list(upper_bounds))), f"array<{key_type}>"), key)
 
 
 def sorted_contains(ascending: Column, key: Column) -> Column:

@@ -42,6 +42,8 @@ _RECORDS = (
     "page_id bigint, url string, record_type string, record_id string, refers_to bigint, "
     "payload_bytes bigint, payload_digest string, file string"
 )
+# Where a record stands in the archive. ``tie`` is a hash of its URL and payload.
+_PLACE = "struct<page_id: bigint, tie: bigint>"
 _HEADER_BYTES = 500
 _CANDIDATES_PER_SHARD = 32
 _GZIP_FORMAT = 16 + zlib.MAX_WBITS
@@ -79,7 +81,8 @@ def write_warc(
 ) -> DataFrame:
     """Write one record per row, in the order of the integer ids, and return the manifest.
 
-    Ids are cut into ranges of about ``shard_bytes`` of records, or into about ``min_shards`` smaller ones.
+    The records are cut into ranges of about ``shard_bytes``, or into about ``min_shards`` smaller ones. A cut
+    may fall among pages with the same id or none; only repeats of one whole row stay together, to be numbered.
     One task sorts and writes each range, and starts a new file before one would pass ``file_bytes``
     compressed; a larger record gets a file to itself. Payloads are shuffled once. The files depend on the
     rows and these parameters only, not on partitioning or the cluster.
@@ -98,7 +101,7 @@ def write_warc(
         F.make_valid_utf8(url_col).alias("url"),
         F.sha2(payload, 256).alias("digest"),
         payload.alias("payload"),
-    )
+    ).withColumn("tie", F.xxhash64("digest", "url"))
     uri, date = root.arrow_uri, captured_at.astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
     manifest_schema = to_arrow_schema(StructType.fromDDL(_MANIFEST))
 
@@ -111,9 +114,9 @@ def write_warc(
         bounds = _shard_bounds(index, shard_bytes, min_shards)
         shards = (
             records.unionByName(_revisit_notes(index), allowMissingColumns=True)
-            .withColumn("shard", range_number(F.col("page_id"), bounds))
+            .withColumn("shard", range_number(F.struct("page_id", "tie"), bounds, _PLACE))
             .repartitionById(len(bounds) + 1, "shard")
-            .sortWithinPartitions("page_id", "digest", F.col("original_id").asc_nulls_last(), "url")
+            .sortWithinPartitions("page_id", "tie", "digest", F.col("original_id").asc_nulls_last(), "url")
         )
         pending = root.new_subfolder("pending")
         shards.mapInArrow(write_shard, _MANIFEST).write.mode("append").json(str(pending))
@@ -159,8 +162,8 @@ def read_warc(spark: SparkSession, folder: str, payloads: bool = True) -> DataFr
     return manifest.repartitionByRange(max(manifest.count(), 1), "file").mapInArrow(read_files, schema)
 
 
-def _shard_bounds(index: DataFrame, shard_bytes: int, min_shards: int) -> list[int]:
-    """The last id of each shard but the last.
+def _shard_bounds(index: DataFrame, shard_bytes: int, min_shards: int) -> list[dict]:
+    """The last place of each shard but the last.
 
     Spark's own range partitioner draws a random sample, so its bounds vary between runs. Here a record's
     hash decides whether it is a candidate, with a chance that follows its size: about 32 for each shard.
@@ -168,10 +171,10 @@ def _shard_bounds(index: DataFrame, shard_bytes: int, min_shards: int) -> list[i
     size = F.col("size").cast("bigint") + _HEADER_BYTES
     total = index.agg(F.sum(size)).first()[0] or 1
     shards = max(min_shards, -(-total // shard_bytes))
-    draw = F.xxhash64("page_id", "digest") / 2.0**64 + 0.5
-    candidates = index.where(draw < size * (shards * _CANDIDATES_PER_SHARD / total)).select("page_id").dropna()
-    ids = sorted(candidates.distinct().toArrow()["page_id"].to_pylist())
-    return ids[_CANDIDATES_PER_SHARD - 1 : -1 : _CANDIDATES_PER_SHARD]
+    draw = F.xxhash64("page_id", "tie") / 2.0**64 + 0.5
+    candidates = index.where(draw < size * (shards * _CANDIDATES_PER_SHARD / total)).select("page_id", "tie")
+    places = candidates.distinct().orderBy("page_id", "tie").toArrow().to_pylist()
+    return places[_CANDIDATES_PER_SHARD - 1 : -1 : _CANDIDATES_PER_SHARD]
 
 
 def _revisit_notes(index: DataFrame) -> DataFrame:
@@ -179,7 +182,7 @@ def _revisit_notes(index: DataFrame) -> DataFrame:
     eligible = index.where((F.col("size") >= MIN_REVISIT_BYTES) & F.col("page_id").isNotNull())
     first = F.min(F.struct(F.col("page_id").alias("original_id"), F.col("url").alias("original_url"))).alias("first")
     originals = eligible.groupBy("digest").agg(first, F.count("*").alias("copies")).where(F.col("copies") > 1)
-    copies = eligible.select("page_id", "digest")
+    copies = eligible.select("page_id", "tie", "digest")
     notes = lookup(copies, originals.select("digest", "first.*"), ["digest"], spread_by="page_id")
     return notes.where(F.col("page_id") > F.col("original_id"))
 

@@ -57,6 +57,18 @@ def test_files_are_sorted_rolled_listed_and_independent_of_partitioning(spark, t
     assert not list((tmp_path / "a").glob(".*.tmp"))
 
 
+@pytest.mark.parametrize("hot_id", [None, 150])
+def test_pages_that_share_an_id_are_dealt_over_the_shards(spark, tmp_path, hot_id):
+    hot = [(hot_id, f"https://example.com/hot/{n}", SITE[0][2] if n % 2 else prose(1_000 + n)) for n in range(900)]
+    manifest = write_warc(table(spark, SITE + hot, PAGES), str(tmp_path / "a"), min_shards=8)
+    assert max(entry.records for entry in manifest.collect()) < 300
+    write_warc(table(spark, hot[::-1] + SITE, PAGES).repartition(3), str(tmp_path / "b"), min_shards=8)
+    assert archive_files(tmp_path / "a") == archive_files(tmp_path / "b")
+    records = read_warc(spark, str(tmp_path / "a")).where("url LIKE '%/hot/%'")
+    expected = Counter((hot_id, url, 0 if hot_id and html == SITE[0][2] else None) for _, url, html in hot)
+    assert bag(records, "page_id", "url", "refers_to") == expected
+
+
 def test_an_archive_counts_only_once_committed_and_a_rerun_completes_it(spark, tmp_path, monkeypatch):
     def stop(*_):
         raise InterruptedError
