@@ -11,7 +11,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from casechatter.llm.batches import ship_library, text_function
@@ -90,11 +90,12 @@ def fit_quality(
     """Fit on all labelled rows. Only their sums and sums of products are collected.
 
     Each class covariance moves by ``pooling`` towards the pooled one, then by ``shrinkage`` towards the
-    pooled variances alone. Labels other than 0 and 1 and null ids are ignored, and an id with both
-    labels is bad. With one class only, every text scores as that label; with none, 0.5.
+    pooled variances alone. Labels other than 0 and 1, null ids and incomplete statistics are ignored, and an
+    id with both labels is bad. With one class only, every text scores as that label; with none, 0.5.
     """
     usable = labels.select(id_col, F.col(label_col).try_cast("int").alias("label")).where(F.col("label").isin(0, 1))
-    examples = statistics.select(id_col, "statistics").join(usable.groupBy(id_col).min("label"), id_col)
+    complete = statistics.select(id_col, "statistics").where(_is_complete())
+    examples = complete.join(usable.groupBy(id_col).min("label"), id_col)
     # With a leading 1, the outer product holds the count and the sums in its first row.
     points = examples.select(F.col("min(label)").alias("label"), F.array_prepend("statistics", 1.0).alias("point"))
     rows = points.select("label", "point", F.posexplode("point").alias("row", "value"))
@@ -120,7 +121,8 @@ def fit_quality(
 def score_quality(statistics: DataFrame, model: QualityModel, id_col: str = "doc_id") -> DataFrame:
     """Per row of ``document_statistics``: the id and the ``score``, the probability of label 1.
 
-    A text without words is scored like any other point, and equal statistics get equal scores.
+    A text without words is scored like any other point, and equal statistics get equal scores. The score is
+    null for incomplete statistics, as an outer join leaves them: any but one finite number for each of ``STATISTICS``.
     """
     ship_library(statistics.sparkSession)
 
@@ -128,7 +130,12 @@ def score_quality(statistics: DataFrame, model: QualityModel, id_col: str = "doc
     def score(points: pa.Array) -> pa.Array:
         return pa.array(model.scores(points.flatten().to_numpy().reshape(-1, _SIZE)))
 
-    return statistics.select(id_col, score("statistics").alias("score"))
+    point = F.when(_is_complete(), F.col("statistics")).otherwise(F.array_repeat(F.lit(0.0), _SIZE))
+    return statistics.select(id_col, F.when(_is_complete(), score(point)).alias("score"))
+
+
+def _is_complete() -> Column:
+    return (F.size("statistics") == _SIZE) & F.forall("statistics", lambda value: F.abs(value) < np.inf)
 
 
 def _statistics(texts: pa.Array) -> pa.ListArray:

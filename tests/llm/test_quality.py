@@ -53,6 +53,16 @@ def test_junk_is_told_from_prose_amid_odd_rows_and_labels(spark):
     assert len(scores) == 120 + len(odd_rows()) and all(0 <= score <= 1 for score in scores)
 
 
+def test_rows_with_unusable_statistics_teach_nothing_and_get_no_score(spark):
+    size = len(STATISTICS)
+    usable = list(enumerate(np.random.default_rng(0).normal(size=(40, size)).tolist()))
+    unusable = [None, [], [1.0] * (size + 1), *([1.0] * (size - 1) + [odd] for odd in (None, math.nan, -math.inf))]
+    clean, mixed = table(spark, usable, POINTS), table(spark, [*enumerate(unusable, 40), *usable], POINTS).coalesce(1)
+    labels = table(spark, [(n, n % 2) for n in range(50)], LABELS)
+    expected = dict(score_quality(clean, fit_quality(clean, labels)).collect()) | dict.fromkeys(range(40, 46))
+    assert dict(score_quality(mixed, fit_quality(mixed, labels)).collect()) == pytest.approx(expected)
+
+
 @pytest.mark.parametrize("labels, score", [([], 0.5), ([(1, 0)], 0), ([(1, 1)], 1), ([(1, 0), (2, 1)], 0.5)])
 def test_too_little_evidence_gives_a_constant_score(spark, labels, score):
     statistics = document_statistics(table(spark, [(1, "same"), (2, "same"), (3, None)]))
