@@ -105,12 +105,21 @@ def test_secret_spans_list_and_digest_the_base_matches(spark, large_dataset):
             for match in re.finditer(pattern, texts[row.doc_id])
             if len(match[1]) >= least
         ]
-        base = [f"{kind}:{m.start(1)}:{m.end(1)}" for m, kind in sorted(matches, key=lambda each: each[0].start(1))]
+        base = [f"{kind}:{m.start()}:{m.end()}" for m, kind in sorted(matches, key=lambda each: each[0].start())]
         assert row.base_sha256 == sha256(",".join(base).encode()).hexdigest()
         assert [row[f"n_{kind}"] for kind in patterns] == [sum(k == kind for _, k in matches) for kind in patterns]
         assert [span for span in row.spans.split(",") if span.split(":")[0] in patterns] == base
 
 
+def test_an_assign_span_starts_at_its_keyword(spark, tmp_path):
+    # These credentials are made up for the test.
+    text = f"🙂 my_token = '{'0f' * 16}' ApiKey:AKIAMADEUP123456"
+    pq.write_table(pa.table({"doc_id": [1], "text": [text]}), tmp_path / "documents.parquet")
+    (row,) = queries.secret_spans(spark, str(tmp_path)).collect()
+    assert (row.n_assign, row.n_access, row.n_hex) == (2, 1, 1)
+    assert row.base_sha256 == sha256(b"assign:5:46,hex:14:46,assign:48:71,access:55:71").hexdigest()
+
+
 def test_near_duplicate_components_match_all_pairs(spark, small_dataset):
     expected = plain_groups(list(column_by_id(small_dataset, "documents", "text").items()))
     in_hex = Counter((doc_id, f"{fingerprint % 2**64:016x}", component) for doc_id, fingerprint, component in expected)
