@@ -2,29 +2,21 @@
 
 from __future__ import annotations
 
-import io
-import zipfile
 from collections.abc import Callable, Iterator
 from itertools import pairwise
-from pathlib import Path
-from weakref import WeakSet
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import SparkContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-import casechatter
-from casechatter.storage.scratch import scratch_folder
+from casechatter.storage.shipping import ship_library
 
 # Working arrays take some twenty times the bytes of their texts. A longer text is still taken whole.
 SLICE_BYTES = 6 << 20
 
-_supplied: WeakSet[SparkContext] = WeakSet()
-
 
 def whole_text(column: str | Column) -> Column:
     """The text with null as empty and invalid UTF-8 replaced."""
@@ -74,23 +66,6 @@ def owners(offsets: np.ndarray) -> np.ndarray:
     return np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))
 
 
-def ship_library(spark: SparkSession) -> None:
-    """Make this library importable in the executors' Python workers, once per application."""
-    package = Path(casechatter.__file__).parent
-    # A package that is no folder was imported from an archive, which spark-submit has sent already.
-    if spark.sparkContext in _supplied or not package.is_dir():
-        return
-    content = io.BytesIO()
-    with zipfile.ZipFile(content, "w") as archive:
-        for source in sorted(package.rglob("*.py")):
-            archive.writestr(source.relative_to(package.parent).as_posix(), source.read_bytes())
-    folder = scratch_folder(spark, package.name)
-    target = folder / f"{folder.name}.zip"
-    target.write_bytes(content.getvalue())
-    spark.sparkContext.addPyFile(str(target))
-    _supplied.add(spark.sparkContext)
-
-
 def _slices(texts: pa.Array) -> list[slice]:
     ends = np.cumsum(pc.binary_length(texts).to_numpy(), dtype=np.int64)
     cuts = np.flatnonzero(np.diff(ends // SLICE_BYTES)) + 1

@@ -8,14 +8,12 @@ tweets; the model sees their hashes, so its size does not depend on their number
 
 from __future__ import annotations
 
-from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import HashingTF
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from casechatter.functions.dates import folder_date, week_start
 from casechatter.functions.text import distinct_tokens, has_country
+from casechatter.models.lda import LARGE_BATCHES, fit_topics, strongest_topic, with_terms
 from casechatter.operators.joins import balanced_join
 from casechatter.operators.ranking import in_rank_order, top_k
 from casechatter.session import settings
@@ -45,7 +43,7 @@ def topic_shares(
     more hashed ``features``, so that fewer words share one.
     """
     texts = tweets.select("country", week_start(folder_date()).alias("week_start"), distinct_tokens().alias("words"))
-    with LatestRows() as latest, settings(tweets.sparkSession, _SMALL_TASKS):
+    with LatestRows() as latest, settings(tweets.sparkSession, _SMALL_TASKS | LARGE_BATCHES):
         texts = latest.store(texts.withColumn("row", F.monotonically_increasing_id()))
         uses = texts.select("row", *_WEEK, F.explode("words").alias("word"))
         uses = balanced_join(uses, thematic_words(texts), ["word"], "row", "semi")
@@ -96,20 +94,9 @@ def _with_topics(texts: DataFrame, topics: int, passes: int, features: int, seed
     has_words = F.size("words") > 0
     if texts.where(has_words).isEmpty():
         return texts.withColumn("topic", F.lit(None).cast("int"))
-    vectors = HashingTF(inputCol="words", outputCol="features", numFeatures=features).transform(texts)
-    lda = LDA(
-        k=topics,
-        maxIter=passes,
-        subsamplingRate=1.0,
-        learningOffset=1e-3,
-        docConcentration=[0.05],
-        optimizeDocConcentration=False,
-        seed=seed,
-    )
-    mixtures = lda.fit(vectors.where(has_words)).transform(vectors)
-    strongest = F.array_position("mixture", F.array_max("mixture")).cast("int") - 1
-    mixtures = mixtures.withColumn("mixture", vector_to_array("topicDistribution"))
-    return mixtures.select(*texts.columns, F.when(has_words, strongest).alias("topic"))
+    hashed = with_terms(texts, features)
+    weights = fit_topics(hashed.where(has_words), topics, passes, features, seed)
+    return hashed.select(*texts.columns, strongest_topic(texts.sparkSession, weights).alias("topic"))
 
 
 def _labels(assigned: DataFrame) -> DataFrame:

@@ -10,6 +10,8 @@ from unittest import mock
 
 import numpy as np
 import pytest
+from pyspark.ml.clustering import LDA
+from pyspark.ml.feature import HashingTF
 from pyspark.sql import functions as F
 
 from casechatter.functions.dates import date_range, reported_until
@@ -17,6 +19,7 @@ from casechatter.jobs import models
 from casechatter.models.country import CountryModel
 from casechatter.models.evidence import best_labels
 from casechatter.models.forecast import forecast_cases
+from casechatter.models.lda import fit_topics, strongest_topic, with_terms
 from casechatter.models.suggestions import TagModel
 from casechatter.models.topics import topic_shares
 from casechatter.queries.inputs import LAST_DAY, place_stats
@@ -192,6 +195,23 @@ def test_a_theme_of_rare_words_is_found_mostly_from_tweets_without_a_country(spa
     assert themes == {frozenset({"common"}): 4_800, frozenset({"rare"}): 90}
 
 
+def test_topics_inferred_in_blocks_equal_those_of_mllib(spark):
+    """Some texts are empty, some so long that their words share hashes, and those of one length fill several blocks."""
+    random = Random(8)
+    lengths = random.sample([*range(40), 300, 700] + [6] * 4_000, 4_042)
+    rows = [([f"w{n % 4}_{word}" for word in random.sample(range(30 + size), size)],) for n, size in enumerate(lengths)]
+    texts = spark.createDataFrame(spark.sparkContext.parallelize(rows, 2), "words array<string>").localCheckpoint()
+    vectors = HashingTF(inputCol="words", outputCol="features", numFeatures=512).transform(texts)
+    lda = LDA(k=5, maxIter=3, seed=2, subsamplingRate=1.0, learningOffset=1e-3, docConcentration=[0.05])
+    model = lda.setOptimizeDocConcentration(False).fit(vectors.where("size(words) > 0"))
+    expected = [np.argmax(row.topicDistribution) if row.words else None for row in model.transform(vectors).collect()]
+
+    hashed = with_terms(texts, 512)
+    weights = fit_topics(hashed.where("size(words) > 0"), topics=5, passes=3, features=512, seed=2)
+    np.testing.assert_allclose(weights, model.topicsMatrix().toArray().T, rtol=1e-5)
+    assert [topic for (topic,) in hashed.select(strongest_topic(spark, weights)).collect()] == expected
+
+
 def test_no_join_key_is_shared_by_all_tweets(spark):
     targets = frame(spark, "tweet_id bigint, tweet string", [(n, f"the w{n}" if n else "") for n in range(50)])
     model = frame(spark, "term string, label string, weight double", [("w1", "known", 1.0)])
