@@ -113,10 +113,14 @@ def merge_reissues(lake: Lake, reissues: DataFrame, country_list: CountryList) -
 
 
 def replace_files(lake: Lake, lines: DataFrame, files: DataFrame, country_list: CountryList) -> None:
-    """Put the rows of some loadable ``files`` in place of any from the same paths. Only their dates are rewritten."""
+    """Put the rows of some loadable ``files`` in place of any from the same paths.
+
+    Only their dates are rewritten, and not even those if none of the paths has rows yet.
+    """
     if changed := _report_dates(files):
         cleaned, fresh = lake.table(CLEANED_REPORTS), clean_reports(report_cells(lines, files), country_list)
-        cleaned.revise_days(lambda stored: stored.join(files, "file_path", "anti").unionByName(fresh), changed)
+        paths = files.select("file_path")
+        cleaned.revise_days(lambda stored: stored.join(paths, "file_path", "anti").unionByName(fresh), changed, paths)
         _refresh_derived_tables(lake, changed)
 
 

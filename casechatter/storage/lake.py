@@ -173,11 +173,20 @@ class Table:
             else:
                 self._insert(self._sized(rows), overwrite=False)
 
-    def revise_days(self, revise: Callable[[DataFrame], DataFrame], days: Days) -> None:
-        """Replace the rows of ``days`` by what ``revise`` makes of them. That is staged, so no stop can lose them."""
+    def revise_days(self, revise: Callable[[DataFrame], DataFrame], days: Days, keys: DataFrame | None = None) -> None:
+        """Replace the rows of ``days`` by what ``revise`` makes of them. That is staged, so no stop can lose them.
+
+        Give ``keys`` if ``revise`` only replaces the rows that match one of them in all its columns. While no
+        such row is stored there is nothing to lose, so the new rows are appended and the stored files stay.
+        """
         days = as_days(days)
-        with self._replacing(days):
-            self._rewrite(self._with_rows_sharing_partitions(revise(self.read_days(days)), days))
+        self._recover()
+        stored = self.read_days(days)
+        if keys is not None and (self.is_empty() or stored.join(keys, keys.columns, "semi").isEmpty()):
+            self.append(revise(stored.limit(0)))
+        else:
+            with self._replacing(days):
+                self._rewrite(self._with_rows_sharing_partitions(revise(stored), days))
 
     def merge(self, batch_id: BatchId, rows: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> list:
         """Upsert a batch exactly once and return the partition values that it touches.

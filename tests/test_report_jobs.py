@@ -6,6 +6,7 @@ from unittest import mock
 import pytest
 
 from casechatter.jobs.ledger import Job, Ledger
+from casechatter.jobs.publishers import describe_loads, expect_reports, load_due_reports
 from casechatter.jobs.reports import audit_headers, load_reports, load_state_totals, merge_reissues
 from casechatter.plans.reports import LAYOUTS
 from casechatter.session import settings
@@ -18,7 +19,7 @@ from casechatter.storage.tables import (
     STATE_TOTALS,
 )
 from tests.support.faults import Stopped, stopped_after_writing
-from tests.support.rows import archive_rows, dataset_table, deliver, rows_of, stored_files
+from tests.support.rows import archive_rows, dataset_table, deliver, frame, rows_of, stored_files
 
 FIRST, SECOND = date(2021, 1, 1), date(2021, 1, 2)
 EARLY = LAYOUTS[1].header
@@ -134,6 +135,36 @@ def test_a_reissue_or_a_rerun_leaves_the_files_of_other_dates_untouched(spark, l
     assert len(before) == 2 and files_of_second() == before
 
 
+def test_new_and_late_files_are_written_once_beside_the_stored_ones(spark, lake, countries, tmp_path):
+    expect_reports(lake, frame(spark, "publisher string", [("a",), ("b",), ("c",), ("d",)]), FIRST)
+    late = {"b/01-01-2021.csv": [EARLY, ",RA,,10", ",RA,,10", "", ",,,"], "c/01-01-2021.csv": [EARLY]}
+    with mock.patch("casechatter.storage.lake.write_and_scan", side_effect=AssertionError("Rows were staged")):
+        load_due_reports(lake, deliver(tmp_path, {"a/01-01-2021.csv": [EARLY, ",RA,,1"]}), countries)
+        before = stored_files(lake.table(CLEANED_REPORTS).folder)
+        load_due_reports(lake, deliver(tmp_path, late), countries)
+
+    assert before and before < stored_files(lake.table(CLEANED_REPORTS).folder)
+    assert totals(lake) == [("01", "RA", 11), ("01", "null", None)]
+    assert rows_of(describe_loads(lake), "publisher", "first_outcome", "outcome", "row_count", "confirmed") == [
+        ("a", "loaded", "loaded", 1, 1),
+        ("b", "missing", "loaded", 2, 10),
+        ("c", "missing", "loaded", 0, None),
+        ("d", "missing", "missing", 0, None),
+    ]
+
+
+def test_a_late_file_whose_load_was_stopped_replaces_its_own_rows(spark, lake, countries, tmp_path):
+    expect_reports(lake, frame(spark, "publisher string", [("a",), ("b",)]), FIRST)
+    load_due_reports(lake, deliver(tmp_path, {"a/01-01-2021.csv": [EARLY, ",RA,,1"]}), countries)
+    with stopped_after_writing(CLEANED_REPORTS), pytest.raises(Stopped):
+        load_due_reports(lake, deliver(tmp_path, {"b/01-01-2021.csv": [EARLY, ",RA,,10", ",NA,,5"]}), countries)
+    assert rows_of(describe_loads(lake), "publisher", "outcome") == [("a", "loaded"), ("b", "missing")]
+
+    load_due_reports(lake, deliver(tmp_path, {"b/01-01-2021.csv": [EARLY, ",RA,,20"]}), countries)
+    assert rows_of(lake.read(CLEANED_REPORTS), "confirmed") == [(1,), (20,)]
+    assert totals(lake) == [("01", "RA", 21)]
+
+
 def test_only_line_one_is_the_header_and_nothing_is_cached(spark, lake, countries, tmp_path):
     many = [f"{n},RA,,1" for n in range(200)]
     files = {"a/01-01-2021.csv": [EARLY, *many, EARLY, ""], "b/01-01-2021.csv": ["", EARLY, ",RA,,5"]}
