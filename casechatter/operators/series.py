Shuffle weeks instead of days in gap_filled_totals

Symptom: gap_filled_totals shuffled 57 MB for 18 MB of input.
Evidence: Nearly every row crossed two shuffles with its country, state and coordinates: 837,681 rows (27 MB) for the day's greatest count, then 834,089 (28 MB) to bring each place's days together.
Fix: Both shuffles carry one row per place and week, and the days are unfolded afterwards. Repeats of a busy place are still reduced before the first shuffle, and nothing is broadcast. place_daily_changes shares this step.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 178 -> 155 s, shuffle 0.57 -> 0.22 GB, spill 0.00 -> 0.00 GB, read 0.08 -> 0.08 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 118 -> 69 MB; at 6 GB of input CPU 397 -> 327 s, shuffle 3.50 -> 1.21 GB, spill 0.00 -> 0.00 GB, read 0.47 -> 0.47 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 369 -> 134 MB; with hot keys, at 1 GB of input CPU 141 -> 170 s, shuffle 0.57 -> 0.30 GB, spill 0.00 -> 0.00 GB, read 0.08 -> 0.08 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 118 -> 75 MB.

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 
-def by_day(keys: Sequence[str]) -> WindowSpec:
+def by_day(keys: Sequence[str | Column]) -> WindowSpec:
     """Each key's rows in date order. Frames over it count calendar days, not rows."""
     return Window.partitionBy(*keys).orderBy(F.unix_date("day"))
 

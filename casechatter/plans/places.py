@@ -27,14 +27,19 @@ from casechatter.plans.cases import COUNTS, sums
 
 PLACE = ("country", "state", "latitude", "longitude")
 
+_WEEKDAYS = list(range(7))
+
 
 def is_located() -> Column:
     return F.col("latitude").isNotNull() & F.col("longitude").isNotNull()
 
 
-def place_counts(stats: DataFrame) -> DataFrame:
-    """One row per place and report date (``day``) that has a ``confirmed`` count."""
-    return _greatest_per_day(stats.where(F.col("confirmed").isNotNull()), "confirmed")
+def place_counts(stats: DataFrame, partition_by: Column | None = None) -> DataFrame:
+    """One row per place and report date (``day``) that has a ``confirmed`` count.
+
+    ``partition_by``, a function of the place, partitions the rows for far less than shuffling them afterwards.
+    """
+    return _greatest_per_day(stats.where(F.col("confirmed").isNotNull()), "confirmed", partition_by=partition_by)
 
 
 def counts_on(stats: DataFrame, days: Sequence[date]) -> DataFrame:
@@ -49,9 +54,12 @@ def counts_on(stats: DataFrame, days: Sequence[date]) -> DataFrame:
 
 def daily_changes(stats: DataFrame) -> DataFrame:
     """Each count's ``difference`` to the place's previous one, downward corrections included."""
-    series = by_day(PLACE)
+    # A window does not reuse a partitioning by float columns, so both go by the place's hash. Lags need no day
+    # numbers, and ordering by the date itself keeps the sorted rows as narrow as they are without the hash.
+    place_hash = F.hash(*PLACE)
+    series = by_day([place_hash, *PLACE]).orderBy("day")
     confirmed, previous = F.col("confirmed").cast("bigint"), F.lag("confirmed").over(series)
-    return place_counts(stats).withColumns(
+    return place_counts(stats, partition_by=place_hash).withColumns(
         {
             "previous_day": F.lag("day").over(series),
             "difference": confirmed - previous,
@@ -170,6 +178,26 @@ def deaths_per_case(stats: DataFrame, lags: Sequence[int] = (0, 7, 14), min_pair
     )
 
 
-def _greatest_per_day(stats: DataFrame, *counts: str) -> DataFrame:
-    days = stats.where(is_located()).groupBy(*PLACE, report_date().alias("day"))
-    return days.agg(*[F.max(count).alias(count) for count in counts])
+def _greatest_per_day(stats: DataFrame, *counts: str, partition_by: Column | None = None) -> DataFrame:
+    rows = stats.where(is_located()).withColumn("day", report_date())
+    if partition_by is not None:
+        return _greatest_via_weeks(rows, counts, partition_by)
+    return rows.groupBy(*PLACE, "day").agg(*[F.max(count).alias(count) for count in counts])
+
+
+def _greatest_via_weeks(rows: DataFrame, counts: Sequence[str], partition_by: Column) -> DataFrame:
+    """The greatest ``counts`` of each place and ``day`` that has any, partitioned as asked.
+
+    A place takes far more bytes than a count, so both shuffles carry one row per place and week. The number of
+    partitions is the session's: merging them by the size of the weeks would give a task too many days to sort.
+    """
+
+    def per_weekday(count: str) -> Column:
+        return F.array(*[F.max(F.when(F.col("weekday") == n, F.col(count))) for n in _WEEKDAYS]).alias(count)
+
+    rows = rows.withColumn("weekday", F.zeroifnull(F.weekday("day")))
+    weeks = rows.groupBy(*PLACE, F.date_sub("day", "weekday").alias("monday")).agg(*map(per_weekday, counts))
+    partitions = rows.sparkSession._jsparkSession.sessionState().conf().numShufflePartitions()
+    days = weeks.repartition(partitions, partition_by).withColumn("weekday", F.explode(F.lit(_WEEKDAYS)))
+    on_the_day = [F.get(count, "weekday").alias(count) for count in counts]
+    return days.select(*PLACE, F.date_add("monday", "weekday").alias("day"), *on_the_day).dropna("all", subset=counts)

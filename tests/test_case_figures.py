@@ -5,6 +5,7 @@ from math import inf, log, nan
 
 from pytest import approx
 
+from casechatter.session import settings
 from tests.support.rows import dec, jan, stat
 
 PLACE = ("RA", "null", 1.0, 1.0)
@@ -66,6 +67,26 @@ def test_counts_are_carried_up_to_the_tables_last_date(answer):
     ]
 
 
+def test_counts_are_carried_across_weeks_for_odd_places_too(answer):
+    rows = [stat(jan(3), 0, latitude=0.0), stat(jan(4), -2, latitude=-0.0), stat(jan(12), None, latitude=0.0)] * 2
+    rows += [stat(jan(day), day, country=None, state=None, longitude=nan) for day in (3, 18)]
+    assert answer("gap_filled_totals", place_stats=rows) == [
+        (None, jan(3), 3, 1, 0),
+        *[(None, jan(day), 3, 1, 1) for day in range(4, 18)],
+        (None, jan(18), 18, 1, 0),
+        ("RA", jan(3), 0, 1, 0),
+        ("RA", jan(4), -2, 1, 0),
+        *[("RA", jan(day), -2, 1, 1) for day in range(5, 19)],
+    ]
+    assert answer("gap_filled_totals", place_stats=[]) == []
+
+
+def test_a_count_with_an_unreadable_date_comes_first_where_casts_are_lenient(spark, answer):
+    with settings(spark, {"spark.sql.ansi.enabled": False}):
+        changes = answer("place_daily_changes", place_stats=[stat(jan(4), 2, report_day="xx"), stat(jan(4), 5)])
+    assert changes == [(*PLACE, None, 2, None, None, 0), (*PLACE, jan(4), 5, None, 3, 3)]
+
+
 def test_a_month_ends_with_each_countrys_own_last_report(answer):
     rows = [stat(dec(30), 99, state="gone"), stat(dec(2), None, country="NA", deaths=1)] + [stat(dec(31), 4)] * 2
     assert answer("month_end_rollup", place_stats=rows) == [

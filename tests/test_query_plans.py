@@ -11,6 +11,7 @@ from casechatter.functions.dates import days_before
 from casechatter.jobs.views import register_dashboard
 from casechatter.plans.attention import cases_with_tweets
 from casechatter.plans.feed import parse_lines
+from casechatter.plans.places import gap_filled_totals
 from casechatter.plans.reports import clean_reports, report_cells
 from casechatter.plans.terms import daily_summary
 from casechatter.queries.directory import all_queries
@@ -18,6 +19,7 @@ from casechatter.queries.inputs import country_list, tweets
 from casechatter.session import settings
 from casechatter.sources import dataset
 from casechatter.storage.tables import COMPACT_TWEETS, COUNTRY_TOTALS
+from tests.support.rows import dataset_table, jan, stat
 
 # The most shuffles that each query without side effects may take.
 SHUFFLES = {
@@ -72,6 +74,15 @@ def test_the_country_view_takes_all_increases_from_one_window(spark, small_datas
     assert count_of("Window", plan_of(all_queries()["country_stats_view"](spark, small_dataset))) == 1
 
 
+def test_filling_gaps_shuffles_weeks_rather_than_days_or_repeats(spark):
+    daily = [stat(jan(day), day, state=str(place)) for place in range(100) for day in range(4, 32)]
+    repeats = [stat(jan(4), count) for count in range(len(daily))]
+    totals = gap_filled_totals(dataset_table(spark, "place_stats", daily + repeats).coalesce(2))
+    assert len(totals.collect()) == 28
+    shuffled = [float(rows) for rows in re.findall(r"ShuffleQueryStage .*rowCount=([\d.E+]+)", plan_of(totals))]
+    assert 0 < sum(shuffled) < len(daily) / 2
+
+
 def test_the_weekly_join_prunes_both_tables_and_reads_no_text(lake):
     week = days_before(date(2021, 1, 6))
     plan = plan_of(cases_with_tweets(lake.read(COUNTRY_TOTALS), lake.read(COMPACT_TWEETS), week))
